@@ -1,0 +1,6 @@
+"""Column names inside SQL expressions."""
+
+
+def quoted(*names: str) -> str:
+    """The names as a comma-separated list of quoted SQL identifiers."""
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -1,0 +1,115 @@
+"""Iterative graph algorithms. Every iteration is stored, so a lost executor costs one step at most."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.errors import JobError
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import balanced_join, choose_join, fits_broadcast
+from tallyhouse.scratch import materialize, materialize_and_measure
+
+_MAX_SOLVER_STEPS = 200
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that is connected to a lesser one; the root is the least of them.
+
+    ``edges`` is a materialized table of (low, high) with ``low < high``. Alternating large-star and
+    small-star steps (Kiveris et al., 2014) turn each component into a star. A chain shortens by a constant
+    factor per step, and the number of edges never grows.
+    """
+    always_small = fits_broadcast(edges)
+
+    def with_least_neighbour(current: DataFrame, end: str) -> DataFrame:
+        least = summarize(current, ["high"], least="min(low)").toDF(end, "least")
+        if always_small:
+            return current.join(F.broadcast(least), end, "left")
+        return balanced_join(current, least, [end], "left")
+
+    while not _all_stars(edges):
+        raised = with_least_neighbour(edges, "low").selectExpr("coalesce(least, low) AS low", "high")
+        if not always_small:
+            raised = materialize(raised, "edges")
+        gathered = with_least_neighbour(raised, "high").selectExpr("least AS low", "if(low = least, high, low) AS high")
+        edges = materialize(gathered.distinct(), "edges")
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, is_high)")
+    return summarize(ends, ["node"], unsettled="bool_or(is_high) AND count(*) > 1").where("unsettled").isEmpty()
+
+
+def basket_pagerank(holdings: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """(item, score): PageRank of the items that share baskets, a link weighing as many as it has in common.
+
+    ``holdings`` is a materialized table of distinct (basket, item) rows. With ``W`` the link weights and
+    ``S`` their row sums, ``y = score / S`` solves the symmetric system ``(S - damping * W) y = teleport``.
+    Conjugate gradients solve it in a fraction of the steps that power iteration needs, here in the form of
+    Chronopoulos and Gear (1989), which takes one pass over the data per step.
+
+    The solver stops when no residual exceeds ``tolerance * teleport``. As the system's inverse has no
+    negative entry, this proves every score to be within the relative ``tolerance`` of the exact one.
+    """
+    sizes = materialize(summarize(holdings, ["basket"], size="count(*)").where("size > 1"), "basket-sizes")
+    by_basket = choose_join(holdings, sizes, ["basket"], "inner")
+    items, totals = materialize_and_measure(
+        summarize(by_basket(holdings, sizes), ["item"], strength="double(sum(size - 1))"),
+        "linked-items",
+        n_items="count(*)",
+        strength="sum(strength)",
+    )
+    if totals["n_items"] == 0:
+        return items.toDF("item", "score")
+    by_item = choose_join(holdings, items, ["item"], "inner")
+
+    def neighbour_sums(vector: DataFrame) -> DataFrame:
+        """Sum ``u`` per basket and then per item. This applies ``W``, plus its diagonal, without any links."""
+        per_basket = summarize(by_item(holdings, vector), ["basket"], total="sum(u)", size="count(*)")
+        shared = per_basket.where("size > 1").drop("size")
+        return summarize(by_basket(holdings, shared), ["item"], gathered="sum(total)", n_baskets="count(*)")
+
+    teleport = (1 - damping) / totals["n_items"]
+    start = 1 / totals["strength"]
+    guess = items.selectExpr(
+        "*", f"{start!r}D AS y", f"{teleport!r}D - {(1 - damping) * start!r}D * strength AS residual"
+    )
+    solved = _conjugate_gradients(guess, neighbour_sums, damping, tolerance * teleport)
+    return solved.selectExpr("item", "y * strength AS score")
+
+
+def _conjugate_gradients(
+    guess: DataFrame, neighbour_sums: Callable[[DataFrame], DataFrame], damping: float, max_residual: float
+) -> DataFrame:
+    """Improve (item, strength, y, residual) until no residual exceeds ``max_residual``.
+
+    ``u`` is the preconditioned residual and ``p`` the search direction; ``au`` and ``ap`` are their images
+    under the system's matrix.
+    """
+    state = guess.selectExpr("*", "0D AS p", "0D AS ap")
+    step = previous_energy = None
+    for _ in range(_MAX_SOLVER_STEPS):
+        state = state.selectExpr("*", "residual / strength AS u")
+        image = f"residual - {damping!r}D * (gathered - n_baskets * u) AS au"
+        state, sums = materialize_and_measure(
+            state.join(neighbour_sums(state.select("item", "u")), "item").selectExpr(*state.columns, image),
+            "pagerank",
+            energy="sum(residual * u)",
+            curvature="sum(au * u)",
+            worst="max(abs(residual))",
+        )
+        if sums["worst"] <= max_residual:
+            return state
+        energy = sums["energy"]
+        momentum = 0.0 if step is None else energy / previous_energy
+        step = energy / (sums["curvature"] - (0.0 if step is None else momentum * energy / step))
+        previous_energy = energy
+        state = state.selectExpr(
+            "item", "strength", "y", "residual", f"u + {momentum!r}D * p AS p", f"au + {momentum!r}D * ap AS ap"
+        ).selectExpr("item", "strength", f"y + {step!r}D * p AS y", f"residual - {step!r}D * ap AS residual", "p", "ap")
+    raise JobError(f"PageRank did not reach its tolerance in {_MAX_SOLVER_STEPS} steps")
