@@ -1 +1,4 @@
-"""Column expressions for text, raw fields and money. All of them run inside the JVM."""
+"""Expressions for text, raw fields, dates and money, built from Spark's own functions.
+
+They take SQL expressions, such as a column's name, and return one for ``selectExpr``, ``where`` or ``F.expr``.
+"""

@@ -1,72 +1,96 @@
-"""Deleting skip patterns from a line, one pattern after another."""
+"""Deleting skip patterns from a line, one pattern after another.
+
+Three passes of a regular expression over a text cost more than counting its words, and skip files hold
+hundreds of patterns. Passes are therefore spared wherever that cannot change the result.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.quoting import literal
 
-# Deeper nests of regexp_replace overflow the JVM's stack while the query is analysed.
-_MAX_NESTING = 40
+# A character that stands for itself in a regular expression, bare or escaped.
+_PLAIN = r"(?:[^\\.^$*+?()\[\]{}|]|\\[^A-Za-z0-9])"
 
 _WHOLE_WORD = re.compile(r"\\b([A-Za-z0-9]+)\\b")
+_ONE_CHARACTER = re.compile(rf"({_PLAIN})|\[([^\\\[\]^&-]+)\]")
+_PLAIN_START = re.compile(rf"\^?({_PLAIN}+)(?![*?]|\{{0|\\Q)[^|]*")
 
 
-def remove_patterns(line: Column, patterns: Sequence[str]) -> Column:
+def remove_patterns(line: str, patterns: Sequence[str]) -> str:
     """``line`` without the matches of ``patterns`` (Java syntax). Each sees what the earlier ones left."""
-    steps = fuse_whole_words([pattern for pattern in patterns if pattern])
-    if len(steps) <= _MAX_NESTING:
-        return _delete(line, steps)
-    stages = [steps[start : start + _MAX_NESTING] for start in range(0, len(steps), _MAX_NESTING)]
-    return F.aggregate(_stage_numbers(stages), line, lambda left, number: _run_stage(stages, number, left))
+    steps = fuse_patterns(patterns)
+    if not steps:
+        return line
+    return f"aggregate(sequence(1, {len(steps)}), {line}, (rest, step) -> {_apply_step(steps, 'step', 'rest')})"
 
 
-def lengths_while_removing(line: Column, patterns: Sequence[str]) -> Column:
+def lengths_while_removing(line: str, patterns: Sequence[str]) -> str:
     """The length of ``line`` in code points at the start and after each pattern, as an array."""
     if not patterns:
-        return F.array(F.length(line))
-    stages = [[pattern] for pattern in patterns]
+        return f"array(length({line}))"
+    rest = _apply_step(patterns, "step", "state.rest")
+    lengths = "concat(state.lengths, array(length(state.rest)))"
+    return f"""aggregate(
+        sequence(1, {len(patterns)}),
+        named_struct('rest', {line}, 'lengths', CAST(array() AS array<int>)),
+        (state, step) -> named_struct('rest', {rest}, 'lengths', {lengths}),
+        state -> {lengths})"""
 
-    def lengths(state: Column) -> Column:
-        return F.array_append(state["lengths"], F.length(state["left"]))
 
-    def advance(state: Column, number: Column) -> Column:
-        left = _run_stage(stages, number, state["left"])
-        return F.struct(left.alias("left"), lengths(state).alias("lengths"))
+def fuse_patterns(patterns: Sequence[str]) -> list[str]:
+    r"""A shorter list of patterns with the same effect, in which a stop-word list is a single pattern.
 
-    start = F.struct(line.alias("left"), F.expr("CAST(array() AS array<int>) AS lengths"))
-    return F.aggregate(_stage_numbers(stages), start, advance, lengths)
+    Patterns in general cannot be combined, because one deletion can create or destroy a match of the next.
+    That cannot happen within a run of single characters, nor within a run of whole words like ``\bthe\b``.
+    """
+    effective = [pattern for pattern in patterns if pattern]
+    return _fuse_runs(_fuse_runs(effective, _ONE_CHARACTER, _any_character), _WHOLE_WORD, _any_word)
 
 
-def fuse_whole_words(patterns: Sequence[str]) -> list[str]:
-    r"""Replace each run of ``\bword\b`` patterns by one pattern, so a stop-word list costs one pass.
+def required_text(pattern: str) -> str:
+    """Plain text that every match of ``pattern`` starts with; empty if none is evident."""
+    start = _PLAIN_START.fullmatch(pattern)
+    return _unescape(start[1]) if start else ""
 
-    Patterns in general cannot be combined, because one deletion can create or destroy a match of the
-    next. Deleting a whole word cannot: it leaves the boundaries of all other words as they were.
-    """
+
+def _fuse_runs(patterns: Sequence[str], kind: re.Pattern, combine: Callable[[list[str]], str]) -> list[str]:
     fused = []
-    for are_words, group in groupby(patterns, key=lambda pattern: bool(_WHOLE_WORD.fullmatch(pattern))):
+    for is_of_kind, group in groupby(patterns, key=lambda pattern: bool(kind.fullmatch(pattern))):
         run = list(group)
-        if are_words and len(run) > 1:
-            words = "|".join(_WHOLE_WORD.fullmatch(pattern)[1] for pattern in run)
-            run = [rf"\b(?=[A-Za-z0-9])(?:{words})\b"]
+        if is_of_kind and len(run) > 1:
+            run = [combine([_unescape(match[match.lastindex]) for match in map(kind.fullmatch, run)])]
         fused.extend(run)
     return fused
 
 
-def _delete(line: Column, patterns: Sequence[str]) -> Column:
-    nothing = F.lit("")
-    return reduce(lambda left, pattern: F.regexp_replace(left, pattern, nothing), patterns, line)
+def _any_character(characters: list[str]) -> str:
+    return f"[{re.escape(''.join(characters))}]"
+
 
+def _any_word(words: list[str]) -> str:
+    """Java tries alternatives one by one, so they are grouped by first letter."""
+    by_initial = groupby(sorted(words), key=lambda word: word[0])
+    branches = (f"{initial}(?:{'|'.join(word[1:] for word in group)})" for initial, group in by_initial)
+    return rf"\b(?=[A-Za-z0-9])(?:{'|'.join(branches)})\b"
 
-def _stage_numbers(stages: Sequence[Sequence[str]]) -> Column:
-    return F.expr(f"sequence(1, {len(stages)})")
+
+def _unescape(plain: str) -> str:
+    return re.sub(r"\\(.)", r"\1", plain, flags=re.DOTALL)
+
+
+def _apply_step(patterns: Sequence[str], number: str, line: str) -> str:
+    """Delete the pattern with the given number.
+
+    The expression stays flat however long the list is, and each pattern is a literal that compiles once per task.
+    """
+    return f"elt({number}, {', '.join(_delete(line, pattern) for pattern in patterns)})"
 
 
-def _run_stage(stages: Sequence[Sequence[str]], number: Column, line: Column) -> Column:
-    """Apply the stage with the given number. Every pattern stays a literal, so it compiles once per task."""
-    return F.elt(number, *(_delete(line, stage) for stage in stages))
+def _delete(line: str, pattern: str) -> str:
+    deleted = f"regexp_replace({line}, {literal(pattern)}, '')"
+    needle = required_text(pattern)
+    return f"if(contains({line}, {literal(needle)}), {deleted}, {line})" if needle else deleted

@@ -1,37 +1,34 @@
 """What counts as a word and as a line."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Only space, tab, LF, CR and form feed part words. "\s" would part them at vertical tabs as well.
-WORD = r"[^ \t\n\r\f]+"
+_WORD = r"[^ \t\n\r\f]+"
 
 # A line with its end, which is CRLF, CR, LF or the end of the text. No line starts at the end of the text.
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
+_LETTERS = r"[\p{L}\p{M}]+"
+
 
-def words_of(text: Column | str) -> Column:
+def words_of(text: str) -> str:
     """The words of a text as an array, in reading order, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return f"regexp_extract_all({text}, r'{_WORD}', 0)"
 
 
-def lines_of(text: Column | str) -> Column:
+def lines_of(text: str) -> str:
     """The lines of a text as an array, without their ends. An empty text has none."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 1)
+    return f"regexp_extract_all({text}, r'{_LINE}', 1)"
 
 
-def number_of_words(text: Column | str) -> Column:
+def number_of_words(text: str) -> str:
     """How many words a text holds."""
-    return F.regexp_count(text, F.lit(WORD))
+    return f"regexp_count({text}, r'{_WORD}')"
 
 
-def has_words(text: Column | str) -> Column:
+def has_words(text: str) -> str:
     """Whether a text holds any word."""
-    return F.regexp_like(text, F.lit(WORD))
+    return f"regexp_like({text}, r'{_WORD}')"
 
 
 def letter_words(text: str) -> str:
-    """SQL for the lower-cased runs of letters in a text, as the models see it; an empty array for null."""
-    return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{M}}]+', 0)"
+    """The lower-cased runs of letters in a text, as the models see it; an empty array for null."""
+    return f"regexp_extract_all(lower(coalesce({text}, '')), r'{_LETTERS}', 0)"

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import paths
 from tallyhouse.errors import OutputError
 from tallyhouse.operators.joins import restrict_to
-from tallyhouse.operators.lookups import build_lookup, default_optional_key
+from tallyhouse.operators.lookups import default_optional_key, last_value
 from tallyhouse.sinks.tables import append_new_rows
-from tallyhouse.sources.feeds import BadLineHandler, accept_lines, fail_on_bad_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines
+from tallyhouse.sources.feeds import Sifted, sift, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, Layout
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import read_lines, reading_order
 
 _PLACE = ["file_name", "line_no"]
 
@@ -25,16 +26,17 @@ def load_orders(
     it after a stopped run adds what is missing.
 
     Raises:
+        BadLineError: A line does not fit its layout, and ``on_bad_lines`` is the default.
         OutputError: A file of the same name but with other lines was loaded before.
     """
-    return _load(accept_lines(read_lines(spark, feed_path), ORDER_FEED, on_bad_lines), table)
+    return _load(accept(sift(read_lines(spark, feed_path), ORDER_FEED), on_bad_lines), table)
 
 
 def load_products(
     spark: SparkSession, feed_path: str, table: str, on_bad_lines: BadLineHandler = fail_on_bad_lines
 ) -> DataFrame:
     """``load_orders`` for product files. An empty subcategory is loaded as 0."""
-    products = accept_lines(read_lines(spark, feed_path), PRODUCT_FEED, on_bad_lines)
+    products = accept(sift(read_lines(spark, feed_path), PRODUCT_FEED), on_bad_lines)
     return _load(default_optional_key(products, "subcategory_id"), table)
 
 
@@ -46,9 +48,14 @@ def load_lookup(
     value: str,
     on_bad_lines: BadLineHandler = fail_on_bad_lines,
 ) -> DataFrame:
-    """Two fields of a side file of any size as a lookup in which the last line wins: (key, value, n_lines)."""
-    rows = accept_lines(read_lines(spark, path), layout.requiring_only(key, value), on_bad_lines)
-    return build_lookup(rows, key, value)
+    """Two fields of side files of any size as a lookup in which the last line wins: (key, value, n_lines)."""
+    return accept(sift_lookup(read_lines(spark, path), layout, key, value), on_bad_lines)
+
+
+def sift_lookup(lines: DataFrame, layout: Layout, key: str, value: str) -> Sifted:
+    """The rows of ``load_lookup`` and the lines that lack either field."""
+    winner = {value: last_value(value, reading_order(lines))}
+    return sift_and_summarize(lines, layout.requiring_only(key, value), [key], **winner, n_lines="count(*)")
 
 
 def _load(rows: DataFrame, table: str) -> DataFrame:
@@ -61,7 +68,7 @@ def _load(rows: DataFrame, table: str) -> DataFrame:
 
 def _refuse_changed_files(rows: DataFrame, stored: DataFrame) -> None:
     arriving = rows.selectExpr(*_PLACE, "xxhash64(*) AS arriving")
-    loaded = stored.selectExpr(*_PLACE, "xxhash64(*) AS loaded")
-    changed = arriving.join(restrict_to(loaded, rows, "file_name"), _PLACE).where("arriving != loaded").first()
+    loaded = restrict_to(stored, rows, "file_name").selectExpr(*_PLACE, "xxhash64(*) AS loaded")
+    changed = arriving.join(loaded, _PLACE).where("arriving != loaded").first()
     if changed is not None:
         raise OutputError(f"file '{changed.file_name}' was loaded before with another line {changed.line_no}")

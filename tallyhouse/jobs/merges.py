@@ -1,29 +1,35 @@
 """Keeping stored order lines, catalogue rows and product totals current from the raw feeds.
 
-Each merge writes only the rows it changes, and either completes or leaves its table as it was. Running a
-merge again is harmless.
+Each merge takes the lines that ``read_lines`` gives. It writes only the rows it changes, and either completes
+or leaves its table as it was. Running a merge again is harmless.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import OutputError
+from tallyhouse.functions.quoting import quoted
+from tallyhouse.jobs.sales_report import sift_order_totals
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.joins import balanced_join, restrict_to
-from tallyhouse.plans.sales_breakdowns import current_order_lines
+from tallyhouse.plans.catalog import DESCRIPTION
+from tallyhouse.plans.sales_breakdowns import LINE_PRECEDENCE, current_order_lines
 from tallyhouse.plans.sales_report import IS_REPORTED, amounts_as_doubles, product_totals
-from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
-from tallyhouse.sources.feeds import BadLineHandler, accept_lines, fail_on_bad_lines
-from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED
+from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines
+from tallyhouse.sources.feeds import sift_and_summarize
+from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, Layout
+from tallyhouse.sources.lines import with_file_name
 
 # To be merged, an order line must also say which line of which order it is.
 _IDENTIFIED_ORDERS = ORDER_FEED.requiring_only("sales_order_id", "sales_order_detail_id", *ORDER_FEED.required)
 
-_LINE_PRECEDENCE = "modified_date, origin = 'feed' AS from_feed, order_qty, line_total, product_id, sales_order_id"
-_CATALOG_PRECEDENCE = ["modified_date", "subcategory_id", "product_name", "product_number"]
+_FEED_OVER_TABLE = "modified_date, origin = 'feed' AS from_feed, order_qty, line_total, product_id, sales_order_id"
+_CATALOG_PRECEDENCE = ("modified_date", "subcategory_id", *DESCRIPTION)
 
 
 def order_lines_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -47,10 +53,9 @@ def merge_order_feed(lines: DataFrame, path: str, on_bad_lines: BadLineHandler =
     The latest ``modified_date`` wins, and on the same date the feed wins over the loaded table. Values
     settle what is still tied, so deliveries may be merged in any order.
     """
-    table = order_lines_table(lines.sparkSession, path)
-    delivered = current_order_lines(accept_lines(lines, _IDENTIFIED_ORDERS, on_bad_lines))
-    delivered = materialize(delivered.selectExpr("*", "'feed' AS origin"), "delivered-lines")
-    winners = _beating_stored(delivered, table.read(), "sales_order_detail_id", _LINE_PRECEDENCE)
+    table, key = order_lines_table(lines.sparkSession, path), "sales_order_detail_id"
+    delivered = _newest_delivered(lines, _IDENTIFIED_ORDERS, key, LINE_PRECEDENCE, on_bad_lines)
+    winners = _beating_stored(delivered.selectExpr("*", "'feed' AS origin"), table.read(), key, _FEED_OVER_TABLE)
     table.upsert(winners.drop("is_new"))
     return table.read()
 
@@ -66,21 +71,19 @@ def catalog_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def open_catalog(products: DataFrame, path: str) -> None:
     """Start the table of current products from the loaded versions."""
-    _open(catalog_table(products.sparkSession, path), _current_products(products))
+    versions = products.select("product_id", *_CATALOG_PRECEDENCE)
+    _open(catalog_table(products.sparkSession, path), greatest_per_key(versions, ["product_id"], _CATALOG_PRECEDENCE))
 
 
-def merge_product_feed(
-    lines: DataFrame, path: str, on_bad_lines: BadLineHandler = fail_on_bad_lines
-) -> DataFrame:
+def merge_product_feed(lines: DataFrame, path: str, on_bad_lines: BadLineHandler = fail_on_bad_lines) -> DataFrame:
     """Merge a catalogue export, and return the table with this merge's ``outcome`` for every product.
 
     The outcome is ``inserted``, ``updated`` or ``kept``. Only a strictly newer line updates a product, and
-    products that the export lacks stay.
+    products that the export lacks stay. Empty names and numbers are stored as null.
     """
     table = catalog_table(lines.sparkSession, path)
-    exported = accept_lines(lines, PRODUCT_FEED, on_bad_lines).replace("", None, ["product_name", "product_number"])
-    exported = materialize(_current_products(exported), "exported-products")
-    winners = _beating_stored(exported, table.read(), "product_id", "modified_date")
+    exported = _newest_delivered(lines, PRODUCT_FEED, "product_id", _CATALOG_PRECEDENCE, on_bad_lines)
+    winners = _beating_stored(exported.replace("", None, DESCRIPTION), table.read(), "product_id", "modified_date")
     table.upsert(winners.drop("is_new"))
     outcome = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END AS outcome"
     merged = table.read().join(winners.select("product_id", "is_new"), "product_id", "left")
@@ -102,19 +105,19 @@ def open_totals(order_details: DataFrame, path: str) -> None:
 def add_order_files(lines: DataFrame, path: str, on_bad_lines: BadLineHandler = fail_on_bad_lines) -> DataFrame:
     """Add the order files that the stored totals do not include yet, then return the totals.
 
-    A register notes the files under the version of the totals that is to include them. An entry counts only
-    once that version is complete, so a run that stops half-way neither loses a file nor adds it twice.
+    A register notes the files' names under the version of the totals that is to include them. An entry counts
+    only once that version is complete, so a run that stops half-way neither loses a file nor adds it twice.
     """
-    spark = lines.sparkSession
-    table = totals_table(spark, path)
-    register = AppendTable(spark, f"{path}/files", "file_name string")
+    table = totals_table(lines.sparkSession, path)
+    register = AppendTable(lines.sparkSession, f"{path}/files", "file_name string")
     version = table.next_version()
 
     included = register.read_partitioned().where(f"batch < {version}")
-    new_lines = balanced_join(lines, included, ["file_name"], "left").where("batch IS NULL").drop("batch")
-    added = product_totals(accept_lines(new_lines, ORDER_FEED, on_bad_lines))
+    marked = balanced_join(with_file_name(lines), included, ["file_name"], "left")
+    new_lines = marked.where("batch IS NULL")
+    added = accept(sift_order_totals(new_lines.select(*lines.columns)), on_bad_lines)
     register.write(new_lines.select("file_name").distinct(), version)
-    table.add(added.selectExpr("* EXCEPT (n_lines)", "total_qty AS added_qty"), version)
+    table.add(added.selectExpr("*", "total_qty AS added_qty"), version)
     return amounts_as_doubles(table.read().selectExpr("*", f"{IS_REPORTED} AS in_report"))
 
 
@@ -124,8 +127,12 @@ def _open(table: UpsertTable, rows: DataFrame) -> None:
     table.upsert(rows)
 
 
-def _current_products(versions: DataFrame) -> DataFrame:
-    return greatest_per_key(versions.select("product_id", *_CATALOG_PRECEDENCE), ["product_id"], _CATALOG_PRECEDENCE)
+def _newest_delivered(
+    lines: DataFrame, layout: Layout, key: str, precedence: Sequence[str], on_bad_lines: BadLineHandler
+) -> DataFrame:
+    """Per key, the ``precedence`` fields of the valid line that is greatest by them."""
+    feed = sift_and_summarize(lines, layout, [key], newest=f"max(struct({quoted(*precedence)}))")
+    return accept(feed, on_bad_lines).select(key, "newest.*")
 
 
 def _beating_stored(delivered: DataFrame, stored: DataFrame, key: str, precedence: str) -> DataFrame:

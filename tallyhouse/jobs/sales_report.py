@@ -1,4 +1,7 @@
-"""The product sales report, from raw feeds or loaded tables to a folder of text."""
+"""The product sales report, from raw feeds or loaded tables to a folder of text.
+
+Each feed is read once. That pass checks its lines and sums them, so nothing later handles single order lines.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import paths
+from tallyhouse.concurrency import concurrently
+from tallyhouse.jobs.loads import sift_lookup
 from tallyhouse.operators.lookups import OnMissing
-from tallyhouse.plans.catalog import name_subcategories, subcategory_names
-from tallyhouse.plans.sales_report import DESCRIPTION, DESCRIPTION_WITH_SUBCATEGORY, text_report
+from tallyhouse.plans.catalog import DESCRIPTION, count_descriptions, name_subcategories
+from tallyhouse.plans.sales_report import TOTALS, product_totals, text_report
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.text import write_report
-from tallyhouse.sources.feeds import BadLineHandler, accept_feeds, fail_on_bad_lines
-from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED
+from tallyhouse.sources.bad_lines import BadLineHandler, accept_all, fail_on_bad_lines
+from tallyhouse.sources.feeds import Sifted, sift_and_summarize
+from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.tables import read_tables, table_path
 
@@ -28,19 +34,23 @@ def run_sales_report(
     output: str,
     on_bad_lines: BadLineHandler = fail_on_bad_lines,
 ) -> DataFrame:
-    """Report net sales per product from tab-separated files, replacing whatever ``output`` held.
+    """Report net sales per product from tab-separated files, replacing an earlier report in ``output``.
 
     Returns:
         The rows of ``text_report`` that were written.
 
     Raises:
         BadLineError: A line does not fit its layout, and ``on_bad_lines`` is the default.
-        OutputError: ``output`` overlaps an input.
+        OutputError: ``output`` overlaps an input, or holds something other than a job's output.
     """
-    paths.refuse_overlap(spark, output, [orders_path, products_path])
-    feeds = [(read_lines(spark, orders_path), ORDER_FEED), (read_lines(spark, products_path), PRODUCT_DESCRIPTIONS)]
-    orders, products = accept_feeds(feeds, on_bad_lines)
-    return _publish(text_report(orders, products), output)
+    _check_output(spark, output, [orders_path, products_path])
+    feeds = concurrently(
+        spark,
+        lambda: sift_order_totals(read_lines(spark, orders_path)),
+        lambda: _sift_descriptions(read_lines(spark, products_path), PRODUCT_DESCRIPTIONS),
+    )
+    totals, descriptions = accept_all(feeds, on_bad_lines)
+    return _publish(text_report(totals, descriptions), output)
 
 
 def run_subcategory_report(
@@ -57,16 +67,17 @@ def run_subcategory_report(
     Raises:
         LookupMissError: A product, sold or not, has an unlisted subcategory, and ``on_missing`` is ``fail``.
     """
-    paths.refuse_overlap(spark, output, [orders_path, products_path, subcategories_path])
-    feeds = [
-        (read_lines(spark, orders_path), ORDER_FEED),
-        (read_lines(spark, products_path), PRODUCT_FEED),
-        (read_lines(spark, subcategories_path), SUBCATEGORY_FEED),
-    ]
-    orders, products, subcategories = accept_feeds(feeds, on_bad_lines)
-    names = materialize(subcategory_names(subcategories), "subcategory-names")
-    named = name_subcategories(products, names, on_missing)
-    return _publish(text_report(orders, named, DESCRIPTION_WITH_SUBCATEGORY), output)
+    _check_output(spark, output, [orders_path, products_path, subcategories_path])
+    subcategory_lines = read_lines(spark, subcategories_path)
+    feeds = concurrently(
+        spark,
+        lambda: sift_order_totals(read_lines(spark, orders_path)),
+        lambda: _sift_descriptions(read_lines(spark, products_path), PRODUCT_FEED),
+        lambda: sift_lookup(subcategory_lines, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name"),
+    )
+    totals, descriptions, names = accept_all(feeds, on_bad_lines)
+    named = name_subcategories(descriptions, names, on_missing).drop("subcategory_id")
+    return _publish(text_report(totals, named), output)
 
 
 def run_report_from_tables(
@@ -74,11 +85,25 @@ def run_report_from_tables(
 ) -> DataFrame:
     """The report of ``run_sales_report`` from the loaded tables, or from what they held before some day."""
     tables = ("order_details", "products")
-    paths.refuse_overlap(spark, output, [table_path(data_dir, name) for name in tables])
+    _check_output(spark, output, [table_path(data_dir, name) for name in tables])
     orders, products = read_tables(spark, data_dir, *tables)
     if received_before is not None:
         orders = orders.where(f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'")
-    return _publish(text_report(orders, products), output)
+    return _publish(text_report(product_totals(orders), count_descriptions(products)), output)
+
+
+def sift_order_totals(lines: DataFrame) -> Sifted:
+    """(product_id, total_qty, total_amount) over the valid lines of order files, and the other lines."""
+    return sift_and_summarize(lines, ORDER_FEED, ["product_id"], **TOTALS)
+
+
+def _sift_descriptions(lines: DataFrame, layout: Layout) -> Sifted:
+    return sift_and_summarize(lines, layout, layout.required + layout.optional_keys, n="count(*)")
+
+
+def _check_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
+    paths.refuse_overlap(spark, output, inputs)
+    paths.refuse_foreign_files(spark, output)
 
 
 def _publish(report: DataFrame, output: str) -> DataFrame:

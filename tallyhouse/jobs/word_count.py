@@ -67,6 +67,6 @@ def merge_monthly_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def _empty_wordless_months(batches: DataFrame, store: str) -> None:
     """Overwriting by partition only reaches months that have counts, so write the others out as empty."""
-    months = summarize(batches.withColumn("worded", has_words("body")), ["month"], worded="bool_or(worded)")
+    months = summarize(batches, ["month"], worded=f"bool_or({has_words('body')})")
     for (month,) in months.where("worded IS NOT TRUE").selectExpr("string(month)").collect():
         batches.select("body").where("false").write.mode("overwrite").text(f"{store}/month={month}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.plans.catalog import lines_with_subcategory
+from tallyhouse.plans.sales_report import sold_lines
 from tallyhouse.scratch import materialize_and_measure
 
 # A subcategory's own seasonal pattern weighs as much as the common one when it rests on this many orders.
@@ -55,7 +56,7 @@ def forecast_demand(order_lines: DataFrame, products: DataFrame, horizon: int =
 
 def discount_response(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per subcategory, the least-squares line of ``ln(order_qty)`` on the discount; null if that never varies."""
-    sold = order_lines.where("order_qty > 0 AND product_id IS NOT NULL AND unit_price_discount IS NOT NULL")
+    sold = sold_lines(order_lines).where("unit_price_discount IS NOT NULL")
     points = sold.selectExpr("product_id", "unit_price_discount AS discount", "ln(order_qty) AS log_qty")
     varies = "min(discount) < max(discount)"
     return summarize(
@@ -69,7 +70,7 @@ def discount_response(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def _monthly_orders(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders per subcategory and month, the months numbered consecutively."""
-    sold = order_lines.where("order_qty > 0 AND product_id IS NOT NULL AND modified_date IS NOT NULL").selectExpr(
+    sold = sold_lines(order_lines).where("modified_date IS NOT NULL").selectExpr(
         "product_id", "sales_order_id", "year(modified_date) * 12 + month(modified_date) - 1 AS month_no"
     )
     placed = lines_with_subcategory(sold, products)

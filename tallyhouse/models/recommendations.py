@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import concurrently
 from tallyhouse.models.holdout import is_held_out
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.baskets import item_counts, shared_pairs
+from tallyhouse.operators.baskets import shared_pairs, store_baskets
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import top_k
-from tallyhouse.plans.bought_together import count_orders, order_holdings
+from tallyhouse.plans.bought_together import order_holdings
 from tallyhouse.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -43,21 +44,23 @@ def recommend(order_lines: DataFrame, k: int = 5) -> Recommendations:
     mostly chance, so it is not counted; what remains is smoothed towards popularity.
     """
     holdings = order_holdings(order_lines)
-    training = holdings.where(f"NOT {is_held_out('basket')}")
-    counts = materialize(item_counts(training), "product-orders")
-    best_sellers = _best_sellers_beside_each(counts, k)
-
-    pairs = materialize(shared_pairs(training, 2), "product-pairs")
-    partners = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "n - 1 AS repeats")
-    partners = balanced_join(partners, counts.toDF("other", "popularity"), ["other"], "inner")
+    training, held_out = concurrently(
+        order_lines.sparkSession,
+        lambda: store_baskets(holdings.where(f"NOT {is_held_out('basket')}")),
+        lambda: materialize(holdings.where(is_held_out("basket")).distinct(), "held-out-holdings"),
+    )
+    best_sellers = _best_sellers_beside_each(training.item_counts, k)
+    partners = shared_pairs(training, 2).selectExpr(
+        "stack(2, item_a, item_b, n_b, item_b, item_a, n_a) AS (item, other, popularity)", "n - 1 AS repeats"
+    )
     candidates = summarize(
         partners.unionByName(best_sellers.selectExpr("*", "0L AS repeats")),
         ["item", "other"],
-        score=f"max(repeats + {_PRIOR_ORDERS} * popularity / {count_orders(training)})",
+        score=f"max(repeats + {_PRIOR_ORDERS} * popularity / {training.n_baskets})",
     )
     chosen = materialize(top_k(candidates, ["item"], [F.desc("score"), "other"], k, "rank"), "suggestions")
 
-    hits, baseline_hits = _count_hits(holdings.where(is_held_out("basket")), chosen, best_sellers)
+    hits, baseline_hits = _count_hits(held_out, chosen, best_sellers)
     logger.info("held-out hits: %d, against %d for the best sellers", hits, baseline_hits)
     rows = chosen.selectExpr("item AS product_id", "rank AS suggestion_rank", "other AS suggested_id")
     return Recommendations(rows, hits, baseline_hits)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.plans.sales_report import sold_lines
 from tallyhouse.scratch import pin_partitions
 
 _FEATURES = ("log_lines", "log_qty", "log_price")
@@ -16,6 +17,9 @@ _FEATURES = ("log_lines", "log_qty", "log_price")
 # Logarithms are summed as whole multiples of 2^-52, which makes their means independent of row order.
 _LOG_UNITS = 2**52
 
+# Once no centre moves by more standard deviations than this, under 1% of the products still change segment.
+_SETTLED = 0.02
+
 
 def segment_products(order_lines: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Each sold product's frequency, typical quantity and typical price, and its k-means ``segment_no``.
@@ -29,13 +33,13 @@ def segment_products(order_lines: DataFrame, n_segments: int = 8, seed: int = 1)
     if not scaled:
         return profiles.selectExpr("*", "1 AS segment_no")
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=0.003).fit(points)
+    model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=_SETTLED).fit(points)
     return model.transform(points).selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
 
 
 def _profiles(order_lines: DataFrame) -> DataFrame:
     """The measures per product, in a fixed layout because k-means draws its first centres by position."""
-    sold = order_lines.where("product_id IS NOT NULL AND order_qty > 0 AND unit_price > 0")
+    sold = sold_lines(order_lines).where("unit_price > 0")
     profiles = summarize(
         sold,
         ["product_id"],

@@ -5,17 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import letter_words
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import empty_table
 
-_MAX_VOCABULARY = 20_000
-
 # Words in more than this share of the files are function words, and say nothing about a topic.
 _MAX_FILE_SHARE = 0.1
 _MIN_FILES = 3
@@ -26,49 +23,52 @@ class Topics:
     """Learned topics, numbered from 1.
 
     Attributes:
-        words: (topic_no, leading_words), the words in descending order of weight.
-        mixes: (file_id, topic_no, share) for every file and topic. A file's shares add up to 1.
+        words: (topic_no, word, share) for each topic's leading words, with their share of its occurrences.
+        mixes: (topic_no, file_id, share) for every file and topic. A file's shares add up to 1.
     """
 
     words: DataFrame
     mixes: DataFrame
 
-    def described_mixes(self) -> DataFrame:
-        """The mixes with each topic's leading words beside them."""
-        described = self.mixes.join(F.broadcast(self.words), "topic_no")
-        return described.select("file_id", "topic_no", "share", "leading_words")
+    def as_table(self) -> DataFrame:
+        """Both parts as (kind, topic_no, word, file_id, share), ``kind`` being ``topic_word`` or ``file_mix``."""
+        words = self.words.selectExpr("'topic_word' AS kind", "topic_no", "word", "NULL AS file_id", "share")
+        return words.union(self.mixes.selectExpr("'file_mix'", "topic_no", "NULL", "file_id", "share"))
 
 
-def learn_topics(text_files: DataFrame, n_topics: int = 12, n_words: int = 10, seed: int = 1) -> Topics:
+def learn_topics(
+    text_files: DataFrame, n_topics: int = 12, n_words: int = 10, vocabulary_size: int = 5000, seed: int = 1
+) -> Topics:
     """Fit topics with the online variational method (Hoffman et al., 2010) and apply them to every file.
 
-    A file without any word of the vocabulary gets equal shares. If no word recurs, there are no topics.
+    The model knows the ``vocabulary_size`` most frequent words that are not function words, which bounds its
+    size. A file without any of them gets equal shares. If no word recurs, there are no topics.
     """
     spark = text_files.sparkSession
     tokens = text_files.selectExpr("file_id", f"{letter_words('body')} AS tokens")
     most_files = max(_MAX_FILE_SHARE * text_files.count(), 10 * _MIN_FILES)
     counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=_MIN_FILES, maxDF=most_files
+        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=_MIN_FILES, maxDF=most_files
     ).fit(tokens)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return Topics(
-            words=empty_table(spark, "topic_no int, leading_words array<string>"),
-            mixes=empty_table(spark, "file_id bigint, topic_no int, share double"),
+            words=empty_table(spark, "topic_no int, word string, share double"),
+            mixes=empty_table(spark, "topic_no int, file_id bigint, share double"),
         )
 
     counts = materialize(counter.transform(tokens).drop("tokens"), "file-word-counts")
-    model = LDA(k=n_topics, seed=seed, maxIter=30, subsamplingRate=0.25, learningOffset=2.0).fit(counts)
+    model = LDA(k=n_topics, seed=seed, maxIter=12, subsamplingRate=0.3, learningOffset=2.0).fit(counts)
 
-    leading = [
-        F.lit([vocabulary[index] for index in topic.termIndices]) for topic in model.describeTopics(n_words).collect()
-    ]
-    words = spark.tvf.posexplode(F.array(*leading)).selectExpr("pos + 1 AS topic_no", "col AS leading_words")
+    leaders = model.describeTopics(n_words).selectExpr("topic", "inline(arrays_zip(termIndices, termWeights))")
+    spelled = IndexToString(inputCol="termIndices", outputCol="word", labels=vocabulary).transform(leaders)
     shares = f"if(array_max(shares) > 0, shares, array_repeat(1 / {n_topics:d}, {n_topics:d}))"
     mixes = (
         model.transform(counts)
         .select("file_id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("file_id", f"posexplode({shares})")
-        .selectExpr("file_id", "pos + 1 AS topic_no", "col AS share")
+        .selectExpr("file_id", f"posexplode({shares}) AS (topic, share)")
+    )
+    return Topics(
+        words=spelled.selectExpr("topic + 1 AS topic_no", "word", "termWeights AS share"),
+        mixes=mixes.selectExpr("topic + 1 AS topic_no", "file_id", "share"),
     )
-    return Topics(words, mixes)

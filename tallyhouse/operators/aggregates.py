@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
+
+
+def named_columns(**expressions: str) -> list[Column]:
+    """A column for each named SQL expression."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate, as in ``total="sum(amount)"``."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()))
+    return rows.groupBy(*keys).agg(*named_columns(**aggregates))
 
 
 def count_by_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -27,6 +32,4 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = summarize(rows, keys, _winner=f"max(struct({quoted(*order, *others)}))")
-    return winners.selectExpr(
-        *(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns)
-    )
+    return winners.selectExpr(*(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns))

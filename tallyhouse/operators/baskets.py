@@ -1,93 +1,116 @@
 """Which items share baskets.
 
-Every function takes ``holdings``, a materialized table of distinct (basket, item) rows with integer items.
-Results are exact for baskets of any size. Only baskets up to ``spark.tallyhouse.largeBasketItems`` have
-their items paired outright, which bounds the pairs per row; each function says how it treats larger ones.
+Results are exact for baskets of any size. Only baskets up to ``spark.tallyhouse.largeBasketItems`` have their
+items paired outright, which bounds the pairs per row; each function says how it treats larger ones.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
+from tallyhouse.concurrency import concurrently
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.scratch import materialize
 
 
-def shared_pairs(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """(item_a, item_b, n) for the pairs, lesser item first, that at least ``min_shared`` baskets hold.
+@dataclass(frozen=True)
+class Baskets:
+    """Which basket holds which items, stored and measured.
 
-    Large baskets go through the prefix filter of set-similarity joins (Chaudhuri et al., 2006). Each item
-    sets aside its ``min_shared - 1`` largest baskets. A pair that qualifies still meets in the smallest
-    basket it shares, so the baskets set aside are never paired, only probed for pairs found elsewhere.
+    Attributes:
+        holdings: The distinct (basket, item) rows.
+        small: The holdings of the baskets that may be paired outright.
+        large: The other holdings, with their basket's ``size``; None if there are none.
+        item_counts: (item, n), the number of baskets that hold each item.
     """
-    small, large = _split_by_size(holdings)
-    meetings = _meetings(small, small, ["basket"])
-    if large is None:
-        return count_by_key(meetings, "item_a", "item_b").where(f"n >= {min_shared:d}")
 
-    aside = top_k(large, ["item"], [F.desc("size"), "basket"], min_shared - 1, "rank").drop("size")
-    large = large.join(aside, ["basket", "item"], "left").selectExpr("* EXCEPT (rank)", "rank IS NOT NULL AS aside")
-    large = materialize(large, "large-baskets")
-    meetings = meetings.union(_meetings_in_blocks(large.where("NOT aside")))
-    candidates = materialize(count_by_key(meetings, "item_a", "item_b"), "candidate-pairs")
-    counted = candidates.union(_meetings_set_aside(candidates, large))
-    return summarize(counted, ["item_a", "item_b"], n="sum(n)").where(f"n >= {min_shared:d}")
-
-
-def item_counts(holdings: DataFrame) -> DataFrame:
-    """(item, n): how many baskets hold each item."""
-    return count_by_key(holdings, "item")
-
-
-def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_a`` and ``n_b``, the ``item_counts`` of both items, to a materialized table of pairs."""
+    holdings: DataFrame
+    small: DataFrame
+    large: DataFrame | None
+    item_counts: DataFrame
+    n_baskets: int
+
+
+def store_baskets(rows: DataFrame) -> Baskets:
+    """``Baskets`` from (basket, item) rows, which may repeat. Items are integers, and neither column is null."""
+    spark = rows.sparkSession
+    holdings = materialize(rows.select("basket", "item").distinct(), "holdings")
+    sizes = summarize(holdings, ["basket"], size="count(*)")
+    item_counts, (n_baskets, largest) = concurrently(
+        spark,
+        lambda: materialize(count_by_key(holdings, "item"), "item-counts"),
+        sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first,
+    )
+    limit = settings.large_basket_items(spark)
+    if largest <= limit:
+        return Baskets(holdings, holdings, None, item_counts, n_baskets)
+    large_sizes = materialize(sizes.where(f"size > {limit}"), "basket-sizes")
+    sized = materialize(balanced_join(holdings, large_sizes, ["basket"], "left"), "sized-holdings")
+    small, large = sized.where("size IS NULL").drop("size"), sized.where("size IS NOT NULL")
+    return Baskets(holdings, small, large, item_counts, n_baskets)
+
+
+def shared_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
+    """The pairs of items that at least ``min_shared`` baskets hold, as (item_a, item_b, n, n_a, n_b).
+
+    ``item_a`` is the lesser item, ``n`` counts the shared baskets, and ``n_a`` and ``n_b`` those of each item.
+    Items in fewer than ``min_shared`` baskets cannot qualify, and are dropped before anything is paired.
+    """
+    counts = baskets.item_counts.where(f"n >= {min_shared:d}")
+    meetings = _meetings_in_rows(_holding_any(baskets.small, counts))
+    if baskets.large is None:
+        counted = count_by_key(meetings, "item_a", "item_b")
+    else:
+        counted = _count_with_large(meetings, _holding_any(baskets.large, counts), min_shared)
+    pairs = materialize(counted.where(f"n >= {min_shared:d}"), "shared-pairs")
     for side in "ab":
         pairs = balanced_join(pairs, counts.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"], "inner")
-    return pairs
+    return pairs.select("item_a", "item_b", "n", "n_a", "n_b")
 
 
-def partner_counts(holdings: DataFrame) -> DataFrame:
+def partner_counts(baskets: Baskets) -> DataFrame:
     """(item, n_partners): how many other items share any basket with each item.
 
-    No pairs are formed. Baskets become bitmaps of 64 items to a word, and an item's partners are the union
-    of its baskets. If the item is in large baskets, the largest is counted by its size, and its bitmap is
-    consulted only where the item's other baskets have bits.
+    Baskets become bitmaps of 64 items to a word, and an item's partners are the union of its baskets. If the
+    item is in large baskets, the largest is counted by its size, and its bitmap is consulted only where the
+    item's other baskets have bits.
     """
+    holdings = baskets.holdings
     words = holdings.selectExpr("basket", "shiftright(item, 6) AS word", "shiftleft(1L, int(item & 63)) AS bit")
-    bitmaps = materialize(summarize(words, ["basket", "word"], bits="bit_or(bit)"), "basket-bitmaps")
-    _, large = _split_by_size(holdings)
-    if large is None:
+    bitmaps = summarize(words, ["basket", "word"], bits="bit_or(bit)")
+    if baskets.large is None:
         unions = summarize(holdings.join(bitmaps, "basket"), ["item", "word"], bits="bit_or(bits)")
         return summarize(unions, ["item"], n_partners="sum(bit_count(bits)) - 1")
 
-    largest = summarize(large, ["item"], largest="max(struct(size, basket)).basket", size="max(size)")
+    bitmaps = materialize(bitmaps, "basket-bitmaps")
+    largest = summarize(baskets.large, ["item"], largest="max(struct(size, basket)).basket", size="max(size)")
     largest = materialize(largest, "largest-baskets")
     others = balanced_join(holdings, largest, ["item"], "left").where("basket IS DISTINCT FROM largest")
-    reached = balanced_join(others, bitmaps, ["basket"], "inner")
+    reached = balanced_join(others, bitmaps, ["basket"], "inner", many_to_many=True)
     unions = materialize(summarize(reached, ["item", "largest", "word"], bits="bit_or(bits)"), "partners")
     probed = balanced_join(unions, bitmaps.toDF("largest", "word", "counted"), ["largest", "word"], "left")
     parts = probed.selectExpr("item", "bit_count(bits & ~coalesce(counted, 0L)) AS size")
     return summarize(parts.union(largest.select("item", "size")), ["item"], n_partners="sum(size) - 1")
 
 
-def frequent_sets(holdings: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """(items, n) for the sets of 2 to ``max_size`` items, ascending, that at least ``min_baskets`` baskets hold.
 
     Sets grow an item at a time, rarest item first (Agrawal and Srikant, 1994). A basket that holds a
     frequent set is probed only for the items that could extend it, so its subsets are never enumerated.
     """
-    counts = materialize(item_counts(holdings).where(f"n >= {min_baskets:d}"), "frequent-items")
-    holdings = materialize(balanced_join(holdings, counts.select("item"), ["item"], "inner"), "frequent-holdings")
-    pairs = with_item_counts(materialize(shared_pairs(holdings, min_baskets), "frequent-pairs"), counts)
     rarest_first = "if(n_a <= n_b, array(item_a, item_b), array(item_b, item_a)) AS items"
-    levels = [materialize(pairs.selectExpr(rarest_first, "n"), "frequent-sets")]
+    levels = [materialize(shared_pairs(baskets, min_baskets).selectExpr(rarest_first, "n"), "frequent-sets")]
     links = levels[0].selectExpr("items[0] AS last", "items[1] AS item")
+    paired = levels[0].selectExpr("explode(items) AS item").distinct()
+    holdings = materialize(_holding_any(baskets.holdings, paired), "paired-holdings")
 
     singles = holdings.selectExpr("basket", "array(item) AS items")
     found = _extend(singles, links.selectExpr("array(last) AS items", "item"), holdings)
@@ -97,29 +120,42 @@ def frequent_sets(holdings: DataFrame, min_baskets: int, max_size: int) -> DataF
     return reduce(DataFrame.union, levels).selectExpr("sort_array(items) AS items", "n")
 
 
-def _split_by_size(holdings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of small baskets, and those of large ones with their ``size`` or None if there are none."""
-    limit = settings.large_basket_items(holdings.sparkSession)
-    sizes = summarize(holdings, ["basket"], size="count(*)").where(f"size > {limit}")
-    sizes = materialize(sizes, "basket-sizes")
-    if sizes.isEmpty():
-        return holdings, None
-    sized = balanced_join(holdings, sizes, ["basket"], "left")
-    return sized.where("size IS NULL").drop("size"), sized.where("size IS NOT NULL")
+def _holding_any(holdings: DataFrame, items: DataFrame) -> DataFrame:
+    return balanced_join(holdings, items.select("item"), ["item"], "inner")
 
 
-def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    joined = left.withColumnRenamed("item", "item_a").join(right.withColumnRenamed("item", "item_b"), keys)
-    return joined.where("item_a < item_b").select("item_a", "item_b")
+def _meetings_in_rows(small: DataFrame) -> DataFrame:
+    """(item_a, item_b) for each small basket that holds both. The size limit bounds the arrays."""
+    return (
+        summarize(small, ["basket"], items="sort_array(collect_list(item))")
+        .selectExpr("items", "posexplode(items) AS (place, item_b)")
+        .selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
+    )
+
+
+def _count_with_large(meetings: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
+    """(item_a, item_b, n) from the meetings in small baskets and the holdings of large ones.
+
+    This is the prefix filter of set-similarity joins (Chaudhuri et al., 2006). Each item sets aside its
+    ``min_shared - 1`` largest baskets. A pair that qualifies still meets in the smallest basket it shares, so
+    the baskets set aside are never paired, only probed for the pairs found elsewhere.
+    """
+    aside = top_k(large, ["item"], [F.desc("size"), "basket"], min_shared - 1, "rank").drop("size")
+    marked = large.join(aside, ["basket", "item"], "left").selectExpr("* EXCEPT (rank)", "rank IS NOT NULL AS aside")
+    marked = materialize(marked, "large-baskets")
+    meetings = meetings.union(_meetings_in_blocks(marked.where("NOT aside")))
+    candidates = materialize(count_by_key(meetings, "item_a", "item_b"), "candidate-pairs")
+    return summarize(candidates.union(_meetings_set_aside(candidates, marked)), ["item_a", "item_b"], n="sum(n)")
 
 
 def _meetings_in_blocks(large: DataFrame) -> DataFrame:
     """The meetings among what the prefix filter left of large baskets, each basket shared among many tasks."""
-    n_blocks = f"(size div {settings.large_basket_items(large.sparkSession)} + 1)"
-    in_own_block = large.selectExpr("basket", "item", f"pmod(xxhash64(item), {n_blocks}) AS block")
-    in_every_block = large.selectExpr("basket", "item", f"explode(sequence(0L, {n_blocks} - 1)) AS block")
-    spread = in_own_block.repartition(settings.shuffle_partitions(large.sparkSession), "basket", "block")
-    return _meetings(spread.hint("shuffle_hash"), in_every_block, ["basket", "block"])
+    spark = large.sparkSession
+    n_blocks = f"(size div {settings.large_basket_items(spark)} + 1)"
+    in_own_block = large.selectExpr("basket", "item AS item_a", f"pmod(xxhash64(item), {n_blocks}) AS block")
+    in_every_block = large.selectExpr("basket", "item AS item_b", f"explode(sequence(0L, {n_blocks} - 1)) AS block")
+    spread = in_own_block.repartition(settings.shuffle_partitions(spark), "basket", "block").hint("shuffle_hash")
+    return spread.join(in_every_block, ["basket", "block"]).where("item_a < item_b").select("item_a", "item_b")
 
 
 def _meetings_set_aside(candidates: DataFrame, large: DataFrame) -> DataFrame:
@@ -132,7 +168,8 @@ def _meetings_set_aside(candidates: DataFrame, large: DataFrame) -> DataFrame:
 
 def _extensions(sets: DataFrame, links: DataFrame) -> DataFrame:
     """(items, item) where the item is frequent both with the set's last item and with the rest of the set."""
-    linked = balanced_join(sets.selectExpr("items", "element_at(items, -1) AS last"), links, ["last"], "inner")
+    ends = sets.selectExpr("items", "element_at(items, -1) AS last")
+    linked = balanced_join(ends, links, ["last"], "inner", many_to_many=True)
     swapped = linked.selectExpr("items", "item", "array_append(slice(items, 1, size(items) - 1), item) AS sibling")
     possible = swapped.join(sets.selectExpr("items AS sibling"), "sibling", "left_semi").drop("sibling")
     return materialize(possible, "set-extensions")
@@ -140,6 +177,6 @@ def _extensions(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _extend(found: DataFrame, extensions: DataFrame, holdings: DataFrame) -> DataFrame:
     """From the (basket, items) occurrences of sets, those of their extensions."""
-    probes = balanced_join(found, extensions, ["items"], "inner")
+    probes = balanced_join(found, extensions, ["items"], "inner", many_to_many=True)
     hits = probes.join(holdings, ["basket", "item"], "left_semi")
     return hits.selectExpr("basket", "array_append(items, item) AS items")

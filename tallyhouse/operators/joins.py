@@ -2,117 +2,99 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tallyhouse import settings
-from tallyhouse.functions.names import quoted
-from tallyhouse.operators.aggregates import count_by_key, summarize
-
-# The hash of each hot key, mapped to the number of pieces its rows are dealt into.
-HotKeys = Mapping[int, int]
+from tallyhouse.functions.quoting import quoted
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.sizing import HotKeys, fits_broadcast, hot_keys, spark_will_broadcast
 
+How = Literal["inner", "left"]
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Any key beyond the hottest thousand holds under 0.1% of the rows; adaptive execution evens those out.
-_MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_ROW_OVERHEAD_BYTES = 32
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured by a scan, stay within ``spark.tallyhouse.broadcastBytes``."""
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, rows.schema)])
-    (n_bytes,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return n_bytes <= settings.broadcast_bytes(rows.sparkSession)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if they fit, else unchanged, to be joined by a shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def restrict_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose ``key`` occurs in ``delivery``. With few such keys, ``stored`` is not shuffled."""
-    return stored.join(broadcast_if_small(delivery.select(key).distinct()), key, "left_semi")
 
+def balanced_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: How, many_to_many: bool = False
+) -> DataFrame:
+    """A join that gives no task an outsized share, however many of the facts have the same key.
 
-def balanced_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join that gives no task an outsized share, whichever side has hot keys.
+    A small dimension is broadcast and the facts stay where they are. Otherwise both sides are shuffled, with
+    hot keys salted. Measuring reads the inputs again, so materialize those that are costly to compute.
 
-    A small dimension is broadcast and the facts stay where they are. Otherwise both sides are shuffled,
-    with their hot keys salted. Measuring reads the inputs again, so materialize those that are costly.
+    Args:
+        many_to_many: The dimension may repeat keys, so look for hot keys on its side as well.
     """
-    return choose_join(facts, dimension, keys, how)(facts, dimension)
+    if spark_will_broadcast(dimension):
+        return facts.join(dimension, list(keys), how)
+    return choose_join(facts, dimension, keys, how, many_to_many)(facts, dimension)
 
 
-def choose_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> Join:
-    """The method that ``balanced_join`` would use, for loops that join tables of the same keys many times."""
+def choose_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: How, many_to_many: bool = False
+) -> Join:
+    """Measure once and return the fitting join, for loops that join tables of the same keys many times."""
     if fits_broadcast(dimension):
         return lambda left, right: left.join(F.broadcast(right), list(keys), how)
-    hot_facts, hot_dimension = hot_keys(facts, keys), hot_keys(dimension.dropna(subset=list(keys)), keys)
+    hot_facts = hot_keys(facts, keys)
+    hot_dimension = hot_keys(dimension.dropna(subset=list(keys)), keys) if many_to_many else None
     return lambda left, right: salted_join(left, right, keys, how, hot_facts, hot_dimension)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more than ``spark.tallyhouse.hotKeyRows`` rows, hottest first.
-
-    They are estimated from a sample. The estimate decides how work is spread, never what a join returns.
-    """
-    spark = rows.sparkSession
-    rows_per_piece = settings.hot_key_rows(spark)
-    sampled_per_piece = min(_SAMPLED_ROWS_PER_HOT_KEY, rows_per_piece)
-    sample = rows.sample(sampled_per_piece / rows_per_piece, seed=0)
-    counts = count_by_key(sample.selectExpr(f"xxhash64({quoted(*keys)}) AS key_hash"), "key_hash")
-    hottest = counts.where(f"n > {sampled_per_piece}").orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
-    most_pieces = 8 * settings.shuffle_partitions(spark)
-    return {key_hash: min(math.ceil(n / sampled_per_piece), most_pieces) for key_hash, n in hottest}
-
-
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    how: str,
+    how: How,
     hot_facts: HotKeys,
     hot_dimension: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left join in which each hot key is shared among many tasks.
+    """A shuffle join in which each hot key is shared among many tasks.
 
     The rows of a hot key are dealt into pieces, and the other side's rows of that key are copied to every
     piece. Each pair of rows thus meets exactly once, also when a key is hot on both sides.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    if how not in get_args(How):
+        raise ValueError(f"a salted join is one of {get_args(How)}, not {how!r}")
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise ValueError(f"hot keys are known by their hash, so {list(keys)} need the same types on both sides")
+
     salts = []
     if hot_facts:
-        facts, dimension = _deal_and_copy(facts, dimension, _pieces(hot_facts, keys), "_fact_piece")
+        facts, dimension = _deal_and_copy(facts, dimension, hot_facts, "_fact_piece")
         salts.append("_fact_piece")
     if not hot_dimension:
         return facts.join(dimension, [*keys, *salts], how).drop(*salts)
 
-    pieces = _pieces(hot_dimension, keys)
-    dimension, facts = _deal_and_copy(dimension, facts, pieces, "_dimension_piece")
+    dimension, facts = _deal_and_copy(dimension, facts, hot_dimension, "_dimension_piece")
     salts.append("_dimension_piece")
     joined = facts.join(dimension.selectExpr("*", "true AS _matched"), [*keys, *salts], how)
     # A copied fact has matches in some piece, so a copy sent to an empty piece is no unmatched row.
-    return joined.where(f"_matched OR {pieces} = 1").drop("_matched", *salts)
+    return joined.where(f"_matched OR NOT {hot_dimension.is_hot}").drop("_matched", *salts)
+
+
+def restrict_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Narrow ``stored`` before it is joined with ``delivery``, if that can be done without shuffling it.
+
+    With few keys in the delivery, only the stored rows that have them are kept. Otherwise all are.
+    """
+    delivered = delivery.select(key).distinct()
+    if spark_will_broadcast(stored) or not fits_broadcast(delivered):
+        return stored
+    return stored.join(F.broadcast(delivered), key, "left_semi")
 
 
 def join_nested(totals: DataFrame, details: DataFrame, key: str, into: str) -> DataFrame:
     """Attach to each row of ``totals`` its key's ``details`` as a sorted array, empty if there are none.
 
-    Repeated details never multiply the totals. They are counted before they are gathered, so copies cross
-    the shuffle once and are only spelled out in the finished array.
+    A row of ``details`` stands for ``n`` copies, as ``count_by_key`` gives them. Copies thus cross the shuffle
+    once and are only spelled out in the finished array. They never multiply the totals.
     """
-    detail = f"struct({quoted(*(name for name in details.columns if name != key))})"
-    copies = count_by_key(details.selectExpr(quoted(key), f"{detail} AS detail"), key, "detail")
-    gathered = summarize(copies, [key], _runs="sort_array(collect_list(struct(detail, n)))")
+    detail = f"struct({quoted(*(name for name in details.columns if name not in (key, 'n')))})"
+    gathered = summarize(details, [key], _runs=f"sort_array(collect_list(struct({detail} AS detail, n)))")
     spelled_out = "flatten(transform(_runs, run -> array_repeat(run.detail, CAST(run.n AS int))))"
     return totals.join(gathered, key, "left").selectExpr(
         *map(quoted, totals.columns), f"coalesce({spelled_out}, array()) AS {quoted(into)}"
@@ -125,23 +107,10 @@ def union_tagged(tables: Mapping[int, DataFrame], tag: str = "record_type") -> D
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
-        return "16"
-    return f"16L + coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
-
-
-def _pieces(hot: HotKeys, keys: Sequence[str]) -> str:
-    key_hash = f"xxhash64({quoted(*keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    entries = ", ".join(f"{value}L, {n_pieces}" for value, n_pieces in hot.items())
-    return f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
-
-
-def _deal_and_copy(dealt: DataFrame, copied: DataFrame, pieces: str, salt: str) -> tuple[DataFrame, DataFrame]:
+def _deal_and_copy(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     # The input partition parts identical rows. Unlike a random salt, it is the same when a task is retried.
-    piece = f"CAST(pmod(xxhash64(spark_partition_id(), *), {pieces}) AS int)"
+    piece = f"CAST(pmod(xxhash64(spark_partition_id(), *), {hot.n_pieces}) AS int)"
     return (
         dealt.selectExpr("*", f"{piece} AS {salt}"),
-        copied.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
+        copied.selectExpr("*", f"explode(sequence(0, {hot.n_pieces} - 1)) AS {salt}"),
     )

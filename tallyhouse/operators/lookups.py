@@ -8,7 +8,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import LookupMissError
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
 
@@ -19,14 +19,14 @@ OnMissing = Literal["fail", "warn", "ignore"]
 _IDS_IN_MESSAGE = 100
 
 
-def build_lookup(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """One row per ``key``, with the ``value`` on its last line and its number of lines as ``n_lines``.
+def last_value(value: str, order: str = "line_no") -> str:
+    """A SQL aggregate for the column ``value``, even if null, on the line that comes last by ``order``."""
+    return f"max(struct({order}, {quoted(value)})).{quoted(value)}"
 
-    Lines are ordered by ``file_name``, if there is such a column, and by ``line_no``.
-    """
-    place = [name for name in ("file_name", "line_no") if name in rows.columns]
-    last_value = f"max(struct({quoted(*place, value)})).{quoted(value)}"
-    return summarize(rows, [key], **{value: last_value}, n_lines="count(*)")
+
+def build_lookup(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value) from the loaded rows of one file, in which the greatest ``line_no`` of a key wins."""
+    return summarize(rows, [key], **{value: last_value(value)})
 
 
 def default_optional_key(rows: DataFrame, key: str, default: int = 0) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ranks and running totals that never sort a whole group, or the whole table, in one task."""
+"""Ranks and running totals that never sort a hot group, or the whole table, in one task."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import union_tagged
-from tallyhouse.scratch import materialize, pin_partitions
+from tallyhouse.operators.sizing import hot_keys
+from tallyhouse.scratch import materialize_and_measure, pin_partitions
 
 Order = Sequence[Column | str]
 
+_N_SLICES = "coalesce(max(_slice), 0) + 1"
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
@@ -26,11 +29,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
 
 def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
     """All rows in one global order, led by their place from 1. Partitions and their rows are in that order."""
-    ordered = pin_partitions(
-        _cut_into_slices(rows, order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "monotonically_increasing_id() AS _row_id")
-    )
+    sliced = _cut_into_slices(rows, order).sortWithinPartitions(*order)
+    ordered = pin_partitions(sliced.selectExpr("*", "monotonically_increasing_id() AS _row_id"))
     slices = summarize(ordered, ["_slice"], n="count(*)", first_id="min(_row_id)")
     # One row per shuffle partition, however large the table is.
     shifts = slices.selectExpr("_slice", "sum(n) OVER (ORDER BY _slice) - n + 1 - first_id AS _shift")
@@ -40,47 +40,34 @@ def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running aggregates over each group's rows, up to and including the row itself.
+    """Replace the columns ``sums`` and ``maxima`` by their sum or maximum over the group, up to the row itself.
 
-    ``sums`` and ``maxima`` map new column names to SQL expressions. Null adds nothing to either, and the
-    sum of ``1`` is the row's place. Tied rows follow each other. Without ``keys`` the table is one group.
+    Null adds nothing, tied rows follow each other, and a column of ones turns into the row's place.
 
-    The sorted table is cut into slices of about equal size, so a hot group spans many of them. A window
-    runs within each slice, and what the group has gathered in earlier slices is carried in.
+    Ordinary groups take one window. Hot groups are sorted across many tasks, and each task is handed what its
+    group has gathered before it. Finding them reads ``rows`` again, so materialize a costly input.
     """
-    steps = {name: ("sum", f"coalesce({value}, 0)") for name, value in (sums or {}).items()}
-    steps |= {name: ("max", value) for name, value in (maxima or {}).items()}
-    sliced = materialize(_cut_into_slices(rows, [*keys, *order]), "slices")
-
-    so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.withColumns(
-        {name: F.expr(f"{function}({value})").over(so_far) for name, (function, value) in steps.items()}
-    )
-    group = f"struct({quoted(*keys)}) AS _group"
-    carried = _carried_into_slices(sliced.selectExpr("*", group), steps)
-    joined = within_slice.selectExpr("*", group).join(F.broadcast(carried), ["_slice", "_group"], "left")
-
-    combine = {"sum": "{0} + coalesce(_carry.{0}, 0) AS {0}", "max": "greatest({0}, _carry.{0}) AS {0}"}
-    return joined.selectExpr(
-        *map(quoted, rows.columns),
-        *(combine[function].format(quoted(name)) for name, (function, _) in steps.items()),
-    )
+    functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return _accumulate(rows, keys, order, functions)
+    sliced = _cut_into_slices(rows.where(hot.is_hot), [*keys, *order])
+    sliced, measured = materialize_and_measure(sliced, "hot-groups", n_slices=_N_SLICES)
+    ordinary = _accumulate(rows.where(f"NOT {hot.is_hot}"), keys, order, functions)
+    return ordinary.unionByName(_accumulate_across_slices(sliced, measured["n_slices"], keys, order, functions))
 
 
 def rank_with_share(rows: DataFrame, measure: str, tie_break: str, rank: str, share: str) -> DataFrame:
     """Rank all rows by descending ``measure``, and give each the share of the total reached at its rank."""
     order = [F.desc(measure), tie_break]
-    ranked = running_totals(rows, [], order, sums={rank: "1", "_reached": quoted(measure)})
-    total = ranked.selectExpr(f"sum({quoted(measure)})").scalar()
-    return ranked.withColumn("_total", total).selectExpr(
-        *map(quoted, [*rows.columns, rank]), f"double(_reached) / double(_total) AS {quoted(share)}"
+    sliced, measured = materialize_and_measure(
+        _cut_into_slices(rows, order), "ranking", n_slices=_N_SLICES, total=f"double(sum({quoted(measure)}))"
     )
+    steps = sliced.selectExpr("*", f"1L AS {quoted(rank)}", f"{quoted(measure)} AS {quoted(share)}")
+    ranked = _accumulate_across_slices(steps, measured["n_slices"], [], order, {rank: "sum", share: "sum"})
+    return ranked.withColumn(share, F.col(share).cast("double") / measured["total"])
 
 
 def greatest_as_of(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -90,10 +77,8 @@ def greatest_as_of(events: DataFrame, history: DataFrame, key: str, time: str, v
     join. Both tables are swept once in time order, so long histories do not multiply the events.
     """
     timeline = union_tagged({0: history.select(key, time, value), 1: events}, tag="_is_event")
-    swept = running_totals(timeline, [key], [time, "_is_event"], maxima={"_greatest": quoted(value)})
-    return swept.where("_is_event = 1").selectExpr(
-        *map(quoted, events.columns), f"_greatest AS {quoted(value)}"
-    )
+    swept = running_totals(timeline, [key], [time, "_is_event"], maxima=[value])
+    return swept.where("_is_event = 1").select(*events.columns, value)
 
 
 def _cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -109,19 +94,23 @@ def _cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _carried_into_slices(sliced: DataFrame, steps: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """What each group has gathered before a slice, as (_slice, _group, _carry).
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Order, functions: Mapping[str, str], through: int = Window.currentRow
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
+    return rows.withColumns({name: F.expr(sql).over(so_far) for name, sql in _aggregates(functions).items()})
 
-    Only the first and the last group of a slice can reach beyond it, so there are at most two rows per
-    shuffle partition.
-    """
-    totals = ", ".join(f"{function}({value}) AS {quoted(name)}" for name, (function, value) in steps.items())
-    parts = summarize(sliced, ["_slice", "_group"], _total=f"struct({totals})")
-    part = "struct(_group, _total)"
-    ends = summarize(parts, ["_slice"], ends=f"array_distinct(array(min({part}), max({part})))")
-    earlier = "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carry = ", ".join(
-        f"{function}(_total.{quoted(name)}) OVER {earlier} AS {quoted(name)}"
-        for name, (function, _) in steps.items()
-    )
-    return ends.selectExpr("_slice", "inline(ends)").selectExpr("_slice", "_group", f"struct({carry}) AS _carry")
+
+def _accumulate_across_slices(
+    sliced: DataFrame, n_slices: int, keys: Sequence[str], order: Order, functions: Mapping[str, str]
+) -> DataFrame:
+    """Accumulate within each slice, starting from an opening row that holds the totals of the earlier slices."""
+    totals = summarize(sliced, ["_slice", *keys], **_aggregates(functions))
+    openings = _accumulate(totals, keys, ["_slice"], functions, through=-1)
+    opened = union_tagged({1: sliced, 0: openings}, tag="_is_row").repartitionById(n_slices, "_slice")
+    accumulated = _accumulate(opened, ["_slice", *keys], ["_is_row", *order], functions)
+    return accumulated.where("_is_row = 1").drop("_is_row", "_slice")
+
+
+def _aggregates(functions: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"{function}({quoted(name)})" for name, function in functions.items()}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import count_by_key, summarize
 
 _SKETCHES_PER_MERGE = 256

@@ -7,23 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
 from tallyhouse.functions.patterns import remove_patterns
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.functions.text import lines_of, words_of
 
 
 def split_lines(texts: DataFrame, column: str) -> DataFrame:
     """One row per line, with ``line_no`` (from 1) and ``line`` in place of the text column."""
-    others = _other_columns(texts, column)
-    lines = texts.select(*others, F.posexplode(lines_of(column)).alias("_index", "line"))
-    return lines.selectExpr(*others, "_index + 1L AS line_no", "line")
+    return _numbered_parts(texts, column, lines_of(quoted(column)), "line")
 
 
 def tokenize(texts: DataFrame, column: str) -> DataFrame:
     """One row per occurrence of a word, with ``word_no`` (from 1) and ``word`` in place of the text column."""
-    others = _other_columns(texts, column)
-    words = texts.select(*others, F.posexplode(words_of(column)).alias("_index", "word"))
-    return words.selectExpr(*others, "_index + 1L AS word_no", "word")
+    return _numbered_parts(texts, column, words_of(quoted(column)), "word")
 
 
 def fold_case(texts: DataFrame, column: str) -> DataFrame:
@@ -33,7 +29,7 @@ def fold_case(texts: DataFrame, column: str) -> DataFrame:
 
 def delete_patterns(lines: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
     """Delete all matches of each pattern in turn. Split texts into lines first: patterns anchor per row."""
-    return lines.withColumn(column, remove_patterns(F.col(column), patterns))
+    return lines.withColumn(column, F.expr(remove_patterns(quoted(column), patterns)))
 
 
 def count_within_texts(texts: DataFrame, column: str) -> DataFrame:
@@ -46,11 +42,17 @@ def count_within_texts(texts: DataFrame, column: str) -> DataFrame:
     run_ends = "array_compact(transform(_words, (word, i) -> if(word = get(_words, i + 1), NULL, i)))"
     run = "named_struct('word', _words[last], 'n', last - coalesce(get(_ends, i - 1), -1L))"
     return (
-        texts.select(*others, F.sort_array(words_of(column)).alias("_words"))
+        texts.selectExpr(*others, f"sort_array({words_of(quoted(column))}) AS _words")
         .selectExpr("*", f"{run_ends} AS _ends")
         .selectExpr(*others, f"inline(transform(_ends, (last, i) -> {run}))")
     )
 
 
+def _numbered_parts(texts: DataFrame, column: str, parts: str, name: str) -> DataFrame:
+    others = _other_columns(texts, column)
+    exploded = texts.selectExpr(*others, f"posexplode({parts}) AS (_index, {name})")
+    return exploded.selectExpr(*others, f"_index + 1L AS {name}_no", name)
+
+
 def _other_columns(texts: DataFrame, column: str) -> list[str]:
     return [quoted(name) for name in texts.columns if name != column]

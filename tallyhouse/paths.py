@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.errors import OutputError
 
-
-class Usage(NamedTuple):
-    """How much lies under a path."""
-
-    n_files: int
-    n_bytes: int
+# What a finished or stopped write leaves in its folder: part files, markers, staging and partition folders.
+_JOB_OUTPUT = re.compile(r"part-|[_.]|\w+=")
 
 
 def locate(spark: SparkSession, path: str):
@@ -36,15 +32,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(jvm_path) or ()]
 
 
-def usage(spark: SparkSession, pattern: str) -> Usage:
-    """The number and total size of the files under a file, folder or glob pattern."""
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files under a file, folder or glob pattern."""
     file_system, jvm_path = locate(spark, pattern)
     matches = file_system.globStatus(jvm_path) or ()
-    summaries = [file_system.getContentSummary(status.getPath()) for status in matches]
-    return Usage(
-        n_files=sum(summary.getFileCount() for summary in summaries),
-        n_bytes=sum(summary.getLength() for summary in summaries),
-    )
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
 def refuse_existing(spark: SparkSession, output: str) -> None:
@@ -66,6 +58,15 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
                 raise OutputError(f"output {output} overlaps input {pattern}")
 
 
+def refuse_foreign_files(spark: SparkSession, output: str) -> None:
+    """Raise ``OutputError`` if ``output`` holds anything that no job wrote, as a mistyped path would."""
+    file_system, jvm_path = locate(spark, output)
+    for status in file_system.listStatus(jvm_path) if file_system.exists(jvm_path) else ():
+        name = status.getPath().getName()
+        if not _JOB_OUTPUT.match(name):
+            raise OutputError(f"output {output} holds '{name}', which is not the output of an earlier run")
+
+
 def _canonical(spark: SparkSession, path: str) -> str:
     """One spelling per location, ending in a slash so that prefixes are whole folders."""
     file_system, jvm_path = locate(spark, path)

@@ -5,44 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.baskets import frequent_sets, item_counts, partner_counts, shared_pairs, with_item_counts
-from tallyhouse.operators.graphs import basket_pagerank, component_roots
+from tallyhouse.operators.baskets import Baskets, frequent_sets, partner_counts, shared_pairs, store_baskets
+from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.pagerank import basket_pagerank
+from tallyhouse.plans.sales_report import sold_lines
 
 
 def order_holdings(order_lines: DataFrame) -> DataFrame:
-    """Which order (``basket``) holds which product (``item``), materialized. Repeats and returns add nothing."""
-    sold = order_lines.where("order_qty > 0 AND product_id IS NOT NULL")
-    return materialize(sold.selectExpr("sales_order_id AS basket", "product_id AS item").distinct(), "holdings")
+    """Which order (``basket``) holds which product (``item``), with repeats. Returns take nothing away."""
+    return sold_lines(order_lines).selectExpr("sales_order_id AS basket", "product_id AS item")
 
 
-def count_orders(holdings: DataFrame) -> int:
-    """How many orders hold any product."""
-    return holdings.select("basket").distinct().count()
+def order_baskets(order_lines: DataFrame) -> Baskets:
+    """The orders as baskets of products."""
+    return store_baskets(order_holdings(order_lines))
 
 
 def product_pairs(order_lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products in at least ``min_orders`` orders. Lift is 1 for products bought independently."""
-    holdings = order_holdings(order_lines)
-    pairs = materialize(shared_pairs(holdings, min_orders), "product-pairs")
-    counts = materialize(item_counts(holdings).where(f"n >= {min_orders:d}"), "product-orders")
-    return with_item_counts(pairs, counts).selectExpr(
+    orders = order_baskets(order_lines)
+    return shared_pairs(orders, min_orders).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "n AS n_orders",
         "n_a AS orders_a",
         "n_b AS orders_b",
-        f"double(n) * {count_orders(holdings)} / (double(n_a) * n_b) AS lift",
+        f"double(n) * {orders.n_baskets} / (double(n_a) * n_b) AS lift",
     )
 
 
 def bundles(order_lines: DataFrame, min_orders: int = 3, one_in: int = 10_000, max_size: int = 4) -> DataFrame:
     """The sets of up to ``max_size`` products held by ``min_orders`` orders and by one order in ``one_in``."""
-    holdings = order_holdings(order_lines)
-    n_orders = count_orders(holdings)
-    sets = frequent_sets(holdings, max(min_orders, (n_orders + one_in - 1) // one_in), max_size)
-    return sets.selectExpr("items AS product_ids", "n AS n_orders", f"n / {n_orders} AS order_share")
+    orders = order_baskets(order_lines)
+    sets = frequent_sets(orders, max(min_orders, (orders.n_baskets + one_in - 1) // one_in), max_size)
+    return sets.selectExpr("items AS product_ids", "n AS n_orders", f"n / {orders.n_baskets} AS order_share")
 
 
 def product_groups(order_lines: DataFrame, min_orders: int = 2, one_in: int = 10) -> DataFrame:
@@ -51,13 +48,11 @@ def product_groups(order_lines: DataFrame, min_orders: int = 2, one_in: int = 10
     Two products are tied if they share ``min_orders`` orders, and one in ``one_in`` of the orders of each.
     A group holds all products joined by chains of ties.
     """
-    holdings = order_holdings(order_lines)
-    counts = materialize(item_counts(holdings), "product-orders")
-    pairs = with_item_counts(materialize(shared_pairs(holdings, min_orders), "product-pairs"), counts)
-    ties = pairs.where(f"n * {one_in:d} >= greatest(n_a, n_b)").selectExpr("item_a AS low", "item_b AS high")
-    roots = component_roots(materialize(ties, "ties")).toDF("product_id", "group_id")
+    orders = order_baskets(order_lines)
+    ties = shared_pairs(orders, min_orders).where(f"n * {one_in:d} >= greatest(n_a, n_b)")
+    roots = component_roots(ties.selectExpr("item_a AS low", "item_b AS high")).toDF("product_id", "group_id")
 
-    members = counts.selectExpr("item AS product_id").join(roots, "product_id", "left")
+    members = orders.item_counts.selectExpr("item AS product_id").join(roots, "product_id", "left")
     members = members.selectExpr("product_id", "coalesce(group_id, product_id) AS group_id")
     sizes = summarize(roots, ["group_id"], group_size="count(*) + 1")
     return balanced_join(members, sizes, ["group_id"], "left").selectExpr(
@@ -67,6 +62,6 @@ def product_groups(order_lines: DataFrame, min_orders: int = 2, one_in: int = 10
 
 def centrality(order_lines: DataFrame) -> DataFrame:
     """For each product ever ordered with another: how many it was ordered with, and its PageRank score."""
-    holdings = order_holdings(order_lines)
-    scored = basket_pagerank(holdings).join(partner_counts(holdings), "item")
+    orders = order_baskets(order_lines)
+    scored = basket_pagerank(orders).join(partner_counts(orders), "item")
     return scored.selectExpr("item AS product_id", "n_partners AS n_links", "score")

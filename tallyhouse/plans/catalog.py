@@ -6,27 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import count_by_key, greatest_per_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.lookups import OnMissing, attach_name, build_lookup, default_optional_key
 
+# What the reports say about a product.
+DESCRIPTION = ("product_name", "product_number")
+DESCRIPTION_WITH_SUBCATEGORY = (*DESCRIPTION, "subcategory_name")
+
 
 def subcategory_names(subcategories: DataFrame) -> DataFrame:
     """The name of each subcategory, from the last line that lists it."""
-    return build_lookup(subcategories, "subcategory_id", "subcategory_name").drop("n_lines")
+    return build_lookup(subcategories, "subcategory_id", "subcategory_name")
 
 
 def name_subcategories(products: DataFrame, names: DataFrame, on_missing: OnMissing = "fail") -> DataFrame:
-    """Each product row's id, name, number, subcategory id (0 for none) and subcategory name.
+    """Add ``subcategory_name`` to product rows, and give those without a subcategory the id 0.
 
-    ``names`` comes from ``subcategory_names``; ``attach_name`` explains ``on_missing``.
+    ``names`` has one row per subcategory; ``attach_name`` explains ``on_missing``.
     """
-    described = products.select("product_id", "product_name", "product_number", "subcategory_id")
-    keyed = default_optional_key(described, "subcategory_id")
+    keyed = default_optional_key(products, "subcategory_id")
     return attach_name(keyed, names, "subcategory_id", "subcategory_name", on_missing)
 
 
+def count_descriptions(products: DataFrame, columns: Sequence[str] = DESCRIPTION) -> DataFrame:
+    """Each product's different descriptions by ``columns``, with the number ``n`` of rows that give them."""
+    return count_by_key(products, "product_id", *columns)
+
+
 def first_descriptions(products: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per product, ``columns`` from the row that sorts first by them, and its ``n_product_rows``."""
     firsts = summarize(products, ["product_id"], first=f"min(struct({quoted(*columns)}))", n="count(*)")
@@ -61,9 +69,11 @@ def totals_with_subcategory(totals: DataFrame, products: DataFrame) -> DataFrame
 def duplicate_products(products: DataFrame) -> DataFrame:
     """The ids with several rows, and how many different versions, names, numbers and subcategories they have.
 
-    One version means the rows are exact copies. Null counts as a value, hence the structs.
+    One version means the rows are exact copies. Null counts as a value, hence the structs. The ids are found
+    first, so that whole rows are compared for them alone.
     """
-    versions = count_by_key(products, *products.columns)
+    repeated = count_by_key(products, "product_id").where("n > 1").drop("n")
+    versions = count_by_key(balanced_join(products, repeated, ["product_id"], "inner"), *products.columns)
     return summarize(
         versions,
         ["product_id"],
@@ -72,4 +82,4 @@ def duplicate_products(products: DataFrame) -> DataFrame:
         n_names="count(DISTINCT struct(product_name))",
         n_numbers="count(DISTINCT struct(product_number))",
         n_subcategories="count(DISTINCT struct(subcategory_id))",
-    ).where("n_rows > 1")
+    )

@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.sketches import CountMin, heavy_hitters
 from tallyhouse.operators.text import fold_case, tokenize
 from tallyhouse.plans.catalog import lines_with_subcategory
+from tallyhouse.plans.sales_report import sold_lines
 from tallyhouse.scratch import materialize_and_measure
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8% and takes 16 KB at most.
@@ -60,7 +61,7 @@ def orders_per_product(order_lines: DataFrame) -> DataFrame:
     its registers for every product.
     """
     return summarize(
-        order_lines.where("order_qty > 0 AND product_id IS NOT NULL"),
+        sold_lines(order_lines),
         ["product_id"],
         n_lines="count(*)",
         orders_estimate=f"least(hll_sketch_estimate(hll_sketch_agg(sales_order_id, {_HLL_BITS})), count(*))",
@@ -73,7 +74,7 @@ def amount_quantiles(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     Each is an amount that occurs. The sketch keeps doubles, so if an estimate is too large to have survived
     that, a second pass looks up the amounts it stands for.
     """
-    sold = order_lines.where("order_qty > 0 AND product_id IS NOT NULL AND line_total IS NOT NULL")
+    sold = sold_lines(order_lines).where("line_total IS NOT NULL")
     amounts = lines_with_subcategory(sold.select("product_id", "line_total"), products)
     levels = ", ".join(map(str, _QUANTILES.values()))
     sketched = f"percentile_approx(double(line_total), array({levels}), {_QUANTILE_ACCURACY})"

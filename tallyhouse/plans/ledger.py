@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import balanced_join, union_tagged
 from tallyhouse.operators.ordering import running_totals, sort_and_number
-from tallyhouse.plans.sales_report import DESCRIPTION
+from tallyhouse.plans.catalog import DESCRIPTION
 
 # The values of record_type. A product sorts before its order lines.
 PRODUCT_RECORD = 0
@@ -17,7 +17,7 @@ def lines_with_products(order_lines: DataFrame, products: DataFrame) -> DataFram
     """Every order line once per catalogue row of its product, or once with ``has_product`` false."""
     lines = order_lines.select("sales_order_detail_id", "product_id", "order_qty", "line_total")
     described = products.selectExpr("product_id", *DESCRIPTION, "true AS has_product")
-    return balanced_join(lines, described, ["product_id"], "left").selectExpr(
+    return balanced_join(lines, described, ["product_id"], "left", many_to_many=True).selectExpr(
         *lines.columns, *DESCRIPTION, "has_product IS NOT NULL AS has_product"
     )
 
@@ -42,7 +42,8 @@ def product_ledger(products: DataFrame, order_lines: DataFrame) -> DataFrame:
         }
     )
     order = ["record_type", "modified_date", "sales_order_detail_id", "order_qty"]
-    ledger = running_totals(entries, ["product_id"], order, sums={"seq": "1", "running_qty": "order_qty"})
+    steps = entries.selectExpr("*", "1 AS seq", "coalesce(order_qty, 0) AS running_qty")
+    ledger = running_totals(steps, ["product_id"], order, sums=["seq", "running_qty"])
     return ledger.select("product_id", "seq", *order, "running_qty")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
@@ -54,7 +53,7 @@ def _words_with_followers(text_files: DataFrame, n_followers: int) -> DataFrame:
 
     Zipping a line with shifted copies of itself takes linear time and needs no window over the words.
     """
-    lines = split_lines(text_files.select("body"), "body").select(words_of(F.lower("line")).alias("words"))
+    lines = split_lines(text_files.select("body"), "body").selectExpr(f"{words_of('lower(line)')} AS words")
     shifted = ", ".join(f"slice(words, {start}, size(words))" for start in range(2, n_followers + 2))
     names = ", ".join(f"w{distance}" for distance in range(n_followers + 1))
     return lines.selectExpr(f"inline(arrays_zip(words, {shifted})) AS ({names})")

@@ -18,6 +18,7 @@ from tallyhouse.plans.sales_report import (
     countable_lines,
     dated_lines,
     product_totals,
+    sold_lines,
 )
 from tallyhouse.sources.feeds import check_lines
 from tallyhouse.sources.layouts import ORDER_FEED
@@ -92,7 +93,7 @@ def sales_outside_selling_period(order_lines: DataFrame, products: DataFrame) ->
 
     A sale is covered if, of the periods begun by then, the one that ends last has not ended yet.
     """
-    sales = order_lines.where("order_qty > 0 AND product_id IS NOT NULL AND modified_date IS NOT NULL")
+    sales = sold_lines(order_lines).where("modified_date IS NOT NULL")
     periods = products.selectExpr(
         "product_id",
         "sell_start_date AS modified_date",

@@ -20,6 +20,9 @@ from tallyhouse.plans.sales_report import (
     reported_totals,
 )
 
+# Among the versions of an order line, the greatest by these columns in turn is the current one.
+LINE_PRECEDENCE = ("modified_date", "order_qty", "line_total", "product_id", "sales_order_id")
+
 
 def category_rollup(order_lines: DataFrame, products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Net sales per subcategory, per category and overall, as ``grain`` tells. Id 0 gathers the unassigned."""
@@ -90,9 +93,8 @@ def returns(order_lines: DataFrame) -> DataFrame:
 
 def current_order_lines(order_lines: DataFrame) -> DataFrame:
     """The newest version of each order line, so that resends and corrections count once."""
-    precedence = ["modified_date", "order_qty", "line_total", "product_id", "sales_order_id"]
-    versions = order_lines.select("sales_order_detail_id", *precedence)
-    return greatest_per_key(versions, ["sales_order_detail_id"], precedence)
+    versions = order_lines.select("sales_order_detail_id", *LINE_PRECEDENCE)
+    return greatest_per_key(versions, ["sales_order_detail_id"], LINE_PRECEDENCE)
 
 
 def order_totals(order_lines: DataFrame) -> DataFrame:

@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import format_amount
-from tallyhouse.functions.names import quoted
-from tallyhouse.operators.aggregates import count_by_key, summarize
-from tallyhouse.operators.joins import balanced_join, join_nested
-from tallyhouse.plans.catalog import first_descriptions
-
-DESCRIPTION = ("product_name", "product_number")
-DESCRIPTION_WITH_SUBCATEGORY = (*DESCRIPTION, "subcategory_name")
+from tallyhouse.functions.quoting import quoted
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import balanced_join, join_nested, salted_join
+from tallyhouse.operators.sizing import hot_keys
+from tallyhouse.plans.catalog import DESCRIPTION, DESCRIPTION_WITH_SUBCATEGORY, count_descriptions, first_descriptions
 
 # A product is reported if more of it was sold than returned.
 IS_REPORTED = "total_qty > 0"
@@ -35,6 +33,11 @@ def dated_lines(order_lines: DataFrame) -> DataFrame:
     return countable_lines(order_lines).where("modified_date IS NOT NULL")
 
 
+def sold_lines(order_lines: DataFrame) -> DataFrame:
+    """The order lines that sell a product, as opposed to returning one. They may lack an amount."""
+    return order_lines.where("product_id IS NOT NULL AND order_qty > 0")
+
+
 def product_totals(order_lines: DataFrame) -> DataFrame:
     """(product_id, n_lines, total_qty, total_amount) over the countable lines. The amount is exact."""
     return summarize(countable_lines(order_lines), ["product_id"], n_lines="count(*)", **TOTALS)
@@ -57,21 +60,21 @@ def amounts_as_doubles(result: DataFrame) -> DataFrame:
 
 def nest_products(totals: DataFrame, products: DataFrame, columns: Sequence[str] = DESCRIPTION) -> DataFrame:
     """Add ``product_rows``: the ``columns`` of all the product's catalogue rows, as a sorted array."""
-    return join_nested(totals, products.select("product_id", *columns), "product_id", "product_rows")
+    return join_nested(totals, count_descriptions(products, columns), "product_id", "product_rows")
 
 
-def text_report(order_lines: DataFrame, products: DataFrame, columns: Sequence[str] = DESCRIPTION) -> DataFrame:
-    """The report as (product_id, total_qty, total_amount, report_line).
+def text_report(totals: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """(product_id, total_qty, total_amount, report_line) from ``product_totals`` and ``count_descriptions``.
 
-    A line gives the id and ``columns`` once for each of the product's catalogue rows, then the totals, all
+    A line gives the id and the description once for each of the product's catalogue rows, then the totals, all
     parted by a comma and a space: ``1, Bolt, B-1, 4, 40.5``. An unknown product shows its totals alone.
     """
-    described = products.select("product_id", *columns).fillna("")
-    nested = amounts_as_doubles(nest_products(reported_totals(order_lines), described, columns))
-    fields = ", ".join(f"entry.{quoted(name)}" for name in columns)
-    descriptions = f"transform(product_rows, entry -> concat_ws(', ', string(product_id), {fields}))"
-    line = f"concat_ws(', ', {descriptions}, string(total_qty), {format_amount('total_amount')})"
-    return nested.selectExpr("product_id", "total_qty", "total_amount", f"{line} AS report_line")
+    reported = amounts_as_doubles(totals.where(IS_REPORTED))
+    nested = join_nested(reported, descriptions.fillna(""), "product_id", "entries")
+    fields = ", ".join(f"entry.{quoted(name)}" for name in descriptions.columns if name not in ("product_id", "n"))
+    described = f"transform(entries, entry -> concat_ws(', ', string(product_id), {fields}))"
+    line = f"concat_ws(', ', {described}, string(total_qty), {format_amount('total_amount')})"
+    return nested.selectExpr("product_id", *TOTALS, f"{line} AS report_line")
 
 
 def flat_report(order_lines: DataFrame, products: DataFrame, columns: Sequence[str] = DESCRIPTION) -> DataFrame:
@@ -87,9 +90,9 @@ def gross_report(order_lines: DataFrame, products: DataFrame, columns: Sequence[
     Returns and unknown products are left out, and each copy of a catalogue row counts the sales again.
     The copies are counted and multiplied in, so the join of lines and rows is never formed.
     """
-    sold = product_totals(order_lines.where("order_qty > 0")).drop("n_lines")
-    descriptions = count_by_key(products, "product_id", *columns)
-    gross = balanced_join(descriptions, sold, ["product_id"], "inner").selectExpr(
+    sold = product_totals(sold_lines(order_lines)).drop("n_lines")
+    much_revised = hot_keys(products, ["product_id"])
+    gross = salted_join(count_descriptions(products, columns), sold, ["product_id"], "inner", much_revised).selectExpr(
         "product_id", *map(quoted, columns), "total_qty * n AS total_qty", "total_amount * n AS total_amount"
     )
     return amounts_as_doubles(gross)

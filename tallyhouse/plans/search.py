@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import has_words
-from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import running_totals, top_k
 from tallyhouse.operators.text import count_within_texts, fold_case
@@ -23,7 +22,8 @@ def inverted_index(text_files: DataFrame, block_size: int = 1000) -> DataFrame:
     Postings are numbered across tasks and gathered per block, so a word found in every file is no burden.
     """
     postings = count_within_texts(fold_case(text_files.select("file_id", "body"), "body"), "body")
-    numbered = running_totals(postings, ["word"], ["file_id"], sums={"place": "1"})
+    postings = materialize(postings, "postings")
+    numbered = running_totals(postings.selectExpr("*", "1 AS place"), ["word"], ["file_id"], sums=["place"])
     blocks = numbered.selectExpr("*", f"CAST((place - 1) div {block_size:d} + 1 AS int) AS block_no")
     return summarize(blocks, ["word", "block_no"], postings="sort_array(collect_list(struct(file_id, n)))")
 
@@ -37,7 +37,7 @@ def keywords(documents: DataFrame, k: int = 5) -> DataFrame:
     counts = materialize(counts, "document-words")
     # Most of a vocabulary occurs in one document only; the join need not carry those words.
     shared = materialize(summarize(counts, ["word"], n_docs="count(*)").where("n_docs > 1"), "shared-words")
-    n_documents = documents.where(has_words("text")).count()
+    n_documents = counts.select("doc_id").distinct().count()
     scored = (
         balanced_join(counts, shared, ["word"], "left")
         .selectExpr("doc_id", "word", "n", "coalesce(n_docs, 1) AS n_docs")
@@ -60,10 +60,24 @@ def product_mentions(text_files: DataFrame, products: DataFrame, order_lines: Da
     terms = text_files.selectExpr(
         "file_id", f"explode(regexp_extract_all(body, '{_TERM}', 0)) AS written"
     ).selectExpr("file_id", "lower(written) AS term")
-    mentions = balanced_join(_shaped_like(terms, numbers), numbers, ["term"], "inner")
-    counted = summarize(mentions, ["product_id"], n_mentions="count(*)", n_files="count(DISTINCT file_id)")
+    uses = materialize(count_by_key(_shaped_like(terms, numbers), "term", "file_id"), "term-uses")
     quantities = product_totals(order_lines).select("product_id", "total_qty")
-    return counted.join(quantities, "product_id", "left").fillna({"total_qty": 0})
+    return _count_mentions(uses, numbers).join(quantities, "product_id", "left").fillna({"total_qty": 0})
+
+
+def _count_mentions(uses: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(product_id, n_mentions, n_files) from the uses of each term per file.
+
+    Products take the totals of their term, so a number that many share does not multiply its mentions. Only
+    the products mentioned by several numbers go back to single files, which might hold more than one of them.
+    """
+    per_term = summarize(uses, ["term"], n="sum(n)", n_files="count(*)")
+    mentioned = materialize(balanced_join(numbers, per_term, ["term"], "inner"), "mentioned-numbers")
+    totals = summarize(mentioned, ["product_id"], n_mentions="sum(n)", n_files="sum(n_files)", n_terms="count(*)")
+    renumbered = balanced_join(mentioned, totals.where("n_terms > 1").select("product_id"), ["product_id"], "inner")
+    in_files = balanced_join(uses, renumbered.select("term", "product_id"), ["term"], "inner", many_to_many=True)
+    recounted = summarize(in_files, ["product_id"], n_mentions="sum(n)", n_files="count(DISTINCT file_id)")
+    return totals.where("n_terms = 1").drop("n_terms").union(recounted)
 
 
 def _shaped_like(terms: DataFrame, numbers: DataFrame) -> DataFrame:

@@ -42,19 +42,15 @@ def count_words_and_texts(texts: DataFrame, column: str, by: Sequence[str], n_te
 def clean_lines(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Every line lower-cased (``folded_text``) and then rid of the patterns (``clean_text``)."""
     lines = fold_case(split_lines(text_files.select("file_id", "body"), "body"), "line")
-    cleaned = lines.withColumn("clean_text", remove_patterns(F.col("line"), patterns))
-    return cleaned.withColumnRenamed("line", "folded_text")
+    both = lines.selectExpr("file_id", "line_no", "line AS folded_text", "line AS clean_text")
+    return delete_patterns(both, "clean_text", patterns)
 
 
 def input_counters(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Files, lines and words per folder: ``raw_words`` before cleaning the lines, ``input_words`` after."""
-    lines = text_files.select("folder", F.posexplode_outer(lines_of("body")).alias("index", "line"))
-    counted = lines.select(
-        "folder",
-        "index",
-        number_of_words("line").alias("raw"),
-        number_of_words(remove_patterns(F.lower("line"), patterns)).alias("cleaned"),
-    )
+    lines = text_files.selectExpr("folder", f"posexplode_outer({lines_of('body')}) AS (index, line)")
+    raw, cleaned = number_of_words("line"), number_of_words(remove_patterns("lower(line)", patterns))
+    counted = lines.selectExpr("folder", "index", f"{raw} AS raw", f"{cleaned} AS cleaned")
     return summarize(
         counted,
         ["folder"],
@@ -69,7 +65,7 @@ def pattern_impact(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """The lines shortened and code points deleted by each pattern, all measured in one pass over the text."""
     lines = split_lines(text_files.select("body"), "body")
     losses = (
-        lines.select(lengths_while_removing(F.lower("line"), patterns).alias("lengths"))
+        lines.selectExpr(f"{lengths_while_removing('lower(line)', patterns)} AS lengths")
         .selectExpr("posexplode(transform(lengths, (n, i) -> get(lengths, i - 1) - n)) AS (step_no, lost)")
         .where("lost > 0")
     )

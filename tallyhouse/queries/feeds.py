@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import concurrently
 from tallyhouse.jobs import loads, merges
 from tallyhouse.jobs.sales_report import run_sales_report, run_subcategory_report
 from tallyhouse.plans.sales_audits import order_file_totals
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.archive import restore_feeds
-from tallyhouse.sources.feeds import (
-    REJECTS_SCHEMA,
-    BadLineHandler,
-    quarantine_to,
-    rejected_lines_of_all,
-    skip_bad_lines,
-)
-from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED
+from tallyhouse.sources.bad_lines import BadLineHandler, quarantine_to, skip_bad_lines
+from tallyhouse.sources.feeds import REJECTS_SCHEMA, rejected_lines
+from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.tables import read_archived_lines, read_table
 
 
@@ -50,13 +48,14 @@ def load_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the subcategory file and the product files into id-to-name lookups, with bad lines skipped."""
-    layouts = {"subcategory": SUBCATEGORY_FEED, "product": PRODUCT_FEED}
-    folders = restore_feeds(spark, data_dir, *(layout.feed for layout in layouts.values()))
-    subcategories, products = (
-        loads.load_lookup(spark, folder, layout, f"{name}_id", f"{name}_name", skip_bad_lines)
-        .toDF("lookup_id", "lookup_value", "n_lines")
-        .selectExpr(f"'{name}' AS lookup_name", "*")
-        for folder, (name, layout) in zip(folders, layouts.items())
+
+    def load(name: str, layout: Layout) -> DataFrame:
+        (files,) = restore_feeds(spark, data_dir, layout.feed)
+        lookup = loads.load_lookup(spark, files, layout, f"{name}_id", f"{name}_name", skip_bad_lines)
+        return lookup.toDF("lookup_id", "lookup_value", "n_lines").selectExpr(f"'{name}' AS lookup_name", "*")
+
+    subcategories, products = concurrently(
+        spark, lambda: load("subcategory", SUBCATEGORY_FEED), lambda: load("product", PRODUCT_FEED)
     )
     return subcategories.union(products)
 
@@ -64,9 +63,9 @@ def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every feed line that would stop the sales reports, with its place and the reason."""
     layouts = (ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED)
-    feeds = [(read_archived_lines(spark, data_dir, layout.feed), layout) for layout in layouts]
+    rejects = (rejected_lines(read_archived_lines(spark, data_dir, layout.feed), layout) for layout in layouts)
     table = scratch_path(spark, "quarantine")
-    quarantine_to(table)(rejected_lines_of_all(feeds))
+    quarantine_to(table)(reduce(DataFrame.union, rejects))
     return spark.read.schema(REJECTS_SCHEMA).parquet(table)
 
 

@@ -39,5 +39,5 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn topics, and give each text file's share of every topic with the topic's leading words."""
-    return topics.learn_topics(read_texts(spark, data_dir)).described_mixes()
+    """Learn topics, and give each topic's leading words and each text file's mix of topics."""
+    return topics.learn_topics(read_texts(spark, data_dir)).as_table()

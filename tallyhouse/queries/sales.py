@@ -15,9 +15,7 @@ from tallyhouse.sources.lines import read_text
 from tallyhouse.sources.tables import read_table, read_tables
 
 
-def product_sales_rerun(
-    spark: SparkSession, data_dir: str, earlier_run: date = date(2024, 1, 1)
-) -> DataFrame:
+def product_sales_rerun(spark: SparkSession, data_dir: str, earlier_run: date = date(2024, 1, 1)) -> DataFrame:
     """Write the report as it stood on an earlier day, rerun it into the same folder, and read the folder."""
     output = scratch_path(spark, "sales")
     run_report_from_tables(spark, data_dir, output, received_before=earlier_run)
@@ -29,7 +27,7 @@ def product_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sales report with subcategory names as a flat table."""
     order_lines = read_table(spark, data_dir, "order_details")
     named = lookup_subcategory_names(spark, data_dir)
-    return sales_report.flat_report(order_lines, named, sales_report.DESCRIPTION_WITH_SUBCATEGORY)
+    return sales_report.flat_report(order_lines, named, catalog.DESCRIPTION_WITH_SUBCATEGORY)
 
 
 def product_sales_documented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,8 @@ def cogroup_totals_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_subcategory_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalogue row its subcategory's name, or the empty name."""
     products, subcategories = read_tables(spark, data_dir, "products", "subcategories")
-    return catalog.name_subcategories(products, catalog.subcategory_names(subcategories), on_missing="ignore")
+    described = products.select("product_id", *catalog.DESCRIPTION, "subcategory_id")
+    return catalog.name_subcategories(described, catalog.subcategory_names(subcategories), on_missing="ignore")
 
 
 def find_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.sales_report import PRODUCT_DESCRIPTIONS
-from tallyhouse.operators import aggregates, joins, lookups, text
+from tallyhouse.operators import aggregates, joins, lookups, sizing, text
 from tallyhouse.plans import catalog, sales_report, word_counts
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sinks import text as text_sink
 from tallyhouse.sources.archive import restore_feeds
-from tallyhouse.sources.feeds import check_lines, valid_rows
+from tallyhouse.sources.feeds import valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.lines import read_lines, read_text
 from tallyhouse.sources.skip_files import archived_patterns
@@ -44,9 +44,9 @@ def write_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every line of the order files into typed fields, with the reason against it if it is bad."""
+    """Read the valid lines of the order files into their eleven typed fields, storing nothing."""
     (files,) = restore_feeds(spark, data_dir, "order_feed")
-    return check_lines(read_lines(spark, files), ORDER_FEED).drop("raw_line")
+    return valid_rows(read_lines(spark, files), ORDER_FEED).select(*ORDER_FEED.fields)
 
 
 def project_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def default_optional_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_broadcast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the subcategory of each valid product line from the subcategory file."""
     names = catalog.subcategory_names(_valid(spark, data_dir, SUBCATEGORY_FEED))
-    return catalog.name_subcategories(_valid(spark, data_dir, PRODUCT_FEED), names, on_missing="ignore")
+    products = _valid(spark, data_dir, PRODUCT_FEED).select("product_id", *catalog.DESCRIPTION, "subcategory_id")
+    return catalog.name_subcategories(products, names, on_missing="ignore")
 
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def join_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order feed's lines to the product feed's by a shuffle, keeping the unmatched ones."""
     lines, products = project_sales(spark, data_dir), project_products(spark, data_dir)
     keys = ["product_id"]
-    hot_lines, hot_products = joins.hot_keys(lines, keys), joins.hot_keys(products, keys)
+    hot_lines, hot_products = sizing.hot_keys(lines, keys), sizing.hot_keys(products, keys)
     return joins.salted_join(lines, products.hint("merge"), keys, "left", hot_lines, hot_products)
 
 
@@ -102,9 +103,8 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a written report by the one with subcategories, and give the lines that the output then holds."""
     output = _write_plain_report(spark, data_dir)
-    lines, named = project_sales(spark, data_dir), join_broadcast_lookup(spark, data_dir)
-    report = sales_report.text_report(lines, named, sales_report.DESCRIPTION_WITH_SUBCATEGORY)
-    text_sink.write_report(report, output)
+    named = catalog.count_descriptions(join_broadcast_lookup(spark, data_dir), catalog.DESCRIPTION_WITH_SUBCATEGORY)
+    text_sink.write_report(sales_report.text_report(sum_by_key(spark, data_dir), named), output)
     return read_text(spark, output)
 
 
@@ -118,6 +118,6 @@ def _valid(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def _write_plain_report(spark: SparkSession, data_dir: str) -> str:
     output = scratch_path(spark, "sales")
-    report = sales_report.text_report(project_sales(spark, data_dir), project_products(spark, data_dir))
-    text_sink.write_report(report, output)
+    descriptions = catalog.count_descriptions(project_products(spark, data_dir))
+    text_sink.write_report(sales_report.text_report(sum_by_key(spark, data_dir), descriptions), output)
     return output

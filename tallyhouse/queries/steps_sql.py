@@ -16,9 +16,7 @@ WRITE_KEY_VALUE = f"""{WITH_TEXT}
 SELECT word || chr(9) || count(*) AS line FROM words GROUP BY word"""
 
 SCAN_TSV = f"""{WITH_FEEDS}
-SELECT order_lines.* EXCLUDE (raw_line, n_fields), reason, bad_field
-FROM order_lines
-LEFT JOIN (FROM ({feeds_sql.REJECTED_FEED_LINES}) WHERE feed = 'order_feed') USING (file_name, line_no)"""
+SELECT * EXCLUDE (file_name, line_no) FROM valid_orders"""
 
 PROJECT_SALES = f"""{WITH_FEEDS}
 SELECT product_id, order_qty, line_total FROM valid_orders"""

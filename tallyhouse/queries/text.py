@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import concurrently
 from tallyhouse.jobs.exports import export_index
 from tallyhouse.jobs.word_count import merge_monthly_counts, run_word_count, store_monthly_counts
 from tallyhouse.operators import text
@@ -12,24 +15,24 @@ from tallyhouse.scratch import scratch_path
 from tallyhouse.sinks.text import read_counts
 from tallyhouse.sources.archive import restore_delivery, restore_texts
 from tallyhouse.sources.skip_files import STANDARD_SKIP_FILE, archived_patterns, archived_skip_lines
-from tallyhouse.sources.tables import read_tables, read_texts
+from tallyhouse.sources.tables import read_table, read_tables, read_texts
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word as written, from text files to sorted word-tab-count files."""
-    return _run_word_count(spark, data_dir, case_sensitive=True, skip_lines=None)
+    return _run_word_count(spark, data_dir, case_sensitive=True)
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words regardless of case after deleting the standard patterns, from files to files."""
     skip_lines = archived_skip_lines(spark, data_dir, STANDARD_SKIP_FILE)
-    return _run_word_count(spark, data_dir, case_sensitive=False, skip_lines=skip_lines)
+    return _run_word_count(spark, data_dir, skip_lines, case_sensitive=False)
 
 
 def word_count_all_skip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words with case kept after deleting the patterns of all skip files, from files to files."""
     skip_lines = archived_skip_lines(spark, data_dir)
-    return _run_word_count(spark, data_dir, case_sensitive=True, skip_lines=skip_lines)
+    return _run_word_count(spark, data_dir, skip_lines, case_sensitive=True)
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every text file into numbered lines, whatever its line ends."""
-    bodies = read_texts(spark, data_dir).select("file_id", "body")
+    bodies = read_table(spark, data_dir, "text_files").select("file_id", "body")
     return text.split_lines(bodies, "body").withColumnRenamed("line", "line_text")
 
 
@@ -53,7 +56,7 @@ def clean_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every word of every text file with its place in the file."""
-    return text.tokenize(read_texts(spark, data_dir).select("file_id", "body"), "body")
+    return text.tokenize(read_table(spark, data_dir, "text_files").select("file_id", "body"), "body")
 
 
 def count_input_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +123,12 @@ def product_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.product_mentions(read_texts(spark, data_dir), products, order_lines)
 
 
-def _run_word_count(
-    spark: SparkSession, data_dir: str, case_sensitive: bool, skip_lines: DataFrame | None
-) -> DataFrame:
-    work = scratch_path(spark, "word-count")
-    texts = restore_texts(read_texts(spark, data_dir), f"{work}/texts")
-    skip_paths = [] if skip_lines is None else [restore_delivery(skip_lines, f"{work}/skip")]
-    run_word_count(spark, texts, f"{work}/counts", case_sensitive, skip_paths)
-    return read_counts(spark, f"{work}/counts")
+def _run_word_count(spark: SparkSession, data_dir: str, *skip_files: DataFrame, case_sensitive: bool) -> DataFrame:
+    texts, *skip_paths = concurrently(
+        spark,
+        partial(restore_texts, read_texts(spark, data_dir), scratch_path(spark, "texts")),
+        *(partial(restore_delivery, lines, scratch_path(spark, "skip")) for lines in skip_files),
+    )
+    output = scratch_path(spark, "counts")
+    run_word_count(spark, texts, output, case_sensitive, skip_paths)
+    return read_counts(spark, output)

@@ -7,14 +7,19 @@ HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 LARGE_BASKET_ITEMS = "spark.tallyhouse.largeBasketItems"
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session forbids broadcasts."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which one side of a join is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a join key is shared among several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    """The number of rows up to which a key stays in one task, whatever its share of the table."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
 def large_basket_items(spark: SparkSession) -> int:

@@ -22,6 +22,7 @@ def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
 
     Rebalancing splits a large value over many tasks, and keeps a small one from being scattered in files.
     """
+    paths.refuse_foreign_files(rows.sparkSession, path)
     writer = rows.hint("rebalance", column).write.partitionBy(column)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
@@ -29,7 +30,7 @@ def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
 def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose ``keys`` the table lacks. Repeating a stopped append completes it.
 
-    The first key should name the delivery: only stored rows that share it are compared.
+    The first key should name the delivery, so that the stored rows of other deliveries need no shuffle.
     """
     spark = rows.sparkSession
     if paths.exists(spark, path):

@@ -39,5 +39,6 @@ def read_counts(spark: SparkSession, folder: str, partitions: str | None = None)
 
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Replace the contents of ``folder`` by each ``report_line``, ascending by product across the files."""
+    """Replace the earlier output in ``folder`` by each ``report_line``, ascending by product across the files."""
+    paths.refuse_foreign_files(report.sparkSession, folder)
     report.orderBy("product_id").select("report_line").write.mode("overwrite").text(folder)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import paths
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.sinks.tables import empty_table
 

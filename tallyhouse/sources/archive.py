@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import concurrently
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.tables import read_archived_lines
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 _PORTABLE_NAME = r"^[A-Za-z0-9._-]{1,200}\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -23,29 +26,30 @@ def restore_texts(texts: DataFrame, folder: str) -> str:
 
 
 def restore_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> bool:
-    """Write (file_name, line_no, raw_line) rows to files in a new folder, as ``read_lines`` reads them.
+    """Write numbered lines to files in a new folder, as ``read_lines`` reads them.
 
-    Files are cut into pieces, so one huge file is written by many tasks. Returns whether reading the
-    folder gives exactly ``lines`` again. It does not if line numbers have gaps, a line holds a line end,
-    or a name is not fit for a file.
+    Files are cut into pieces, so one huge file is written by many tasks. Returns whether reading the folder
+    gives exactly ``lines`` again. It does not if line numbers have gaps, a line holds a line end, or a name is
+    not fit for a file.
     """
-    portable = f"file_name RLIKE r'{_PORTABLE_NAME}'"
-    first_line = f"greatest(line_no - 1, 0) div {lines_per_piece} * {lines_per_piece} + 1"
-    pieces = lines.selectExpr(
-        f"if({portable}, file_name, md5(file_name)) AS file_name",
-        f"{first_line} AS first_line",
+    named = lines.selectExpr("*", f"file_name RLIKE r'{_PORTABLE_NAME}' AS is_portable")
+    is_garbled = rf"contains(raw_line, '\r') OR contains(raw_line, '\n') OR startswith(raw_line, '{_BYTE_ORDER_MARK}')"
+    pieces = named.selectExpr(
+        "if(is_portable, file_name, md5(file_name)) AS file_name",
+        f"greatest(line_no - 1, 0) div {lines_per_piece:d} * {lines_per_piece:d} + 1 AS first_line",
         "line_no",
         "raw_line",
-        rf"{portable} AND raw_line NOT RLIKE r'[\r\n]|^{_BYTE_ORDER_MARK}' AS writable",
+        f"is_portable AND NOT ({is_garbled}) AS is_writable",
     )
     place = "first_line - 1 + row_number() OVER (PARTITION BY file_name, first_line ORDER BY line_no)"
     outcome = Observation()
     (
-        pieces.selectExpr("*", f"writable AND line_no = {place} AS exact")
-        .observe(outcome, F.expr("count_if(NOT exact) AS n_inexact"))
+        pieces.selectExpr("*", f"is_writable AND line_no = {place} AS is_exact")
+        .observe(outcome, F.expr("count_if(NOT is_exact) AS n_inexact"))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .select("file_name", "first_line", "raw_line")
         .write.partitionBy("file_name", "first_line")
+        .option("maxRecordsPerFile", 0)
         .text(folder)
     )
     return outcome.get["n_inexact"] == 0
@@ -65,7 +69,9 @@ def restore_delivery(lines: DataFrame, folder: str) -> str:
 
 def restore_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     """Restore the named feeds of a data folder in the scratch folder, and return their paths."""
-    return [
-        restore_delivery(read_archived_lines(spark, data_dir, name), scratch_path(spark, name))
-        for name in names
-    ]
+
+    def restore(name: str) -> str:
+        lines = read_archived_lines(spark, data_dir, name, unnamed=f"{name}.tsv")
+        return restore_delivery(lines, scratch_path(spark, name))
+
+    return concurrently(spark, *(partial(restore, name) for name in names))

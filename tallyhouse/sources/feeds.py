@@ -1,28 +1,35 @@
-"""Raw tab-separated lines as typed rows, and what happens to the lines that are not valid.
+"""Raw tab-separated lines as typed rows and rejected lines.
 
 Lines are split by hand because Spark's CSV reader strips quotes, skips blank lines and pads short ones.
-Jobs take a ``BadLineHandler``: ``fail_on_bad_lines`` (the default everywhere), ``skip_bad_lines`` or
-``quarantine_to(path)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.errors import BadLineError
 from tallyhouse.functions.fields import parse_field
-from tallyhouse.functions.names import quoted
-from tallyhouse.sinks.tables import append_new_rows
+from tallyhouse.functions.quoting import quoted
+from tallyhouse.operators.aggregates import named_columns, summarize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.layouts import Layout
+from tallyhouse.sources.lines import SPLIT, SPLIT_EXTENT, is_numbered, number_lines
 
-BadLineHandler = Callable[[DataFrame], None]
+REJECTS_SCHEMA = "feed string, file_name string, line_no bigint, reason string, bad_field int, raw_line string"
 
-REJECTS_SCHEMA = (
-    "feed string, file_name string, line_no bigint, reason string, bad_field int, raw_line string"
-)
+
+class Sifted(NamedTuple):
+    """What one pass over a feed found. Both parts are stored, so using them does not read the feed again.
+
+    Attributes:
+        rows: What was made of the valid lines.
+        rejects: The other lines, with the columns of ``REJECTS_SCHEMA``.
+    """
+
+    rows: DataFrame
+    rejects: DataFrame
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -31,81 +38,70 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` is null for a valid line, else ``blank``, ``short`` or ``bad_number``. For a bad number,
     ``bad_field`` is the position of the first one.
     """
-    # Filters cannot move below a generator. Without it, each condition would split the line anew.
-    split = lines.selectExpr("*", r"explode(array(split(raw_line, '\t'))) AS fields")
-    first_fault = _first_unreadable_field(layout)
+    values = {name: f"{_value(layout, name)} AS {quoted(name)}" for name in layout.fields}
+    decisive = ", ".join(["size(fields) AS n_fields", *(values[name] for name in layout.checked)])
+    # Filters cannot move below a generator. Without it, each condition would split and parse the line anew.
+    parsed = lines.selectExpr("*", r"split(raw_line, '\t') AS fields").selectExpr(
+        "*", f"inline(array(struct({decisive})))"
+    )
+    is_short, first_fault = f"n_fields < {layout.min_fields}", _first_unreadable_field(layout)
     reason = f"""CASE
         WHEN raw_line = '' THEN 'blank'
-        WHEN size(fields) < {layout.min_fields} THEN 'short'
+        WHEN {is_short} THEN 'short'
         WHEN {first_fault} IS NOT NULL THEN 'bad_number'
     END"""
-    return split.selectExpr(
+    return parsed.selectExpr(
         *map(quoted, lines.columns),
-        *(f"{_value(layout, name)} AS {quoted(name)}" for name in layout.fields),
+        *(quoted(name) if name in layout.checked else value for name, value in values.items()),
         f"{reason} AS reason",
-        f"CASE WHEN size(fields) >= {layout.min_fields} THEN {first_fault} END AS bad_field",
+        f"if({is_short}, NULL, {first_fault}) AS bad_field",
     )
 
 
 def valid_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """The valid lines, with their typed fields in place of ``raw_line``."""
-    return check_lines(lines, layout).where("reason IS NULL").drop("raw_line", "reason", "bad_field")
+    return _valid(check_lines(lines, layout))
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The other lines, with the columns of ``REJECTS_SCHEMA``."""
-    return (
-        check_lines(lines, layout)
-        .where("reason IS NOT NULL")
-        .selectExpr(f"'{layout.feed}' AS feed", "file_name", "line_no", "reason", "bad_field", "raw_line")
-    )
-
-
-def rejected_lines_of_all(feeds: Sequence[tuple[DataFrame, Layout]]) -> DataFrame:
-    """The rejected lines of several feeds in one table."""
-    return reduce(DataFrame.union, (rejected_lines(lines, layout) for lines, layout in feeds))
-
+    """The numbered lines that are not valid, with the columns of ``REJECTS_SCHEMA``."""
+    return _rejected(check_lines(lines, layout), layout)
 
-def fail_on_bad_lines(rejects: DataFrame) -> None:
-    """Raise ``BadLineError`` if there are rejected lines, telling how many and where the first one is."""
-    n_bad, first = rejects.selectExpr(
-        "count(*)", "min(struct(feed, file_name, line_no, reason, bad_field))"
-    ).first()
-    if n_bad:
-        field = "" if first.bad_field is None else f" in field {first.bad_field}"
-        raise BadLineError(
-            f"{n_bad} bad line(s); the first is line {first.line_no} of {first.feed} "
-            f"file '{first.file_name}': {first.reason}{field}"
-        )
 
+def sift(lines: DataFrame, layout: Layout) -> Sifted:
+    """Part the lines into numbered, typed rows and rejects, in one pass."""
+    checked = check_lines(lines, layout).selectExpr("* EXCEPT (raw_line)", "nvl2(reason, raw_line, NULL) AS raw_line")
+    numbered = number_lines(materialize(checked, layout.feed))
+    return Sifted(_valid(numbered), _rejected(numbered, layout))
 
-def skip_bad_lines(rejects: DataFrame) -> None:
-    """Leave rejected lines out without looking at them."""
 
+def sift_and_summarize(lines: DataFrame, layout: Layout, keys: Sequence[str], /, **aggregates: str) -> Sifted:
+    """``summarize`` the valid lines and find the rejects, in one pass that stores nothing else.
 
-def quarantine_to(path: str) -> BadLineHandler:
-    """A handler that adds rejected lines to the Parquet table at ``path``. A rerun adds none twice."""
-
-    def quarantine(rejects: DataFrame) -> None:
-        append_new_rows(rejects, path, keys=["file_name", "line_no", "feed", "raw_line"])
-
-    return quarantine
-
-
-def accept_lines(
-    lines: DataFrame, layout: Layout, on_bad_lines: BadLineHandler = fail_on_bad_lines
-) -> DataFrame:
-    """Hand the rejected lines to ``on_bad_lines``, then return the valid ones as typed rows."""
-    on_bad_lines(rejected_lines(lines, layout))
-    return valid_rows(lines, layout)
-
-
-def accept_feeds(
-    feeds: Sequence[tuple[DataFrame, Layout]], on_bad_lines: BadLineHandler = fail_on_bad_lines
-) -> list[DataFrame]:
-    """``accept_lines`` for several feeds, whose rejected lines are handled together."""
-    on_bad_lines(rejected_lines_of_all(feeds))
-    return [valid_rows(lines, layout) for lines, layout in feeds]
+    Each rejected line rides through the aggregation as a group of its own. For scanned lines, a second grouping
+    set measures the splits, from which the rejects get their line numbers.
+    """
+    reject = f"nvl2(reason, struct({quoted(*lines.columns)}, reason, bad_field), NULL) AS reject"
+    checked = check_lines(lines, layout).selectExpr("*", reject)
+    groups = [*keys, "reject"]
+    if is_numbered(lines):
+        summary, extents = materialize(summarize(checked, groups, **aggregates), layout.feed), None
+    else:
+        both = checked.groupingSets([groups, SPLIT], *groups, *SPLIT).agg(*named_columns(**aggregates, **SPLIT_EXTENT))
+        stored = materialize(both, layout.feed)
+        summary, extents = stored.where("file_path IS NULL"), stored.where("file_path IS NOT NULL")
+    rejects = number_lines(summary.where("reject IS NOT NULL").select("reject.*"), extents)
+    return Sifted(summary.where("reject IS NULL").select(*keys, *aggregates), _rejected(rejects, layout))
+
+
+def _valid(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NULL").drop("raw_line", "reason", "bad_field")
+
+
+def _rejected(checked: DataFrame, layout: Layout) -> DataFrame:
+    return checked.where("reason IS NOT NULL").selectExpr(
+        f"'{layout.feed}' AS feed", "file_name", "line_no", "reason", "bad_field", "raw_line"
+    )
 
 
 def _text(layout: Layout, name: str) -> str:
@@ -120,10 +116,7 @@ def _value(layout: Layout, name: str) -> str:
 
 def _first_unreadable_field(layout: Layout) -> str:
     faults = []
-    for position, (name, data_type) in enumerate(layout.fields.items()):
-        unreadable = f"{_value(layout, name)} IS NULL"
-        if name in layout.optional_keys:
-            faults.append(f"WHEN {_text(layout, name)} != '' AND {unreadable} THEN {position}")
-        elif name in layout.required and data_type != "string":
-            faults.append(f"WHEN {unreadable} THEN {position}")
+    for name in layout.checked:
+        is_due = f"{_text(layout, name)} != ''" if name in layout.optional_keys else "true"
+        faults.append(f"WHEN {quoted(name)} IS NULL AND {is_due} THEN {layout.position(name)}")
     return f"CASE {' '.join(faults)} END" if faults else "CAST(NULL AS int)"

@@ -37,6 +37,12 @@ class Layout:
         """How many fields a valid line has at least."""
         return 1 + max(map(self.position, self.required + self.optional_keys), default=0)
 
+    @property
+    def checked(self) -> list[str]:
+        """The fields that reject a line by being unreadable, in file order. Text is always readable."""
+        needed = self.required + self.optional_keys
+        return [name for name, data_type in self.fields.items() if name in needed and data_type != "string"]
+
     def position(self, name: str) -> int:
         """The place of a field in the line, from 0."""
         return list(self.fields).index(name)

@@ -2,6 +2,10 @@
 
 A path is a file, a folder (read with its subfolders) or a glob pattern. Files are UTF-8, possibly
 compressed, and their lines end at LF, CR or CRLF. Names that start with ``_`` or ``.`` are not input.
+
+Lines that remember their place come in two forms. *Numbered* lines have (file_name, line_no, raw_line).
+A task that reads the middle of a large file cannot know line numbers, so *scanned* lines have
+(file_path, split_start, row_id, raw_line) instead, and ``number_lines`` works the numbers out afterwards.
 """
 
 from __future__ import annotations
@@ -9,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import paths
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.tables import LINES_SCHEMA
 
+# A split is the stretch of a file that one task reads. Its extent is all that numbering needs to know of it.
+SPLIT = ("file_path", "split_start")
+SPLIT_EXTENT = {"split_lines": "count(*)", "first_id": "min(row_id)"}
+
 # A large file may come in pieces, each alone in a folder that names the file and the piece's first line.
 _PIECE = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
-
-# Numbering needs about 200 bytes per split, which are broadcast while the listing shows them to be few.
-_MAX_BROADCAST_SPLITS = 1_000_000
+_OWN_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+_FILE_NAME = f"coalesce(nullif(regexp_extract(file_path, r'{_PIECE}', 1), ''), {_OWN_NAME})"
+_FIRST_LINE = f"coalesce(bigint(nullif(regexp_extract(file_path, r'{_PIECE}', 2), '')), 1)"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -26,42 +33,61 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines under ``path`` as (file_name, line_no, raw_line), numbered from 1 within each file.
-
-    A path that ends in ``.parquet`` is an archive which has these columns already.
-    """
+    """The scanned lines of the text under ``path``, or the numbered lines of an archive named ``*.parquet``."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    scan = with_split(spark.read.text(path, recursiveFileLookup=True))
-    n_splits = paths.usage(spark, path).n_files + scan.rdd.getNumPartitions()
-    return number_lines(scan, few_splits=n_splits <= _MAX_BROADCAST_SPLITS)
+    return scanned_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def with_split(text_scan: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as (raw_line, file_path, split_start), ready for ``number_lines``."""
-    return text_scan.selectExpr(
-        "value AS raw_line", "_metadata.file_path", "_metadata.file_block_start AS split_start"
-    )
+def scanned_lines(text_scan: DataFrame) -> DataFrame:
+    """Spark's text source as scanned lines. Their ids hold for one evaluation: store them before using them twice."""
+    return with_row_ids(with_splits(text_scan))
+
+
+def with_splits(text_scan: DataFrame) -> DataFrame:
+    """The part of ``scanned_lines`` that a streaming text source allows."""
+    return text_scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS raw_line")
+
 
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """The rest of ``scanned_lines``, which a stream applies to each batch."""
+    return lines.selectExpr(*SPLIT, "monotonically_increasing_id() AS row_id", "raw_line")
 
-def number_lines(scan: DataFrame, few_splits: bool = False) -> DataFrame:
-    """Give the rows of ``with_split`` their file name and line number, without sorting any file.
 
-    A task reads a split from top to bottom, so a line's number is its place in the split plus the lines of
-    the file's earlier splits. Queries that use neither name nor number never count the splits: the
-    optimizer drops the outer join.
+def is_numbered(lines: DataFrame) -> bool:
+    """Whether the lines are numbered, as opposed to scanned."""
+    return "line_no" in lines.columns
+
+
+def with_file_name(lines: DataFrame) -> DataFrame:
+    """Lines of either form with their ``file_name``."""
+    return lines if is_numbered(lines) else lines.selectExpr("*", f"{_FILE_NAME} AS file_name")
+
+
+def reading_order(lines: DataFrame) -> str:
+    """SQL for a value by which lines of either form ascend by file name, and then by place in the file."""
+    if is_numbered(lines):
+        return "struct(file_name, line_no)"
+    return f"struct({_FILE_NAME}, {_FIRST_LINE}, file_path, split_start, row_id)"
+
+
+def number_lines(rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+    """Replace the place of scanned lines by file name and line number (from 1), without shuffling them.
+
+    A task reads its split from top to bottom, so a line's number is its place in the split plus the lines of
+    the file's earlier splits. What is broadcast is a row per split, about as much as Spark's own file listing.
+
+    Args:
+        extents: The ``SPLIT_EXTENT`` of every split. It is only needed if ``rows`` are not all the lines.
     """
-    rows = scan.selectExpr("*", "monotonically_increasing_id() AS row_id")
-    splits = summarize(rows, ["file_path", "split_start"], n_lines="count(*)", first_id="min(row_id)")
-    piece_of = f"nullif(regexp_extract(file_path, r'{_PIECE}', 1), '')"
-    first_line = f"coalesce(try_cast(regexp_extract(file_path, r'{_PIECE}', 2) AS bigint), 1)"
-    own_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-    lines_before = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split_start) - n_lines"
-    shifts = splits.selectExpr(
-        "file_path",
-        "split_start",
-        f"coalesce({piece_of}, {own_name}) AS file_name",
-        f"{first_line} + {lines_before} - first_id AS shift",
+    if is_numbered(rows):
+        return rows
+    if extents is None:
+        extents = summarize(rows, SPLIT, **SPLIT_EXTENT)
+    lines_before = "sum(split_lines) OVER (PARTITION BY file_path ORDER BY split_start) - split_lines"
+    shifts = extents.selectExpr(
+        *SPLIT, f"{_FILE_NAME} AS file_name", f"{_FIRST_LINE} + {lines_before} - first_id AS shift"
+    )
+    return rows.join(F.broadcast(shifts), list(SPLIT), "left").selectExpr(
+        "file_name", "row_id + shift AS line_no", "* EXCEPT (file_path, split_start, row_id, file_name, shift)"
     )
-    numbered = rows.join(F.broadcast(shifts) if few_splits else shifts, ["file_path", "split_start"], "left")
-    return numbered.selectExpr("file_name", "row_id + shift AS line_no", "raw_line")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InvalidPatternError
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import read_lines, reading_order
 from tallyhouse.sources.tables import read_archived_lines
 
 # The skip file for everyday cleaning, mostly of punctuation.
@@ -17,10 +16,9 @@ STANDARD_SKIP_FILE = "standard.txt"
 
 
 def read_patterns(spark: SparkSession, skip_paths: Sequence[str]) -> list[str]:
-    """The patterns of the given files or folders, as ``ordered_patterns`` lists them."""
-    if not skip_paths:
-        return []
-    return ordered_patterns(reduce(DataFrame.union, (read_lines(spark, path) for path in skip_paths)))
+    """The distinct patterns of files or folders. Paths count in the order given, a folder's files by name."""
+    patterns = (pattern for path in skip_paths for pattern in ordered_patterns(read_lines(spark, path)))
+    return list(dict.fromkeys(patterns))
 
 
 def archived_skip_lines(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
@@ -35,12 +33,12 @@ def archived_patterns(spark: SparkSession, data_dir: str, file_name: str | None
 
 
 def ordered_patterns(lines: DataFrame) -> list[str]:
-    """Each distinct pattern at its first occurrence, by file name and then line number.
+    """Each distinct pattern at its first occurrence, by file name and then by line.
 
     Patterns are a job's settings and become part of its plan, which is why they are collected. Each is
     compiled on the way, so an invalid one raises ``InvalidPatternError`` before any text is read.
     """
-    compiled = lines.selectExpr("file_name", "line_no", "raw_line", "regexp_replace('', raw_line, '')")
+    compiled = lines.selectExpr(reading_order(lines), "raw_line", "regexp_replace('', raw_line, '')")
     try:
         rows = compiled.collect()
     except SparkRuntimeException as error:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import paths
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED
@@ -50,16 +51,16 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "text_files") ->
     """
     texts = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if paths.usage(spark, table_path(data_dir, name)).n_bytes < cores * _MIN_BYTES_PER_CORE:
+    if paths.total_bytes(spark, table_path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE:
         return texts.repartition(cores)
     return texts
 
 
-def read_archived_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_archived_lines(spark: SparkSession, data_dir: str, name: str, unnamed: str = "") -> DataFrame:
     """A table that archives the lines of delivered files, as (file_name, line_no, raw_line).
 
-    The archive of a single file has no names; its lines get the name ``''``.
+    The archive of a single file has no names; its lines get the name ``unnamed``.
     """
     archive = read_table(spark, data_dir, name)
-    file_name = "file_name" if "file_name" in archive.columns else "'' AS file_name"
-    return archive.selectExpr(file_name, "line_no", f"{archive.columns[-1]} AS raw_line")
+    file_name = "file_name" if "file_name" in archive.columns else F.lit(unnamed)
+    return archive.select(file_name, "line_no", archive.columns[-1]).toDF("file_name", "line_no", "raw_line")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, restrict_to
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
 from tallyhouse.sources.layouts import ORDER_FEED
@@ -118,7 +118,8 @@ class ReturnMatchStream(StreamJob):
             .selectExpr(f"explode(transform(sequence({-reach}, {reach}), i -> add_months(own, i))) AS month")
         )
         _append_unseen(self._movements, movements, batch, months)
-        known = self._movements.read_partitioned().where(f"batch <= {batch} AND {months}")
+        within_reach = self._movements.read_partitioned().where(f"batch <= {batch} AND {months}")
+        known = restrict_to(within_reach, movements, "sales_order_id")
         _append_unseen(self._matches, self._new_matches(known, batch), batch, months)
 
     def _new_matches(self, known: DataFrame, batch: int) -> DataFrame:
@@ -141,7 +142,7 @@ class ReturnMatchStream(StreamJob):
             "batch AS return_batch",
         )
         return (
-            balanced_join(sales, returns, [*keys, "period"], "inner")
+            balanced_join(sales, returns, [*keys, "period"], "inner", many_to_many=True)
             .where(f"returned_at BETWEEN sold_at AND sold_at + INTERVAL {24 * self.return_days:d} HOURS")
             .where(f"greatest(sale_batch, return_batch) = {batch}")
             .select("sale_id", "return_id", "product_id", "sold_at", "returned_at", "returned_qty")

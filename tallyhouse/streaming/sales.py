@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.plans.catalog import first_descriptions, totals_with_subcategory
-from tallyhouse.plans.sales_report import (
-    DESCRIPTION,
-    IS_REPORTED,
-    TOTALS,
-    amounts_as_doubles,
-    dated_lines,
-    product_totals,
-)
+from tallyhouse.operators.lookups import default_optional_key
+from tallyhouse.plans.catalog import DESCRIPTION, current_subcategories, first_descriptions
+from tallyhouse.plans.sales_report import IS_REPORTED, TOTALS, amounts_as_doubles, dated_lines, product_totals
+from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import REMOVED, UpsertTable
 from tallyhouse.sources.feeds import REJECTS_SCHEMA, rejected_lines, valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED
-from tallyhouse.sources.lines import number_lines, with_split
+from tallyhouse.sources.lines import number_lines, with_row_ids, with_splits
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.runner import StreamJob
 
@@ -34,13 +30,13 @@ class ProductSalesStream(StreamJob):
     back with the right figures when it sells again.
 
     Attributes:
-        products: The catalogue. A product's description is looked up whenever its totals change.
+        products: The catalogue, which is read once. A product's description is looked up whenever its totals change.
     """
 
     products: DataFrame
 
     def start(self) -> list[StreamingQuery]:
-        lines = with_split(self._reader().text(self.landing))
+        lines = with_splits(self._reader().text(self.landing))
         totals = product_totals(valid_rows(lines, ORDER_FEED)).drop("n_lines")
         return [
             self._start_upserts(totals, "report", self._report, self._describe),
@@ -60,14 +56,18 @@ class ProductSalesStream(StreamJob):
         schema = "product_id bigint, product_name string, product_number string, total_qty bigint, total_amount double"
         return UpsertTable(self.spark, f"{self.output}/report", schema, ("product_id",))
 
+    @cached_property
+    def _descriptions(self) -> DataFrame:
+        return materialize(first_descriptions(self.products, DESCRIPTION), "descriptions")
+
     def _describe(self, totals: DataFrame) -> DataFrame:
-        described = totals.join(first_descriptions(self.products, DESCRIPTION), "product_id", "left")
+        described = totals.join(self._descriptions, "product_id", "left")
         return amounts_as_doubles(described).selectExpr(
             "product_id", *DESCRIPTION, *TOTALS, f"NOT {IS_REPORTED} AS {REMOVED}"
         )
 
     def _set_aside_bad_lines(self, lines: DataFrame, batch: int) -> None:
-        self.quarantine.write(rejected_lines(number_lines(lines), ORDER_FEED), batch)
+        self.quarantine.write(rejected_lines(number_lines(with_row_ids(lines)), ORDER_FEED), batch)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -78,7 +78,7 @@ class WeeklySalesStream(StreamJob):
     watermark, so the verdict is the same however the lines are batched.
 
     Attributes:
-        products: The catalogue, for each product's current subcategory.
+        products: The catalogue, which is read once for each product's current subcategory.
         max_delay_days: Lines received later than this after their sale go to ``late_lines`` instead.
     """
 
@@ -107,16 +107,23 @@ class WeeklySalesStream(StreamJob):
 
     @property
     def _windows(self) -> UpsertTable:
-        schema = "window_start date, subcategory_id bigint, n_lines bigint, total_qty bigint, total_amount decimal(38,6)"
+        schema = (
+            "window_start date, subcategory_id bigint, n_lines bigint, total_qty bigint, total_amount decimal(38,6)"
+        )
         return UpsertTable(self.spark, f"{self.output}/windows", schema, ("window_start", "subcategory_id"))
 
+    @cached_property
+    def _subcategories(self) -> DataFrame:
+        return materialize(current_subcategories(self.products), "subcategories")
+
     def _add(self, lines: DataFrame, batch: int) -> None:
         """Sum by day before the join and before the windows, so that neither handles single lines."""
         if batch < self._windows.next_version():
             return
         sums = {name: f"sum({name})" for name in ("n_lines", *TOTALS)}
         per_product = summarize(lines, ["product_id", "day"], n_lines="count(*)", **TOTALS)
-        daily = summarize(totals_with_subcategory(per_product, self.products), ["subcategory_id", "day"], **sums)
+        placed = default_optional_key(per_product.join(self._subcategories, "product_id", "left"), "subcategory_id")
+        daily = summarize(placed, ["subcategory_id", "day"], **sums)
         in_windows = daily.selectExpr("*", f"explode(sequence(0, {self.window_days - 1:d})) AS days_in").selectExpr(
             "*", "date_sub(day, days_in) AS window_start"
         )

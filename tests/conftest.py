@@ -1,0 +1,65 @@
+"""The session and the data folders that all tests share."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallyhouse import settings
+from tests.awkward_data import write_awkward_tables
+from tests.building import session_settings
+
+# With these, a few hundred rows take the paths that are meant for billions.
+_LARGE_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    settings.HOT_KEY_ROWS: "2",
+    settings.LARGE_BASKET_ITEMS: "6",
+}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    builder = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    )
+    with builder.getOrCreate() as session:
+        session.sparkContext.setLogLevel("OFF")
+        yield session
+
+
+@pytest.fixture
+def large_scale(spark):
+    """No broadcasts, and keys and baskets count as hot and large almost at once."""
+    with session_settings(spark, _LARGE_SCALE):
+        yield
+
+
+@pytest.fixture(params=["small_scale", "large_scale"])
+def either_scale(request):
+    """Runs a test with the default settings and again with those of ``large_scale``."""
+    if request.param == "large_scale":
+        request.getfixturevalue("large_scale")
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder full of nulls, copies, ties and hot keys."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
