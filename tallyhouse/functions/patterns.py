@@ -91,6 +91,8 @@ def _apply_step(patterns: Sequence[str], number: str, line: str) -> str:
 
 
 def _delete(line: str, pattern: str) -> str:
+    if not pattern:
+        return line
     deleted = f"regexp_replace({line}, {literal(pattern)}, '')"
     needle = required_text(pattern)
     return f"if(contains({line}, {literal(needle)}), {deleted}, {line})" if needle else deleted

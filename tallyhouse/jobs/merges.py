@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import OutputError
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.jobs.sales_report import sift_order_totals
-from tallyhouse.operators.aggregates import greatest_per_key
+from tallyhouse.operators.aggregates import greatest_per_key, summarize
 from tallyhouse.operators.joins import balanced_join, restrict_to
 from tallyhouse.plans.catalog import DESCRIPTION
 from tallyhouse.plans.sales_breakdowns import LINE_PRECEDENCE, current_order_lines
@@ -105,22 +105,36 @@ def open_totals(order_details: DataFrame, path: str) -> None:
 def add_order_files(lines: DataFrame, path: str, on_bad_lines: BadLineHandler = fail_on_bad_lines) -> DataFrame:
     """Add the order files that the stored totals do not include yet, then return the totals.
 
-    A register notes the files' names under the version of the totals that is to include them. An entry counts
-    only once that version is complete, so a run that stops half-way neither loses a file nor adds it twice.
+    A register notes the files under the version of the totals that is to include them. An entry counts only
+    once that version is complete, so a run that stops half-way neither loses a file nor adds it twice.
+
+    Raises:
+        OutputError: A file of the same name but with other lines was added before.
     """
     table = totals_table(lines.sparkSession, path)
-    register = AppendTable(lines.sparkSession, f"{path}/files", "file_name string")
     version = table.next_version()
-
-    included = register.read_partitioned().where(f"batch < {version}")
-    marked = balanced_join(with_file_name(lines), included, ["file_name"], "left")
-    new_lines = marked.where("batch IS NULL")
-    added = accept(sift_order_totals(new_lines.select(*lines.columns)), on_bad_lines)
-    register.write(new_lines.select("file_name").distinct(), version)
+    named = with_file_name(lines)
+    new_files = _register_new_files(named, f"{path}/files", version)
+    new_lines = balanced_join(named, new_files, ["file_name"], "inner").select(*lines.columns)
+    added = accept(sift_order_totals(new_lines), on_bad_lines)
     table.add(added.selectExpr("*", "total_qty AS added_qty"), version)
     return amounts_as_doubles(table.read().selectExpr("*", f"{IS_REPORTED} AS in_report"))
 
 
+def _register_new_files(lines: DataFrame, path: str, version: int) -> DataFrame:
+    """Note under ``version`` the files that no earlier version includes, and return their names."""
+    register = AppendTable(lines.sparkSession, path, "file_name string, checksum bigint")
+    included = register.read_partitioned().where(f"batch < {version}")
+    delivered = summarize(lines, ["file_name"], checksum="sum(hash(raw_line))")
+    register.write(delivered.join(included, delivered.columns, "left_anti"), version)
+
+    new_files = register.read_partitioned().where(f"batch = {version}").select("file_name")
+    changed = new_files.join(included, "file_name").first()
+    if changed is not None:
+        raise OutputError(f"file '{changed.file_name}' was added before with other lines")
+    return new_files
+
+
 def _open(table: UpsertTable, rows: DataFrame) -> None:
     if table.next_version() > 0:
         raise OutputError(f"{table.path} already holds a table")

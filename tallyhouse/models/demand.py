@@ -44,6 +44,7 @@ def forecast_demand(order_lines: DataFrame, products: DataFrame, horizon: int =
         same_months=f"sum(if(age BETWEEN 1 AND {compared} AND (age + ahead) % 12 = 0, n_orders, 0))",
         years_before=f"sum(if(age BETWEEN 13 AND {compared + 12}, n_orders, 0))",
     ).where("has_history")
+    # One row per month of the horizon.
     common = summarize(history, ["ahead"], common_ratio="try_divide(sum(same_months), sum(years_before))")
     ratio = f"(same_months + {_CREDIBLE_ORDERS} * common_ratio) / (years_before + {_CREDIBLE_ORDERS})"
     return history.join(F.broadcast(common), "ahead").selectExpr(

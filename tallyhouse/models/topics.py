@@ -17,6 +17,10 @@ from tallyhouse.sinks.tables import empty_table
 _MAX_FILE_SHARE = 0.1
 _MIN_FILES = 3
 
+# Training takes this many steps. Together they draw as many files as there are, and more from a small corpus.
+_STEPS = 12
+_MIN_FILES_PER_STEP = 1000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -46,7 +50,8 @@ def learn_topics(
     """
     spark = text_files.sparkSession
     tokens = text_files.selectExpr("file_id", f"{letter_words('body')} AS tokens")
-    most_files = max(_MAX_FILE_SHARE * text_files.count(), 10 * _MIN_FILES)
+    n_files = text_files.count()
+    most_files = max(_MAX_FILE_SHARE * n_files, 10 * _MIN_FILES)
     counter = CountVectorizer(
         inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=_MIN_FILES, maxDF=most_files
     ).fit(tokens)
@@ -58,7 +63,8 @@ def learn_topics(
         )
 
     counts = materialize(counter.transform(tokens).drop("tokens"), "file-word-counts")
-    model = LDA(k=n_topics, seed=seed, maxIter=12, subsamplingRate=0.3, learningOffset=2.0).fit(counts)
+    step_share = min(max(1 / _STEPS, _MIN_FILES_PER_STEP / n_files), 1.0)
+    model = LDA(k=n_topics, seed=seed, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=2.0).fit(counts)
 
     leaders = model.describeTopics(n_words).selectExpr("topic", "inline(arrays_zip(termIndices, termWeights))")
     spelled = IndexToString(inputCol="termIndices", outputCol="word", labels=vocabulary).transform(leaders)

@@ -127,7 +127,7 @@ def _holding_any(holdings: DataFrame, items: DataFrame) -> DataFrame:
 def _meetings_in_rows(small: DataFrame) -> DataFrame:
     """(item_a, item_b) for each small basket that holds both. The size limit bounds the arrays."""
     return (
-        summarize(small, ["basket"], items="sort_array(collect_list(item))")
+        summarize(small.repartition("basket"), ["basket"], items="sort_array(collect_list(item))")
         .selectExpr("items", "posexplode(items) AS (place, item_b)")
         .selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
     )

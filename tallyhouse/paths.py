@@ -39,6 +39,15 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
+    refuse_existing(spark, target)
+    file_system, jvm_target = locate(spark, target)
+    file_system.mkdirs(jvm_target.getParent())
+    if not file_system.rename(locate(spark, source)[1], jvm_target):
+        raise OutputError(f"could not move {source} to {target}")
+
+
 def refuse_existing(spark: SparkSession, output: str) -> None:
     """Raise ``OutputError`` if ``output`` exists."""
     if exists(spark, output):

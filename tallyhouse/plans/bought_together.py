@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import concurrently
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.baskets import Baskets, frequent_sets, partner_counts, shared_pairs, store_baskets
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.pagerank import basket_pagerank
 from tallyhouse.plans.sales_report import sold_lines
+from tallyhouse.scratch import materialize
 
 
 def order_holdings(order_lines: DataFrame) -> DataFrame:
@@ -63,5 +65,9 @@ def product_groups(order_lines: DataFrame, min_orders: int = 2, one_in: int = 10
 def centrality(order_lines: DataFrame) -> DataFrame:
     """For each product ever ordered with another: how many it was ordered with, and its PageRank score."""
     orders = order_baskets(order_lines)
-    scored = basket_pagerank(orders).join(partner_counts(orders), "item")
-    return scored.selectExpr("item AS product_id", "n_partners AS n_links", "score")
+    scores, partners = concurrently(
+        order_lines.sparkSession,
+        lambda: basket_pagerank(orders),
+        lambda: materialize(partner_counts(orders), "partner-counts"),
+    )
+    return scores.join(partners, "item").selectExpr("item AS product_id", "n_partners AS n_links", "score")

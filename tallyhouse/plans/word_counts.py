@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import lengths_while_removing, remove_patterns
-from tallyhouse.functions.text import lines_of, number_of_words
+from tallyhouse.functions.quoting import quoted
+from tallyhouse.functions.text import lines_of, number_of_words, words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
-from tallyhouse.operators.text import count_within_texts, delete_patterns, fold_case, split_lines, tokenize
+from tallyhouse.operators.text import delete_patterns, fold_case, split_lines, tokenize
 
 
 def count_words(
@@ -34,9 +35,19 @@ def count_words(
 
 
 def count_words_and_texts(texts: DataFrame, column: str, by: Sequence[str], n_texts: str) -> DataFrame:
-    """The occurrences ``n`` of each word per group, and in the column ``n_texts`` the texts that hold it."""
-    per_text = count_within_texts(texts.select(*by, column), column)
-    return summarize(per_text, [*by, "word"], n="sum(n)", **{n_texts: "count(*)"})
+    """The occurrences ``n`` of each word per group, and in the column ``n_texts`` the texts that hold it.
+
+    Each text gives all its words and then its distinct ones. Both counts are thus plain sums, where counting
+    distinct texts would shuffle every pair of text and word.
+    """
+    groups = [quoted(name) for name in by]
+    listed_twice = (
+        texts.selectExpr(*groups, f"{words_of(quoted(column))} AS words")
+        .selectExpr("*", "size(words) AS n_words")
+        .selectExpr(*groups, "n_words", "posexplode(concat(words, array_distinct(words))) AS (place, word)")
+    )
+    counts = {"n": "count_if(place < n_words)", n_texts: "count_if(place >= n_words)"}
+    return summarize(listed_twice, [*by, "word"], **counts)
 
 
 def clean_lines(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -64,9 +75,11 @@ def input_counters(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
 def pattern_impact(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """The lines shortened and code points deleted by each pattern, all measured in one pass over the text."""
     lines = split_lines(text_files.select("body"), "body")
+    # A plain explode would make the optimizer add a filter for empty arrays, which computes the lengths again.
     losses = (
         lines.selectExpr(f"{lengths_while_removing('lower(line)', patterns)} AS lengths")
-        .selectExpr("posexplode(transform(lengths, (n, i) -> get(lengths, i - 1) - n)) AS (step_no, lost)")
+        .selectExpr("lengths", "posexplode_outer(lengths) AS (step_no, length)")
+        .selectExpr("step_no", "get(lengths, step_no - 1) - length AS lost")
         .where("lost > 0")
     )
     measured = summarize(losses, ["step_no"], lines_changed="count(*)", chars_removed="sum(lost)")

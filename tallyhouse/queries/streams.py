@@ -53,7 +53,8 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match returns to their sales as both arrive, whichever comes first."""
     job = ReturnMatchStream(spark, *_folders(spark))
-    return replay(job, read_table(spark, data_dir, "order_details"), BY_RECEIVED_DAY)
+    needed = ["sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "modified_date", "received_at"]
+    return replay(job, read_table(spark, data_dir, "order_details").select(*needed), BY_RECEIVED_DAY)
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:

@@ -15,7 +15,7 @@ from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import named_columns, summarize
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.layouts import Layout
-from tallyhouse.sources.lines import SPLIT, SPLIT_EXTENT, is_numbered, number_lines
+from tallyhouse.sources.lines import SPLIT, SPLIT_EXTENT, is_numbered, number_lines, number_some_lines, split_extents
 
 REJECTS_SCHEMA = "feed string, file_name string, line_no bigint, reason string, bad_field int, raw_line string"
 
@@ -64,8 +64,12 @@ def valid_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The numbered lines that are not valid, with the columns of ``REJECTS_SCHEMA``."""
-    return _rejected(check_lines(lines, layout), layout)
+    """The lines that are not valid, with the columns of ``REJECTS_SCHEMA``.
+
+    Scanned lines are read twice, so their row ids must be fixed, as they are in the batch of a stream.
+    """
+    rejects = check_lines(lines, layout).where("reason IS NOT NULL")
+    return _rejected(rejects if is_numbered(lines) else number_some_lines(rejects, split_extents(lines)), layout)
 
 
 def sift(lines: DataFrame, layout: Layout) -> Sifted:
@@ -85,15 +89,20 @@ def sift_and_summarize(lines: DataFrame, layout: Layout, keys: Sequence[str], /,
     checked = check_lines(lines, layout).selectExpr("*", reject)
     groups = [*keys, "reject"]
     if is_numbered(lines):
-        summary, extents = materialize(summarize(checked, groups, **aggregates), layout.feed), None
+        summary = materialize(summarize(checked, groups, **aggregates), layout.feed)
+        rejects = _unpack_rejects(summary)
     else:
         both = checked.groupingSets([groups, SPLIT], *groups, *SPLIT).agg(*named_columns(**aggregates, **SPLIT_EXTENT))
         stored = materialize(both, layout.feed)
-        summary, extents = stored.where("file_path IS NULL"), stored.where("file_path IS NOT NULL")
-    rejects = number_lines(summary.where("reject IS NOT NULL").select("reject.*"), extents)
+        summary = stored.where("file_path IS NULL")
+        rejects = number_some_lines(_unpack_rejects(summary), extents=stored.where("file_path IS NOT NULL"))
     return Sifted(summary.where("reject IS NULL").select(*keys, *aggregates), _rejected(rejects, layout))
 
 
+def _unpack_rejects(summary: DataFrame) -> DataFrame:
+    return summary.where("reject IS NOT NULL").select("reject.*")
+
+
 def _valid(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").drop("raw_line", "reason", "bad_field")
 

@@ -11,9 +11,9 @@ A task that reads the middle of a large file cannot know line numbers, so *scann
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.tables import LINES_SCHEMA
 
 # A split is the stretch of a file that one task reads. Its extent is all that numbering needs to know of it.
@@ -33,24 +33,22 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The scanned lines of the text under ``path``, or the numbered lines of an archive named ``*.parquet``."""
+    """The scanned lines of the text under ``path``, or the numbered lines of an archive named ``*.parquet``.
+
+    Row ids hold for one evaluation only, so store scanned lines before numbering them.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return scanned_lines(spark.read.text(path, recursiveFileLookup=True))
-
-
-def scanned_lines(text_scan: DataFrame) -> DataFrame:
-    """Spark's text source as scanned lines. Their ids hold for one evaluation: store them before using them twice."""
-    return with_row_ids(with_splits(text_scan))
+    return with_row_ids(with_splits(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def with_splits(text_scan: DataFrame) -> DataFrame:
-    """The part of ``scanned_lines`` that a streaming text source allows."""
+    """A batch or streaming text source as (file_path, split_start, raw_line)."""
     return text_scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS raw_line")
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
-    """The rest of ``scanned_lines``, which a stream applies to each batch."""
+    """The rows of ``with_splits`` as scanned lines. A stream has to do this within each batch."""
     return lines.selectExpr(*SPLIT, "monotonically_increasing_id() AS row_id", "raw_line")
 
 
@@ -71,23 +69,30 @@ def reading_order(lines: DataFrame) -> str:
     return f"struct({_FILE_NAME}, {_FIRST_LINE}, file_path, split_start, row_id)"
 
 
-def number_lines(rows: DataFrame, extents: DataFrame | None = None) -> DataFrame:
-    """Replace the place of scanned lines by file name and line number (from 1), without shuffling them.
-
-    A task reads its split from top to bottom, so a line's number is its place in the split plus the lines of
-    the file's earlier splits. What is broadcast is a row per split, about as much as Spark's own file listing.
-
-    Args:
-        extents: The ``SPLIT_EXTENT`` of every split. It is only needed if ``rows`` are not all the lines.
-    """
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Replace the place of all the lines of a scan by file name and line number (from 1), without sorting them."""
     if is_numbered(rows):
         return rows
-    if extents is None:
-        extents = summarize(rows, SPLIT, **SPLIT_EXTENT)
+    return _shifted(balanced_join(rows, _shifts(split_extents(rows)), SPLIT, "left"))
+
+
+def number_some_lines(rows: DataFrame, extents: DataFrame) -> DataFrame:
+    """``number_lines`` for a selection of scanned lines, given the ``split_extents`` of the whole scan."""
+    return _shifted(rows.join(_shifts(extents), list(SPLIT), "left"))
+
+
+def split_extents(lines: DataFrame) -> DataFrame:
+    """The number of lines and the first row id of each split."""
+    return summarize(lines, SPLIT, **SPLIT_EXTENT)
+
+
+def _shifts(extents: DataFrame) -> DataFrame:
+    """What to add to the row ids of each split. They rise by one per line, after the file's earlier splits."""
     lines_before = "sum(split_lines) OVER (PARTITION BY file_path ORDER BY split_start) - split_lines"
-    shifts = extents.selectExpr(
-        *SPLIT, f"{_FILE_NAME} AS file_name", f"{_FIRST_LINE} + {lines_before} - first_id AS shift"
-    )
-    return rows.join(F.broadcast(shifts), list(SPLIT), "left").selectExpr(
-        "file_name", "row_id + shift AS line_no", "* EXCEPT (file_path, split_start, row_id, file_name, shift)"
-    )
+    shift = f"{_FIRST_LINE} + {lines_before} - first_id"
+    return extents.selectExpr(*SPLIT, f"{_FILE_NAME} AS file_name", f"{shift} AS shift")
+
+
+def _shifted(rows: DataFrame) -> DataFrame:
+    others = "* EXCEPT (file_path, split_start, row_id, file_name, shift)"
+    return rows.selectExpr("file_name", "row_id + shift AS line_no", others)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import balanced_join, restrict_to
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
 from tallyhouse.sources.layouts import ORDER_FEED
@@ -117,40 +117,43 @@ class ReturnMatchStream(StreamJob):
             .distinct()
             .selectExpr(f"explode(transform(sequence({-reach}, {reach}), i -> add_months(own, i))) AS month")
         )
-        _append_unseen(self._movements, movements, batch, months)
-        within_reach = self._movements.read_partitioned().where(f"batch <= {batch} AND {months}")
-        known = restrict_to(within_reach, movements, "sales_order_id")
-        _append_unseen(self._matches, self._new_matches(known, batch), batch, months)
+        self._movements.write(movements.distinct(), batch)
+        stored = self._movements.read_partitioned()
+        new, earlier = stored.where(f"batch = {batch}"), stored.where(f"batch < {batch} AND {months}")
+        of_new_sales = self._pair(sold_in=new, returned_in=new.union(earlier))
+        of_earlier_sales = self._pair(sold_in=earlier, returned_in=new)
+        _append_unseen(self._matches, of_new_sales.union(of_earlier_sales), batch, months)
 
-    def _new_matches(self, known: DataFrame, batch: int) -> DataFrame:
-        """The matches of which at least one side came in ``batch``.
+    def _pair(self, sold_in: DataFrame, returned_in: DataFrame) -> DataFrame:
+        """The matches between the sales among some movements and the returns among others.
 
         Time is cut into periods as long as the return window, so a return only meets the sales of its own
         period and the one before, however long an order runs.
         """
         period = f"floor(unix_date(date(modified_date)) / {max(self.return_days, 1):d})"
         keys = ["sales_order_id", "product_id"]
-        sales = known.where("returned_qty IS NULL").selectExpr(
-            *keys, f"{period} AS period", "line_id AS sale_id", "modified_date AS sold_at", "batch AS sale_batch"
+        sales = sold_in.where("returned_qty IS NULL").selectExpr(
+            *keys, f"{period} AS period", "line_id AS sale_id", "modified_date AS sold_at"
         )
-        returns = known.where("returned_qty IS NOT NULL").selectExpr(
+        returns = returned_in.where("returned_qty IS NOT NULL").selectExpr(
             *keys,
             f"explode(array({period}, {period} - 1)) AS period",
             "line_id AS return_id",
             "modified_date AS returned_at",
             "returned_qty",
-            "batch AS return_batch",
         )
         return (
             balanced_join(sales, returns, [*keys, "period"], "inner", many_to_many=True)
             .where(f"returned_at BETWEEN sold_at AND sold_at + INTERVAL {24 * self.return_days:d} HOURS")
-            .where(f"greatest(sale_batch, return_batch) = {batch}")
             .select("sale_id", "return_id", "product_id", "sold_at", "returned_at", "returned_qty")
         )
 
 
 def _append_unseen(table: AppendTable, rows: DataFrame, batch: int, months: str) -> None:
-    """Store the distinct ``rows`` that no earlier batch holds. Copies share a date, so ``months`` has them all."""
-    earlier = table.read_partitioned().where(f"batch < {batch} AND {months}")
-    same = F.expr(" AND ".join(f"arrived.{name} <=> earlier.{name}" for name in rows.columns))
-    table.write(rows.distinct().alias("arrived").join(earlier.alias("earlier"), same, "left_anti"), batch)
+    """Store the distinct ``rows`` that no earlier batch holds. Copies share a date, so ``months`` has them all.
+
+    One aggregation drops the copies within the batch and those of stored rows, and takes nulls as equal.
+    """
+    earlier = table.read_partitioned().where(f"batch < {batch} AND {months}").select(*rows.columns, "batch")
+    arrivals = summarize(earlier.union(rows.withColumn("batch", F.lit(batch))), rows.columns, batch="min(batch)")
+    table.write(arrivals.where(f"batch = {batch}").drop("batch"), batch)

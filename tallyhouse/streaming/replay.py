@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import paths
+from tallyhouse.concurrency import concurrently
 from tallyhouse.streaming.runner import StreamJob
 
 BY_RECEIVED_DAY = "unix_date(date(received_at))"
@@ -25,7 +28,8 @@ def replay(
 ) -> DataFrame:
     """Feed all of ``history`` to a new job in deliveries of about equal size, and return the job's result.
 
-    The job runs to its end after each delivery, and resumes from its checkpoint for the next.
+    The deliveries are written under names that the job overlooks, and land one at a time by a rename. The job
+    runs to its end after each, and resumes from its checkpoint for the next.
 
     Args:
         arrival: A SQL integer, never null, by which rows are ordered into deliveries.
@@ -33,8 +37,11 @@ def replay(
     """
     if job.interval is not None:
         raise ValueError("a job with an interval never ends, so it cannot be replayed")
-    for number, delivery in enumerate(split_by_arrival(history, arrival, n_deliveries), start=1):
-        deliver(delivery, f"{job.landing}/delivery-{number}")
+    deliveries = split_by_arrival(history, arrival, n_deliveries)
+    pending = [f"{job.landing}/_pending-{number}" for number in range(len(deliveries))]
+    concurrently(job.spark, *(partial(deliver, rows, folder) for rows, folder in zip(deliveries, pending)))
+    for number, folder in enumerate(pending):
+        paths.move(job.spark, folder, f"{job.landing}/delivery-{number}")
         job.run()
     return job.result()
 

@@ -17,7 +17,7 @@ from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import REMOVED, UpsertTable
 from tallyhouse.sources.feeds import REJECTS_SCHEMA, rejected_lines, valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED
-from tallyhouse.sources.lines import number_lines, with_row_ids, with_splits
+from tallyhouse.sources.lines import with_row_ids, with_splits
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.runner import StreamJob
 
@@ -67,7 +67,7 @@ class ProductSalesStream(StreamJob):
         )
 
     def _set_aside_bad_lines(self, lines: DataFrame, batch: int) -> None:
-        self.quarantine.write(rejected_lines(number_lines(with_row_ids(lines)), ORDER_FEED), batch)
+        self.quarantine.write(rejected_lines(with_row_ids(lines), ORDER_FEED), batch)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -110,3 +110,10 @@ def test_no_file_is_added_twice_or_lost_when_a_run_stops(spark, history, tmp_pat
         patch.setattr(UpsertTable, "upsert", stop)
         add_files()
     assert add_files() == [(5, 1, 2.5, -5, True), (8, 2, 3.0, 2, True)]
+
+
+def test_a_changed_file_under_an_added_name_is_refused(spark, path):
+    before = rows_of(merges.add_order_files(delivery(spark, week1=[order_line(5, 1, 2)]), path))
+    with pytest.raises(OutputError, match="week1"):
+        merges.add_order_files(delivery(spark, week1=[order_line(5, 9, 2)]), path)
+    assert rows_of(merges.add_order_files(delivery(spark, week1=[order_line(5, 1, 2)]), path)) == before

@@ -46,5 +46,12 @@ def test_a_feed_line_is_split_once_and_only_needed_fields_are_parsed(plan_of):
     assert "timestamp" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [text.clean_text_lines, text.count_input_words, text.skip_pattern_impact, text.top_words_per_folder]
+)
+def test_patterns_are_applied_once(plan_of, query):
+    assert plan_of(query).count("aggregate([") == 1
+
+
 def test_the_as_of_join_multiplies_no_rows(plan_of, either_scale):
     assert "Join" not in plan_of(sales.product_margin_as_of)
