@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from tallyhouse import paths
 from tallyhouse.errors import JobError
-from tallyhouse.jobs import loads, merges
+from tallyhouse.jobs import exports, loads, merges
 from tallyhouse.jobs.sales_report import run_sales_report, run_subcategory_report
-from tallyhouse.jobs.word_count import run_word_count
+from tallyhouse.jobs.word_count import merge_monthly_counts, run_word_count, store_monthly_counts
 from tallyhouse.queries.registry import named_queries
 from tallyhouse.scratch import clear_scratch
+from tallyhouse.sinks.text import write_counts
 from tallyhouse.sources.bad_lines import fail_on_bad_lines, quarantine_to, skip_bad_lines
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.streaming.records import CurrentProductsStream, DistinctOrderRowsStream, ReturnMatchStream
@@ -32,6 +34,15 @@ _MERGES = {
     "totals": (merges.open_totals, merges.add_order_files),
 }
 
+_EXPORTS = {
+    "sorted-lines": exports.export_sorted_lines,
+    "monthly-sales": exports.export_monthly_sales,
+    "monthly-counts": store_monthly_counts,
+    "index": exports.export_index,
+    "vocabulary-summaries": exports.export_vocabulary_summaries,
+    "word-summary": exports.export_word_summary,
+}
+
 _STREAMS = {
     "word-count": WordCountStream,
     "daily-word-counts": DailyWordCountStream,
@@ -74,6 +85,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         ("load", _declare_load, _load),
         ("open", _declare_open, _open),
         ("merge", _declare_merge, _merge),
+        ("export", _declare_export, _export),
+        ("merge-counts", _declare_merge_counts, _merge_counts),
         ("stream", _declare_stream, _stream),
         ("query", _declare_query, _query),
     ):
@@ -157,6 +170,29 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     merge(read_lines(spark, options.feed), options.table, options.on_bad_lines)
 
 
+def _declare_export(command: ArgumentParser) -> None:
+    command.add_argument("kind", choices=_EXPORTS)
+    command.add_argument("table", help="order lines in Parquet for the first two kinds, text files for the others")
+    command.add_argument("output", help="a new folder; the monthly kinds also take that of an earlier run")
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Store a table's sorted rows, monthly figures, index or sketches for later use."""
+    paths.refuse_overlap(spark, options.output, [options.table])
+    _EXPORTS[options.kind](spark.read.parquet(options.table), options.output)
+
+
+def _declare_merge_counts(command: ArgumentParser) -> None:
+    command.add_argument("store", help="the output of 'export monthly-counts'")
+    command.add_argument("output", help="a folder that does not exist yet")
+
+
+def _merge_counts(spark: SparkSession, options: Namespace) -> None:
+    """Add up stored monthly counts into sorted word-tab-count files, without reading any text."""
+    input_words = write_counts(merge_monthly_counts(spark, options.store), options.output)
+    print(f"input words: {input_words}")
+
+
 def _declare_stream(command: ArgumentParser) -> None:
     jobs = command.add_subparsers(dest="job", required=True)
     for name, job_type in (_STREAMS | _STREAMS_WITH_CATALOG).items():

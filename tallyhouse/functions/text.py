@@ -6,7 +6,7 @@ _WORD = r"[^ \t\n\r\f]+"
 # A line with its end, which is CRLF, CR, LF or the end of the text. No line starts at the end of the text.
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
-_LETTERS = r"[\p{L}\p{M}]+"
+_LETTERS_AND_DIGITS = r"[\p{L}\p{M}0-9]+"
 
 
 def words_of(text: str) -> str:
@@ -29,6 +29,6 @@ def has_words(text: str) -> str:
     return f"regexp_like({text}, r'{_WORD}')"
 
 
-def letter_words(text: str) -> str:
-    """The lower-cased runs of letters in a text, as the models see it; an empty array for null."""
-    return f"regexp_extract_all(lower(coalesce({text}, '')), r'{_LETTERS}', 0)"
+def bare_words(text: str) -> str:
+    """The lower-cased runs of letters and digits in a text, as the models see it; an empty array for null."""
+    return f"regexp_extract_all(lower(coalesce({text}, '')), r'{_LETTERS_AND_DIGITS}', 0)"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import paths
+from tallyhouse.plans.estimates import vocabulary_summaries, word_summary
 from tallyhouse.plans.ledger import lines_by_product
 from tallyhouse.plans.sales_breakdowns import monthly_sales
 from tallyhouse.plans.search import inverted_index
@@ -12,24 +14,36 @@ from tallyhouse.sinks.tables import replace_partitioned
 
 def export_sorted_lines(order_lines: DataFrame, output: str) -> DataFrame:
     """Write all order lines to a new folder whose files, taken in name order, ascend by product."""
-    ordered = lines_by_product(order_lines)
-    ordered.write.parquet(output)
-    return _stored(ordered, output)
+    return _store(lines_by_product(order_lines), output)
 
 
 def export_monthly_sales(order_lines: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` by the monthly sales, with a folder per month so that one can be read alone."""
     monthly = monthly_sales(order_lines)
     replace_partitioned(monthly, output, "month_start")
-    return _stored(monthly, output)
+    return _read_back(monthly, output)
 
 
 def export_index(text_files: DataFrame, output: str) -> DataFrame:
     """Write the inverted index to a new folder, each file sorted by word so that searches skip most of it."""
-    index = inverted_index(text_files)
-    index.sortWithinPartitions("word", "block_no").write.parquet(output)
-    return _stored(index, output)
+    return _store(inverted_index(text_files).sortWithinPartitions("word", "block_no"), output)
 
 
-def _stored(written: DataFrame, path: str) -> DataFrame:
+def export_vocabulary_summaries(text_files: DataFrame, output: str) -> DataFrame:
+    """Write a sketch of each folder's vocabulary to a new folder, for ``vocabulary_sizes`` to answer from."""
+    return _store(vocabulary_summaries(text_files), output)
+
+
+def export_word_summary(text_files: DataFrame, output: str) -> DataFrame:
+    """Write a fixed-size summary of the text to a new folder, for ``product_number_counts`` to answer from."""
+    return _store(word_summary(text_files), output)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    paths.refuse_existing(rows.sparkSession, path)
+    rows.write.parquet(path)
+    return _read_back(rows, path)
+
+
+def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)

@@ -13,7 +13,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import letter_words
+from tallyhouse.functions.text import bare_words
 from tallyhouse.models.holdout import is_held_out
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.scratch import materialize, materialize_and_measure
@@ -47,7 +47,7 @@ def predict_subcategories(products: DataFrame) -> Predictions:
     """
     codes = (f"'{name}=' || lower(string({name}))" for name in _CODES)
     magnitudes = (f"'{name}=' || floor(2 * ln({name}))" for name in _MAGNITUDES)
-    tokens = f"concat({letter_words('product_name')}, array_compact(array({', '.join([*codes, *magnitudes])})))"
+    tokens = f"concat({bare_words('product_name')}, array_compact(array({', '.join([*codes, *magnitudes])})))"
     latest = summarize(
         products.selectExpr("product_id", "modified_date", "subcategory_id", f"{tokens} AS tokens"),
         ["product_id"],
@@ -62,7 +62,7 @@ def predict_subcategories(products: DataFrame) -> Predictions:
 
 def predict_folders(text_files: DataFrame) -> Predictions:
     """(file_id, folder, predicted_folder) for the held-out files, from the words of their bodies."""
-    examples = text_files.selectExpr("file_id", "folder", f"{letter_words('body')} AS tokens")
+    examples = text_files.selectExpr("file_id", "folder", f"{bare_words('body')} AS tokens")
     return _train_and_predict(examples, predicted="predicted_folder", n_features=2**16, smoothing=0.2)
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import letter_words
+from tallyhouse.functions.text import bare_words
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import empty_table
 
@@ -49,7 +49,7 @@ def learn_topics(
     size. A file without any of them gets equal shares. If no word recurs, there are no topics.
     """
     spark = text_files.sparkSession
-    tokens = text_files.selectExpr("file_id", f"{letter_words('body')} AS tokens")
+    tokens = text_files.selectExpr("file_id", f"{bare_words('body')} AS tokens")
     n_files = text_files.count()
     most_files = max(_MAX_FILE_SHARE * n_files, 10 * _MIN_FILES)
     counter = CountVectorizer(

@@ -110,13 +110,14 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     levels = [materialize(shared_pairs(baskets, min_baskets).selectExpr(rarest_first, "n"), "frequent-sets")]
     links = levels[0].selectExpr("items[0] AS last", "items[1] AS item")
     paired = levels[0].selectExpr("explode(items) AS item").distinct()
-    holdings = materialize(_holding_any(baskets.holdings, paired), "paired-holdings")
+    holdings = materialize(_merge_copies(baskets, paired), "paired-holdings")
 
-    singles = holdings.selectExpr("basket", "array(item) AS items")
+    singles = holdings.selectExpr("basket", "array(item) AS items", "copies")
     found = _extend(singles, links.selectExpr("array(last) AS items", "item"), holdings)
     for _ in range(3, max_size + 1):
         found = materialize(_extend(found, _extensions(levels[-1], links), holdings), "set-occurrences")
-        levels.append(materialize(count_by_key(found, "items").where(f"n >= {min_baskets:d}"), "frequent-sets"))
+        frequent = summarize(found, ["items"], n="sum(copies)").where(f"n >= {min_baskets:d}")
+        levels.append(materialize(frequent, "frequent-sets"))
     return reduce(DataFrame.union, levels).selectExpr("sort_array(items) AS items", "n")
 
 
@@ -124,13 +125,15 @@ def _holding_any(holdings: DataFrame, items: DataFrame) -> DataFrame:
     return balanced_join(holdings, items.select("item"), ["item"], "inner")
 
 
+def _contents(small: DataFrame) -> DataFrame:
+    """(basket, items) with the items ascending. The size limit of small baskets bounds the arrays."""
+    return summarize(small.repartition("basket"), ["basket"], items="sort_array(collect_list(item))")
+
+
 def _meetings_in_rows(small: DataFrame) -> DataFrame:
-    """(item_a, item_b) for each small basket that holds both. The size limit bounds the arrays."""
-    return (
-        summarize(small.repartition("basket"), ["basket"], items="sort_array(collect_list(item))")
-        .selectExpr("items", "posexplode(items) AS (place, item_b)")
-        .selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
-    )
+    """(item_a, item_b) for each small basket that holds both."""
+    placed = _contents(small).selectExpr("items", "posexplode(items) AS (place, item_b)")
+    return placed.selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
 
 
 def _count_with_large(meetings: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
@@ -166,6 +169,16 @@ def _meetings_set_aside(candidates: DataFrame, large: DataFrame) -> DataFrame:
     return hits.where("NOT aside OR item < other").selectExpr("least(item, other)", "greatest(item, other)", "1L")
 
 
+def _merge_copies(baskets: Baskets, items: DataFrame) -> DataFrame:
+    """(basket, item, copies) for ``items``. Small baskets that agree on them become one, if they hold over two."""
+    contents = _contents(_holding_any(baskets.small, items)).where("size(items) > 2")
+    merged = summarize(contents, ["items"], basket="min(basket)", copies="count(*)")
+    holdings = merged.selectExpr("basket", "explode(items) AS item", "copies")
+    if baskets.large is None:
+        return holdings
+    return holdings.union(_holding_any(baskets.large, items).selectExpr("basket", "item", "1L"))
+
+
 def _extensions(sets: DataFrame, links: DataFrame) -> DataFrame:
     """(items, item) where the item is frequent both with the set's last item and with the rest of the set."""
     ends = sets.selectExpr("items", "element_at(items, -1) AS last")
@@ -176,7 +189,7 @@ def _extensions(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _extend(found: DataFrame, extensions: DataFrame, holdings: DataFrame) -> DataFrame:
-    """From the (basket, items) occurrences of sets, those of their extensions."""
+    """From the (basket, items, copies) occurrences of sets, those of their extensions."""
     probes = balanced_join(found, extensions, ["items"], "inner", many_to_many=True)
     hits = probes.join(holdings, ["basket", "item"], "left_semi")
-    return hits.selectExpr("basket", "array_append(items, item) AS items")
+    return hits.selectExpr("basket", "array_append(items, item) AS items", "copies")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.sizing import fits_broadcast
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_and_measure
+
+# A step can only drop edges or move their ends to lesser nodes. If neither measure changes, nothing did.
+_PROGRESS = {"n_edges": "count(*)", "node_sum": "sum(CAST(low AS decimal(20,0)) + high)"}
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,25 +21,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
     (Kiveris et al., 2014) turn each component into a star. A chain shortens by a constant factor per step, and
     the number of edges never grows, so edges that fit a broadcast at the start always do.
     """
-    edges = materialize(edges, "edges")
-    always_small = fits_broadcast(edges)
-
-    def with_least_neighbour(current: DataFrame, end: str) -> DataFrame:
-        least = summarize(current, ["high"], least="min(low)").toDF(end, "least")
-        if always_small:
-            return current.join(F.broadcast(least), end, "left")
-        return balanced_join(current, least, [end], "left")
-
-    while not _all_stars(edges):
-        raised = with_least_neighbour(edges, "low").selectExpr("coalesce(least, low) AS low", "high")
-        if not always_small:
+    edges, progress = materialize_and_measure(edges, "edges", **_PROGRESS)
+    is_small = fits_broadcast(edges)
+    before = None
+    while progress != before:
+        raised = _with_least_neighbour(edges, "low", is_small).selectExpr("coalesce(least, low) AS low", "high")
+        if not is_small:
             raised = materialize(raised, "edges")
-        gathered = with_least_neighbour(raised, "high").selectExpr("least AS low", "if(low = least, high, low) AS high")
-        edges = materialize(gathered.distinct(), "edges")
+        gathered = _with_least_neighbour(raised, "high", is_small).selectExpr(
+            "least AS low", "if(low = least, high, low) AS high"
+        )
+        before = progress
+        edges, progress = materialize_and_measure(gathered.distinct(), "edges", **_PROGRESS)
     return edges.selectExpr("high AS node", "low AS root")
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, is_high)")
-    return summarize(ends, ["node"], unsettled="bool_or(is_high) AND count(*) > 1").where("unsettled").isEmpty()
+def _with_least_neighbour(edges: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add ``least``, the least of the lesser neighbours of one end of each edge; null if it has none."""
+    least = summarize(edges, ["high"], least="min(low)").toDF(end, "least")
+    return edges.join(F.broadcast(least), end, "left") if is_small else balanced_join(edges, least, [end], "left")

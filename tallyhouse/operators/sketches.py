@@ -55,6 +55,8 @@ def heavy_hitters(values: DataFrame, column: str, share: float) -> DataFrame:
         sketch=f"approx_top_k_accumulate({quoted(column)}, {tracked})",
         n="count(*)",
     )
-    merged = summarize(partial, [], sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(n)")
+    # Without a grouping key, even an empty task combines its sketches, and Spark fails on having none.
+    as_one_group = partial.selectExpr("0 AS _merge", "sketch", "n")
+    merged = summarize(as_one_group, ["_merge"], sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(n)")
     leaders = f"inline(approx_top_k_estimate(sketch, {reported})) AS ({quoted(column)}, n_estimate)"
     return merged.selectExpr(leaders, "total").where(f"n_estimate >= total * {0.75 * share!r}D")

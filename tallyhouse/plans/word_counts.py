@@ -79,7 +79,7 @@ def pattern_impact(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     losses = (
         lines.selectExpr(f"{lengths_while_removing('lower(line)', patterns)} AS lengths")
         .selectExpr("lengths", "posexplode_outer(lengths) AS (step_no, length)")
-        .selectExpr("step_no", "get(lengths, step_no - 1) - length AS lost")
+        .selectExpr("step_no", "if(step_no = 0, 0, lengths[step_no - 1] - length) AS lost")
         .where("lost > 0")
     )
     measured = summarize(losses, ["step_no"], lines_changed="count(*)", chars_removed="sum(lost)")

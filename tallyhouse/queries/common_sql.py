@@ -51,8 +51,8 @@ def report(totals: str, products: str, *columns: str) -> str:
     """The text report for a table of totals and one of products."""
     fields = [f"coalesce({column}, '')" for column in columns]
     description = " || ', ' || ".join(["product_id", *fields])
-    digits = r"trim(regexp_replace(split_part(total_amount::VARCHAR, 'e', 1), '\D', '', 'g'), '0')"
-    exponent = "split_part(printf('%.17e', total_amount), 'e', 2)::INT"
+    millionths = "ltrim(replace(abs(total_amount)::VARCHAR::DECIMAL(38,6)::VARCHAR, '.', ''), '0')"
+    digits, exponent = f"rtrim({millionths}, '0')", f"(length({millionths}) - 7)"
     return f"""
 SELECT product_id, total_qty, total_amount,
        coalesce(descriptions, '') || total_qty || ', ' || CASE

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.exports import export_vocabulary_summaries, export_word_summary
 from tallyhouse.models.holdout import sample_whole_orders
 from tallyhouse.plans import estimates
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, read_tables, read_texts
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vocabulary of each folder and of all, from one stored sketch per folder."""
-    summaries = estimates.vocabulary_summaries(read_texts(spark, data_dir))
-    return estimates.vocabulary_sizes(materialize(summaries, "vocabulary-summaries"))
+    stored = export_vocabulary_summaries(read_texts(spark, data_dir), scratch_path(spark, "vocabulary-summaries"))
+    return estimates.vocabulary_sizes(stored)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how often each product number occurs, from a stored fixed-size summary of the text."""
-    summary = materialize(estimates.word_summary(read_texts(spark, data_dir)), "word-summary")
-    return estimates.product_number_counts(summary, read_table(spark, data_dir, "products"))
+    stored = export_word_summary(read_texts(spark, data_dir), scratch_path(spark, "word-summary"))
+    return estimates.product_number_counts(stored, read_table(spark, data_dir, "products"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def contents():
     draw = Random(6)
     items = [*range(-3, 12), 63, 64, 2**40, *range(100, 112)]
     sizes = [1] * 10 + [2, 3, 4] * 12 + [7, 8, 9, 12, 12, len(items)]
-    return [sorted(draw.sample(items, size)) for size in sizes] + [[500], [600, 601]]
+    return [sorted(draw.sample(items, size)) for size in sizes] + [[500], [600, 601], *[[1, 2, 700, 701]] * 3]
 
 
 @pytest.fixture

@@ -9,10 +9,11 @@ import pytest
 import tallyhouse
 from tallyhouse.cli import execute, parse_arguments
 from tallyhouse.jobs.merges import totals_table
+from tallyhouse.queries.text_sql import WORD_COUNT
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.sales import ProductSalesStream
 from tests.building import order_line, output_lines, product_line, write_lines
-from tests.comparing import rows_of
+from tests.comparing import rows_of, run_sql
 
 
 @pytest.fixture
@@ -86,6 +87,15 @@ def test_open_and_merge(spark, run, tmp_path, orders, awkward_dir):
     assert set(added.values()) == {0}
 
 
+def test_stored_monthly_counts_add_up_to_the_word_count(run, tmp_path, awkward_dir):
+    texts = table_path(awkward_dir, "text_files")
+    assert run("merge-counts", tmp_path / "store", tmp_path / "out") == 1
+    assert run("export", "monthly-counts", texts, awkward_dir) == 1
+    assert run("export", "monthly-counts", texts, tmp_path / "store") == 0
+    assert run("merge-counts", tmp_path / "store", tmp_path / "out") == 0
+    assert output_lines(tmp_path / "out") == [f"{word}\t{n}" for word, n in sorted(run_sql(awkward_dir, WORD_COUNT))]
+
+
 def test_stream(spark, run, tmp_path, orders, awkward_dir):
     folders, products = (str(tmp_path / "orders"), str(tmp_path / "out")), table_path(awkward_dir, "products")
     assert run("stream", "product-sales", *folders, "--products", products) == 0

@@ -7,7 +7,7 @@ from math import ceil, sqrt
 import pytest
 
 from tallyhouse.models.holdout import sample_whole_orders
-from tallyhouse.operators.sketches import CountMin
+from tallyhouse.operators.sketches import CountMin, heavy_hitters
 from tallyhouse.plans.estimates import amount_quantiles
 from tallyhouse.queries import estimates
 from tallyhouse.queries.common_sql import WITH_SALES, WITH_TEXT
@@ -17,7 +17,10 @@ from tests.comparing import in_order, rows_of, run_sql
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, sample_data, awkward_dir):
-    return awkward_dir if request.param == "awkward" else str(sample_data / "sf0.1")
+    if request.param == "sample":
+        return str(sample_data / "sf0.1")
+    request.getfixturevalue("large_scale")
+    return awkward_dir
 
 
 def test_vocabulary_sizes(spark, data_dir):
@@ -37,6 +40,10 @@ def test_frequent_words(spark, data_dir):
         assert abs(estimate - exact[word]) <= 0.0005 * total <= exact[word]
 
 
+def test_no_values_have_no_heavy_hitters(spark):
+    assert rows_of(heavy_hitters(spark.range(9).where("hash(id) = 0"), "id", 0.1)) == []
+
+
 def test_word_lookup(spark, data_dir):
     exact = dict(run_sql(data_dir, f"{WITH_TEXT} SELECT word, count(*) FROM words GROUP BY word"))
     numbers = run_sql(data_dir, "SELECT DISTINCT product_number FROM products WHERE product_number IS NOT NULL")

@@ -50,7 +50,7 @@ def test_a_feed_line_is_split_once_and_only_needed_fields_are_parsed(plan_of):
     "query", [text.clean_text_lines, text.count_input_words, text.skip_pattern_impact, text.top_words_per_folder]
 )
 def test_patterns_are_applied_once(plan_of, query):
-    assert plan_of(query).count("aggregate([") == 1
+    assert plan_of(query).count("elt(") == 1
 
 
 def test_the_as_of_join_multiplies_no_rows(plan_of, either_scale):
