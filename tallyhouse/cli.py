@@ -17,7 +17,7 @@ from tallyhouse.jobs.word_count import merge_monthly_counts, run_word_count, sto
 from tallyhouse.queries.registry import named_queries
 from tallyhouse.scratch import clear_scratch
 from tallyhouse.sinks.text import write_counts
-from tallyhouse.sources.bad_lines import fail_on_bad_lines, quarantine_to, skip_bad_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, fail_on_bad_lines, quarantine_to, skip_bad_lines
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.streaming.records import CurrentProductsStream, DistinctOrderRowsStream, ReturnMatchStream
 from tallyhouse.streaming.sales import ProductSalesStream, WeeklySalesStream
@@ -78,7 +78,7 @@ def execute(spark: SparkSession, options: Namespace) -> int:
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The options of a command line. Wrong arguments print the usage and exit."""
     parser = ArgumentParser(prog="tallyhouse", description="Word counts and product sales reports on PySpark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, declare, run in (
         ("word-count", _declare_word_count, _word_count),
         ("sales-report", _declare_sales_report, _sales_report),
@@ -124,13 +124,12 @@ def _declare_sales_report(command: ArgumentParser) -> None:
 
 def _sales_report(spark: SparkSession, options: Namespace) -> None:
     """Report net quantity and amount per product."""
-    feeds = (options.orders, options.products)
+    feeds = [path for path in (options.orders, options.products, options.subcategories) if path is not None]
+    on_bad_lines = _bad_line_handler(spark, options, *feeds, options.output)
     if options.subcategories is None:
-        run_sales_report(spark, *feeds, options.output, options.on_bad_lines)
+        run_sales_report(spark, *feeds, options.output, on_bad_lines)
     else:
-        run_subcategory_report(
-            spark, *feeds, options.subcategories, options.output, options.on_bad_lines, options.on_missing
-        )
+        run_subcategory_report(spark, *feeds, options.output, on_bad_lines, options.on_missing)
 
 
 def _declare_load(command: ArgumentParser) -> None:
@@ -142,7 +141,8 @@ def _declare_load(command: ArgumentParser) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Validate raw files and add them to a typed table, none of them twice."""
-    _LOADS[options.kind](spark, options.feed, options.table, options.on_bad_lines)
+    on_bad_lines = _bad_line_handler(spark, options, options.feed, options.table)
+    _LOADS[options.kind](spark, options.feed, options.table, on_bad_lines)
 
 
 def _declare_open(command: ArgumentParser) -> None:
@@ -166,8 +166,10 @@ def _declare_merge(command: ArgumentParser) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Bring a table of current order lines, products or totals up to date with raw files."""
+    paths.refuse_overlap(spark, options.table, [options.feed])
+    on_bad_lines = _bad_line_handler(spark, options, options.feed, options.table)
     _, merge = _MERGES[options.kind]
-    merge(read_lines(spark, options.feed), options.table, options.on_bad_lines)
+    merge(read_lines(spark, options.feed), options.table, on_bad_lines)
 
 
 def _declare_export(command: ArgumentParser) -> None:
@@ -194,7 +196,7 @@ def _merge_counts(spark: SparkSession, options: Namespace) -> None:
 
 
 def _declare_stream(command: ArgumentParser) -> None:
-    jobs = command.add_subparsers(dest="job", required=True)
+    jobs = command.add_subparsers(dest="job", metavar="job", required=True)
     for name, job_type in (_STREAMS | _STREAMS_WITH_CATALOG).items():
         job = jobs.add_parser(name, help=_summary(job_type), description=_summary(job_type))
         job.set_defaults(job_type=job_type, products=None)
@@ -233,13 +235,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _declare_bad_lines(command: ArgumentParser) -> None:
     choice = command.add_argument_group("bad lines fail the job, unless").add_mutually_exclusive_group()
-    choice.add_argument(
-        "--quarantine", dest="on_bad_lines", type=quarantine_to, metavar="TABLE", help="they go to this Parquet table"
-    )
-    choice.add_argument(
-        "--skip-bad-lines", dest="on_bad_lines", action="store_const", const=skip_bad_lines, help="they are left out"
-    )
-    command.set_defaults(on_bad_lines=fail_on_bad_lines)
+    choice.add_argument("--quarantine", metavar="TABLE", help="they go to this Parquet table")
+    choice.add_argument("--skip-bad-lines", action="store_true", help="they are left out")
+
+
+def _bad_line_handler(spark: SparkSession, options: Namespace, *job_paths: str) -> BadLineHandler:
+    if options.quarantine is None:
+        return skip_bad_lines if options.skip_bad_lines else fail_on_bad_lines
+    paths.refuse_overlap(spark, options.quarantine, job_paths)
+    return quarantine_to(options.quarantine)
 
 
 def _summary(documented: object) -> str:

@@ -27,8 +27,9 @@ def load_orders(
 
     Raises:
         BadLineError: A line does not fit its layout, and ``on_bad_lines`` is the default.
-        OutputError: A file of the same name but with other lines was loaded before.
+        OutputError: ``table`` overlaps the feed, or a file of the same name was loaded with other lines.
     """
+    paths.refuse_overlap(spark, table, [feed_path])
     return _load(accept(sift(read_lines(spark, feed_path), ORDER_FEED), on_bad_lines), table)
 
 
@@ -36,6 +37,7 @@ def load_products(
     spark: SparkSession, feed_path: str, table: str, on_bad_lines: BadLineHandler = fail_on_bad_lines
 ) -> DataFrame:
     """``load_orders`` for product files. An empty subcategory is loaded as 0."""
+    paths.refuse_overlap(spark, table, [feed_path])
     products = accept(sift(read_lines(spark, feed_path), PRODUCT_FEED), on_bad_lines)
     return _load(default_optional_key(products, "subcategory_id"), table)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
     """All rows in one global order, led by their place from 1. Partitions and their rows are in that order."""
     sliced = _cut_into_slices(rows, order).sortWithinPartitions(*order)
     ordered = pin_partitions(sliced.selectExpr("*", "monotonically_increasing_id() AS _row_id"))
-    slices = summarize(ordered, ["_slice"], n="count(*)", first_id="min(_row_id)")
-    # One row per shuffle partition, however large the table is.
-    shifts = slices.selectExpr("_slice", "sum(n) OVER (ORDER BY _slice) - n + 1 - first_id AS _shift")
-    return ordered.join(F.broadcast(shifts), "_slice").selectExpr(
-        f"_row_id + _shift AS {quoted(position)}", *map(quoted, rows.columns)
-    )
+    # One row per shuffle partition is collected, however large the table is.
+    slices = sorted(summarize(ordered, ["_slice"], n="count(*)", first_id="min(_row_id)").collect())
+    first_places = accumulate((n for _, n, _ in slices), initial=1)
+    shifts = {number: place - first_id for (number, _, first_id), place in zip(slices, first_places)}
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return ordered.selectExpr(f"_row_id + array({listed})[_slice] AS {quoted(position)}", *map(quoted, rows.columns))
 
 
 def running_totals(
@@ -62,11 +63,12 @@ def running_totals(
 def rank_with_share(rows: DataFrame, measure: str, tie_break: str, rank: str, share: str) -> DataFrame:
     """Rank all rows by descending ``measure``, and give each the share of the total reached at its rank."""
     order = [F.desc(measure), tie_break]
+    as_one_group = _cut_into_slices(rows, order).selectExpr("*", "0 AS _group")
     sliced, measured = materialize_and_measure(
-        _cut_into_slices(rows, order), "ranking", n_slices=_N_SLICES, total=f"double(sum({quoted(measure)}))"
+        as_one_group, "ranking", n_slices=_N_SLICES, total=f"double(sum({quoted(measure)}))"
     )
     steps = sliced.selectExpr("*", f"1L AS {quoted(rank)}", f"{quoted(measure)} AS {quoted(share)}")
-    ranked = _accumulate_across_slices(steps, measured["n_slices"], [], order, {rank: "sum", share: "sum"})
+    ranked = _accumulate_across_slices(steps, measured["n_slices"], ["_group"], order, {rank: "sum", share: "sum"})
     return ranked.withColumn(share, F.col(share).cast("double") / measured["total"])
 
 

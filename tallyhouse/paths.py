@@ -61,10 +61,10 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
     """
     target = _canonical(spark, output)
     for pattern in inputs:
-        for match in glob(spark, pattern):
+        for match in glob(spark, pattern) or [pattern]:
             source = _canonical(spark, match)
             if source.startswith(target) or target.startswith(source):
-                raise OutputError(f"output {output} overlaps input {pattern}")
+                raise OutputError(f"output {output} overlaps {pattern}")
 
 
 def refuse_foreign_files(spark: SparkSession, output: str) -> None:

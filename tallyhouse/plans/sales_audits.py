@@ -116,8 +116,9 @@ def heaviest_join_keys(order_lines: DataFrame, products: DataFrame, k: int = 100
     weights = with_product_row_count(counts, products).selectExpr(
         "*", "n_order_rows * greatest(n_product_rows, 1) AS joined_rows"
     )
-    heaviest = top_k(weights, [], [F.desc("joined_rows"), "product_id"], k, "key_rank")
-    return heaviest.withColumn("all_rows", weights.selectExpr("sum(joined_rows)").scalar()).selectExpr(
+    order = [F.desc("joined_rows"), "product_id"]
+    heaviest = weights.orderBy(*order).limit(k).withColumn("all_rows", weights.selectExpr("sum(joined_rows)").scalar())
+    return top_k(heaviest, ["all_rows"], order, k, "key_rank").selectExpr(
         "product_id",
         "key_rank",
         "n_order_rows",

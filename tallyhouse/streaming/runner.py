@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallyhouse import paths
 from tallyhouse.sinks.upserts import UpsertTable
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -41,6 +42,9 @@ class StreamJob(ABC):
     interval: str | None = None
     max_files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        paths.refuse_overlap(self.spark, self.output, [self.landing])
+
     @abstractmethod
     def start(self) -> list[StreamingQuery]:
         """Start the job where it left off, with one streaming query per sink."""

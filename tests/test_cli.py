@@ -74,6 +74,22 @@ def test_sales_report(run, tmp_path, orders, caplog):
     assert output_lines(tmp_path / "out") == ["1000, Bolt, B-1, Parts, 2, 3.5"]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "sales-report {0}/orders {0}/orders {0}/out --quarantine {0}/orders/bad",
+        "sales-report {0}/orders {0}/orders {0}/out --quarantine {0}/out",
+        "load orders {0}/orders {0}/orders/table",
+        "merge totals {0}/orders {0}/orders/table",
+        "stream word-count {0}/orders {0}/orders/counts",
+    ],
+)
+def test_nothing_is_written_where_it_would_be_read_back_or_replaced(run, tmp_path, orders, caplog, line):
+    assert run(*(argument.format(tmp_path) for argument in line.split())) == 1
+    assert "overlaps" in caplog.text
+    assert [path.name for path in tmp_path.rglob("*")] == ["orders", "week.tsv"]
+
+
 def test_load(spark, run, tmp_path, orders):
     assert run("load", "orders", orders, tmp_path / "table", "--skip-bad-lines") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "table")).select("product_id")) == [(1000,)]
