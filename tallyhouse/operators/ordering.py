@@ -69,7 +69,7 @@ def rank_with_share(rows: DataFrame, measure: str, tie_break: str, rank: str, sh
     )
     steps = sliced.selectExpr("*", f"1L AS {quoted(rank)}", f"{quoted(measure)} AS {quoted(share)}")
     ranked = _accumulate_across_slices(steps, measured["n_slices"], ["_group"], order, {rank: "sum", share: "sum"})
-    return ranked.withColumn(share, F.col(share).cast("double") / measured["total"])
+    return ranked.drop("_group").withColumn(share, F.col(share).cast("double") / measured["total"])
 
 
 def greatest_as_of(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:

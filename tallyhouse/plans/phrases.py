@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
@@ -13,13 +14,11 @@ from tallyhouse.scratch import materialize
 
 def phrase_counts(text_files: DataFrame, max_words: int = 3, min_count: int = 2) -> DataFrame:
     """Runs of 2 to ``max_words`` lower-cased words in one line that occur at least ``min_count`` times."""
-    phrases = ", ".join(
-        "struct({} AS phrase, {} AS n_words)".format(" || ' ' || ".join(f"w{i}" for i in range(size)), size)
-        for size in range(2, max_words + 1)
-    )
-    occurrences = _words_with_followers(text_files, max_words - 1).selectExpr(f"inline(array({phrases}))")
-    counts = count_by_key(occurrences.where("phrase IS NOT NULL"), "phrase", "n_words")
-    return counts.where(f"n >= {min_count:d}")
+    places = _words_with_neighbours(text_files, before=0, after=max_words - 1)
+    phrases = {size: " || ' ' || ".join(places.columns[:size]) for size in range(2, max_words + 1)}
+    stacked = ", ".join(f"{phrase}, {size}" for size, phrase in phrases.items())
+    occurrences = places.selectExpr(f"stack({len(phrases)}, {stacked}) AS (phrase, n_words)")
+    return count_by_key(occurrences.where("phrase IS NOT NULL"), "phrase", "n_words").where(f"n >= {min_count:d}")
 
 
 def cooccurrence(text_files: DataFrame, max_distance: int = 3, min_count: int = 5) -> DataFrame:
@@ -27,33 +26,40 @@ def cooccurrence(text_files: DataFrame, max_distance: int = 3, min_count: int =
 
     Two words meet when they stand at most ``max_distance`` places apart in a line. Pointwise mutual
     information is the log of how much more often they meet than their other meetings would suggest.
+
+    Pairs, words and the total are counted in one aggregation, so the mass of rare pairs is never stored.
     """
-    followers = ", ".join(f"w{distance}" for distance in range(1, max_distance + 1))
-    meetings = (
-        _words_with_followers(text_files, max_distance)
-        .selectExpr("w0", f"explode(array({followers})) AS other")
-        .where("w0 != other")
-        .selectExpr("least(w0, other) AS word_a", "greatest(w0, other) AS word_b")
-    )
-    pairs = materialize(count_by_key(meetings, "word_a", "word_b"), "word-pairs")
-    sides = pairs.selectExpr("explode(array(word_a, word_b)) AS word", "n")
-    per_word = summarize(sides, ["word"], meetings="sum(n)").where(f"meetings >= {min_count:d}")
-    per_word = materialize(per_word, "word-meetings")
-
-    frequent = pairs.where(f"n >= {min_count:d}")
+    overall = Observation()
+    counts = summarize(_meetings(text_files, max_distance), ["word_a", "word_b"], n="sum(n)")
+    counts = counts.observe(overall, F.expr("coalesce(sum(nvl2(word_b, n, 0)), 0) AS n"))
+    frequent = materialize(counts.where(f"n >= {min_count:d}"), "word-meetings")
+
+    pairs, words = frequent.where("word_b IS NOT NULL"), frequent.where("word_b IS NULL").drop("word_b")
     for side in "ab":
-        frequent = balanced_join(frequent, per_word.toDF(f"word_{side}", side), [f"word_{side}"], "inner")
-    return frequent.withColumn("total", pairs.selectExpr("sum(n)").scalar()).selectExpr(
-        "word_a", "word_b", "n", "ln(2D * total * n / (1D * a * b)) AS pmi"
-    )
+        pairs = balanced_join(pairs, words.toDF(f"word_{side}", f"n_{side}"), [f"word_{side}"], "inner")
+    return pairs.selectExpr("word_a", "word_b", "n", f"ln(2D * {overall.get['n']} * n / (1D * n_a * n_b)) AS pmi")
+
+
+def _meetings(text_files: DataFrame, max_distance: int) -> DataFrame:
+    """(word_a, word_b, 1) for each meeting, and (word, null, its number of meetings) for each place."""
+    places = _words_with_neighbours(text_files, before=max_distance, after=max_distance)
+    followers = places.columns[max_distance + 1 :]
+    pairs = [f"least(word, {other}), greatest(word, {other}), if(word != {other}, 1, 0)" for other in followers]
+    n_meetings = " + ".join(f"if(word != {other}, 1, 0)" for other in places.columns if other != "word")
+    rows = [*pairs, f"word, NULL, {n_meetings}"]
+    return places.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (word_a, word_b, n)").where("n > 0")
 
 
-def _words_with_followers(text_files: DataFrame, n_followers: int) -> DataFrame:
-    """One row per lower-cased word: ``w0`` is the word, ``w1`` onwards the next ones, null past the line.
+def _words_with_neighbours(text_files: DataFrame, before: int, after: int) -> DataFrame:
+    """One row per lower-cased ``word``, between columns for its neighbours, which are null beyond the line.
 
     Zipping a line with shifted copies of itself takes linear time and needs no window over the words.
     """
     lines = split_lines(text_files.select("body"), "body").selectExpr(f"{words_of('lower(line)')} AS words")
-    shifted = ", ".join(f"slice(words, {start}, size(words))" for start in range(2, n_followers + 2))
-    names = ", ".join(f"w{distance}" for distance in range(n_followers + 1))
-    return lines.selectExpr(f"inline(arrays_zip(words, {shifted})) AS ({names})")
+    shifted = {
+        **{f"before{gap}": f"concat(array_repeat(string(NULL), {gap}), words)" for gap in range(before, 0, -1)},
+        "word": "words",
+        **{f"after{gap}": f"slice(words, {gap + 1}, size(words))" for gap in range(1, after + 1)},
+    }
+    zipped = lines.selectExpr(f"inline(arrays_zip({', '.join(shifted.values())})) AS ({', '.join(shifted)})")
+    return zipped.where("word IS NOT NULL")

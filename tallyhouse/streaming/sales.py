@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.lookups import default_optional_key
 from tallyhouse.plans.catalog import DESCRIPTION, current_subcategories, first_descriptions
 from tallyhouse.plans.sales_report import IS_REPORTED, TOTALS, amounts_as_doubles, dated_lines, product_totals
@@ -117,13 +118,14 @@ class WeeklySalesStream(StreamJob):
         return materialize(current_subcategories(self.products), "subcategories")
 
     def _add(self, lines: DataFrame, batch: int) -> None:
-        """Sum by day before the join and before the windows, so that neither handles single lines."""
+        """Sum by day first, so that it is days and not lines that are copied into their windows."""
         if batch < self._windows.next_version():
             return
+        placed = balanced_join(lines, self._subcategories, ["product_id"], "left")
+        daily = summarize(
+            default_optional_key(placed, "subcategory_id"), ["subcategory_id", "day"], n_lines="count(*)", **TOTALS
+        )
         sums = {name: f"sum({name})" for name in ("n_lines", *TOTALS)}
-        per_product = summarize(lines, ["product_id", "day"], n_lines="count(*)", **TOTALS)
-        placed = default_optional_key(per_product.join(self._subcategories, "product_id", "left"), "subcategory_id")
-        daily = summarize(placed, ["subcategory_id", "day"], **sums)
         in_windows = daily.selectExpr("*", f"explode(sequence(0, {self.window_days - 1:d})) AS days_in").selectExpr(
             "*", "date_sub(day, days_in) AS window_start"
         )
