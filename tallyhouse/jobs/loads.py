@@ -8,7 +8,7 @@ from tallyhouse import paths
 from tallyhouse.errors import OutputError
 from tallyhouse.operators.joins import restrict_to
 from tallyhouse.operators.lookups import default_optional_key, last_value
-from tallyhouse.sinks.tables import append_new_rows
+from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines
 from tallyhouse.sources.feeds import Sifted, sift, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, Layout
@@ -17,6 +17,11 @@ from tallyhouse.sources.lines import read_lines, reading_order
 _PLACE = ["file_name", "line_no"]
 
 
+def loaded_table(spark: SparkSession, path: str, layout: Layout) -> AppendTable:
+    """The typed rows of a feed with their places, in one batch per load."""
+    return AppendTable(spark, path, f"file_name string, line_no bigint, {layout.schema}")
+
+
 def load_orders(
     spark: SparkSession, feed_path: str, table: str, on_bad_lines: BadLineHandler = fail_on_bad_lines
 ) -> DataFrame:
@@ -30,7 +35,8 @@ def load_orders(
         OutputError: ``table`` overlaps the feed, or a file of the same name was loaded with other lines.
     """
     paths.refuse_overlap(spark, table, [feed_path])
-    return _load(accept(sift(read_lines(spark, feed_path), ORDER_FEED), on_bad_lines), table)
+    orders = accept(sift(read_lines(spark, feed_path), ORDER_FEED), on_bad_lines)
+    return _load(orders, loaded_table(spark, table, ORDER_FEED))
 
 
 def load_products(
@@ -39,7 +45,7 @@ def load_products(
     """``load_orders`` for product files. An empty subcategory is loaded as 0."""
     paths.refuse_overlap(spark, table, [feed_path])
     products = accept(sift(read_lines(spark, feed_path), PRODUCT_FEED), on_bad_lines)
-    return _load(default_optional_key(products, "subcategory_id"), table)
+    return _load(default_optional_key(products, "subcategory_id"), loaded_table(spark, table, PRODUCT_FEED))
 
 
 def load_lookup(
@@ -60,12 +66,11 @@ def sift_lookup(lines: DataFrame, layout: Layout, key: str, value: str) -> Sifte
     return sift_and_summarize(lines, layout.requiring_only(key, value), [key], **winner, n_lines="count(*)")
 
 
-def _load(rows: DataFrame, table: str) -> DataFrame:
-    spark = rows.sparkSession
-    if paths.exists(spark, table):
-        _refuse_changed_files(rows, spark.read.schema(rows.schema).parquet(table))
-    append_new_rows(rows, table, _PLACE)
-    return spark.read.schema(rows.schema).parquet(table)
+def _load(rows: DataFrame, table: AppendTable) -> DataFrame:
+    if paths.exists(table.spark, table.path):
+        _refuse_changed_files(rows, table.read())
+    table.append_missing(rows, _PLACE)
+    return table.read()
 
 
 def _refuse_changed_files(rows: DataFrame, stored: DataFrame) -> None:

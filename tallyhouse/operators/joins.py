@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, get_args
 
@@ -14,7 +15,51 @@ from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.sizing import HotKeys, fits_broadcast, hot_keys, spark_will_broadcast
 
 How = Literal["inner", "left"]
-Join = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class BroadcastJoin:
+    """Sends a dimension that was measured to be small to every executor. The facts stay where they are."""
+
+    keys: Sequence[str]
+    how: How
+
+    def __call__(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        return facts.join(F.broadcast(dimension), list(self.keys), self.how)
+
+
+@dataclass(frozen=True)
+class SaltedJoin:
+    """A shuffle join in which each hot key is shared among many tasks.
+
+    The rows of a hot key are dealt into pieces, and the other side's rows of that key are copied to every
+    piece. Each pair of rows thus meets exactly once, also when a key is hot on both sides.
+    """
+
+    keys: Sequence[str]
+    how: How
+    hot_facts: HotKeys
+    hot_dimension: HotKeys | None = None
+
+    def __call__(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        keys = list(self.keys)
+        if self.how not in get_args(How):
+            raise ValueError(f"a salted join is one of {get_args(How)}, not {self.how!r}")
+        if facts.select(keys).dtypes != dimension.select(keys).dtypes:
+            raise ValueError(f"hot keys are known by their hash, so {keys} need the same types on both sides")
+
+        salts = []
+        if self.hot_facts:
+            facts, dimension = _deal_and_copy(facts, dimension, self.hot_facts, "_fact_piece")
+            salts.append("_fact_piece")
+        if not self.hot_dimension:
+            return facts.join(dimension, keys + salts, self.how).drop(*salts)
+
+        dimension, facts = _deal_and_copy(dimension, facts, self.hot_dimension, "_dimension_piece")
+        salts.append("_dimension_piece")
+        joined = facts.join(dimension.selectExpr("*", "true AS _matched"), keys + salts, self.how)
+        # A copied fact has matches in some piece, so a copy sent to an empty piece is no unmatched row.
+        return joined.where(f"_matched OR NOT {self.hot_dimension.is_hot}").drop("_matched", *salts)
 
 
 def balanced_join(
@@ -22,8 +67,8 @@ def balanced_join(
 ) -> DataFrame:
     """A join that gives no task an outsized share, however many of the facts have the same key.
 
-    A small dimension is broadcast and the facts stay where they are. Otherwise both sides are shuffled, with
-    hot keys salted. Measuring reads the inputs again, so materialize those that are costly to compute.
+    A small dimension is broadcast. Otherwise both sides are shuffled, with hot keys salted. Measuring reads
+    the inputs again, so materialize those that are costly to compute.
 
     Args:
         many_to_many: The dimension may repeat keys, so look for hot keys on its side as well.
@@ -35,45 +80,12 @@ def balanced_join(
 
 def choose_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: How, many_to_many: bool = False
-) -> Join:
+) -> BroadcastJoin | SaltedJoin:
     """Measure once and return the fitting join, for loops that join tables of the same keys many times."""
     if fits_broadcast(dimension):
-        return lambda left, right: left.join(F.broadcast(right), list(keys), how)
-    hot_facts = hot_keys(facts, keys)
+        return BroadcastJoin(keys, how)
     hot_dimension = hot_keys(dimension.dropna(subset=list(keys)), keys) if many_to_many else None
-    return lambda left, right: salted_join(left, right, keys, how, hot_facts, hot_dimension)
-
-
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: How,
-    hot_facts: HotKeys,
-    hot_dimension: HotKeys | None = None,
-) -> DataFrame:
-    """A shuffle join in which each hot key is shared among many tasks.
-
-    The rows of a hot key are dealt into pieces, and the other side's rows of that key are copied to every
-    piece. Each pair of rows thus meets exactly once, also when a key is hot on both sides.
-    """
-    if how not in get_args(How):
-        raise ValueError(f"a salted join is one of {get_args(How)}, not {how!r}")
-    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
-        raise ValueError(f"hot keys are known by their hash, so {list(keys)} need the same types on both sides")
-
-    salts = []
-    if hot_facts:
-        facts, dimension = _deal_and_copy(facts, dimension, hot_facts, "_fact_piece")
-        salts.append("_fact_piece")
-    if not hot_dimension:
-        return facts.join(dimension, [*keys, *salts], how).drop(*salts)
-
-    dimension, facts = _deal_and_copy(dimension, facts, hot_dimension, "_dimension_piece")
-    salts.append("_dimension_piece")
-    joined = facts.join(dimension.selectExpr("*", "true AS _matched"), [*keys, *salts], how)
-    # A copied fact has matches in some piece, so a copy sent to an empty piece is no unmatched row.
-    return joined.where(f"_matched OR NOT {hot_dimension.is_hot}").drop("_matched", *salts)
+    return SaltedJoin(keys, how, hot_keys(facts, keys), hot_dimension)
 
 
 def restrict_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.errors import JobError
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.joins import choose_join
+from tallyhouse.operators.joins import BroadcastJoin, SaltedJoin, choose_join
 from tallyhouse.scratch import materialize_and_measure
 
 # Takes a vector (item, u) and gives (item, gathered), its product with the link weights.
@@ -29,19 +29,21 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
 
     Every score is within the relative ``tolerance`` of the exact one.
     """
-    small = baskets.small.repartition("basket").sortWithinPartitions("basket").persist()
+    by_item = choose_join(baskets.holdings, baskets.item_counts, ["item"], "inner")
+    small = baskets.small
+    if isinstance(by_item, BroadcastJoin):
+        # The join leaves the holdings in place, so they need to be grouped by basket only once.
+        small = small.repartition("basket").sortWithinPartitions("basket").persist()
     try:
-        link_sums = _link_sums(small, baskets)
+        link_sums = _link_sums(small, baskets.large, by_item)
         strengths = link_sums(baskets.item_counts.selectExpr("item", "1D AS u")).toDF("item", "strength")
         return _solve(strengths.where("strength > 0"), link_sums, damping, tolerance)
     finally:
         small.unpersist()
 
 
-def _link_sums(small: DataFrame, baskets: Baskets) -> LinkSums:
+def _link_sums(small: DataFrame, large: DataFrame | None, by_item: BroadcastJoin | SaltedJoin) -> LinkSums:
     """An item gathers from each of its baskets the basket's total less its own value."""
-    by_item = choose_join(baskets.holdings, baskets.item_counts, ["item"], "inner")
-    large = baskets.large
     by_basket = None if large is None else choose_join(large, large.select("basket").distinct(), ["basket"], "inner")
 
     def link_sums(vector: DataFrame) -> DataFrame:

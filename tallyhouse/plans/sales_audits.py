@@ -22,6 +22,7 @@ from tallyhouse.plans.sales_report import (
 )
 from tallyhouse.sources.feeds import check_lines
 from tallyhouse.sources.layouts import ORDER_FEED
+from tallyhouse.sources.lines import with_file_name
 
 _DAYS_OF_SALE = {"first_day": "date(min(modified_date))", "last_day": "date(max(modified_date))"}
 
@@ -30,7 +31,7 @@ def order_file_totals(feed_lines: DataFrame) -> DataFrame:
     """Control totals per delivered order file: all lines, the rejected ones, and sums over the others."""
     valid = "FILTER (WHERE reason IS NULL)"
     per_file = summarize(
-        check_lines(feed_lines, ORDER_FEED),
+        check_lines(with_file_name(feed_lines), ORDER_FEED),
         ["file_name"],
         n_lines="count(*)",
         n_rejected="count(reason)",

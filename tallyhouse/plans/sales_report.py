@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.money import format_amount
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import balanced_join, join_nested, salted_join
+from tallyhouse.operators.joins import SaltedJoin, balanced_join, join_nested
 from tallyhouse.operators.sizing import hot_keys
 from tallyhouse.plans.catalog import DESCRIPTION, DESCRIPTION_WITH_SUBCATEGORY, count_descriptions, first_descriptions
 
@@ -91,8 +91,9 @@ def gross_report(order_lines: DataFrame, products: DataFrame, columns: Sequence[
     The copies are counted and multiplied in, so the join of lines and rows is never formed.
     """
     sold = product_totals(sold_lines(order_lines)).drop("n_lines")
-    much_revised = hot_keys(products, ["product_id"])
-    gross = salted_join(count_descriptions(products, columns), sold, ["product_id"], "inner", much_revised).selectExpr(
+    # Measuring the totals for a broadcast would sum the order lines twice.
+    join = SaltedJoin(["product_id"], "inner", hot_keys(products, ["product_id"]))
+    gross = join(count_descriptions(products, columns), sold).selectExpr(
         "product_id", *map(quoted, columns), "total_qty * n AS total_qty", "total_amount * n AS total_amount"
     )
     return amounts_as_doubles(gross)

@@ -12,8 +12,8 @@ from tallyhouse.jobs.sales_report import run_sales_report, run_subcategory_repor
 from tallyhouse.plans.sales_audits import order_file_totals
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.archive import restore_feeds
-from tallyhouse.sources.bad_lines import BadLineHandler, quarantine_to, skip_bad_lines
-from tallyhouse.sources.feeds import REJECTS_SCHEMA, rejected_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, quarantine_table, quarantine_to, skip_bad_lines
+from tallyhouse.sources.feeds import rejected_lines
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.tables import read_archived_lines, read_table
 
@@ -66,7 +66,7 @@ def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = (rejected_lines(read_archived_lines(spark, data_dir, layout.feed), layout) for layout in layouts)
     table = scratch_path(spark, "quarantine")
     quarantine_to(table)(reduce(DataFrame.union, rejects))
-    return spark.read.schema(REJECTS_SCHEMA).parquet(table)
+    return quarantine_table(spark, table).read()
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

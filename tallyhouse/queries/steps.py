@@ -86,8 +86,8 @@ def join_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order feed's lines to the product feed's by a shuffle, keeping the unmatched ones."""
     lines, products = project_sales(spark, data_dir), project_products(spark, data_dir)
     keys = ["product_id"]
-    hot_lines, hot_products = sizing.hot_keys(lines, keys), sizing.hot_keys(products, keys)
-    return joins.salted_join(lines, products.hint("merge"), keys, "left", hot_lines, hot_products)
+    join = joins.SaltedJoin(keys, "left", sizing.hot_keys(lines, keys), sizing.hot_keys(products, keys))
+    return join(lines, products.hint("merge"))
 
 
 def join_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

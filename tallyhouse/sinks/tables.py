@@ -27,18 +27,6 @@ def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
 
-def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose ``keys`` the table lacks. Repeating a stopped append completes it.
-
-    The first key should name the delivery, so that the stored rows of other deliveries need no shuffle.
-    """
-    spark = rows.sparkSession
-    if paths.exists(spark, path):
-        stored = restrict_to(spark.read.schema(rows.schema).parquet(path), rows, keys[0])
-        rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered batches, each in its own ``batch=N`` partition.
@@ -63,6 +51,17 @@ class AppendTable:
         else:
             rows.write.mode("overwrite").parquet(folder)
 
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store the rows whose ``keys`` the table lacks as a new batch. Repeating a stopped append completes it.
+
+        Spark's append mode would not do: it also publishes the files that a killed run left uncommitted.
+        The first key should name the delivery, so that the stored rows of other deliveries need no shuffle.
+        """
+        batches = [int(folder.rpartition("=")[2]) for folder in paths.glob(self.spark, f"{self.path}/batch=*")]
+        if batches:
+            rows = rows.join(restrict_to(self.read(), rows, keys[0]), list(keys), "left_anti").select(*rows.columns)
+        self.write(rows, max(batches, default=-1) + 1)
+
     def read(self) -> DataFrame:
         """All rows."""
         return self.read_partitioned().drop("batch", "month")

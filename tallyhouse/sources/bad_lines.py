@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import BadLineError
-from tallyhouse.sinks.tables import append_new_rows
-from tallyhouse.sources.feeds import Sifted
+from tallyhouse.sinks.tables import AppendTable
+from tallyhouse.sources.feeds import REJECTS_SCHEMA, Sifted
 
 BadLineHandler = Callable[[DataFrame], None]
 
@@ -33,11 +33,17 @@ def skip_bad_lines(rejects: DataFrame) -> None:
     """Leave rejected lines out without looking at them."""
 
 
+def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+    """A table of rejected lines."""
+    return AppendTable(spark, path, REJECTS_SCHEMA)
+
+
 def quarantine_to(path: str) -> BadLineHandler:
     """A handler that adds rejected lines to the Parquet table at ``path``. A rerun adds none twice."""
 
     def quarantine(rejects: DataFrame) -> None:
-        append_new_rows(rejects.hint("rebalance"), path, keys=["file_name", "line_no", "feed", "raw_line"])
+        table = quarantine_table(rejects.sparkSession, path)
+        table.append_missing(rejects.hint("rebalance"), keys=["file_name", "line_no", "feed", "raw_line"])
 
     return quarantine
 

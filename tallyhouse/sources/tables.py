@@ -1,4 +1,13 @@
-"""The Parquet tables of a data folder."""
+"""The Parquet tables of a data folder.
+
+- ``order_details``: every received order line. Returns have a negative quantity. Resends and corrections share
+  the ``sales_order_detail_id`` of their original.
+- ``products``: every loaded version of a product, in force from its ``modified_date``.
+- ``subcategories``: the lines of the lookup file. Where an id repeats, its last line counts.
+- ``order_feed``, ``product_feed``, ``subcategory_feed``: the raw lines of the files delivered since the last load.
+- ``text_files`` and ``documents``: whole texts, one to a row.
+- ``skip_patterns``: the lines of the skip files.
+"""
 
 from __future__ import annotations
 

@@ -65,7 +65,8 @@ class StreamJob(ABC):
                 query.stop()
 
     def _reader(self) -> DataStreamReader:
-        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        # By default, Spark passes over a file whose timestamp is a week older than that of the newest one.
+        reader = self.spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
         if self.max_files_per_batch is None:
             return reader
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch)

@@ -16,7 +16,8 @@ from tallyhouse.plans.sales_report import IS_REPORTED, TOTALS, amounts_as_double
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import REMOVED, UpsertTable
-from tallyhouse.sources.feeds import REJECTS_SCHEMA, rejected_lines, valid_rows
+from tallyhouse.sources.bad_lines import quarantine_table
+from tallyhouse.sources.feeds import rejected_lines, valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED
 from tallyhouse.sources.lines import with_row_ids, with_splits
 from tallyhouse.sources.tables import SCHEMAS
@@ -50,7 +51,7 @@ class ProductSalesStream(StreamJob):
     @property
     def quarantine(self) -> AppendTable:
         """The rejected lines."""
-        return AppendTable(self.spark, f"{self.output}/quarantine", REJECTS_SCHEMA)
+        return quarantine_table(self.spark, f"{self.output}/quarantine")
 
     @property
     def _report(self) -> UpsertTable:

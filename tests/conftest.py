@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse import settings
+from tallyhouse.scratch import clear_scratch
 from tests.awkward_data import write_awkward_tables
 from tests.building import session_settings
 
@@ -36,6 +37,7 @@ def spark(tmp_path_factory):
     with builder.getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
+        clear_scratch(session)
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.errors import BadLineError, OutputError
 from tallyhouse.jobs.loads import load_lookup, load_orders, load_products
+from tallyhouse.plans.sales_audits import order_file_totals
 from tallyhouse.sources.archive import restore_delivery, restore_lines
 from tallyhouse.sources.bad_lines import quarantine_to, skip_bad_lines
 from tallyhouse.sources.feeds import rejected_lines, sift, sift_and_summarize
@@ -64,6 +65,13 @@ def test_the_first_reason_and_the_lowest_bad_field_are_given(spark):
     assert verdicts(PRODUCT_FEED, *products) == [(2, "bad_number", 18)]
 
 
+def test_control_totals_cover_a_file_without_valid_lines(spark, tmp_path):
+    write_lines(tmp_path / "bad.tsv", ["header", ""])
+    write_lines(tmp_path / "good.tsv", [order_line(1, 2, "3.5"), order_line(1, -1, "-1"), order_line(2, 9, "x")])
+    totals = order_file_totals(read_lines(spark, str(tmp_path)))
+    assert rows_of(totals) == [("bad.tsv", 2, 2, 0, 0, 0.0), ("good.tsv", 3, 1, 1, 1, 2.5)]
+
+
 def test_a_layout_can_only_require_its_own_fields():
     with pytest.raises(ValueError, match="price"):
         Layout("tiny", {"id": "int"}, required=("price",))
@@ -89,6 +97,17 @@ def test_loading_again_adds_only_what_is_new(spark, either_scale, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("line_no", "raw_line")) == [(2, "header")]
 
 
+def test_a_load_that_was_killed_before_its_commit_leaves_no_copies(spark, tmp_path):
+    feed, target = write_lines(tmp_path / "week.tsv", [order_line(1, 1, 2)]), tmp_path / "table"
+    expected = rows_of(load_orders(spark, feed, str(target)))
+    # This is where a finished task's file waits until the whole write commits.
+    (part,) = target.rglob("part-*")
+    uncommitted = part.parent / "_temporary" / "0" / "task_1_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    part.rename(uncommitted / part.name)
+    assert rows_of(load_orders(spark, feed, str(target))) == expected
+
+
 def test_a_changed_file_under_a_loaded_name_is_refused(spark, tmp_path):
     feed, target = tmp_path / "export.tsv", str(tmp_path / "table")
     loaded = load_products(spark, write_lines(feed, [product_line(1, "", '"q"')]), target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.errors import LookupMissError
-from tallyhouse.operators.joins import balanced_join, restrict_to, salted_join
+from tallyhouse.operators.joins import SaltedJoin, balanced_join, restrict_to
 from tallyhouse.operators.lookups import attach_name
 from tallyhouse.operators.sizing import hot_keys
 from tests.building import physical_plan, session_settings, table
@@ -60,7 +60,7 @@ def test_stored_rows_are_narrowed_only_by_a_small_delivery(spark):
 def test_keys_of_different_types_are_refused(spark):
     facts = spark.range(3)
     with pytest.raises(ValueError, match="same types"):
-        salted_join(facts, facts.selectExpr("int(id) AS id"), ["id"], "inner", hot_keys(facts, ["id"]))
+        SaltedJoin(["id"], "inner", hot_keys(facts, ["id"]))(facts, facts.selectExpr("int(id) AS id"))
 
 
 def test_a_long_list_of_lookup_misses_is_summed_up(spark):

@@ -1,5 +1,6 @@
 """Streaming jobs neither lose nor repeat input, whenever they stop and however late it comes."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -77,6 +78,15 @@ def test_word_counts(spark, tmp_path, folders, run_with_a_stop):
     assert rows_of(job.result()) == [("a", 3), ("b", 1), ("c", 1)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, tmp_path, folders):
+    job = WordCountStream(spark, *folders)
+    write_lines(tmp_path / "landing" / "new.txt", ["a"])
+    job.run()
+    os.utime(write_lines(tmp_path / "landing" / "old.txt", ["a"]), (SOLD.timestamp(), SOLD.timestamp()))
+    job.run()
+    assert rows_of(job.result()) == [("a", 2)]
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path, folders):
     job = WordCountStream(spark, *folders, interval="100 milliseconds")
     (tmp_path / "landing").mkdir()
