@@ -43,11 +43,11 @@ def run_sales_report(
         BadLineError: A line does not fit its layout, and ``on_bad_lines`` is the default.
         OutputError: ``output`` overlaps an input, or holds something other than a job's output.
     """
-    _check_output(spark, output, [orders_path, products_path])
+    orders, products = _open_inputs(spark, [orders_path, products_path], output)
     feeds = concurrently(
         spark,
-        lambda: sift_order_totals(read_lines(spark, orders_path)),
-        lambda: _sift_descriptions(read_lines(spark, products_path), PRODUCT_DESCRIPTIONS),
+        lambda: sift_order_totals(orders),
+        lambda: _sift_descriptions(products, PRODUCT_DESCRIPTIONS),
     )
     totals, descriptions = accept_all(feeds, on_bad_lines)
     return _publish(text_report(totals, descriptions), output)
@@ -67,13 +67,12 @@ def run_subcategory_report(
     Raises:
         LookupMissError: A product, sold or not, has an unlisted subcategory, and ``on_missing`` is ``fail``.
     """
-    _check_output(spark, output, [orders_path, products_path, subcategories_path])
-    subcategory_lines = read_lines(spark, subcategories_path)
+    orders, products, subcategories = _open_inputs(spark, [orders_path, products_path, subcategories_path], output)
     feeds = concurrently(
         spark,
-        lambda: sift_order_totals(read_lines(spark, orders_path)),
-        lambda: _sift_descriptions(read_lines(spark, products_path), PRODUCT_FEED),
-        lambda: sift_lookup(subcategory_lines, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name"),
+        lambda: sift_order_totals(orders),
+        lambda: _sift_descriptions(products, PRODUCT_FEED),
+        lambda: sift_lookup(subcategories, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name"),
     )
     totals, descriptions, names = accept_all(feeds, on_bad_lines)
     named = name_subcategories(descriptions, names, on_missing).drop("subcategory_id")
@@ -101,6 +100,12 @@ def _sift_descriptions(lines: DataFrame, layout: Layout) -> Sifted:
     return sift_and_summarize(lines, layout, layout.required + layout.optional_keys, n="count(*)")
 
 
+def _open_inputs(spark: SparkSession, inputs: list[str], output: str) -> list[DataFrame]:
+    """The lines of each input. A wrong path fails here, before any feed is read."""
+    _check_output(spark, output, inputs)
+    return [read_lines(spark, path) for path in inputs]
+
+
 def _check_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
     paths.refuse_overlap(spark, output, inputs)
     paths.refuse_foreign_files(spark, output)

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import settings
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.sizing import partitions_for
 from tallyhouse.plans.sales_report import sold_lines
 from tallyhouse.scratch import pin_partitions
 
@@ -47,8 +47,7 @@ def _profiles(order_lines: DataFrame) -> DataFrame:
         log_qty=_mean_log("order_qty"),
         log_price=_mean_log("unit_price"),
     )
-    n_partitions = settings.shuffle_partitions(order_lines.sparkSession)
-    return profiles.repartition(n_partitions, "product_id").sortWithinPartitions("product_id")
+    return profiles.repartition(partitions_for(profiles), "product_id").sortWithinPartitions("product_id")
 
 
 def _mean_log(column: str) -> str:

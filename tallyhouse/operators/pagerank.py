@@ -16,6 +16,7 @@ from tallyhouse.errors import JobError
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import BroadcastJoin, SaltedJoin, choose_join
+from tallyhouse.operators.sizing import partitions_for
 from tallyhouse.scratch import materialize_and_measure
 
 # Takes a vector (item, u) and gives (item, gathered), its product with the link weights.
@@ -33,7 +34,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     small = baskets.small
     if isinstance(by_item, BroadcastJoin):
         # The join leaves the holdings in place, so they need to be grouped by basket only once.
-        small = small.repartition("basket").sortWithinPartitions("basket").persist()
+        small = small.repartition(partitions_for(small), "basket").sortWithinPartitions("basket").persist()
     try:
         link_sums = _link_sums(small, baskets.large, by_item)
         strengths = link_sums(baskets.item_counts.selectExpr("item", "1D AS u")).toDF("item", "strength")

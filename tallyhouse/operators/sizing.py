@@ -1,4 +1,4 @@
-"""Measuring tables to decide how the work on them is spread. No measure ever changes a result."""
+"""Measuring tables to decide how the work on them is spread."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ from tallyhouse.functions.quoting import quoted
 
 _ROW_OVERHEAD_BYTES = 32
 
+# Estimates follow the size of compressed files, so a partition holds several times this much.
+_BYTES_PER_PARTITION = 4 * 1024**2
+_MIN_PARTITIONS = 8
+
 # The sample is large enough for the smallest key that can count as hot to have about this many rows in it.
 _SAMPLED_ROWS_PER_HOT_KEY = 25
 
@@ -65,8 +69,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 def spark_will_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer finds ``rows`` small enough to broadcast unasked. This reads no data."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= settings.auto_broadcast_bytes(rows.sparkSession)
+    return _estimated_bytes(rows) <= settings.auto_broadcast_bytes(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -78,6 +81,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return n_bytes <= settings.broadcast_bytes(rows.sparkSession)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count that suits the size of ``rows``, for layouts that adaptive execution cannot shrink."""
+    wanted = max(math.ceil(_estimated_bytes(rows) / _BYTES_PER_PARTITION), _MIN_PARTITIONS)
+    return min(wanted, settings.shuffle_partitions(rows.sparkSession))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({quoted(*keys)})"
 

@@ -42,11 +42,11 @@ def count_words_and_texts(texts: DataFrame, column: str, by: Sequence[str], n_te
     """
     groups = [quoted(name) for name in by]
     listed_twice = (
-        texts.selectExpr(*groups, f"{words_of(quoted(column))} AS words")
-        .selectExpr("*", "size(words) AS n_words")
-        .selectExpr(*groups, "n_words", "posexplode(concat(words, array_distinct(words))) AS (place, word)")
+        texts.selectExpr(*groups, f"{words_of(quoted(column))} AS _words")
+        .selectExpr("*", "size(_words) AS _size")
+        .selectExpr(*groups, "_size", "posexplode(concat(_words, array_distinct(_words))) AS (_index, word)")
     )
-    counts = {"n": "count_if(place < n_words)", n_texts: "count_if(place >= n_words)"}
+    counts = {"n": "count_if(_index < _size)", n_texts: "count_if(_index >= _size)"}
     return summarize(listed_twice, [*by, "word"], **counts)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.sizing import partitions_for
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.archive import restore_lines, restore_texts
 from tallyhouse.sources.tables import read_archived_lines, read_table, read_texts
@@ -15,8 +16,9 @@ from tallyhouse.streaming.words import DailyWordCountStream, WordCountStream
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts current as text files arrive."""
-    job = WordCountStream(spark, *_folders(spark))
-    return replay(job, read_texts(spark, data_dir), BY_RECEIVED_DAY, deliver=restore_texts)
+    texts = read_texts(spark, data_dir)
+    job = WordCountStream(spark, *_folders(spark), state_partitions=partitions_for(texts))
+    return replay(job, texts, BY_RECEIVED_DAY, deliver=restore_texts)
 
 
 def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +29,8 @@ def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product sales report current as order files arrive."""
-    job = ProductSalesStream(spark, *_folders(spark), products=read_table(spark, data_dir, "products"))
-    lines = read_archived_lines(spark, data_dir, "order_feed")
+    lines, products = read_archived_lines(spark, data_dir, "order_feed"), read_table(spark, data_dir, "products")
+    job = ProductSalesStream(spark, *_folders(spark), state_partitions=partitions_for(lines), products=products)
     return replay(job, lines, "hash(file_name)", deliver=restore_lines)
 
 
@@ -46,8 +48,9 @@ def stream_distinct_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per product from catalogue versions that arrive out of order."""
-    job = CurrentProductsStream(spark, *_folders(spark))
-    return replay(job, read_table(spark, data_dir, "products"), "hash(product_id, modified_date)")
+    products = read_table(spark, data_dir, "products")
+    job = CurrentProductsStream(spark, *_folders(spark), state_partitions=partitions_for(products))
+    return replay(job, products, "hash(product_id, modified_date)")
 
 
 def stream_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse import paths
+from tallyhouse.errors import OutputError
+from tallyhouse.settings import session_settings
 from tallyhouse.sinks.upserts import UpsertTable
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -34,6 +35,7 @@ class StreamJob(ABC):
         interval: How often to look for new files, such as ``"1 minute"``. Without it, the job works off
             the files that are there and ends, which suits a scheduler.
         max_files_per_batch: Cuts a backlog into batches of this many files.
+        state_partitions: Stands in for the session's shuffle partitions. State keeps the number it starts with.
     """
 
     spark: SparkSession
@@ -41,6 +43,7 @@ class StreamJob(ABC):
     output: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         paths.refuse_overlap(self.spark, self.output, [self.landing])
@@ -74,9 +77,16 @@ class StreamJob(ABC):
     def _start_sink(self, rows: DataFrame, name: str, sink: BatchSink, mode: str = "append") -> StreamingQuery:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(sink)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, self._state_settings()):
             return writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
 
+    def _state_settings(self) -> dict[str, str]:
+        """What to set while a query starts and copies the session. The session's own choice of store stands."""
+        chosen = {key: self.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if self.state_partitions is not None:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return chosen
+
     def _start_upserts(
         self,
         aggregate: DataFrame,
@@ -87,23 +97,22 @@ class StreamJob(ABC):
         """Upsert the groups of a streaming aggregate into ``table`` whenever they change."""
 
         def upsert(updated: DataFrame, batch: int) -> None:
-            if batch >= table.next_version():
-                table.upsert(to_changes(updated), batch)
-            else:
-                # The table got this batch before a stop, but the state only advances if it is computed.
+            if is_stored(batch, table):
+                # The state only advances if the batch is computed.
                 updated.write.format("noop").mode("append").save()
+            else:
+                table.upsert(to_changes(updated), batch)
 
         return self._start_sink(aggregate, name, upsert, mode="update")
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just for starting a query, which copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def is_stored(batch: int, table: UpsertTable) -> bool:
+    """Whether the table got this batch just before a stop. Only its last batch can come a second time.
+
+    Raises:
+        OutputError: The table is further ahead, so the checkpoint is not the one it was built with.
+    """
+    last_stored = table.next_version() - 1
+    if batch < last_stored:
+        raise OutputError(f"{table.path} is at batch {last_stored}, ahead of its checkpoint at batch {batch}")
+    return batch == last_stored

@@ -21,7 +21,7 @@ from tallyhouse.sources.feeds import rejected_lines, valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED
 from tallyhouse.sources.lines import with_row_ids, with_splits
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import StreamJob, is_stored
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -120,7 +120,7 @@ class WeeklySalesStream(StreamJob):
 
     def _add(self, lines: DataFrame, batch: int) -> None:
         """Sum by day first, so that it is days and not lines that are copied into their windows."""
-        if batch < self._windows.next_version():
+        if is_stored(batch, self._windows):
             return
         placed = balanced_join(lines, self._subcategories, ["product_id"], "left")
         daily = summarize(

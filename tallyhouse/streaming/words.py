@@ -10,7 +10,7 @@ from tallyhouse.plans.word_counts import count_words, count_words_and_texts
 from tallyhouse.sinks.upserts import UpsertTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.history import among_dates
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import StreamJob, is_stored
 
 
 class WordCountStream(StreamJob):
@@ -47,6 +47,6 @@ class DailyWordCountStream(StreamJob):
         return UpsertTable(self.spark, f"{self.output}/days", schema, ("written_day", "word"))
 
     def _add(self, texts: DataFrame, batch: int) -> None:
-        if batch >= self._days.next_version():
+        if not is_stored(batch, self._days):
             counts = count_words_and_texts(fold_case(texts, "body"), "body", ["written_day"], n_texts="n_files")
             self._days.add(counts, batch, within=among_dates(texts.select("written_day")))

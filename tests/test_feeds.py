@@ -7,13 +7,14 @@ import pytest
 from tallyhouse.errors import BadLineError, OutputError
 from tallyhouse.jobs.loads import load_lookup, load_orders, load_products
 from tallyhouse.plans.sales_audits import order_file_totals
+from tallyhouse.settings import session_settings
 from tallyhouse.sources.archive import restore_delivery, restore_lines
 from tallyhouse.sources.bad_lines import quarantine_to, skip_bad_lines
 from tallyhouse.sources.feeds import rejected_lines, sift, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.lines import number_lines, read_lines
 from tallyhouse.sources.tables import LINES_SCHEMA
-from tests.building import delivery, order_line, product_line, session_settings, table, write_lines
+from tests.building import delivery, order_line, product_line, table, write_lines
 from tests.comparing import rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "400"}

@@ -8,7 +8,8 @@ import pytest
 
 from tallyhouse.functions.fields import parse_field
 from tallyhouse.functions.money import exact_amount, format_amount
-from tests.building import session_settings, table
+from tallyhouse.settings import session_settings
+from tests.building import table
 from tests.comparing import rows_of
 
 READABLE = {

@@ -10,7 +10,8 @@ from tallyhouse.errors import LookupMissError
 from tallyhouse.operators.joins import SaltedJoin, balanced_join, restrict_to
 from tallyhouse.operators.lookups import attach_name
 from tallyhouse.operators.sizing import hot_keys
-from tests.building import physical_plan, session_settings, table
+from tallyhouse.settings import session_settings
+from tests.building import physical_plan, table
 from tests.comparing import rows_of
 
 NOTHING_BROADCAST_UNASKED = {"spark.sql.autoBroadcastJoinThreshold": "1"}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.exports import export_monthly_sales, export_sorted_lines
 from tallyhouse.operators.ordering import greatest_as_of, rank_with_share, running_totals
 from tallyhouse.plans.search import inverted_index
+from tallyhouse.settings import session_settings
 from tallyhouse.sources.tables import read_table
-from tests.building import session_settings, table
+from tests.building import table
 from tests.comparing import in_order, rows_of
 
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.queries import estimates, sales, steps, text
-from tests.building import physical_plan, session_settings
+from tallyhouse.settings import session_settings
+from tests.building import physical_plan
 
 
 @pytest.fixture

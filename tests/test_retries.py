@@ -6,10 +6,11 @@ from pyspark import TaskContext
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import sort_and_number
 from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.settings import session_settings
 from tallyhouse.sources.feeds import sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED
 from tallyhouse.sources.lines import read_lines
-from tests.building import order_line, session_settings, write_lines
+from tests.building import order_line, write_lines
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("large_scale")

@@ -7,12 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.settings import session_settings
 from tallyhouse.streaming.records import CurrentProductsStream, DistinctOrderRowsStream, ReturnMatchStream
 from tallyhouse.streaming.replay import split_by_arrival
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.sales import ProductSalesStream, WeeklySalesStream
 from tallyhouse.streaming.words import DailyWordCountStream, WordCountStream
-from tests.building import order_line, session_settings, table, write_lines
+from tests.building import order_line, table, write_lines
 from tests.comparing import rows_of
 
 SOLD = datetime(2024, 1, 31, 12)
@@ -68,7 +69,7 @@ def order_row(line_id, quantity, sold=SOLD, delay=timedelta(0), **others):
 
 
 def test_word_counts(spark, tmp_path, folders, run_with_a_stop):
-    job = WordCountStream(spark, *folders, max_files_per_batch=1)
+    job = WordCountStream(spark, *folders, max_files_per_batch=1, state_partitions=3)
     write_lines(tmp_path / "landing" / "1.txt", ["a b a"])
     run_with_a_stop(job)
     assert rows_of(job.result()) == [("a", 2), ("b", 1)]
@@ -76,6 +77,8 @@ def test_word_counts(spark, tmp_path, folders, run_with_a_stop):
     write_lines(tmp_path / "landing" / "3.txt", ["a c"])
     job.run()
     assert rows_of(job.result()) == [("a", 3), ("b", 1), ("c", 1)]
+    assert len(list((tmp_path / "output").glob("checkpoints/counts/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
 def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, tmp_path, folders):
@@ -87,6 +90,16 @@ def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, tmp_pa
     assert rows_of(job.result()) == [("a", 2)]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_input(spark, tmp_path, folders):
+    job = WordCountStream(spark, *folders, max_files_per_batch=1)
+    for name in ("1.txt", "2.txt"):
+        write_lines(tmp_path / "landing" / name, ["a"])
+    job.run()
+    (tmp_path / "output" / "checkpoints").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        job.run()
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path, folders):
     job = WordCountStream(spark, *folders, interval="100 milliseconds")
     (tmp_path / "landing").mkdir()
