@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import union_tagged
@@ -18,6 +19,9 @@ Order = Sequence[Column | str]
 
 _N_SLICES = "coalesce(max(_slice), 0) + 1"
 
+# Spark numbers part files with five digits, so more of them would no longer sort by name.
+_MAX_RANGES = 100_000
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
@@ -28,6 +32,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
     return ranked.where(f"{quoted(rank)} <= {k:d}")
 
 
+def sort_across_files(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows laid out so that the files they are written to, taken in name order, hold them in ``order``."""
+    return _partition_by_range(rows, order).sortWithinPartitions(*order)
+
+
 def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
     """All rows in one global order, led by their place from 1. Partitions and their rows are in that order."""
     sliced = _cut_into_slices(rows, order).sortWithinPartitions(*order)
@@ -83,17 +92,20 @@ def greatest_as_of(events: DataFrame, history: DataFrame, key: str, time: str, v
     return swept.where("_is_event = 1").select(*events.columns, value)
 
 
+def _partition_by_range(rows: DataFrame, order: Order) -> DataFrame:
+    if settings.shuffle_partitions(rows.sparkSession) > _MAX_RANGES:
+        return rows.repartitionByRange(_MAX_RANGES, *order)
+    return rows.repartitionByRange(*order)
+
+
 def _cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Range-partition the rows and note each row's partition as ``_slice``.
 
     The input partition breaks ties, so even a mass of identical rows is spread. The cuts come from a sample
     and differ between evaluations: store the result before reading it twice.
     """
-    return (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*order, "_origin")
-        .selectExpr(*map(quoted, rows.columns), "spark_partition_id() AS _slice")
-    )
+    ranged = _partition_by_range(rows.selectExpr("*", "spark_partition_id() AS _origin"), [*order, "_origin"])
+    return ranged.selectExpr(*map(quoted, rows.columns), "spark_partition_id() AS _slice")
 
 
 def _accumulate(

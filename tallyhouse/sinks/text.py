@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
+from tallyhouse.operators.ordering import sort_across_files
 from tallyhouse.sinks.tables import empty_table
 
 COUNT_LINE = r"concat(word, '\t', n)"
@@ -18,7 +19,7 @@ def write_counts(counts: DataFrame, folder: str) -> int:
     in the writing stage, where Spark counts a task once however often it is retried.
     """
     written = Observation()
-    ordered = counts.orderBy("word").observe(written, F.expr("coalesce(sum(n), 0) AS total"))
+    ordered = sort_across_files(counts, ["word"]).observe(written, F.expr("coalesce(sum(n), 0) AS total"))
     ordered.selectExpr(COUNT_LINE).write.mode("errorifexists").text(folder)
     return written.get["total"]
 
@@ -41,4 +42,4 @@ def read_counts(spark: SparkSession, folder: str, partitions: str | None = None)
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace the earlier output in ``folder`` by each ``report_line``, ascending by product across the files."""
     paths.refuse_foreign_files(report.sparkSession, folder)
-    report.orderBy("product_id").select("report_line").write.mode("overwrite").text(folder)
+    sort_across_files(report, ["product_id"]).select("report_line").write.mode("overwrite").text(folder)
