@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -103,11 +103,13 @@ def _declare_word_count(command: ArgumentParser) -> None:
     command.add_argument(
         "--skip", action="append", default=[], metavar="PATH", help="regular expressions to delete; may be repeated"
     )
+    _declare_max_files(command)
 
 
 def _word_count(spark: SparkSession, options: Namespace) -> None:
     """Count the words of text files into sorted word-tab-count files."""
-    input_words = run_word_count(spark, options.input, options.output, not options.ignore_case, options.skip)
+    case_sensitive = not options.ignore_case
+    input_words = run_word_count(spark, options.input, options.output, case_sensitive, options.skip, options.max_files)
     print(f"input words: {input_words}")
 
 
@@ -119,6 +121,7 @@ def _declare_sales_report(command: ArgumentParser) -> None:
     command.add_argument(
         "--on-missing", choices=("fail", "warn", "ignore"), default="fail", help="what an unlisted subcategory does"
     )
+    _declare_max_files(command)
     _declare_bad_lines(command)
 
 
@@ -127,9 +130,9 @@ def _sales_report(spark: SparkSession, options: Namespace) -> None:
     feeds = [path for path in (options.orders, options.products, options.subcategories) if path is not None]
     on_bad_lines = _bad_line_handler(spark, options, *feeds, options.output)
     if options.subcategories is None:
-        run_sales_report(spark, *feeds, options.output, on_bad_lines)
+        run_sales_report(spark, *feeds, options.output, on_bad_lines, options.max_files)
     else:
-        run_subcategory_report(spark, *feeds, options.output, on_bad_lines, options.on_missing)
+        run_subcategory_report(spark, *feeds, options.output, on_bad_lines, options.on_missing, options.max_files)
 
 
 def _declare_load(command: ArgumentParser) -> None:
@@ -203,7 +206,7 @@ def _declare_stream(command: ArgumentParser) -> None:
         job.add_argument("landing", help="the folder in which files arrive")
         job.add_argument("output", help="the folder of the job's tables and checkpoints")
         job.add_argument("--interval", help="keep running, and look for files this often, such as '1 minute'")
-        job.add_argument("--max-files-per-batch", type=int, metavar="N")
+        job.add_argument("--max-files-per-batch", type=_positive, metavar="N", help="cut a backlog into batches")
         if name in _STREAMS_WITH_CATALOG:
             job.add_argument("--products", required=True, metavar="TABLE", help="the catalogue in Parquet")
 
@@ -233,6 +236,16 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.write.parquet(options.output)
 
 
+def _declare_max_files(command: ArgumentParser) -> None:
+    command.add_argument("--max-files", type=_positive, metavar="N", help="write at most this many files")
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"{text!r} is not a whole number above 0")
+    return int(text)
+
+
 def _declare_bad_lines(command: ArgumentParser) -> None:
     choice = command.add_argument_group("bad lines fail the job, unless").add_mutually_exclusive_group()
     choice.add_argument("--quarantine", metavar="TABLE", help="they go to this Parquet table")

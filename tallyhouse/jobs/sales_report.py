@@ -33,9 +33,13 @@ def run_sales_report(
     products_path: str,
     output: str,
     on_bad_lines: BadLineHandler = fail_on_bad_lines,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Report net sales per product from tab-separated files, replacing an earlier report in ``output``.
 
+    Args:
+        max_files: Write at most this many files, and so use at most this many tasks for writing.
+
     Returns:
         The rows of ``text_report`` that were written.
 
@@ -50,7 +54,7 @@ def run_sales_report(
         lambda: _sift_descriptions(products, PRODUCT_DESCRIPTIONS),
     )
     totals, descriptions = accept_all(feeds, on_bad_lines)
-    return _publish(text_report(totals, descriptions), output)
+    return _publish(text_report(totals, descriptions), output, max_files)
 
 
 def run_subcategory_report(
@@ -61,6 +65,7 @@ def run_subcategory_report(
     output: str,
     on_bad_lines: BadLineHandler = fail_on_bad_lines,
     on_missing: OnMissing = "fail",
+    max_files: int | None = None,
 ) -> DataFrame:
     """``run_sales_report`` with each product's subcategory name, looked up in a third file.
 
@@ -76,7 +81,7 @@ def run_subcategory_report(
     )
     totals, descriptions, names = accept_all(feeds, on_bad_lines)
     named = name_subcategories(descriptions, names, on_missing).drop("subcategory_id")
-    return _publish(text_report(totals, named), output)
+    return _publish(text_report(totals, named), output, max_files)
 
 
 def run_report_from_tables(
@@ -111,8 +116,8 @@ def _check_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
     paths.refuse_foreign_files(spark, output)
 
 
-def _publish(report: DataFrame, output: str) -> DataFrame:
+def _publish(report: DataFrame, output: str, max_files: int | None = None) -> DataFrame:
     """Finish the report before touching ``output``, so that a run which fails on its input keeps the old one."""
     finished = materialize(report, "report")
-    write_report(finished, output)
+    write_report(finished, output, max_files)
     return finished

@@ -25,12 +25,14 @@ def run_word_count(
     output: str,
     case_sensitive: bool = True,
     skip_paths: Sequence[str] = (),
+    max_files: int | None = None,
 ) -> int:
     """Count the words of a file or folder into a new folder of sorted word-tab-count lines.
 
     Args:
         case_sensitive: If false, lines are lower-cased first. Patterns never are.
         skip_paths: Files of regular expressions to delete from each line before it is cut into words.
+        max_files: Write at most this many files, and so use at most this many tasks for writing.
 
     Returns:
         The number of input words, counted after the deletions.
@@ -42,7 +44,7 @@ def run_word_count(
     paths.refuse_existing(spark, output)
     patterns = read_patterns(spark, skip_paths)
     counts = count_words(read_text(spark, input_path), "line", case_sensitive=case_sensitive, patterns=patterns)
-    input_words = write_counts(counts, output)
+    input_words = write_counts(counts, output, max_files)
     logger.info("counted %d input words into %s", input_words, output)
     return input_words
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.sizing import HotKeys, fits_broadcast, hot_keys, spark_will_broadcast
+from tallyhouse.operators.sizing import HotKeys, estimated_bytes, fits_broadcast, hot_keys, spark_will_broadcast
 
 How = Literal["inner", "left"]
 
+# Narrowing a stored table takes two more passes over the delivery, which pays if the table is this much larger.
+_WORTH_NARROWING = 5
+
 
 @dataclass(frozen=True)
 class BroadcastJoin:
@@ -89,14 +92,15 @@ def choose_join(
 
 
 def restrict_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """Narrow ``stored`` before it is joined with ``delivery``, if that can be done without shuffling it.
+    """Narrow ``stored`` before it is compared with ``delivery``, so that most of it need not be shuffled.
 
-    With few keys in the delivery, only the stored rows that have them are kept. Otherwise all are.
+    If the delivery is much the smaller and its keys fit a broadcast, only the stored rows that have one of them
+    are kept. Otherwise all are.
     """
-    delivered = delivery.select(key).distinct()
-    if spark_will_broadcast(stored) or not fits_broadcast(delivered):
+    if estimated_bytes(stored) <= _WORTH_NARROWING * estimated_bytes(delivery):
         return stored
-    return stored.join(F.broadcast(delivered), key, "left_semi")
+    delivered = delivery.select(key).distinct()
+    return stored.join(F.broadcast(delivered), key, "left_semi") if fits_broadcast(delivered) else stored
 
 
 def join_nested(totals: DataFrame, details: DataFrame, key: str, into: str) -> DataFrame:

@@ -32,9 +32,12 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
     return ranked.where(f"{quoted(rank)} <= {k:d}")
 
 
-def sort_across_files(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows laid out so that the files they are written to, taken in name order, hold them in ``order``."""
-    return _partition_by_range(rows, order).sortWithinPartitions(*order)
+def sort_across_files(rows: DataFrame, order: Order, max_files: int | None = None) -> DataFrame:
+    """The rows laid out so that the files they are written to, taken in name order, hold them in ``order``.
+
+    Without ``max_files``, Spark picks a number that suits the data.
+    """
+    return _partition_by_range(rows, order, max_files).sortWithinPartitions(*order)
 
 
 def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
@@ -92,9 +95,10 @@ def greatest_as_of(events: DataFrame, history: DataFrame, key: str, time: str, v
     return swept.where("_is_event = 1").select(*events.columns, value)
 
 
-def _partition_by_range(rows: DataFrame, order: Order) -> DataFrame:
-    if settings.shuffle_partitions(rows.sparkSession) > _MAX_RANGES:
-        return rows.repartitionByRange(_MAX_RANGES, *order)
+def _partition_by_range(rows: DataFrame, order: Order, max_ranges: int | None = None) -> DataFrame:
+    limit = min(max_ranges or _MAX_RANGES, _MAX_RANGES)
+    if settings.shuffle_partitions(rows.sparkSession) > limit:
+        return rows.repartitionByRange(limit, *order)
     return rows.repartitionByRange(*order)
 
 

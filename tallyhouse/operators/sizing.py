@@ -67,9 +67,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, {key: math.ceil(_PIECES_PER_SHARE * n / share) for key, n in counts.items() if n > share})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``. This reads no data."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spark_will_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer finds ``rows`` small enough to broadcast unasked. This reads no data."""
-    return _estimated_bytes(rows) <= settings.auto_broadcast_bytes(rows.sparkSession)
+    """Whether the optimizer finds ``rows`` small enough to broadcast unasked."""
+    return estimated_bytes(rows) <= settings.auto_broadcast_bytes(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -83,14 +88,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def partitions_for(rows: DataFrame) -> int:
     """A partition count that suits the size of ``rows``, for layouts that adaptive execution cannot shrink."""
-    wanted = max(math.ceil(_estimated_bytes(rows) / _BYTES_PER_PARTITION), _MIN_PARTITIONS)
+    wanted = max(math.ceil(estimated_bytes(rows) / _BYTES_PER_PARTITION), _MIN_PARTITIONS)
     return min(wanted, settings.shuffle_partitions(rows.sparkSession))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({quoted(*keys)})"
 

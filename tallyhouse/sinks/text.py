@@ -12,14 +12,14 @@ from tallyhouse.sinks.tables import empty_table
 COUNT_LINE = r"concat(word, '\t', n)"
 
 
-def write_counts(counts: DataFrame, folder: str) -> int:
+def write_counts(counts: DataFrame, folder: str, max_files: int | None = None) -> int:
     """Write (word, n) rows to a new folder as word-tab-count lines, and return the sum of the counts.
 
     Read in name order, the files hold the words in ascending order of their UTF-8 bytes. The sum is taken
     in the writing stage, where Spark counts a task once however often it is retried.
     """
     written = Observation()
-    ordered = sort_across_files(counts, ["word"]).observe(written, F.expr("coalesce(sum(n), 0) AS total"))
+    ordered = sort_across_files(counts, ["word"], max_files).observe(written, F.expr("coalesce(sum(n), 0) AS total"))
     ordered.selectExpr(COUNT_LINE).write.mode("errorifexists").text(folder)
     return written.get["total"]
 
@@ -39,7 +39,7 @@ def read_counts(spark: SparkSession, folder: str, partitions: str | None = None)
     )
 
 
-def write_report(report: DataFrame, folder: str) -> None:
+def write_report(report: DataFrame, folder: str, max_files: int | None = None) -> None:
     """Replace the earlier output in ``folder`` by each ``report_line``, ascending by product across the files."""
     paths.refuse_foreign_files(report.sparkSession, folder)
-    sort_across_files(report, ["product_id"]).select("report_line").write.mode("overwrite").text(folder)
+    sort_across_files(report, ["product_id"], max_files).select("report_line").write.mode("overwrite").text(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import paths
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import greatest_per_key
+from tallyhouse.operators.joins import restrict_to
 from tallyhouse.sinks.tables import empty_table
 
 REMOVED = "is_removed"
@@ -82,8 +83,9 @@ class UpsertTable:
         ``within`` is a condition that all affected rows meet. It lets the scan skip the rest of the table.
         """
         measures = [quoted(name) for name in increments.columns if name not in self.keys]
-        stored = self.read().where(within).alias("stored")
-        sums = increments.alias("new").join(stored, list(self.keys), "left").selectExpr(
+        stored = restrict_to(self.read().where(within), increments, self.keys[-1]).alias("stored")
+        joined = increments.alias("new").join(stored, list(self.keys), "left")
+        sums = joined.selectExpr(
             *map(quoted, self.keys),
             *(f"new.{name} + coalesce(stored.{name}, 0) AS {name}" for name in measures),
         )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, restrict_to
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
 from tallyhouse.sources.layouts import ORDER_FEED
@@ -38,7 +38,7 @@ class DistinctOrderRowsStream(StreamJob):
 
     def _append(self, rows: DataFrame, batch: int) -> None:
         months = among_dates(rows.selectExpr(f"{month_of('modified_date')} AS month"))
-        _append_unseen(self._records, rows, batch, months)
+        _append_unseen(self._records, rows, batch, months, key="sales_order_detail_id")
 
 
 class CurrentProductsStream(StreamJob):
@@ -122,7 +122,7 @@ class ReturnMatchStream(StreamJob):
         new, earlier = stored.where(f"batch = {batch}"), stored.where(f"batch < {batch} AND {months}")
         of_new_sales = self._pair(sold_in=new, returned_in=new.union(earlier))
         of_earlier_sales = self._pair(sold_in=earlier, returned_in=new)
-        _append_unseen(self._matches, of_new_sales.union(of_earlier_sales), batch, months)
+        _append_unseen(self._matches, of_new_sales.union(of_earlier_sales), batch, months, key="return_id")
 
     def _pair(self, sold_in: DataFrame, returned_in: DataFrame) -> DataFrame:
         """The matches between the sales among some movements and the returns among others.
@@ -149,11 +149,13 @@ class ReturnMatchStream(StreamJob):
         )
 
 
-def _append_unseen(table: AppendTable, rows: DataFrame, batch: int, months: str) -> None:
-    """Store the distinct ``rows`` that no earlier batch holds. Copies share a date, so ``months`` has them all.
+def _append_unseen(table: AppendTable, rows: DataFrame, batch: int, months: str, key: str) -> None:
+    """Store the distinct ``rows`` that no earlier batch holds.
 
-    One aggregation drops the copies within the batch and those of stored rows, and takes nulls as equal.
+    Copies share their date and their ``key``, which is never null, so only such stored rows are looked at. One
+    aggregation drops the copies within the batch and those of stored rows, and takes nulls as equal.
     """
-    earlier = table.read_partitioned().where(f"batch < {batch} AND {months}").select(*rows.columns, "batch")
+    within_reach = table.read_partitioned().where(f"batch < {batch} AND {months}")
+    earlier = restrict_to(within_reach, rows, key).select(*rows.columns, "batch")
     arrivals = summarize(earlier.union(rows.withColumn("batch", F.lit(batch))), rows.columns, batch="min(batch)")
     table.write(arrivals.where(f"batch = {batch}").drop("batch"), batch)

@@ -1,4 +1,4 @@
-"""The command line: arguments, exit status and the way to each job."""
+"""The command line: arguments, exit status and the way to each job. The corrupt input is made up."""
 
 import subprocess
 import sys
@@ -46,6 +46,7 @@ def test_word_count_in_a_process_of_its_own(tmp_path):
         "",
         "word-count in",
         "word-count in out more",
+        "word-count in out --max-files 0",
         "sales-report a b c --quarantine q --skip-bad-lines",
         "stream product-sales in out",
         "query no_such_query data",
@@ -90,6 +91,15 @@ def test_nothing_is_written_where_it_would_be_read_back_or_replaced(run, tmp_pat
     assert [path.name for path in tmp_path.rglob("*")] == ["orders", "week.tsv"]
 
 
+def test_one_output_file_on_request(run, large_scale, tmp_path):
+    orders = write_lines(tmp_path / "orders.tsv", [order_line(product, 1, 1) for product in range(50)])
+    products = write_lines(tmp_path / "products.tsv", [])
+    assert run("sales-report", orders, products, tmp_path / "report", "--max-files", 1) == 0
+    assert run("word-count", orders, tmp_path / "counts", "--max-files", 1) == 0
+    for output in (tmp_path / "report", tmp_path / "counts"):
+        assert (len(list(output.glob("part-*"))), len(output_lines(output))) == (1, 50)
+
+
 def test_load(spark, run, tmp_path, orders):
     assert run("load", "orders", orders, tmp_path / "table", "--skip-bad-lines") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "table")).select("product_id")) == [(1000,)]

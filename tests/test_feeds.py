@@ -1,4 +1,4 @@
-"""Reading, numbering, checking and loading the lines of tab-separated files."""
+"""Reading, numbering, checking and loading the lines of tab-separated files. The corrupt input is made up."""
 
 from decimal import Decimal
 

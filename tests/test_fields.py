@@ -1,4 +1,4 @@
-"""Reading raw fields, and computing and printing amounts."""
+"""Reading raw fields, and computing and printing amounts. The corrupt input is made up."""
 
 from datetime import datetime
 from decimal import Decimal

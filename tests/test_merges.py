@@ -45,6 +45,13 @@ def test_upserts_insert_replace_and_remove_across_snapshots(spark, path):
         stored.upsert(stored.read(), version=4)
 
 
+def test_a_few_increments_are_added_to_a_large_table(spark, path):
+    stored = UpsertTable(spark, path, "id bigint, n bigint", ("id",))
+    stored.add(spark.range(20_000).selectExpr("id", "1L AS n"))
+    stored.add(table(spark, stored.schema, [(7, 2), (-1, 5)]))
+    assert rows_of(stored.read().groupBy("n").count()) == [(1, 19_999), (3, 1), (5, 1)]
+
+
 def test_an_unfinished_upsert_does_not_count(spark, path):
     stored = UpsertTable(spark, path, "id int, value string", ("id",))
     stored.upsert(table(spark, stored.schema, [(1, "kept")]))

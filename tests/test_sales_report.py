@@ -1,4 +1,4 @@
-"""The sales report, from files to files."""
+"""The sales report, from files to files. The corrupt input is made up."""
 
 from pathlib import Path
 from typing import NamedTuple

@@ -158,6 +158,15 @@ def test_resends_are_dropped_and_corrections_kept(spark, folders, run_with_a_sto
     assert rows_of(job.result().select("sales_order_detail_id", "order_qty")) == [(1, 1), (1, 2), (2, 1)]
 
 
+def test_a_small_batch_finds_its_copies_in_a_long_history(spark, folders):
+    job = DistinctOrderRowsStream(spark, *folders)
+    land(job, "order_details", *(order_row(line_id, 1) for line_id in range(20_000)))
+    job.run()
+    land(job, "order_details", order_row(7, 1), order_row(7, 2))
+    job.run()
+    assert rows_of(job.result().groupBy("order_qty").count()) == [(1, 20_000), (2, 1)]
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, folders, run_with_a_stop):
     job = CurrentProductsStream(spark, *folders)
     land(job, "products", {"product_id": 1, "modified_date": SOLD})
