@@ -16,7 +16,7 @@ from tallyhouse.operators.lookups import OnMissing
 from tallyhouse.plans.catalog import DESCRIPTION, count_descriptions, name_subcategories
 from tallyhouse.plans.sales_report import TOTALS, product_totals, text_report
 from tallyhouse.scratch import materialize
-from tallyhouse.sinks.text import write_report
+from tallyhouse.sinks.text import TEXT_PARTS, write_report
 from tallyhouse.sources.bad_lines import BadLineHandler, accept_all, fail_on_bad_lines
 from tallyhouse.sources.feeds import Sifted, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
@@ -45,7 +45,7 @@ def run_sales_report(
 
     Raises:
         BadLineError: A line does not fit its layout, and ``on_bad_lines`` is the default.
-        OutputError: ``output`` overlaps an input, or holds something other than a job's output.
+        OutputError: ``output`` overlaps an input, or holds something other than text output.
     """
     orders, products = _open_inputs(spark, [orders_path, products_path], output)
     feeds = concurrently(
@@ -113,7 +113,7 @@ def _open_inputs(spark: SparkSession, inputs: list[str], output: str) -> list[Da
 
 def _check_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
     paths.refuse_overlap(spark, output, inputs)
-    paths.refuse_foreign_files(spark, output)
+    paths.refuse_foreign_files(spark, output, TEXT_PARTS)
 
 
 def _publish(report: DataFrame, output: str, max_files: int | None = None) -> DataFrame:

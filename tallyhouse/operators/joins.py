@@ -106,15 +106,14 @@ def restrict_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
 def join_nested(totals: DataFrame, details: DataFrame, key: str, into: str) -> DataFrame:
     """Attach to each row of ``totals`` its key's ``details`` as a sorted array, empty if there are none.
 
-    A row of ``details`` stands for ``n`` copies, as ``count_by_key`` gives them. Copies thus cross the shuffle
-    once and are only spelled out in the finished array. They never multiply the totals.
+    ``totals`` has one row per key, and only its keys are gathered. A row of ``details`` stands for ``n`` copies,
+    as ``count_by_key`` gives them. Copies thus cross the shuffle once and are spelled out in the finished array.
     """
     detail = f"struct({quoted(*(name for name in details.columns if name not in (key, 'n')))})"
-    gathered = summarize(details, [key], _runs=f"sort_array(collect_list(struct({detail} AS detail, n)))")
+    runs = details.selectExpr(quoted(key), f"struct({detail} AS detail, n) AS _run")
+    gathered = summarize(totals.join(runs, key, "left"), totals.columns, _runs="sort_array(collect_list(_run))")
     spelled_out = "flatten(transform(_runs, run -> array_repeat(run.detail, CAST(run.n AS int))))"
-    return totals.join(gathered, key, "left").selectExpr(
-        *map(quoted, totals.columns), f"coalesce({spelled_out}, array()) AS {quoted(into)}"
-    )
+    return gathered.selectExpr(*map(quoted, totals.columns), f"{spelled_out} AS {quoted(into)}")
 
 
 def union_tagged(tables: Mapping[int, DataFrame], tag: str = "record_type") -> DataFrame:

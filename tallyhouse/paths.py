@@ -10,9 +10,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.errors import OutputError
 
-# What a finished or stopped write leaves in its folder: part files, markers, staging and partition folders.
-_JOB_OUTPUT = re.compile(r"part-|[_.]|\w+=")
-
 
 def locate(spark: SparkSession, path: str):
     """The JVM file system that serves ``path``, and the path as that file system takes it."""
@@ -67,12 +64,16 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
                 raise OutputError(f"output {output} overlaps {pattern}")
 
 
-def refuse_foreign_files(spark: SparkSession, output: str) -> None:
-    """Raise ``OutputError`` if ``output`` holds anything that no job wrote, as a mistyped path would."""
+def refuse_foreign_files(spark: SparkSession, output: str, own_names: str) -> None:
+    """Raise ``OutputError`` if ``output`` holds anything that an earlier run cannot have left there.
+
+    A run leaves names that match the regular expression ``own_names``, and Spark's hidden markers and staging
+    folders. Anything else suggests a mistyped path.
+    """
     file_system, jvm_path = locate(spark, output)
     for status in file_system.listStatus(jvm_path) if file_system.exists(jvm_path) else ():
         name = status.getPath().getName()
-        if not _JOB_OUTPUT.match(name):
+        if not name.startswith(("_", ".")) and not re.fullmatch(own_names, name):
             raise OutputError(f"output {output} holds '{name}', which is not the output of an earlier run")
 
 

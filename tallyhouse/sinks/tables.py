@@ -22,7 +22,7 @@ def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
 
     Rebalancing splits a large value over many tasks, and keeps a small one from being scattered in files.
     """
-    paths.refuse_foreign_files(rows.sparkSession, path)
+    paths.refuse_foreign_files(rows.sparkSession, path, own_names=f"{column}=.*")
     writer = rows.hint("rebalance", column).write.partitionBy(column)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 

@@ -11,6 +11,9 @@ from tallyhouse.sinks.tables import empty_table
 
 COUNT_LINE = r"concat(word, '\t', n)"
 
+# The names of the files of a text output.
+TEXT_PARTS = r"part-[^.]+(\.txt)?"
+
 
 def write_counts(counts: DataFrame, folder: str, max_files: int | None = None) -> int:
     """Write (word, n) rows to a new folder as word-tab-count lines, and return the sum of the counts.
@@ -41,5 +44,5 @@ def read_counts(spark: SparkSession, folder: str, partitions: str | None = None)
 
 def write_report(report: DataFrame, folder: str, max_files: int | None = None) -> None:
     """Replace the earlier output in ``folder`` by each ``report_line``, ascending by product across the files."""
-    paths.refuse_foreign_files(report.sparkSession, folder)
+    paths.refuse_foreign_files(report.sparkSession, folder, TEXT_PARTS)
     sort_across_files(report, ["product_id"], max_files).select("report_line").write.mode("overwrite").text(folder)

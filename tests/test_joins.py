@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.errors import LookupMissError
-from tallyhouse.operators.joins import SaltedJoin, balanced_join, restrict_to
+from tallyhouse.operators.joins import SaltedJoin, balanced_join, join_nested, restrict_to
 from tallyhouse.operators.lookups import attach_name
 from tallyhouse.operators.sizing import hot_keys
 from tallyhouse.settings import session_settings
@@ -58,6 +58,13 @@ def test_stored_rows_are_narrowed_only_by_a_small_delivery(spark):
             assert restrict_to(stored, delivery, "id") is stored
 
 
+def test_details_are_nested_in_order_with_their_copies(spark, either_scale):
+    totals = table(spark, "key int, n int", [(1, 10), (2, 20)])
+    details = table(spark, "key int, name string, n bigint", [(1, "b", 2), (1, None, 1), (1, "a", 1), (3, "c", 10**12)])
+    nested = [(1, 10, ((None,), ("a",), ("b",), ("b",))), (2, 20, ())]
+    assert rows_of(join_nested(totals, details, "key", "names")) == nested
+
+
 def test_keys_of_different_types_are_refused(spark):
     facts = spark.range(3)
     with pytest.raises(ValueError, match="same types"):

@@ -123,9 +123,10 @@ def test_a_data_folder_is_refused_as_output(spark, awkward_dir):
         run_report_from_tables(spark, awkward_dir, awkward_dir)
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, output):
-    notes = write_lines(tmp_path / "report" / "notes.txt", ["keep me"])
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.snappy.parquet", "month=2024-01-01"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, output, name):
+    other = write_lines(tmp_path / "report" / name, ["keep me"])
     feeds = write_feeds(tmp_path)
-    with pytest.raises(OutputError, match="notes.txt"):
+    with pytest.raises(OutputError, match=name):
         run_sales_report(spark, feeds.orders, feeds.products, output)
-    assert Path(notes).exists()
+    assert Path(other).exists()
