@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.sizing import HotKeys, estimated_bytes, fits_broadcast, hot_keys, spark_will_broadcast
+from tallyhouse.operators.sizing import HotKeys, estimated_bytes, fits_broadcast, hot_keys
 
 How = Literal["inner", "left"]
 
@@ -36,7 +36,8 @@ class SaltedJoin:
     """A shuffle join in which each hot key is shared among many tasks.
 
     The rows of a hot key are dealt into pieces, and the other side's rows of that key are copied to every
-    piece. Each pair of rows thus meets exactly once, also when a key is hot on both sides.
+    piece. Each pair of rows thus meets exactly once, also when a key is hot on both sides. A hint keeps Spark from
+    broadcasting a side that only looks small because its files compress well.
     """
 
     keys: Sequence[str]
@@ -56,11 +57,11 @@ class SaltedJoin:
             facts, dimension = _deal_and_copy(facts, dimension, self.hot_facts, "_fact_piece")
             salts.append("_fact_piece")
         if not self.hot_dimension:
-            return facts.join(dimension, keys + salts, self.how).drop(*salts)
+            return facts.join(dimension.hint("merge"), keys + salts, self.how).drop(*salts)
 
         dimension, facts = _deal_and_copy(dimension, facts, self.hot_dimension, "_dimension_piece")
         salts.append("_dimension_piece")
-        joined = facts.join(dimension.selectExpr("*", "true AS _matched"), keys + salts, self.how)
+        joined = facts.join(dimension.selectExpr("*", "true AS _matched").hint("merge"), keys + salts, self.how)
         # A copied fact has matches in some piece, so a copy sent to an empty piece is no unmatched row.
         return joined.where(f"_matched OR NOT {self.hot_dimension.is_hot}").drop("_matched", *salts)
 
@@ -70,14 +71,12 @@ def balanced_join(
 ) -> DataFrame:
     """A join that gives no task an outsized share, however many of the facts have the same key.
 
-    A small dimension is broadcast. Otherwise both sides are shuffled, with hot keys salted. Measuring reads
-    the inputs again, so materialize those that are costly to compute.
+    A dimension that is measured to be small is broadcast. Otherwise both sides are shuffled, with hot keys salted.
+    Measuring reads the inputs again, so materialize those that are costly to compute.
 
     Args:
         many_to_many: The dimension may repeat keys, so look for hot keys on its side as well.
     """
-    if spark_will_broadcast(dimension):
-        return facts.join(dimension, list(keys), how)
     return choose_join(facts, dimension, keys, how, many_to_many)(facts, dimension)
 
 

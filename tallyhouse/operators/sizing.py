@@ -52,13 +52,14 @@ class HotKeys:
         return f"if({self.is_hot}, map({entries})[{_key_hash(self.keys)}], 1)"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that a sample shows to exceed both ``spark.tallyhouse.hotKeyRows`` and a partition's share.
+def hot_keys(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> HotKeys:
+    """The keys that a sample shows to exceed both ``least_rows`` and a partition's share.
 
-    Fewer keys than there are shuffle partitions can exceed that share, which bounds what is collected.
+    ``least_rows`` defaults to ``spark.tallyhouse.hotKeyRows``. Fewer keys than there are shuffle partitions can
+    exceed a partition's share, which bounds what is collected.
     """
     n_partitions = settings.shuffle_partitions(rows.sparkSession)
-    least_rows = settings.hot_key_rows(rows.sparkSession)
+    least_rows = least_rows or settings.hot_key_rows(rows.sparkSession)
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / least_rows, 1.0)
     sample = rows.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(n_partitions + 1))
@@ -72,11 +73,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spark_will_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer finds ``rows`` small enough to broadcast unasked."""
-    return estimated_bytes(rows) <= settings.auto_broadcast_bytes(rows.sparkSession)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether broadcasts are allowed and ``rows``, measured by a scan, fit ``spark.tallyhouse.broadcastBytes``."""
     if settings.auto_broadcast_bytes(rows.sparkSession) < 0:
