@@ -17,6 +17,7 @@ TEXT = "coalesce(CAST(text AS string), '')"
 
 # Finds a row again in a later pass. It is never null, and it parts different texts that have the same id.
 DOC_KEY = f"named_struct('doc_id', {DOC_ID}, 'text_hash', xxhash64({TEXT}))"
+DOC_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 # Spark gives a task at least this much of a file, so a smaller share per core leaves cores idle.
 _MIN_SPLIT_BYTES = 4 * 1024**2

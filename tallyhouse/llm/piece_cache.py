@@ -17,8 +17,8 @@ BATCH_BYTES = 4 * 1024**2
 
 _MAX_CACHE_BYTES = 48 * 1024**2
 
-# A cut falls before a space only where no other white space and no word marker "▁" can touch that space. These are the
-# bytes that can end a space or that marker, and those that can start any white space.
+# A cut falls before a space only where no other white space and no word marker (U+2581) can touch that space. These
+# are the bytes that can end a space or that marker, and those that can start any white space.
 _ENDS_SPACE = np.isin(np.arange(256), [0x20, 0x81])
 _STARTS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 

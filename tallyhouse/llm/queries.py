@@ -11,13 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import flag_contamination
 from tallyhouse.llm.documents import read_corpus_table, read_documents
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
+from tallyhouse.llm.jaccard_join import find_near_duplicates
 from tallyhouse.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.pii import pseudonymize
 from tallyhouse.llm.quality import score_quality
+from tallyhouse.llm.sentencepiece_codec import encode_documents
 from tallyhouse.llm.token_store import read_token_store, write_token_store
+from tallyhouse.llm.toxicity import score_toxicity
 from tallyhouse.scratch import scratch_path
 
 PSEUDONYM_SECRET = "spark.tallyhouse.pseudonymSecret"
@@ -25,6 +30,12 @@ PSEUDONYM_SECRET = "spark.tallyhouse.pseudonymSecret"
 # The score from which a classifier predicts the label 1.
 DECISION_SCORE = 0.3
 
+# The documents whose labels each classifier never sees.
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
 # The phrases whose places the license report counts.
 BASE_PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 
@@ -34,6 +45,16 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_exact_duplicates(read_documents(spark, sf_dir)).drop("doc_key")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is toxic. A quarter of the ids are held out of training."""
+    return _classify(spark, sf_dir, score_toxicity, "toxic", TOXICITY_HELD_OUT)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, and its best match."""
+    return flag_contamination(read_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+
+
 def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token ids, fetch each through the index, and give its place, length and checksum."""
 
@@ -65,6 +86,11 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return dedup_lines(read_documents(spark, sf_dir))
+
+
 def pii_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text with its personal data replaced by pseudonyms.
 
@@ -73,9 +99,19 @@ def pii_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pseudonymize(read_documents(spark, sf_dir), spark.conf.get(PSEUDONYM_SECRET, "for trial runs only"))
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, where documents link from a Jaccard similarity of 0.85 in shingles of four words."""
+    return find_near_duplicates(read_documents(spark, sf_dir), shingle_words=4, similarity=0.85).drop("doc_key")
+
+
+def sentencepiece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they have parity and decode to its text."""
+    return encode_documents(read_documents(spark, sf_dir), tokenizer_path(SENTENCEPIECE_MODEL))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each document is of good quality. A fifth of the ids are held out of training."""
-    return _classify(spark, sf_dir, score_quality, "quality", "crc32(string(doc_id)) % 5 <=> 0")
+    return _classify(spark, sf_dir, score_quality, "quality", QUALITY_HELD_OUT)
 
 
 def tokenizer_path(name: str) -> str:
