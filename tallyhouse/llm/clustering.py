@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import settings
 from tallyhouse.llm.arrays import offsets_of, ranges, run_sums, small_batches
+from tallyhouse.llm.documents import map_texts
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.union_find import union_find
 from tallyhouse.operators.aggregates import summarize
@@ -178,4 +179,4 @@ def _compare(tiles: DataFrame, payload: Sequence[str], comparison: Comparison) -
     # Comparing costs far more than shuffling, so the partitions must not be merged for being small.
     n_partitions = settings.shuffle_partitions(tiles.sparkSession)
     dealt = tiles.select(*_TILE, "component", "is_probe", "is_target", *payload).repartition(n_partitions, *_TILE)
-    return dealt.sortWithinPartitions(*_TILE).mapInArrow(compare, "low long, high long")
+    return map_texts(dealt.sortWithinPartitions(*_TILE), compare, "low long, high long")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import distinct, list_array, rolling_hashes, small_batches
-from tallyhouse.llm.documents import DOC_KEY_TYPE, TEXT, keyed_texts, without
+from tallyhouse.llm.documents import DOC_KEY_TYPE, TEXT, keyed_texts, map_texts, without
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.simhash import HammingIndex, WindowVotes
 from tallyhouse.llm.words import plain_words
@@ -67,7 +67,7 @@ def find_contamination(
                     yield pa.record_batch(keys | {"first_word": first_words, "similarity": scores})
 
         columns = f"doc_key {DOC_KEY_TYPE}, item_id long, first_word long, similarity double"
-        return materialize(keyed_texts(docs).mapInArrow(search, columns), "contamination")
+        return materialize(map_texts(keyed_texts(docs), search, columns), "contamination")
 
     matches = reduce(DataFrame.union, map(search_block, range(n_blocks)))
     return matches.select("doc_key.doc_id", "item_id", "first_word", "similarity", "doc_key")
@@ -108,7 +108,7 @@ def _hashed_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch(columns)
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text")
-    hashed = items.mapInArrow(hash_words, "item_id long, words array<long>, shingles array<long>")
+    hashed = map_texts(items, hash_words, "item_id long, words array<long>, shingles array<long>")
     return hashed.where("size(words) > 0").selectExpr("*", "monotonically_increasing_id() AS item_no")
 
 

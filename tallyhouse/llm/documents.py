@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import paths
@@ -22,6 +24,10 @@ DOC_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 # Spark gives a task at least this much of a file, so a smaller share per core leaves cores idle.
 _MIN_SPLIT_BYTES = 4 * 1024**2
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text) of a data folder."""
@@ -46,6 +52,26 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{DOC_KEY} AS doc_key", f"{TEXT} AS text")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session sets a limit of its own.
+
+    The JVM and the worker each hold several copies of a batch, which at Spark's default adds up to hundreds of MB.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "4m"))
+
+
+def map_texts(texts: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts: batches are small, and a worker gives its memory back after a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    limit_arrow_batches(texts.sparkSession)
+    return texts.mapInArrow(run, schema)
+
+
 def ascii_lower(text: str) -> str:
     """SQL that turns A-Z into a-z and leaves all other characters alone."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.arrays import list_array, mix, offsets_of, ranges, small_batches
 from tallyhouse.llm.clustering import Comparison, as_threshold, find_twins, link_neighbourhoods, with_roots
 from tallyhouse.llm.count_tree import CountTree
-from tallyhouse.llm.documents import DOC_KEY_TYPE, keyed_texts, without
+from tallyhouse.llm.documents import DOC_KEY_TYPE, keyed_texts, map_texts, without
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.words import spaced_words
 from tallyhouse.operators.joins import balanced_join
@@ -109,7 +109,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
             yield pa.record_batch(columns)
 
     columns = f"doc_key {DOC_KEY_TYPE}, n_shingles long, digest binary, own {_GROUPING}, below {_GROUPING}"
-    return keyed_texts(docs).mapInArrow(profile, columns)
+    return map_texts(keyed_texts(docs), profile, columns)
 
 
 def _grouping(shingles: np.ndarray, sizes: np.ndarray, tops: np.ndarray, threshold: Fraction) -> pa.StructArray:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import rows_as_lists, small_batches
 from tallyhouse.llm.clustering import Comparison, as_threshold, find_twins, link_neighbourhoods, with_roots
-from tallyhouse.llm.documents import DOC_KEY_TYPE, keyed_texts
+from tallyhouse.llm.documents import DOC_KEY_TYPE, keyed_texts, map_texts
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.minhash import MinHasher
 from tallyhouse.operators.aggregates import summarize
@@ -93,7 +93,7 @@ def _signed_lines(texts: DataFrame, hasher: MinHasher) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sign, f"doc_key {DOC_KEY_TYPE}, line_no int, digest binary, bands array<long>")
+    return map_texts(texts, sign, f"doc_key {DOC_KEY_TYPE}, line_no int, digest binary, bands array<long>")
 
 
 def _line_texts(texts: DataFrame, lines: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import rows_as_lists, small_batches
-from tallyhouse.llm.documents import known_labels, texts_of
+from tallyhouse.llm.documents import known_labels, map_texts, texts_of
 from tallyhouse.llm.text_statistics import STATISTICS, statistics_of
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
@@ -76,7 +76,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             statistics = rows_as_lists(statistics_of(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
 
-    return texts_of(docs).mapInArrow(measure, "doc_id long, statistics array<double>")
+    return map_texts(texts_of(docs), measure, "doc_id long, statistics array<double>")
 
 
 def fit_quality_model(

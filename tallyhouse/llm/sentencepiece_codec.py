@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import cut_by_weight, list_array, offsets_of, small_batches, surround
-from tallyhouse.llm.documents import DOC_ID, texts_of
+from tallyhouse.llm.documents import DOC_ID, map_texts, texts_of
 from tallyhouse.llm.piece_cache import BATCH_BYTES, PieceCache, use_threads
 from tallyhouse.llm.sentencepiece_model import CONTROL, SentencePieceModel
 
@@ -63,7 +63,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_threads: int = 2) -> Da
             yield pa.record_batch(columns)
 
     columns = "doc_id long, ids array<int>, n_tokens long, has_parity boolean, round_trips boolean"
-    return texts_of(docs).mapInArrow(encode, columns)
+    return map_texts(texts_of(docs), encode, columns)
 
 
 def decode_documents(encoded: DataFrame, model_file: str, n_threads: int = 2) -> DataFrame:
@@ -78,7 +78,7 @@ def decode_documents(encoded: DataFrame, model_file: str, n_threads: int = 2) ->
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     rows = encoded.selectExpr(f"{DOC_ID} AS doc_id", "try_cast(ids AS array<int>) AS ids")
-    return rows.mapInArrow(decode, "doc_id long, text string")
+    return map_texts(rows, decode, "doc_id long, text string")
 
 
 class _Codec:

@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse import paths
 from tallyhouse.llm.arrays import cut_by_weight, list_array, offsets_of, small_batches
-from tallyhouse.llm.documents import texts_of
+from tallyhouse.llm.documents import map_texts, texts_of
 from tallyhouse.llm.piece_cache import BATCH_BYTES, PieceCache, use_threads
 from tallyhouse.llm.token_files import (
     RECORD,
@@ -141,7 +140,7 @@ def _write_shards(ordered: DataFrame, store: str, definition: str, end_id: int,
                 place = {"shard": np.full(len(batch), shard), "offset": offsets[:-1], "n_tokens": lengths + 1}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **place})
 
-    return ordered.mapInArrow(write_shard, "doc_id long, shard long, offset long, n_tokens long")
+    return map_texts(ordered, write_shard, "doc_id long, shard long, offset long, n_tokens long")
 
 
 def _starts_afresh_at_spaces(definition: dict) -> bool:
@@ -156,12 +155,13 @@ def _starts_afresh_at_spaces(definition: dict) -> bool:
 
 
 def _with_fingerprints(keys: DataFrame, n_buckets: int) -> DataFrame:
-    @F.arrow_udf("long")
-    def fingerprint(doc_ids: pa.Array, copy_nos: pa.Array) -> pa.Array:
-        return pa.array(fingerprints_of(doc_ids, copy_nos.to_numpy()))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fingerprints = fingerprints_of(batch["doc_id"], batch["copy_no"].to_numpy())
+            yield batch.append_column("fingerprint", pa.array(fingerprints))
 
-    marked = keys.withColumn("fingerprint", fingerprint("doc_id", "copy_no"))
-    return marked.withColumn("bucket", F.pmod("fingerprint", F.lit(n_buckets)))
+    marked = keys.mapInArrow(mark, ", ".join(f"{name} long" for name in (*keys.columns, "fingerprint")))
+    return marked.selectExpr("*", f"pmod(fingerprint, {n_buckets}) AS bucket")
 
 
 def _write_indexes(entries: DataFrame, store: str, n_shards: int) -> None:

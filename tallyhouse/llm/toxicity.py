@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import rolling_hashes, rows_as_lists, small_batches, text_slices
 from tallyhouse.llm.compression_windows import WindowComparison, word_codes
-from tallyhouse.llm.documents import DOC_ID, TEXT, known_labels, texts_of
+from tallyhouse.llm.documents import DOC_ID, TEXT, known_labels, limit_arrow_batches, map_texts, texts_of
 from tallyhouse.llm.words import plain_words
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
@@ -57,6 +57,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, least_toxic_score: float) -> DataFrame:
     """The documents that score below ``least_toxic_score``, with all their columns. Nothing is shuffled."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(toxicity_of_text(model) < least_toxic_score)
 
 
@@ -110,7 +111,7 @@ def _train_dictionaries(sample: DataFrame, n_codes: int) -> tuple[bytes, bytes]:
             }
             yield pa.record_batch(columns)
 
-    used = sample.mapInArrow(uses, "codes array<long>, context long, label int").distinct()
+    used = map_texts(sample, uses, "codes array<long>, context long, label int").distinct()
     used = used.selectExpr("explode(codes) AS code", "label")
     counts = summarize(used, ["code"], n1="sum(label)", n0="sum(1 - label)")
     counts, totals = materialize_and_measure(counts, "code-counts", n1="sum(n1)", n0="sum(n0)")
@@ -139,7 +140,7 @@ def _calibrate(labelled: DataFrame, dictionaries: tuple[bytes, bytes]) -> tuple[
                 cells = rows_as_lists(np.rint(evidence / _EVIDENCE_STEP).astype(np.int32))
                 yield pa.record_batch({"gain": np.full(len(batch), least_gain), "cell": cells, "label": batch["label"]})
 
-    measured = labelled.mapInArrow(measure, "gain long, cell array<int>, label int")
+    measured = map_texts(labelled, measure, "gain long, cell array<int>, label int")
     grid = sorted(summarize(measured, ["gain", "cell"], n="count(*)", n_toxic="sum(label)").collect())
     if not grid:
         return _LEAST_GAINS[0], np.array([0, 0, 0, -np.inf])
