@@ -64,12 +64,11 @@ class SentencePieceModel:
         """The same normalization, word marker, segmentation and byte fallback in the tokenizers library."""
         tokenizer = Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normalizer()
-        if whole := sorted(self._pieces_of(USER_DEFINED), key=len, reverse=True):
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(re.escape, whole))), "isolated")
-        steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-        if self.add_dummy_prefix:
-            steps.append(decoders.Replace(Regex(r"\A "), ""))
-        tokenizer.decoder = decoders.Sequence(steps)
+        tokenizer.pre_tokenizer = self._pre_tokenizer()
+        steps = [decoders.ByteFallback(), decoders.Fuse()]
+        if self.add_dummy_prefix or self.remove_extra_whitespace:
+            steps.append(decoders.Replace(Regex(rf"\A{MARKER}{'+' * self.remove_extra_whitespace}"), ""))
+        tokenizer.decoder = decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
         return tokenizer
 
     def _pieces_of(self, kind: int) -> dict[str, float]:
@@ -83,16 +82,22 @@ class SentencePieceModel:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
+    def _pre_tokenizer(self) -> pre_tokenizers.PreTokenizer:
+        steps = []
+        if whole := sorted(self._pieces_of(USER_DEFINED), key=len, reverse=True):
+            steps.append(pre_tokenizers.Split(Regex("|".join(map(re.escape, whole))), "isolated"))
+        if self.model_type == UNIGRAM and self.byte_fallback:
+            # Without this cut, a byte piece would match its own spelling, such as "<0x41>", in a text.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        return pre_tokenizers.Sequence(steps)
+
     def _spellings(self) -> list[str]:
         """Normalized text has no plain space, so a spelling with one keeps any text from turning into that piece."""
         hidden = {UNKNOWN: " ⁇ ", CONTROL: " {}", UNUSED: " {}"}
         return [hidden.get(kind, "{}").format(piece) for piece, kind in zip(self.pieces, self.kinds)]
 
     def _unigram(self) -> models.Unigram:
-        # A byte piece has the score 0, which would let it match its own spelling, such as "<0x41>", in a text.
-        least = min(self._pieces_of(NORMAL).values())
-        scores = [10 * (least - 10) if kind == BYTE else score for score, kind in zip(self.scores, self.kinds)]
-        return models.Unigram(list(zip(self._spellings(), scores)), self.kinds.index(UNKNOWN), self.byte_fallback)
+        return models.Unigram(list(zip(self._spellings(), self.scores)), self.kinds.index(UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
         """SentencePiece merges the neighbours whose joint piece scores best. Here that order becomes a list of merges.
