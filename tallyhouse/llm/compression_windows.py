@@ -49,7 +49,8 @@ class WindowComparison:
     def evidence(self, texts: pa.Array, least_gains: Sequence[int]) -> list[np.ndarray]:
         """For each threshold, a matrix with a row for each text, of the windows that gain at least that much.
 
-        Its columns are the logarithms of one more than the sum of those gains, the largest gain and the text's words.
+        A row holds the logarithms of one more than the sum of those gains, the largest gain and the text's words, and
+        then a 1. Without such a window it is all zeros, so that a text's length alone never makes it look toxic.
         """
         words = plain_words(texts)
         n_words = np.diff(words.offsets)
@@ -60,7 +61,8 @@ class WindowComparison:
 
         def summed_up(counted: np.ndarray) -> np.ndarray:
             peaks = np.maximum.reduceat(counted, window_offsets[:-1])
-            return np.log1p(np.column_stack([run_sums(counted, window_offsets), peaks, n_words]))
+            logarithms = np.log1p([run_sums(counted, window_offsets), peaks, n_words])
+            return np.column_stack([*logarithms * (peaks > 0), peaks > 0])
 
         return [summed_up(np.where(gains >= least, gains, 0)) for least in least_gains]
 

@@ -143,7 +143,7 @@ def _calibrate(labelled: DataFrame, dictionaries: tuple[bytes, bytes]) -> tuple[
     measured = map_texts(labelled, measure, "gain long, cell array<int>, label int")
     grid = sorted(summarize(measured, ["gain", "cell"], n="count(*)", n_toxic="sum(label)").collect())
     if not grid:
-        return _LEAST_GAINS[0], np.array([0, 0, 0, -np.inf])
+        return _LEAST_GAINS[0], np.array([0, 0, 0, 0, -np.inf])
     gains, cells, n, n_toxic = map(np.array, zip(*grid))
     rows = _with_constant(cells * _EVIDENCE_STEP)
     fits = {gain: _fit_logistic(rows[gains == gain], n[gains == gain], n_toxic[gains == gain]) for gain in _LEAST_GAINS}
