@@ -61,7 +61,7 @@ def find_contamination(
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _ItemIndex(block, shingle_words, radius)
             for batch in small_batches(batches):
-                if found := [match for match in index.best_windows(batch["text"]) if match[-1] >= similarity]:
+                if found := list(index.matches(batch["text"], similarity)):
                     rows, item_places, first_words, scores = map(np.array, zip(*found))
                     keys = {"doc_key": batch["doc_key"].take(rows), "item_id": index.item_ids.take(item_places)}
                     yield pa.record_batch(keys | {"first_word": first_words, "similarity": scores})
@@ -140,29 +140,31 @@ class _ItemIndex:
             fingerprints, owners, shifts = map(np.concatenate, zip(*parts))
             self._by_width[width] = HammingIndex(fingerprints, radius), owners, shifts
 
-    def best_windows(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
-        """(text, item, first_word, similarity) of the first best window, for each text and item that come near."""
+    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+        """(text, item, first_word, similarity) of the first best window, where that reaches the threshold."""
         words = plain_words(texts)
         hashes = words.hashes()
-        best = {}
-        for text, item, start in sorted(self._proposals(hashes, words.offsets)):
-            first, stop = max(start, words.offsets[text]), min(start + self._lengths[item], words.offsets[text + 1])
-            score = self._similarity(item, hashes[first:stop])
-            if (text, item) not in best or score > best[text, item][1]:
-                best[text, item] = first - words.offsets[text], score
-        return [(*pair, *window) for pair, window in best.items()]
-
-    def _proposals(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, item, the word at which the item would start) of all windows that are near one of an item's."""
-        proposals, max_width = set(), max(self._by_width, default=1)
+        for (text, item), starts in self._proposals(hashes, words.offsets).items():
+            own, length = hashes[words.offsets[text] : words.offsets[text + 1]], self._lengths[item]
+            # No window holds more of the item than the stretch that spans them all.
+            if self._similarity(item, own[max(min(starts), 0) : max(starts) + length]) < threshold:
+                continue
+            scores = {start: self._similarity(item, own[max(start, 0) : start + length]) for start in sorted(starts)}
+            if scores[best := max(scores, key=scores.get)] >= threshold:
+                yield text, item, max(best, 0), scores[best]
+
+    def _proposals(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For each (text, item) with windows near each other, the words of the text at which the item would start."""
+        proposals, max_width = defaultdict(set), max(self._by_width, default=1)
         for first in range(0, len(hashes), _WINDOWS_PER_STEP):
             votes = WindowVotes(hashes[first : first + _WINDOWS_PER_STEP + max_width], max_width)
             for width, (index, owners, shifts) in self._by_width.items():
                 for places, windows in index.search(votes.fingerprints(width)):
-                    places = places + first
-                    texts = np.searchsorted(offsets, places, "right") - 1
-                    found = np.column_stack([texts, owners[windows], places - shifts[windows]])
-                    proposals.update(map(tuple, found[places + width <= offsets[texts + 1]].tolist()))
+                    texts = np.searchsorted(offsets, first + places, "right") - 1
+                    places = first + places - offsets[texts]
+                    found = np.array([texts, owners[windows], places - shifts[windows]])
+                    for text, item, start in zip(*found[:, places + width <= np.diff(offsets)[texts]].tolist()):
+                        proposals[text, item].add(start)
         return proposals
 
     def _similarity(self, item: int, window: np.ndarray) -> float:

@@ -56,7 +56,8 @@ class HammingIndex:
             for step in cut_by_weight(lengths, _PAIRS_PER_STEP):
                 given, stored = np.repeat(hits[step], lengths[step]), entries[ranges(starts[step], lengths[step])]
                 is_near = np.bitwise_count(fingerprints[given] ^ self._fingerprints[stored]) <= self._radius
-                yield given[is_near], stored[is_near]
+                if is_near.any():
+                    yield given[is_near], stored[is_near]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
