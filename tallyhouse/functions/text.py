@@ -8,6 +8,13 @@ _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}0-9]+"
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def lower_case(text: str) -> str:
+    """A text in lower case by Unicode's own rules. Plain ``lower`` would follow the locale of the JVM."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
 
 def words_of(text: str) -> str:
     """The words of a text as an array, in reading order, with case and punctuation kept."""
@@ -31,4 +38,4 @@ def has_words(text: str) -> str:
 
 def bare_words(text: str) -> str:
     """The lower-cased runs of letters and digits in a text, as the models see it; an empty array for null."""
-    return f"regexp_extract_all(lower(coalesce({text}, '')), r'{_LETTERS_AND_DIGITS}', 0)"
+    return f"regexp_extract_all(coalesce({lower_case(text)}, ''), r'{_LETTERS_AND_DIGITS}', 0)"

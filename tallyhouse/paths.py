@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from contextlib import closing
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,29 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
+def root_depth(spark: SparkSession, pattern: str) -> int:
+    """How many folders deep the root of an input lies: a folder itself, a file's folder, or a pattern's fixed part."""
+    file_system, jvm_path = locate(spark, pattern)
+    qualified = file_system.makeQualified(jvm_path)
+    parts = [part for part in qualified.toUri().getPath().split("/") if part]
+    n_fixed = len(list(takewhile(lambda part: not re.search(r"[*?\[{]", part), parts)))
+    return n_fixed - 1 if n_fixed == len(parts) and file_system.isFile(qualified) else n_fixed
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    file_system, jvm_path = locate(spark, path)
+    with closing(file_system.open(jvm_path)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, and any folders above it."""
+    file_system, jvm_path = locate(spark, path)
+    with closing(file_system.create(jvm_path)) as file:
+        file.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that does not exist yet."""
     refuse_existing(spark, target)

@@ -15,7 +15,7 @@ from tallyhouse.sinks import text as text_sink
 from tallyhouse.sources.archive import restore_feeds
 from tallyhouse.sources.feeds import valid_rows
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
-from tallyhouse.sources.lines import read_lines, read_text
+from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.skip_files import archived_patterns
 from tallyhouse.sources.tables import read_archived_lines, read_texts
 
@@ -40,7 +40,7 @@ def write_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the word counts of the text files, and give the lines as they stand in the output."""
     output = scratch_path(spark, "counts")
     text_sink.write_counts(word_counts.count_words(read_texts(spark, data_dir), "body"), output)
-    return read_text(spark, output)
+    return text_sink.read_output(spark, output)
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def join_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report on the feeds, and give the lines as they stand in the output."""
-    return read_text(spark, _write_plain_report(spark, data_dir))
+    return text_sink.read_output(spark, _write_plain_report(spark, data_dir))
 
 
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _write_plain_report(spark, data_dir)
     named = catalog.count_descriptions(join_broadcast_lookup(spark, data_dir), catalog.DESCRIPTION_WITH_SUBCATEGORY)
     text_sink.write_report(sales_report.text_report(sum_by_key(spark, data_dir), named), output)
-    return read_text(spark, output)
+    return text_sink.read_output(spark, output)
 
 
 def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

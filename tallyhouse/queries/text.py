@@ -13,8 +13,8 @@ from tallyhouse.operators import text
 from tallyhouse.plans import phrases, search, vocabulary, word_counts
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sinks.text import read_counts
-from tallyhouse.sources.archive import restore_delivery, restore_texts
-from tallyhouse.sources.skip_files import STANDARD_SKIP_FILE, archived_patterns, archived_skip_lines
+from tallyhouse.sources.archive import restore_lines, restore_texts
+from tallyhouse.sources.skip_files import STANDARD_SKIP_FILE, archived_patterns, archived_skip_lines, pattern_steps
 from tallyhouse.sources.tables import read_table, read_tables, read_texts
 
 
@@ -42,6 +42,11 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_monthly_counts(spark, store)
 
 
+def load_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the skip files into one ordered list of distinct patterns, each with the place where it first occurs."""
+    return pattern_steps(spark, restore_lines(archived_skip_lines(spark, data_dir), scratch_path(spark, "skip")))
+
+
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every text file into numbered lines, whatever its line ends."""
     bodies = read_table(spark, data_dir, "text_files").select("file_id", "body")
@@ -127,7 +132,7 @@ def _run_word_count(spark: SparkSession, data_dir: str, *skip_files: DataFrame,
     texts, *skip_paths = concurrently(
         spark,
         partial(restore_texts, read_texts(spark, data_dir), scratch_path(spark, "texts")),
-        *(partial(restore_delivery, lines, scratch_path(spark, "skip")) for lines in skip_files),
+        *(partial(restore_lines, lines, scratch_path(spark, "skip")) for lines in skip_files),
     )
     output = scratch_path(spark, "counts")
     run_word_count(spark, texts, output, case_sensitive, skip_paths)

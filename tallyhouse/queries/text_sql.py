@@ -18,6 +18,10 @@ SELECT word, count(*) AS n, count(DISTINCT date_trunc('month', received_at)) AS
        date_trunc('month', min(received_at))::DATE AS first_month
 FROM words GROUP BY word"""
 
+LOAD_PATTERNS = """
+SELECT (row_number() OVER (ORDER BY file_name, line_no, skip_regex))::INT AS step_no, skip_regex, file_name, line_no
+FROM (FROM skip_patterns QUALIFY row_number() OVER (PARTITION BY skip_regex ORDER BY file_name, line_no) = 1)"""
+
 SCAN_TEXT_LINES = f"""{WITH_TEXT}
 SELECT file_id, line_no, line AS line_text FROM lines"""
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
+from tallyhouse.functions.text import BYTE_ORDER_MARK
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.ordering import sort_across_files
 from tallyhouse.sinks.tables import empty_table
 
@@ -35,14 +37,36 @@ def read_counts(spark: SparkSession, folder: str, partitions: str | None = None)
         lines = empty_table(spark, f"value string, {partitions}")
     else:
         lines = spark.read.schema(f"value string, {partitions}").text(folder)
-    return lines.selectExpr(
+    return _as_written(lines).selectExpr(
         r"substring_index(value, '\t', 1) AS word",
         r"CAST(substring_index(value, '\t', -1) AS bigint) AS n",
         "* EXCEPT (value)",
     )
 
 
+def read_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a text output exactly as they were written, in the column ``line``."""
+    return _as_written(spark.read.text(folder)).toDF("line")
+
+
 def write_report(report: DataFrame, folder: str, max_files: int | None = None) -> None:
     """Replace the earlier output in ``folder`` by each ``report_line``, ascending by product across the files."""
     paths.refuse_foreign_files(report.sparkSession, folder, TEXT_PARTS)
     sort_across_files(report, ["product_id"], max_files).select("report_line").write.mode("overwrite").text(folder)
+
+
+def _as_written(scan: DataFrame) -> DataFrame:
+    """Give back the U+FEFF that Spark takes for a byte order mark where a file's first line starts with it.
+
+    Such a file is three bytes longer than its lines. Both scans belong to one plan, so they number the rows alike.
+    """
+    lines = scan.selectExpr("*", "_metadata AS file", "monotonically_increasing_id() AS row_id")
+    files = summarize(
+        lines,
+        ["file.file_path", "file.file_size"],
+        n_bytes="sum(octet_length(value) + 1)",
+        first_row="min(row_id) FILTER (WHERE file.file_block_start = 0)",
+    )
+    stripped = files.where("file_size = n_bytes + 3").selectExpr("collect_list(first_row)").scalar()
+    mark = F.when(F.array_contains(stripped, F.col("row_id")), BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("value", F.concat(mark, "value")).select(*scan.columns)

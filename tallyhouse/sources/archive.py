@@ -4,67 +4,50 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import concurrently
+from tallyhouse.functions.text import BYTE_ORDER_MARK
 from tallyhouse.scratch import scratch_path
+from tallyhouse.sources import pieces
 from tallyhouse.sources.tables import read_archived_lines
 
 LINES_PER_PIECE = 250_000
 
-_PORTABLE_NAME = r"^[A-Za-z0-9._-]{1,200}\z"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def restore_texts(texts: DataFrame, folder: str) -> str:
     """Write the ``body`` of every text to files in a new folder, many texts to a file. Returns the folder."""
     # Readers drop a byte order mark at the start of a file; after an empty line it stays part of its word.
-    body = rf"if(startswith(body, '{_BYTE_ORDER_MARK}'), concat('\n', body), body)"
+    body = rf"if(startswith(body, '{BYTE_ORDER_MARK}'), concat('\n', body), body)"
     texts.where("body IS NOT NULL").selectExpr(body).write.text(folder)
     return folder
 
 
-def restore_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> bool:
-    """Write numbered lines to files in a new folder, as ``read_lines`` reads them.
+def restore_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
+    """Write numbered lines as text files from which ``read_lines`` gives exactly the same. Returns the new folder.
 
-    Files are cut into pieces, so one huge file is written by many tasks. Returns whether reading the folder
-    gives exactly ``lines`` again. It does not if line numbers have gaps, a line holds a line end, or a name is
-    not fit for a file.
+    Files are cut into pieces, so one huge file is written by many tasks, and a new piece starts wherever the line
+    numbers do not run on. Only a line that holds a line end, starts with a byte order mark or has a file name too long
+    for a folder is carried aside, as ``sources.pieces`` describes.
     """
-    named = lines.selectExpr("*", f"file_name RLIKE r'{_PORTABLE_NAME}' AS is_portable")
-    is_garbled = rf"contains(raw_line, '\r') OR contains(raw_line, '\n') OR startswith(raw_line, '{_BYTE_ORDER_MARK}')"
-    pieces = named.selectExpr(
-        "if(is_portable, file_name, md5(file_name)) AS file_name",
-        f"greatest(line_no - 1, 0) div {lines_per_piece:d} * {lines_per_piece:d} + 1 AS first_line",
-        "line_no",
-        "raw_line",
-        f"is_portable AND NOT ({is_garbled}) AS is_writable",
+    is_garbled = rf"contains(raw_line, '\r') OR contains(raw_line, '\n') OR startswith(raw_line, '{BYTE_ORDER_MARK}')"
+    named = lines.selectExpr(f"{pieces.escaped('file_name')} AS name", "line_no", "raw_line").selectExpr(
+        "*",
+        f"(line_no - 1) div {lines_per_piece:d} AS stretch",
+        f"{is_garbled} OR length(name) NOT BETWEEN 1 AND {pieces.MAX_NAME_LENGTH} AS is_aside",
     )
-    place = "first_line - 1 + row_number() OVER (PARTITION BY file_name, first_line ORDER BY line_no)"
-    outcome = Observation()
-    (
-        pieces.selectExpr("*", f"is_writable AND line_no = {place} AS is_exact")
-        .observe(outcome, F.expr("count_if(NOT is_exact) AS n_inexact"))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", "raw_line")
-        .write.partitionBy("file_name", "first_line")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
+    in_order = "OVER (PARTITION BY name, stretch ORDER BY line_no{})".format
+    runs_on = f"lag(if(is_aside, NULL, line_no)) {in_order('')} <=> line_no - 1 AND NOT is_aside"
+    opened = named.selectExpr("*", f"if({runs_on}, NULL, concat(line_no, '.', row_number() {in_order('')})) AS opens")
+    placed = opened.selectExpr("*", f"last(opens, true) {in_order(' ROWS UNBOUNDED PRECEDING')} AS piece").selectExpr(
+        f"if(is_aside, '{pieces.ASIDE}', name) AS file_name",
+        "if(is_aside, '0', piece) AS first_line",
+        "line_no",
+        f"if(is_aside, {pieces.wrapped('name', 'piece', 'raw_line')}, raw_line) AS raw_line",
     )
-    return outcome.get["n_inexact"] == 0
-
-
-def restore_delivery(lines: DataFrame, folder: str) -> str:
-    """A new path from which ``read_lines`` gives exactly ``lines``.
-
-    That is ``folder`` with the restored files or, where files cannot hold the lines, an archive beside it.
-    """
-    if restore_lines(lines, folder):
-        return folder
-    archive = f"{folder}.parquet"
-    lines.write.parquet(archive)
-    return archive
+    writer = placed.sortWithinPartitions("file_name", "first_line", "line_no").drop("line_no").write
+    writer.partitionBy("file_name", "first_line").option("maxRecordsPerFile", 0).text(folder)
+    return folder
 
 
 def restore_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
@@ -72,6 +55,6 @@ def restore_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
 
     def restore(name: str) -> str:
         lines = read_archived_lines(spark, data_dir, name, unnamed=f"{name}.tsv")
-        return restore_delivery(lines, scratch_path(spark, name))
+        return restore_lines(lines, scratch_path(spark, name))
 
     return concurrently(spark, *(partial(restore, name) for name in names))

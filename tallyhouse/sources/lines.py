@@ -3,28 +3,32 @@
 A path is a file, a folder (read with its subfolders) or a glob pattern. Files are UTF-8, possibly
 compressed, and their lines end at LF, CR or CRLF. Names that start with ``_`` or ``.`` are not input.
 
+A file's name is its path below the folder that was given, or below the fixed part of a pattern: ``jan/orders.tsv`` and
+``feb/orders.tsv`` are two files. Jobs that remember files should therefore always be given the same folder.
+
 Lines that remember their place come in two forms. *Numbered* lines have (file_name, line_no, raw_line).
-A task that reads the middle of a large file cannot know line numbers, so *scanned* lines have
-(file_path, split_start, row_id, raw_line) instead, and ``number_lines`` works the numbers out afterwards.
+A task that reads the middle of a large file cannot know line numbers, so *scanned* lines have the columns of
+``SPLIT``, row_id and raw_line instead, and ``number_lines`` works the numbers out afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import paths
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.sources import pieces
 from tallyhouse.sources.tables import LINES_SCHEMA
 
 # A split is the stretch of a file that one task reads. Its extent is all that numbering needs to know of it.
-SPLIT = ("file_path", "split_start")
+SPLIT = ("file_path", "root_depth", "split_start")
 SPLIT_EXTENT = {"split_lines": "count(*)", "first_id": "min(row_id)"}
 
-# A large file may come in pieces, each alone in a folder that names the file and the piece's first line.
-_PIECE = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
-_OWN_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-_FILE_NAME = f"coalesce(nullif(regexp_extract(file_path, r'{_PIECE}', 1), ''), {_OWN_NAME})"
-_FIRST_LINE = f"coalesce(bigint(nullif(regexp_extract(file_path, r'{_PIECE}', 2), '')), 1)"
+_FOLDERS_AND_NAME = "split(regexp_replace(file_path, '^[^/]*(//[^/]*)?/', ''), '/')"
+_BELOW_ROOT = f"array_join(filter({_FOLDERS_AND_NAME}, (part, depth) -> depth >= root_depth), '/')"
+_FILE_NAME = f"coalesce({pieces.FILE_NAME}, url_decode(replace({_BELOW_ROOT}, '+', '%2B')))"
+_FIRST_LINE = f"coalesce({pieces.FIRST_LINE}, 1)"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -39,12 +43,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return with_row_ids(with_splits(spark.read.text(path, recursiveFileLookup=True)))
+    return with_row_ids(with_splits(spark.read.text(path, recursiveFileLookup=True), path))
 
 
-def with_splits(text_scan: DataFrame) -> DataFrame:
-    """A batch or streaming text source as (file_path, split_start, raw_line)."""
-    return text_scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS raw_line")
+def with_splits(text_scan: DataFrame, path: str) -> DataFrame:
+    """A batch or streaming text source that reads ``path``, as the columns of ``SPLIT`` and raw_line."""
+    file_path, raw_line = pieces.unwrapped("_metadata.file_path", "value")
+    return text_scan.selectExpr(
+        f"{file_path} AS file_path",
+        f"{paths.root_depth(text_scan.sparkSession, path)} AS root_depth",
+        "_metadata.file_block_start AS split_start",
+        f"{raw_line} AS raw_line",
+    )
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
@@ -94,5 +104,5 @@ def _shifts(extents: DataFrame) -> DataFrame:
 
 
 def _shifted(rows: DataFrame) -> DataFrame:
-    others = "* EXCEPT (file_path, split_start, row_id, file_name, shift)"
+    others = f"* EXCEPT ({', '.join(SPLIT)}, row_id, file_name, shift)"
     return rows.selectExpr("file_name", "row_id + shift AS line_no", others)

@@ -8,7 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InvalidPatternError
-from tallyhouse.sources.lines import read_lines, reading_order
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.ordering import sort_and_number
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.lines import number_lines, read_lines, reading_order
 from tallyhouse.sources.tables import read_archived_lines
 
 # The skip file for everyday cleaning, mostly of punctuation.
@@ -21,6 +24,17 @@ def read_patterns(spark: SparkSession, skip_paths: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(patterns))
 
 
+def pattern_steps(spark: SparkSession, path: str) -> DataFrame:
+    """(step_no, skip_regex, file_name, line_no): the distinct patterns under ``path``, each at its first line.
+
+    Steps count from 1, by file name and then by line. The patterns are only listed, so invalid ones appear too.
+    """
+    lines = number_lines(materialize(read_lines(spark, path), "skip-lines"))
+    firsts = summarize(lines, ["raw_line"], place="min(struct(file_name, line_no))").select("raw_line", "place.*")
+    steps = sort_and_number(firsts, ["file_name", "line_no", "raw_line"], "step_no")
+    return steps.selectExpr("int(step_no) AS step_no", "raw_line AS skip_regex", "file_name", "line_no")
+
+
 def archived_skip_lines(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """The lines of one skip file of a data folder, or of all of them."""
     lines = read_archived_lines(spark, data_dir, "skip_patterns")

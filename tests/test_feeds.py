@@ -8,7 +8,7 @@ from tallyhouse.errors import BadLineError, OutputError
 from tallyhouse.jobs.loads import load_lookup, load_orders, load_products
 from tallyhouse.plans.sales_audits import order_file_totals
 from tallyhouse.settings import session_settings
-from tallyhouse.sources.archive import restore_delivery, restore_lines
+from tallyhouse.sources.archive import restore_lines
 from tallyhouse.sources.bad_lines import quarantine_to, skip_bad_lines
 from tallyhouse.sources.feeds import rejected_lines, sift, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
@@ -41,14 +41,42 @@ def test_line_numbers_run_on_across_splits_and_survive_a_change_of_splits(spark,
 
 def test_restored_pieces_read_back_as_the_same_lines(spark, tmp_path):
     lines = delivery(spark, long=[f"line\t{n}" for n in range(25)], short=["", " x "])
-    assert restore_lines(lines, str(tmp_path / "files"), lines_per_piece=10)
-    assert rows_of(number_lines(read_lines(spark, str(tmp_path / "files")))) == rows_of(lines)
+    folder = restore_lines(lines, str(tmp_path / "files"), lines_per_piece=10)
+    assert rows_of(number_lines(read_lines(spark, folder))) == rows_of(lines)
 
 
-@pytest.mark.parametrize("row", [("a", 2, "gap"), ("a", 1, "two\rlines"), ("a/b", 1, "x"), ("a", 1, "\ufeffx")])
-def test_lines_that_no_file_can_hold_are_restored_all_the_same(spark, tmp_path, row):
-    path = restore_delivery(table(spark, LINES_SCHEMA, [row]), str(tmp_path / "files"))
-    assert rows_of(number_lines(read_lines(spark, path))) == [row]
+def test_odd_names_and_gaps_are_restored_as_plain_text(spark, tmp_path):
+    names = ("week 1.tsv", "a/b", "50% é*~+=.tsv")
+    rows = [(name, n, f"{name}\t{n}") for name in names for n in (-1, 1, 2, 5, 5, 5, 6)]
+    folder = restore_lines(table(spark, LINES_SCHEMA, rows), str(tmp_path / "files"))
+    assert rows_of(number_lines(read_lines(spark, folder))) == sorted(rows)
+    written = [line for part in tmp_path.rglob("part-*") for line in part.read_text(encoding="utf-8").splitlines()]
+    assert sorted(written) == sorted(line for _, _, line in rows)
+
+
+def test_lines_that_no_file_can_hold_are_restored_all_the_same(spark, tmp_path):
+    texts = ["before", "two\rlines", "/after", "\ufeffx", "a b\n+%20\t", "last"]
+    rows = [("a", n, text) for n, text in enumerate(texts, 1)] + [("a", 2, texts[1]), ("", 1, ""), ("n" * 300, 7, "x")]
+    folder = restore_lines(table(spark, LINES_SCHEMA, rows), str(tmp_path / "files"))
+    assert rows_of(number_lines(read_lines(spark, folder))) == sorted(rows)
+
+
+@pytest.mark.parametrize(
+    ("given", "name"),
+    [("in box/", "jan/a b.tsv"), ("in box/*/*.tsv", "jan/a b.tsv"), ("in box/jan", "a b.tsv")],
+)
+def test_a_file_is_named_by_its_path_below_the_root(spark, tmp_path, given, name):
+    write_lines(tmp_path / "in box" / "jan" / "a b.tsv", ["x"])
+    assert rows_of(number_lines(read_lines(spark, f"{tmp_path}/{given}"))) == [(name, 1, "x")]
+
+
+def test_files_of_one_name_in_two_folders_are_each_loaded_once(spark, tmp_path):
+    for month, amount in (("jan", 1), ("feb", 2)):
+        write_lines(tmp_path / "in" / month / "orders.tsv", [order_line(1, 1, amount)])
+    for _ in range(2):
+        loaded = load_orders(spark, str(tmp_path / "in"), str(tmp_path / "table"))
+        places = rows_of(loaded.select("file_name", "line_no", "line_total"))
+        assert places == [("feb/orders.tsv", 1, Decimal(2)), ("jan/orders.tsv", 1, Decimal(1))]
 
 
 def test_the_first_reason_and_the_lowest_bad_field_are_given(spark):
@@ -118,10 +146,10 @@ def test_a_changed_file_under_a_loaded_name_is_refused(spark, tmp_path):
 
 
 def test_the_last_line_of_the_last_file_wins_a_lookup(spark, tmp_path):
-    write_lines(tmp_path / "z" / "a.tsv", ["1\t\tearly", "2\t\tonly", "oops"])
+    write_lines(tmp_path / "a" / "z.tsv", ["1\t\tearly", "2\t\tonly", "oops"])
     write_lines(tmp_path / "b.tsv", [*(f"1\t\tz{n}" for n in range(200)), "01\t\t"])
     arguments = (spark, str(tmp_path), SUBCATEGORY_FEED, "subcategory_id", "subcategory_name")
     with session_settings(spark, TINY_SPLITS):
         assert rows_of(load_lookup(*arguments, skip_bad_lines)) == [(1, "", 202), (2, "only", 1)]
-    with pytest.raises(BadLineError, match="line 3 of subcategory_feed file 'a.tsv': short"):
+    with pytest.raises(BadLineError, match="line 3 of subcategory_feed file 'a/z.tsv': short"):
         load_lookup(*arguments)

@@ -124,3 +124,14 @@ def test_a_changed_file_under_an_added_name_is_refused(spark, path):
     with pytest.raises(OutputError, match="week1"):
         merges.add_order_files(delivery(spark, week1=[order_line(5, 9, 2)]), path)
     assert rows_of(merges.add_order_files(delivery(spark, week1=[order_line(5, 1, 2)]), path)) == before
+
+
+def test_files_of_one_name_in_two_folders_are_each_added_once(spark, tmp_path):
+    def add():
+        totals = merges.add_order_files(read_lines(spark, str(tmp_path / "in")), str(tmp_path / "totals"))
+        return rows_of(totals.select("product_id", "total_qty"))
+
+    write_lines(tmp_path / "in" / "jan" / "orders.tsv", [order_line(1, 1, 1)])
+    assert add() == [(1, 1)]
+    write_lines(tmp_path / "in" / "feb" / "orders.tsv", [order_line(1, 2, 2)])
+    assert add() == add() == [(1, 3)]
