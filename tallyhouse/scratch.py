@@ -7,6 +7,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,9 @@ from tallyhouse.errors import JobError
 
 _RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
+# Spark chooses the folders of checkpoints, so those of this process are noted as they are made.
+_own_checkpoints: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,9 +54,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this lets later steps prune columns and tells the optimizer the real size.
     """
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a job which never ends piles up no scratch tables."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield _store(rows, path)
+    finally:
+        _remove_own(rows.sparkSession, path)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,11 +77,25 @@ def materialize_and_measure(rows: DataFrame, label: str, **measures: str) -> tup
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` reliably. Unlike ``materialize``, this keeps partitions and their row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    _own_checkpoints.append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return pinned
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process made. DataFrames that scan them stop working."""
-    if spark.sparkContext.getCheckpointDir() is not None:
-        file_system, own_folder = paths.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-        file_system.delete(own_folder, True)
+    """Remove the scratch tables and checkpoints that this library made in this process. Their scans stop working."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        return
+    for folder in (f"{shared_folder(spark)}/{_RUN_FOLDER}", *_own_checkpoints):
+        _remove_own(spark, folder)
+    _own_checkpoints.clear()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, own_folder = paths.locate(spark, folder)
+    file_system.delete(own_folder, True)

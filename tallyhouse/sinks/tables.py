@@ -66,6 +66,12 @@ class AppendTable:
         """All rows."""
         return self.read_partitioned().drop("batch", "month")
 
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders below the table's own. No other folder is listed."""
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def read_partitioned(self) -> DataFrame:
         """All rows with their partition columns, on which filters skip whole folders."""
         schema = f"{self.schema}, batch bigint" + (", month date" if self.dated_by else "")

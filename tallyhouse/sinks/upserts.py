@@ -11,6 +11,7 @@ from tallyhouse import paths
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.joins import restrict_to
+from tallyhouse.scratch import materialized
 from tallyhouse.sinks.tables import empty_table
 
 REMOVED = "is_removed"
@@ -82,14 +83,19 @@ class UpsertTable:
 
         ``within`` is a condition that all affected rows meet. It lets the scan skip the rest of the table.
         """
+        if self.next_version() == 0:
+            self.upsert(increments, version)
+            return
+        # Narrowing the table reads the increments twice more, so they are computed once and kept meanwhile.
         measures = [quoted(name) for name in increments.columns if name not in self.keys]
-        stored = restrict_to(self.read().where(within), increments, self.keys[-1]).alias("stored")
-        joined = increments.alias("new").join(stored, list(self.keys), "left")
-        sums = joined.selectExpr(
-            *map(quoted, self.keys),
-            *(f"new.{name} + coalesce(stored.{name}, 0) AS {name}" for name in measures),
-        )
-        self.upsert(sums, version)
+        with materialized(increments, "increments") as new:
+            stored = restrict_to(self.read().where(within), new, self.keys[-1]).alias("stored")
+            joined = new.alias("new").join(stored, list(self.keys), "left")
+            sums = joined.selectExpr(
+                *map(quoted, self.keys),
+                *(f"new.{name} + coalesce(stored.{name}, 0) AS {name}" for name in measures),
+            )
+            self.upsert(sums, version)
 
     def _live_versions(self) -> list[int]:
         """The version of the newest complete snapshot, then those of the complete changes after it."""

@@ -1,14 +1,76 @@
 """Narrowing a stored table to the part that a batch can affect."""
 
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from tallyhouse import paths
+from tallyhouse.functions.dates import month_of
+from tallyhouse.operators.joins import restrict_to
+from tallyhouse.sinks.tables import AppendTable
 
-def among_dates(dates: DataFrame) -> str:
-    """A SQL condition that holds for the values, null included, of a DataFrame's single date column.
+# Spark's name for the partition of a null value.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-    The calendar bounds the list. As literals, the dates prune partitions and Parquet row groups.
-    """
+
+def distinct_dates(dates: DataFrame) -> list[str | None]:
+    """The values, null included, of a DataFrame's single date column. The calendar bounds the list."""
     (column,) = dates.columns
-    values = [value for (value,) in dates.distinct().selectExpr(f"string({column})").collect()]
+    return [value for (value,) in dates.distinct().selectExpr(f"string({column})").collect()]
+
+
+def among_dates(dates: DataFrame) -> str:
+    """A SQL condition that holds for the ``distinct_dates``. As literals, they prune partitions and row groups."""
+    (column,), values = dates.columns, distinct_dates(dates)
     literals = ", ".join(f"DATE '{value}'" for value in values if value is not None) or "NULL"
     return f"({column} IN ({literals}){f' OR {column} IS NULL' if None in values else ''})"
+
+
+@dataclass(frozen=True)
+class History:
+    """A dated table that a stream appends to and looks back into, at a cost that does not grow with its batches.
+
+    Each batch leaves a note of the folders that hold each month so far, so the next one lists no others. Once a month
+    has ``max_folders``, they are copied into one, sorted by ``key``. Notes and copies lie in the hidden folder
+    ``_history``, and a batch that is retried writes them again from the note before its own.
+    """
+
+    table: AppendTable
+    key: str
+    max_folders: int = 8
+
+    def before(self, batch: int, months: Sequence[str | None], delivery: DataFrame) -> DataFrame:
+        """Rows of earlier batches and of these months: at least all that have a ``key`` of ``delivery``."""
+        folders = self._folders_after(batch - 1)
+        within_reach = [folder for month in months for folder in folders.get(month or _NO_MONTH, ())]
+        return restrict_to(self.table.read_folders(within_reach), delivery, self.key)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` as the batch after the last one, and return a scan of them."""
+        spark, path = self.table.spark, self.table.path
+        self.table.write(rows, batch)
+        months = [folder.rpartition("=")[2] for folder in paths.glob(spark, f"{path}/batch={batch}/month=*")]
+        written = {month: f"batch={batch}/month={month}" for month in months}
+        folders = self._folders_after(batch - 1)
+        for month, folder in written.items():
+            folders.setdefault(month, []).append(folder)
+        if crowded := [month for month in months if len(folders[month]) >= self.max_folders]:
+            self._compact([folder for month in crowded for folder in folders[month]], f"{path}/_history/batch={batch}")
+            folders |= {month: [f"_history/{written[month]}"] for month in crowded}
+        paths.write_note(spark, self._note(batch), json.dumps(folders))
+        return self.table.read_folders(list(written.values()))
+
+    def _compact(self, folders: Sequence[str], target: str) -> None:
+        rows = self.table.read_folders(folders).selectExpr("*", f"{month_of(self.table.dated_by)} AS month")
+        ordered = rows.repartitionByRange("month", self.key).sortWithinPartitions("month", self.key)
+        ordered.write.partitionBy("month").mode("overwrite").parquet(target)
+
+    def _folders_after(self, batch: int) -> dict[str, list[str]]:
+        return json.loads(paths.read_note(self.table.spark, self._note(batch))) if batch >= 0 else {}
+
+    def _note(self, batch: int) -> str:
+        return f"{self.table.path}/_history/after-{batch}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import balanced_join, restrict_to
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
 from tallyhouse.sources.layouts import ORDER_FEED
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming.history import among_dates
+from tallyhouse.streaming.history import History, distinct_dates
 from tallyhouse.streaming.runner import StreamJob
 
 
@@ -25,9 +26,9 @@ class DistinctOrderRowsStream(StreamJob):
     Rows that differ only in ``received_at`` are resends, and are dropped however far apart they come.
     """
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         rows = self._reader().schema(SCHEMAS["order_details"]).parquet(self.landing).drop("received_at")
-        return [self._start_sink(rows, "records", self._append)]
+        yield self._start_sink(rows, "records", self._append)
 
     def result(self) -> DataFrame:
         return self._records.read()
@@ -37,14 +38,14 @@ class DistinctOrderRowsStream(StreamJob):
         return AppendTable(self.spark, f"{self.output}/records", ORDER_FEED.schema, dated_by="modified_date")
 
     def _append(self, rows: DataFrame, batch: int) -> None:
-        months = among_dates(rows.selectExpr(f"{month_of('modified_date')} AS month"))
-        _append_unseen(self._records, rows, batch, months, key="sales_order_detail_id")
+        months = distinct_dates(rows.selectExpr(f"{month_of('modified_date')} AS month"))
+        _append_unseen(History(self._records, "sales_order_detail_id"), rows, batch, months)
 
 
 class CurrentProductsStream(StreamJob):
     """Keeps each product's newest version, from Parquet files of ``products`` rows that come in any order."""
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         newest = summarize(
             self._reader().schema(SCHEMAS["products"]).parquet(self.landing),
             ["product_id"],
@@ -52,7 +53,7 @@ class CurrentProductsStream(StreamJob):
             n_received="count(*)",
         )
         current = newest.selectExpr("product_id", "version.*", "n_received")
-        return [self._start_upserts(current, "catalog", self._catalog)]
+        yield self._start_upserts(current, "catalog", self._catalog)
 
     def result(self) -> DataFrame:
         return self._catalog.read()
@@ -71,12 +72,12 @@ class ReturnMatchStream(StreamJob):
     """Matches returns to their sales, whichever lands first, from Parquet files of ``order_details`` rows.
 
     A return matches every sale of the same order and product in the ``return_days`` before it. Sales and
-    returns are stored by month as they come, and a batch is joined with the months within reach of it.
+    returns are stored by month as they come, and a batch is joined with its orders' rows in the months within reach.
     """
 
     return_days: int = 45
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         movements = (
             self._reader()
             .schema(SCHEMAS["order_details"])
@@ -90,7 +91,7 @@ class ReturnMatchStream(StreamJob):
                 "if(order_qty < 0, -bigint(order_qty), NULL) AS returned_qty",
             )
         )
-        return [self._start_sink(movements, "matches", self._match)]
+        yield self._start_sink(movements, "matches", self._match)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -112,17 +113,17 @@ class ReturnMatchStream(StreamJob):
 
     def _match(self, movements: DataFrame, batch: int) -> None:
         reach = self.return_days // 28 + 1
-        months = among_dates(
+        months = distinct_dates(
             movements.selectExpr(f"{month_of('modified_date')} AS own")
             .distinct()
             .selectExpr(f"explode(transform(sequence({-reach}, {reach}), i -> add_months(own, i))) AS month")
         )
-        self._movements.write(movements.distinct(), batch)
-        stored = self._movements.read_partitioned()
-        new, earlier = stored.where(f"batch = {batch}"), stored.where(f"batch < {batch} AND {months}")
+        history = History(self._movements, "sales_order_id")
+        new = history.append(movements.distinct(), batch)
+        earlier = history.before(batch, months, new)
         of_new_sales = self._pair(sold_in=new, returned_in=new.union(earlier))
         of_earlier_sales = self._pair(sold_in=earlier, returned_in=new)
-        _append_unseen(self._matches, of_new_sales.union(of_earlier_sales), batch, months, key="return_id")
+        _append_unseen(History(self._matches, "return_id"), of_new_sales.union(of_earlier_sales), batch, months)
 
     def _pair(self, sold_in: DataFrame, returned_in: DataFrame) -> DataFrame:
         """The matches between the sales among some movements and the returns among others.
@@ -149,13 +150,13 @@ class ReturnMatchStream(StreamJob):
         )
 
 
-def _append_unseen(table: AppendTable, rows: DataFrame, batch: int, months: str, key: str) -> None:
+def _append_unseen(history: History, rows: DataFrame, batch: int, months: Sequence[str | None]) -> None:
     """Store the distinct ``rows`` that no earlier batch holds.
 
-    Copies share their date and their ``key``, which is never null, so only such stored rows are looked at. One
+    Copies share their date and the history's key, which is never null, so only such stored rows are looked at. One
     aggregation drops the copies within the batch and those of stored rows, and takes nulls as equal.
     """
-    within_reach = table.read_partitioned().where(f"batch < {batch} AND {months}")
-    earlier = restrict_to(within_reach, rows, key).select(*rows.columns, "batch")
-    arrivals = summarize(earlier.union(rows.withColumn("batch", F.lit(batch))), rows.columns, batch="min(batch)")
-    table.write(arrivals.where(f"batch = {batch}").drop("batch"), batch)
+    earlier = history.before(batch, months, rows).withColumn("is_new", F.lit(False))
+    both = earlier.unionByName(rows.withColumn("is_new", F.lit(True)))
+    arrivals = summarize(both, rows.columns, is_new="bool_and(is_new)")
+    history.append(arrivals.where("is_new").drop("is_new"), batch)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,19 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         paths.refuse_overlap(self.spark, self.output, [self.landing])
 
-    @abstractmethod
     def start(self) -> list[StreamingQuery]:
-        """Start the job where it left off, with one streaming query per sink."""
+        """Start the job where it left off, with one streaming query per sink. If one cannot start, none runs."""
+        queries = []
+        with ExitStack() as unless_all_start:
+            for query in self._start_queries():
+                unless_all_start.callback(query.stop)
+                queries.append(query)
+            unless_all_start.pop_all()
+        return queries
+
+    @abstractmethod
+    def _start_queries(self) -> Iterator[StreamingQuery]:
+        """Start each of the job's queries in turn."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -75,10 +87,29 @@ class StreamJob(ABC):
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch)
 
     def _start_sink(self, rows: DataFrame, name: str, sink: BatchSink, mode: str = "append") -> StreamingQuery:
+        """Start the query that feeds the table ``name``, and tie that table to the query's checkpoint.
+
+        Raises:
+            OutputError: The table was built with another checkpoint, or is missing although its checkpoint has
+                finished batches. Going on would lose or repeat input.
+        """
+        spark, table, checkpoint = self.spark, f"{self.output}/{name}", f"{self.output}/checkpoints/{name}"
+
+        def own_marker() -> str:
+            return f"{table}/_query-{json.loads(paths.read_note(spark, f'{checkpoint}/metadata'))['id']}"
+
+        def mark_and_store(batch_rows: DataFrame, batch: int) -> None:
+            if batch == 0:
+                paths.write_note(spark, own_marker(), "")
+            sink(batch_rows, batch)
+
+        has_run = paths.glob(spark, f"{table}/_query-*") or paths.glob(spark, f"{checkpoint}/commits/[0-9]*")
+        if has_run and not (paths.exists(spark, f"{checkpoint}/metadata") and paths.exists(spark, own_marker())):
+            raise OutputError(f"{table} was not built with the checkpoint {checkpoint}")
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(sink)
-        with session_settings(self.spark, self._state_settings()):
-            return writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
+        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(mark_and_store)
+        with session_settings(spark, self._state_settings()):
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def _state_settings(self) -> dict[str, str]:
         """What to set while a query starts and copies the session. The session's own choice of store stands."""

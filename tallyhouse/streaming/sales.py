@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,13 +38,11 @@ class ProductSalesStream(StreamJob):
 
     products: DataFrame
 
-    def start(self) -> list[StreamingQuery]:
-        lines = with_splits(self._reader().text(self.landing))
+    def _start_queries(self) -> Iterator[StreamingQuery]:
+        lines = with_splits(self._reader().text(self.landing), self.landing)
         totals = product_totals(valid_rows(lines, ORDER_FEED)).drop("n_lines")
-        return [
-            self._start_upserts(totals, "report", self._report, self._describe),
-            self._start_sink(lines, "quarantine", self._set_aside_bad_lines),
-        ]
+        yield self._start_upserts(totals, "report", self._report, self._describe)
+        yield self._start_sink(lines, "quarantine", self._set_aside_bad_lines)
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -88,16 +87,14 @@ class WeeklySalesStream(StreamJob):
     window_days: int = 7
     max_delay_days: int = 30
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         lines = dated_lines(self._reader().schema(SCHEMAS["order_details"]).parquet(self.landing))
         too_late = f"received_at > modified_date + INTERVAL {24 * self.max_delay_days:d} HOURS"
         in_time = lines.where(f"NOT ({too_late})").selectExpr(
             "product_id", "date(modified_date) AS day", "order_qty", "line_total"
         )
-        return [
-            self._start_sink(in_time, "windows", self._add),
-            self._start_sink(lines.where(too_late), "late_lines", self.late_lines.write),
-        ]
+        yield self._start_sink(in_time, "windows", self._add)
+        yield self._start_sink(lines.where(too_late), "late_lines", self.late_lines.write)
 
     def result(self) -> DataFrame:
         return amounts_as_doubles(self._windows.read())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +18,9 @@ from tallyhouse.streaming.runner import StreamJob, is_stored
 class WordCountStream(StreamJob):
     """Keeps (word, n) current over all text files that land."""
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         counts = count_words(self._reader().text(self.landing), "value")
-        return [self._start_upserts(counts, "counts", self._counts)]
+        yield self._start_upserts(counts, "counts", self._counts)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -34,9 +36,9 @@ class DailyWordCountStream(StreamJob):
     Words are lower-cased. A file counts towards the day it was written, however late it comes.
     """
 
-    def start(self) -> list[StreamingQuery]:
+    def _start_queries(self) -> Iterator[StreamingQuery]:
         texts = self._reader().schema(SCHEMAS["text_files"]).parquet(self.landing)
-        return [self._start_sink(texts.selectExpr("date(modified_at) AS written_day", "body"), "days", self._add)]
+        yield self._start_sink(texts.selectExpr("date(modified_at) AS written_day", "body"), "days", self._add)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -25,6 +25,20 @@ def test_clearing_spares_the_tables_of_other_runs(spark, monkeypatch):
     assert not paths.exists(spark, cleared)
 
 
+def test_clearing_takes_the_librarys_checkpoints_and_no_others(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_RUN_FOLDER", f"{scratch._RUN_FOLDER}-next")
+    monkeypatch.setattr(scratch, "_own_checkpoints", [])
+    scratch.shared_folder(spark)
+    foreign = spark.range(3).checkpoint()
+    checkpoints = f"{spark.sparkContext.getCheckpointDir()}/*"
+    before = paths.glob(spark, checkpoints)
+    scratch.pin_partitions(spark.range(3))
+    assert len(paths.glob(spark, checkpoints)) == len(before) + 1
+    scratch.clear_scratch(spark)
+    assert paths.glob(spark, checkpoints) == before
+    assert foreign.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     with pytest.raises(JobError, match="spark.checkpoint.dir"):

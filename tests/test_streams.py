@@ -7,13 +7,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.errors import OutputError
 from tallyhouse.settings import session_settings
+from tallyhouse.sinks.tables import AppendTable
+from tallyhouse.sources.archive import restore_lines
+from tallyhouse.streaming.history import History
 from tallyhouse.streaming.records import CurrentProductsStream, DistinctOrderRowsStream, ReturnMatchStream
-from tallyhouse.streaming.replay import split_by_arrival
+from tallyhouse.streaming.replay import replay, split_by_arrival
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.sales import ProductSalesStream, WeeklySalesStream
 from tallyhouse.streaming.words import DailyWordCountStream, WordCountStream
-from tests.building import order_line, table, write_lines
+from tests.building import delivery, order_line, table, write_lines
 from tests.comparing import rows_of
 
 SOLD = datetime(2024, 1, 31, 12)
@@ -90,14 +94,66 @@ def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, tmp_pa
     assert rows_of(job.result()) == [("a", 2)]
 
 
-def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_input(spark, tmp_path, folders):
-    job = WordCountStream(spark, *folders, max_files_per_batch=1)
-    for name in ("1.txt", "2.txt"):
-        write_lines(tmp_path / "landing" / name, ["a"])
+@pytest.mark.parametrize(
+    ("job_type", "landed"),
+    [
+        (WordCountStream, None),
+        (ProductSalesStream, None),
+        (DailyWordCountStream, "text_files"),
+        (CurrentProductsStream, "products"),
+        (WeeklySalesStream, "order_details"),
+        (DistinctOrderRowsStream, "order_details"),
+        (ReturnMatchStream, "order_details"),
+    ],
+)
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_job(spark, tmp_path, folders, job_type, landed):
+    catalog = {"products": table(spark, "products", [])} if "products" in job_type.__dataclass_fields__ else {}
+    job = job_type(spark, *folders, **catalog)
+    if landed is None:
+        write_lines(tmp_path / "landing" / "1.tsv", [order_line(1, 1, 1)])
+    else:
+        land(job, landed, order_row(1, 1, modified_at=SOLD, body="a"))
     job.run()
+    stored = rows_of(job.result())
     (tmp_path / "output" / "checkpoints").rename(tmp_path / "lost")
-    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+    with pytest.raises(OutputError, match="not built with the checkpoint"):
         job.run()
+    assert rows_of(job.result()) == stored
+
+
+def test_the_checkpoint_of_another_job_is_refused_and_leaves_no_query_running(spark, tmp_path):
+    write_lines(tmp_path / "landing" / "1.tsv", [order_line(1, 1, 1)])
+    products = table(spark, "products", [])
+    jobs = [ProductSalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/{name}", products=products) for name in "ab"]
+    for job in jobs:
+        job.run()
+    (tmp_path / "a" / "checkpoints" / "quarantine").rename(tmp_path / "lost")
+    (tmp_path / "b" / "checkpoints" / "quarantine").rename(tmp_path / "a" / "checkpoints" / "quarantine")
+    with pytest.raises(OutputError, match="quarantine was not built with"):
+        jobs[0].run()
+    assert not spark.streams.active
+
+
+def test_looking_back_takes_no_more_files_as_batches_go_by(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path / "log"), "id bigint, at timestamp_ntz", dated_by="at")
+    history = History(log, "id", max_folders=3)
+    times = [SOLD, datetime(2020, 5, 1), None]
+    for batch in range(8):
+        earlier = history.before(batch, ["2024-01-01", None], spark.range(10**6))
+        assert len({path.rpartition("/")[0] for path in earlier.inputFiles()}) <= 4
+        assert rows_of(earlier) == [(key, at) for key in range(batch) for at in (None, SOLD)]
+        for _attempt in range(2 if batch == 4 else 1):
+            history.append(table(spark, history.table.schema, [(batch, at) for at in times]), batch)
+    assert history.table.read().count() == 8 * len(times)
+
+
+def test_a_replay_loses_no_line_and_no_file_name(spark, folders):
+    lines = [order_line(1, 2, 5, carrier_tracking_number="a\rb"), order_line(1, 1, 1), "bad\nline", "header"]
+    job = ProductSalesStream(spark, *folders, products=table(spark, "products", []))
+    report = replay(job, delivery(spark, **{"week 1.tsv": lines}), "hash(file_name)", deliver=restore_lines)
+    assert rows_of(report) == [(1, None, None, 3, 6.0)]
+    rejects = job.quarantine.read().select("file_name", "line_no", "raw_line")
+    assert rows_of(rejects) == [("week 1.tsv", 3, "bad\nline"), ("week 1.tsv", 4, "header")]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path, folders):
