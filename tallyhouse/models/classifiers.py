@@ -13,7 +13,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import bare_words
+from tallyhouse.functions.text import bare_words, lower_case
 from tallyhouse.models.holdout import is_held_out
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.scratch import materialize, materialize_and_measure
@@ -45,7 +45,7 @@ def predict_subcategories(products: DataFrame) -> Predictions:
     a coarse logarithmic scale. Among rows of the same date the description is chosen without regard to the
     subcategory, so that a held-out label cannot steer its own prediction.
     """
-    codes = (f"'{name}=' || lower(string({name}))" for name in _CODES)
+    codes = (f"'{name}=' || {lower_case(f'string({name})')}" for name in _CODES)
     magnitudes = (f"'{name}=' || floor(2 * ln({name}))" for name in _MAGNITUDES)
     tokens = f"concat({bare_words('product_name')}, array_compact(array({', '.join([*codes, *magnitudes])})))"
     latest = summarize(

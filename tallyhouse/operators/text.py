@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import remove_patterns
 from tallyhouse.functions.quoting import quoted
-from tallyhouse.functions.text import lines_of, words_of
+from tallyhouse.functions.text import lines_of, lower_case, words_of
 
 
 def split_lines(texts: DataFrame, column: str) -> DataFrame:
@@ -23,8 +23,8 @@ def tokenize(texts: DataFrame, column: str) -> DataFrame:
 
 
 def fold_case(texts: DataFrame, column: str) -> DataFrame:
-    """Lower-case a text column."""
-    return texts.withColumn(column, F.lower(column))
+    """Lower-case a text column, alike in every locale."""
+    return texts.withColumn(column, F.expr(lower_case(quoted(column))))
 
 
 def delete_patterns(lines: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
@@ -33,18 +33,26 @@ def delete_patterns(lines: DataFrame, column: str, patterns: Sequence[str]) -> D
 
 
 def count_within_texts(texts: DataFrame, column: str) -> DataFrame:
-    """One row per text and distinct word in it, with ``word`` and its count ``n`` in place of the text.
+    """One row per text and distinct word in it, with ``word`` and its count ``n`` in place of the text."""
+    others = _other_columns(texts, column)
+    counted = with_word_counts(texts.selectExpr(*others, f"{words_of(quoted(column))} AS _words"), "_words")
+    # For a plain ``inline``, Spark would add a filter on the array's size, and count every text a second time for it.
+    return counted.selectExpr(*others, "inline_outer(_words)").where("word IS NOT NULL")
+
+
+def with_word_counts(texts: DataFrame, column: str) -> DataFrame:
+    """Turn a column of word arrays into arrays of (word, n), one entry for each distinct word.
 
     A text's words are sorted inside its row, and the length of each run of equal words is their count.
     Grouping by text and word would send every such pair through a shuffle.
     """
     others = _other_columns(texts, column)
-    run_ends = "array_compact(transform(_words, (word, i) -> if(word = get(_words, i + 1), NULL, i)))"
-    run = "named_struct('word', _words[last], 'n', last - coalesce(get(_ends, i - 1), -1L))"
+    run_ends = "array_compact(transform(_sorted, (word, i) -> if(word = get(_sorted, i + 1), NULL, i)))"
+    run = "named_struct('word', _sorted[last], 'n', last - coalesce(get(_ends, i - 1), -1L))"
     return (
-        texts.selectExpr(*others, f"sort_array({words_of(quoted(column))}) AS _words")
+        texts.selectExpr(*others, f"sort_array({quoted(column)}) AS _sorted")
         .selectExpr("*", f"{run_ends} AS _ends")
-        .selectExpr(*others, f"inline(transform(_ends, (last, i) -> {run}))")
+        .selectExpr(*others, f"transform(_ends, (last, i) -> {run}) AS {quoted(column)}")
     )
 
 

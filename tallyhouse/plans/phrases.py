@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import words_of
+from tallyhouse.functions.text import lower_case, words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.text import split_lines
@@ -55,7 +55,7 @@ def _words_with_neighbours(text_files: DataFrame, before: int, after: int) -> Da
 
     Zipping a line with shifted copies of itself takes linear time and needs no window over the words.
     """
-    lines = split_lines(text_files.select("body"), "body").selectExpr(f"{words_of('lower(line)')} AS words")
+    lines = split_lines(text_files.select("body"), "body").selectExpr(f"{words_of(lower_case('line'))} AS words")
     shifted = {
         **{f"before{gap}": f"concat(array_repeat(string(NULL), {gap}), words)" for gap in range(before, 0, -1)},
         "word": "words",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import running_totals, top_k
@@ -54,12 +55,12 @@ def product_mentions(text_files: DataFrame, products: DataFrame, order_lines: Da
     """
     numbers = (
         products.where(rf"product_number RLIKE r'^{_TERM}\z'")
-        .selectExpr("lower(product_number) AS term", "product_id")
+        .selectExpr(f"{lower_case('product_number')} AS term", "product_id")
         .distinct()
     )
     terms = text_files.selectExpr(
         "file_id", f"explode(regexp_extract_all(body, '{_TERM}', 0)) AS written"
-    ).selectExpr("file_id", "lower(written) AS term")
+    ).selectExpr("file_id", f"{lower_case('written')} AS term")
     uses = materialize(count_by_key(_shaped_like(terms, numbers), "term", "file_id"), "term-uses")
     quantities = product_totals(order_lines).select("product_id", "total_qty")
     return _count_mentions(uses, numbers).join(quantities, "product_id", "left").fillna({"total_qty": 0})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of, value_in_previous_month
+from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.ordering import rank_with_share, top_k
 from tallyhouse.plans.word_counts import count_words
@@ -29,7 +30,7 @@ def coverage(text_files: DataFrame) -> DataFrame:
 
 def case_variants(text_files: DataFrame) -> DataFrame:
     """The words that have several spellings differing only in case, and the most frequent of them."""
-    spellings = count_words(text_files, "body").selectExpr("lower(word) AS folded_word", "word", "n AS uses")
+    spellings = count_words(text_files, "body").selectExpr(f"{lower_case('word')} AS folded_word", "word", "n AS uses")
     merged = summarize(
         spellings,
         ["folded_word"],

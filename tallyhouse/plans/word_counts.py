@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import lengths_while_removing, remove_patterns
 from tallyhouse.functions.quoting import quoted
-from tallyhouse.functions.text import lines_of, number_of_words, words_of
+from tallyhouse.functions.text import lines_of, lower_case, number_of_words, words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.text import delete_patterns, fold_case, split_lines, tokenize
 
@@ -60,7 +60,7 @@ def clean_lines(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
 def input_counters(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Files, lines and words per folder: ``raw_words`` before cleaning the lines, ``input_words`` after."""
     lines = text_files.selectExpr("folder", f"posexplode_outer({lines_of('body')}) AS (index, line)")
-    raw, cleaned = number_of_words("line"), number_of_words(remove_patterns("lower(line)", patterns))
+    raw, cleaned = number_of_words("line"), number_of_words(remove_patterns(lower_case("line"), patterns))
     counted = lines.selectExpr("folder", "index", f"{raw} AS raw", f"{cleaned} AS cleaned")
     return summarize(
         counted,
@@ -77,7 +77,7 @@ def pattern_impact(text_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
     lines = split_lines(text_files.select("body"), "body")
     # A plain explode would make the optimizer add a filter for empty arrays, which computes the lengths again.
     losses = (
-        lines.selectExpr(f"{lengths_while_removing('lower(line)', patterns)} AS lengths")
+        lines.selectExpr(f"{lengths_while_removing(lower_case('line'), patterns)} AS lengths")
         .selectExpr("lengths", "posexplode_outer(lengths) AS (step_no, length)")
         .selectExpr("step_no", "if(step_no = 0, 0, lengths[step_no - 1] - length) AS lost")
         .where("lost > 0")

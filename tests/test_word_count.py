@@ -8,6 +8,8 @@ import pytest
 from tallyhouse.errors import InvalidPatternError, OutputError
 from tallyhouse.jobs.word_count import merge_monthly_counts, run_word_count, store_monthly_counts
 from tallyhouse.plans.word_counts import count_words
+from tallyhouse.settings import session_settings
+from tallyhouse.sinks.text import read_counts, read_output, write_counts
 from tallyhouse.sources.archive import restore_texts
 from tallyhouse.sources.skip_files import read_patterns
 from tests.building import output_lines, table, write_lines
@@ -109,3 +111,30 @@ def test_a_month_delivered_again_replaces_its_counts(spark, output):
     assert deliver((1, "a a b"), (2, "a")) == [("a", 3, 2, january), ("b", 1, 1, january)]
     assert deliver((1, "c")) == [("a", 1, 1, february), ("c", 1, 1, january)]
     assert deliver((1, None)) == [("a", 1, 1, february)]
+
+
+def test_a_word_keeps_its_byte_order_mark_at_the_start_of_a_file(spark, output):
+    counts = [("\ufeff😀", 1), *((f"😀{n:03}", 2) for n in range(100))]
+    write_counts(table(spark, "word string, n bigint", counts), output, max_files=1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert rows_of(read_counts(spark, output)) == counts
+        assert rows_of(read_output(spark, output)) == [(f"{word}\t{n}",) for word, n in counts]
+
+
+def test_merged_months_tell_a_marked_word_from_a_plain_one(spark, output):
+    bodies = {1: "\ufeffa", 2: "a"}
+    files = [{"received_at": datetime(2024, month, 9), "body": body} for month, body in bodies.items()]
+    store_monthly_counts(table(spark, "text_files", files), output)
+    expected = [("a", 1, 1, date(2024, 2, 1)), ("\ufeffa", 1, 1, date(2024, 1, 1))]
+    assert rows_of(merge_monthly_counts(spark, output)) == expected
+
+
+def test_lower_case_does_not_follow_the_locale(spark):
+    locales = getattr(spark._jvm, "java.util.Locale")
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        counts = count_words(table(spark, "body string", [("TITLE É",), ("TITLE",)]), "body", case_sensitive=False)
+        assert rows_of(counts) == [("title", 2), ("é", 1)]
+    finally:
+        locales.setDefault(before)
