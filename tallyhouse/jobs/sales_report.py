@@ -69,6 +69,8 @@ def run_subcategory_report(
 ) -> DataFrame:
     """``run_sales_report`` with each product's subcategory name, looked up in a third file.
 
+    Unlisted subcategories that are too many to name in a message are written to the folder ``<output>-unlisted``.
+
     Raises:
         LookupMissError: A product, sold or not, has an unlisted subcategory, and ``on_missing`` is ``fail``.
     """
@@ -80,7 +82,7 @@ def run_subcategory_report(
         lambda: sift_lookup(subcategories, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name"),
     )
     totals, descriptions, names = accept_all(feeds, on_bad_lines)
-    named = name_subcategories(descriptions, names, on_missing).drop("subcategory_id")
+    named = name_subcategories(descriptions, names, on_missing, f"{output.rstrip('/')}-unlisted").drop("subcategory_id")
     return _publish(text_report(totals, named), output, max_files)
 
 

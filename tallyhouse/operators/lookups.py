@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tallyhouse.errors import LookupMissError
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,18 +44,26 @@ def find_lookup_misses(rows: DataFrame, lookup: DataFrame, key: str) -> DataFram
 
 
 def attach_name(
-    rows: DataFrame, lookup: DataFrame, key: str, name: str, on_missing: OnMissing = "fail"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    name: str,
+    on_missing: OnMissing = "fail",
+    misses_folder: str | None = None,
 ) -> DataFrame:
     """Add the column ``name`` from a lookup with one row per ``key``.
 
     The name is empty where the key is null or below 1, even if the lookup lists that key. Unlisted keys
     above 0 raise ``LookupMissError``; with ``on_missing`` set to ``warn`` or ``ignore`` they get the empty
     name too. The check is a step of its own, so it covers rows that later filters would drop.
+
+    The error or warning names the unlisted keys. If they are too many for a message, it gives the path of a Parquet
+    table of them all. That table is kept after the run, in ``misses_folder`` or else in the cluster's shared folder.
     """
     if on_missing not in get_args(OnMissing):
         raise ValueError(f"on_missing is one of {get_args(OnMissing)}, not {on_missing!r}")
     if on_missing != "ignore":
-        _report_misses(rows.select(key).distinct(), lookup, key, on_missing)
+        _report_misses(rows.select(key).distinct(), lookup, key, on_missing, misses_folder)
     named = balanced_join(rows, lookup.select(key, name), [key], "left")
     return named.selectExpr(
         *map(quoted, rows.columns),
@@ -61,14 +71,17 @@ def attach_name(
     )
 
 
-def _report_misses(used: DataFrame, lookup: DataFrame, key: str, on_missing: OnMissing) -> None:
+def _report_misses(used: DataFrame, lookup: DataFrame, key: str, on_missing: OnMissing, folder: str | None) -> None:
     unlisted = used.where(f"{quoted(key)} > 0").join(lookup, key, "left_anti")
     ids = [str(row[key]) for row in unlisted.orderBy(key).take(_IDS_IN_MESSAGE + 1)]
     if not ids:
         return
     message = f"the lookup does not list {key} {', '.join(ids[:_IDS_IN_MESSAGE])}"
     if len(ids) > _IDS_IN_MESSAGE:
-        message += f" and {unlisted.count() - _IDS_IN_MESSAGE} more"
+        table = f"{folder or shared_folder(used.sparkSession)}/unlisted-{uuid.uuid4().hex[:12]}"
+        unlisted.write.parquet(table)
+        n_more = used.sparkSession.read.parquet(table).count() - _IDS_IN_MESSAGE
+        message += f" and {n_more} more; all of them are in {table}"
     if on_missing == "fail":
         raise LookupMissError(message)
     logger.warning(message)

@@ -21,13 +21,15 @@ def subcategory_names(subcategories: DataFrame) -> DataFrame:
     return build_lookup(subcategories, "subcategory_id", "subcategory_name")
 
 
-def name_subcategories(products: DataFrame, names: DataFrame, on_missing: OnMissing = "fail") -> DataFrame:
+def name_subcategories(
+    products: DataFrame, names: DataFrame, on_missing: OnMissing = "fail", misses_folder: str | None = None
+) -> DataFrame:
     """Add ``subcategory_name`` to product rows, and give those without a subcategory the id 0.
 
-    ``names`` has one row per subcategory; ``attach_name`` explains ``on_missing``.
+    ``names`` has one row per subcategory; ``attach_name`` explains ``on_missing`` and ``misses_folder``.
     """
     keyed = default_optional_key(products, "subcategory_id")
-    return attach_name(keyed, names, "subcategory_id", "subcategory_name", on_missing)
+    return attach_name(keyed, names, "subcategory_id", "subcategory_name", on_missing, misses_folder)
 
 
 def count_descriptions(products: DataFrame, columns: Sequence[str] = DESCRIPTION) -> DataFrame:

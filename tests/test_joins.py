@@ -71,6 +71,14 @@ def test_keys_of_different_types_are_refused(spark):
         SaltedJoin(["id"], "inner", hot_keys(facts, ["id"]))(facts, facts.selectExpr("int(id) AS id"))
 
 
-def test_a_long_list_of_lookup_misses_is_summed_up(spark):
-    with pytest.raises(LookupMissError, match="id 2, 3, .* 101 and 148 more"):
+def test_a_side_that_only_looks_small_in_its_files_is_not_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "repeat('x', 100000) AS name").write.parquet(str(tmp_path / "names"))
+    facts, dimension = spark.range(10**7).selectExpr("id % 1000 AS id"), spark.read.parquet(str(tmp_path / "names"))
+    assert "Broadcast" in physical_plan(facts.join(dimension, "id", "left"))
+    assert "Broadcast" not in physical_plan(balanced_join(facts, dimension, ["id"], "left"))
+
+
+def test_a_long_list_of_lookup_misses_is_stored_whole(spark):
+    with pytest.raises(LookupMissError, match="id 2, 3, .* all of them are in ") as failure:
         attach_name(spark.range(250), table(spark, "id bigint, name string", [(1, "one")]), "id", "name")
+    assert rows_of(spark.read.parquet(str(failure.value).split()[-1])) == [(key,) for key in range(2, 250)]

@@ -109,6 +109,18 @@ def test_an_unlisted_subcategory_is_named_even_if_its_product_is_unsold(spark, t
     assert output_lines(output) == REPORT_WITH_SUBCATEGORIES
 
 
+def test_all_unlisted_subcategories_can_be_read_after_a_failure_and_after_a_warning(spark, tmp_path, output, caplog):
+    unlisted = range(1000, 1250)
+    feeds = write_feeds(tmp_path, products=[product_line(n, "Odd", "O-1", subcategory_id=n) for n in unlisted])
+    with pytest.raises(LookupMissError) as failure:
+        run_subcategory_report(spark, *feeds, output)
+    run_subcategory_report(spark, *feeds, output, on_missing="warn")
+    for message in (str(failure.value), caplog.messages[-1]):
+        path = message.split()[-1]
+        assert path.startswith(f"{output}-unlisted/")
+        assert rows_of(spark.read.parquet(path)) == [(key,) for key in unlisted]
+
+
 @pytest.mark.parametrize("target", ["in/orders.tsv", "in", ".", "in/../in/", "link"])
 def test_an_output_that_overlaps_an_input_is_refused(spark, tmp_path, target):
     feeds = write_feeds(tmp_path)
