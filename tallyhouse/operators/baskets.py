@@ -75,29 +75,43 @@ def shared_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     return pairs.select("item_a", "item_b", "n", "n_a", "n_b")
 
 
+def spanning_ties(baskets: Baskets, min_shared: int, one_in: int) -> DataFrame:
+    """Distinct (low, high) links that connect the same items as all ties do.
+
+    Two items are tied if they share ``min_shared`` baskets, and one in ``one_in`` of the baskets of each. Pairs that
+    meet in a small basket are counted one by one. Any other tie rests on large baskets alone, and there the items that
+    are in the same baskets and need as many of them act as one.
+    """
+    if baskets.large is None:
+        ties = shared_pairs(baskets, min_shared).where(f"n * {one_in:d} >= greatest(n_a, n_b)")
+        return ties.selectExpr("item_a AS low", "item_b AS high")
+    need = f"greatest({min_shared:d}, (n + {one_in - 1:d}) div {one_in:d})"
+    items = baskets.item_counts.where(f"n >= {min_shared:d}").join(_large_basket_sets(baskets.large), "item", "left")
+    items = items.selectExpr("item", f"{need} AS need", "basket_set", "coalesce(basket_set.n, 0) AS n_large")
+    items = materialize(items, "item-needs")
+    ties = _ties_with_a_small_basket(baskets, items).union(_ties_by_large_baskets(baskets, items, min_shared))
+    return ties.distinct()
+
+
 def partner_counts(baskets: Baskets) -> DataFrame:
     """(item, n_partners): how many other items share any basket with each item.
 
-    Baskets become bitmaps of 64 items to a word, and an item's partners are the union of its baskets. If the
-    item is in large baskets, the largest is counted by its size, and its bitmap is consulted only where the
-    item's other baskets have bits.
+    While all baskets are small, they become bitmaps of 64 items to a word, and an item's partners are the union of its
+    baskets. Large baskets are united once for each different set of them.
     """
+    if baskets.large is not None:
+        return _partner_counts_with_large(baskets)
     holdings = baskets.holdings
     words = holdings.selectExpr("basket", "shiftright(item, 6) AS word", "shiftleft(1L, int(item & 63)) AS bit")
     bitmaps = summarize(words, ["basket", "word"], bits="bit_or(bit)")
-    if baskets.large is None:
-        unions = summarize(holdings.join(bitmaps, "basket"), ["item", "word"], bits="bit_or(bits)")
-        return summarize(unions, ["item"], n_partners="sum(bit_count(bits)) - 1")
+    unions = summarize(holdings.join(bitmaps, "basket"), ["item", "word"], bits="bit_or(bits)")
+    return summarize(unions, ["item"], n_partners="sum(bit_count(bits)) - 1")
 
-    bitmaps = materialize(bitmaps, "basket-bitmaps")
-    largest = summarize(baskets.large, ["item"], largest="max(struct(size, basket)).basket", size="max(size)")
-    largest = materialize(largest, "largest-baskets")
-    others = balanced_join(holdings, largest, ["item"], "left").where("basket IS DISTINCT FROM largest")
-    reached = balanced_join(others, bitmaps, ["basket"], "inner", many_to_many=True)
-    unions = materialize(summarize(reached, ["item", "largest", "word"], bits="bit_or(bits)"), "partners")
-    probed = balanced_join(unions, bitmaps.toDF("largest", "word", "counted"), ["largest", "word"], "left")
-    parts = probed.selectExpr("item", "bit_count(bits & ~coalesce(counted, 0L)) AS size")
-    return summarize(parts.union(largest.select("item", "size")), ["item"], n_partners="sum(size) - 1")
+
+def meetings_of(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` (item, other, ...) once for every basket that holds both. Those of ``item`` are probed."""
+    probes = balanced_join(holdings.select("basket", "item"), pairs, ["item"], "inner", many_to_many=True)
+    return probes.join(holdings.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi").drop("basket")
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
@@ -136,6 +150,78 @@ def _meetings_in_rows(small: DataFrame) -> DataFrame:
     return placed.selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
 
 
+def _large_basket_sets(large: DataFrame) -> DataFrame:
+    """(item, basket_set): the number of an item's large baskets and a 128-bit hash of their set, with the largest."""
+    hashes = "bit_xor(xxhash64(1, basket)) AS low_bits, bit_xor(xxhash64(2, basket)) AS high_bits"
+    largest = "max(struct(size, basket)) AS largest"
+    return summarize(large, ["item"], basket_set=f"struct(count(*) AS n, {hashes}, {largest})")
+
+
+def _with_leaders(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``leader``, the least item with the same ``keys``, and ``n_alike``, the number of such items. Stored."""
+    leaders = materialize(summarize(items, keys, leader="min(item)", n_alike="count(*)"), "leaders")
+    return materialize(balanced_join(items, leaders, keys, "inner"), "led-items")
+
+
+def _ties_with_a_small_basket(baskets: Baskets, items: DataFrame) -> DataFrame:
+    """Count each pair's small baskets, and then probe the large ones of the item that has fewer."""
+    pairs = count_by_key(_meetings_in_rows(_holding_any(baskets.small, items)), "item_a", "item_b")
+    pairs = _with_needs(materialize(pairs, "small-pairs"), items).where("n + least(n_large_a, n_large_b) >= need")
+    ends = "if(n_large_a <= n_large_b, array(item_a, item_b), array(item_b, item_a))"
+    pairs = materialize(pairs.selectExpr(f"{ends}[0] AS item", f"{ends}[1] AS other", "need", "n"), "possible-ties")
+    in_large = meetings_of(baskets.large, pairs.where("n < need")).withColumn("n", F.lit(1))
+    tied = summarize(pairs.unionByName(in_large), ["item", "other", "need"], n="sum(n)").where("n >= need")
+    return tied.selectExpr("least(item, other) AS low", "greatest(item, other) AS high")
+
+
+def _ties_by_large_baskets(baskets: Baskets, items: DataFrame, min_shared: int) -> DataFrame:
+    """Tie alike items to their leader, and pair the leaders alone."""
+    led = _with_leaders(items.where("n_large >= need"), ["basket_set", "need"])
+    leaders = store_baskets(_holding_any(baskets.large, led.where("item = leader")))
+    tied = _with_needs(shared_pairs(leaders, min_shared), items).where("n >= need")
+    return tied.select("item_a", "item_b").union(led.where("leader < item").select("leader", "item"))
+
+
+def _with_needs(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    for side in "ab":
+        own = items.selectExpr(*(f"{name} AS {name}_{side}" for name in ("item", "need", "n_large")))
+        pairs = balanced_join(pairs, own, [f"item_{side}"], "inner")
+    return pairs.selectExpr("*", "greatest(need_a, need_b) AS need")
+
+
+def _partner_counts_with_large(baskets: Baskets) -> DataFrame:
+    """Add up an item's largest basket, what its other large ones hold beyond that, and what only small ones add.
+
+    Items that are in the same large baskets have a leader, which stands for them in the first two parts.
+    """
+    sets = materialize(_large_basket_sets(baskets.large), "basket-sets")
+    led = _with_leaders(sets, ["basket_set"]).selectExpr("*", "basket_set.largest.basket AS largest")
+    leaders = led.where("item = leader").select("item", "leader", "largest", "n_alike")
+    held = materialize(balanced_join(baskets.large, leaders, ["item"], "inner"), "leader-holdings")
+    in_largest = held.selectExpr("basket AS largest", "leader AS other")
+
+    others = held.selectExpr("basket", "leader AS other", "n_alike")
+    lesser = held.where("basket != largest").select("basket", "leader", "largest")
+    met = balanced_join(lesser, others, ["basket"], "inner", many_to_many=True).drop("basket").distinct()
+    beyond = materialize(met.join(in_largest, ["largest", "other"], "left_anti"), "beyond-largest")
+    parts = held.where("basket = largest").select("leader", "size").union(beyond.select("leader", "n_alike"))
+    reach = materialize(summarize(parts, ["leader"], n="sum(size) - 1"), "large-partners")
+
+    pairs = _meetings_in_rows(baskets.small).distinct()
+    pairs = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
+    pairs = balanced_join(pairs, led.select("item", "leader", "largest"), ["item"], "left")
+    pairs = balanced_join(pairs, led.selectExpr("item AS other", "leader AS other_leader"), ["other"], "left")
+    pairs = pairs.selectExpr("item", "leader", "largest", "other_leader AS other")
+    pairs = materialize(count_by_key(pairs, *pairs.columns), "small-partners")
+    pairs = balanced_join(pairs, in_largest.selectExpr("*", "true AS is_in_largest"), ["largest", "other"], "left")
+    pairs = balanced_join(pairs, beyond.select("leader", "other", "n_alike"), ["leader", "other"], "left")
+
+    through_small = pairs.where("is_in_largest IS NULL AND n_alike IS NULL").select("item", "n")
+    through_large = balanced_join(led, reach, ["leader"], "inner").select("item", "n")
+    everyone = baskets.item_counts.selectExpr("item", "0L AS n")
+    return summarize(everyone.union(through_small).union(through_large), ["item"], n_partners="sum(n)")
+
+
 def _count_with_large(meetings: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
     """(item_a, item_b, n) from the meetings in small baskets and the holdings of large ones.
 

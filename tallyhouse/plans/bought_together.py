@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import concurrently
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.baskets import Baskets, frequent_sets, partner_counts, shared_pairs, store_baskets
+from tallyhouse.operators.baskets import (
+    Baskets,
+    frequent_sets,
+    partner_counts,
+    shared_pairs,
+    spanning_ties,
+    store_baskets,
+)
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.pagerank import basket_pagerank
@@ -51,8 +58,7 @@ def product_groups(order_lines: DataFrame, min_orders: int = 2, one_in: int = 10
     A group holds all products joined by chains of ties.
     """
     orders = order_baskets(order_lines)
-    ties = shared_pairs(orders, min_orders).where(f"n * {one_in:d} >= greatest(n_a, n_b)")
-    roots = component_roots(ties.selectExpr("item_a AS low", "item_b AS high")).toDF("product_id", "group_id")
+    roots = component_roots(spanning_ties(orders, min_orders, one_in)).toDF("product_id", "group_id")
 
     members = orders.item_counts.selectExpr("item AS product_id").join(roots, "product_id", "left")
     members = members.selectExpr("product_id", "coalesce(group_id, product_id) AS group_id")

@@ -55,6 +55,15 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(_plain, rows), key=_sort_key)
 
 
+def components_of(nodes, links) -> dict:
+    """For each node, the least node that the links connect it to, found the plain way."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     relation = connect(data_dir).sql(sql)

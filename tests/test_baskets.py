@@ -7,12 +7,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyhouse.operators.baskets import frequent_sets, partner_counts, shared_pairs, store_baskets
+from tallyhouse import scratch
+from tallyhouse.models.recommendations import recommend
+from tallyhouse.operators.baskets import frequent_sets, partner_counts, shared_pairs, spanning_ties, store_baskets
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.pagerank import basket_pagerank
+from tallyhouse.plans.bought_together import order_baskets, product_groups
 from tallyhouse.queries.baskets import product_centrality
 from tests.building import table
-from tests.comparing import in_order, rows_of, run_sql
+from tests.comparing import components_of, in_order, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +73,45 @@ def test_a_basket_with_five_billion_pairs(spark):
     assert rows_of(partner_counts(baskets).groupBy("n_partners").count()) == [(2, 1), (99_999, 99_998), (100_000, 2)]
 
 
+@pytest.mark.parametrize(("min_shared", "one_in"), [(2, 2), (4, 3)])
+def test_spanning_ties_connect_what_all_ties_connect(spark, baskets, contents, min_shared, one_in):
+    held = Counter(item for items in contents for item in items)
+    pairs = subsets(contents, 2).items()
+    ties = [(a, b) for (a, b), n in pairs if n >= min_shared and n * one_in >= max(held[a], held[b])]
+    spanning = rows_of(spanning_ties(baskets, min_shared, one_in))
+    assert ties and set(spanning) <= set(ties)
+    assert components_of(held, spanning) == components_of(held, ties)
+
+
+@pytest.fixture
+def two_huge_orders(spark, monkeypatch):
+    """Orders of 20,000 products with sparse ids, of which they share 15,000. No scratch table may be far larger."""
+    store = scratch._store
+
+    def store_if_small(rows, path):
+        assert (stored := store(rows, path)).count() <= 300_000
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_if_small)
+    orders = "filter(array(if(id < 20000, 1, 0), if(id >= 5000, 2, 0), 11 + id div 2 * 5), order_id -> order_id > 0)"
+    return spark.range(25_000).selectExpr(
+        f"explode({orders}) AS sales_order_id", "1000 * id AS product_id", "1 AS order_qty"
+    )
+
+
+def test_groups_of_two_huge_orders(two_huge_orders):
+    assert rows_of(product_groups(two_huge_orders).groupBy("group_size").count()) == [(2, 10_000), (15_000, 15_000)]
+
+
+def test_partners_in_two_huge_orders(two_huge_orders):
+    counts = partner_counts(order_baskets(two_huge_orders)).groupBy("n_partners").count()
+    assert rows_of(counts) == [(19_999, 10_000), (24_999, 15_000)]
+
+
+def test_suggestions_from_two_huge_orders(two_huge_orders):
+    assert recommend(two_huge_orders).rows.where("product_id != suggested_id").count() == 5 * 25_000
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = Random(7).sample(range(1000, 1100), 100)
     links = [*pairwise(chain), *((50, leaf) for leaf in range(20, 40)), *pairwise([-1, 3, 2, 4, -1])]
