@@ -2,52 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import JobError
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.sizing import partitions_for
 from tallyhouse.plans.sales_report import sold_lines
-from tallyhouse.scratch import pin_partitions
+from tallyhouse.scratch import materialize_and_measure
 
 _FEATURES = ("log_lines", "log_qty", "log_price")
 
 # Logarithms are summed as whole multiples of 2^-52, which makes their means independent of row order.
 _LOG_UNITS = 2**52
 
-# Once no centre moves by more standard deviations than this, under 1% of the products still change segment.
-_SETTLED = 0.02
+# Scaled measures are whole multiples of this part of a standard deviation, so the centres are exact sums as well.
+_UNITS = 2**20
 
+_SEED_PRODUCTS = 1000
+_SEED_STEPS = 30
 
-def segment_products(order_lines: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
+# The segments are settled once at most this share of the products is nearer to the mean of another one.
+_SETTLED = 0.01
+
+
+def segment_products(order_lines: DataFrame, n_segments: int = 8, max_steps: int = 200) -> DataFrame:
     """Each sold product's frequency, typical quantity and typical price, and its k-means ``segment_no``.
 
-    The three measures are logarithms, scaled to variance 1 so that none outweighs the others.
+    The three measures are logarithms, scaled to variance 1 so that none outweighs the others. Every step of k-means is
+    one exact aggregate over all products, so the result does not depend on how the rows are partitioned.
+
+    Raises:
+        JobError: The segments have not settled after ``max_steps``.
     """
-    profiles = pin_partitions(_profiles(order_lines))
-    spreads = profiles.selectExpr(*(f"stddev_pop({name})" for name in _FEATURES)).first()
+    spread_of = {name: f"stddev_pop({name})" for name in _FEATURES}
+    profiles, spreads = materialize_and_measure(_profiles(order_lines), "profiles", **spread_of)
     # Seven digits are plenty for a scale, and they hide the order in which the variances were merged.
-    scaled = [f"{name} / {spread:.6e}" for name, spread in zip(_FEATURES, spreads) if spread]
+    scaled = [f"bigint({name} / {spread:.6e} * {_UNITS})" for name, spread in spreads.items() if spread]
     if not scaled:
         return profiles.selectExpr("*", "1 AS segment_no")
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=_SETTLED).fit(points)
-    return model.transform(points).selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
+    points = profiles.selectExpr("*", f"array({', '.join(scaled)}) AS point")
+    sums = f"array({', '.join(f'sum(point[{axis}])' for axis in range(len(scaled)))})"
+
+    centres, before = _first_centres(points, n_segments), "-1"
+    for _ in range(max_steps):
+        nearest = _nearest(centres)
+        placed = points.selectExpr("point", f"{nearest} AS segment", f"segment != {before} AS has_moved")
+        segments = summarize(placed, ["segment"], n="count(*)", n_moved="count_if(has_moved)", sums=sums).collect()
+        if sum(row.n_moved for row in segments) <= _SETTLED * sum(row.n for row in segments):
+            return points.selectExpr(*profiles.columns, f"{before} + 1 AS segment_no")
+        for row in segments:
+            centres[row.segment] = np.array(row.sums) / row.n
+        before = nearest
+    raise JobError(f"the segments did not settle in {max_steps} steps")
+
+
+def _first_centres(points: DataFrame, n_segments: int) -> np.ndarray:
+    """Where the steps start: k-means++ on a fixed number of different points, chosen by the hash of a product's id."""
+    different = summarize(points, ["point"], product_id="min(product_id)")
+    chosen = different.orderBy(F.xxhash64("product_id")).limit(_SEED_PRODUCTS).collect()
+    seeds, random = np.array([row.point for row in chosen], float), np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((seeds[:, None] - centres) ** 2).sum(axis=2)
+
+    centres = seeds[:1].copy()
+    while len(centres) < min(n_segments, len(seeds)):
+        remoteness = distances(centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(seeds, p=remoteness / remoteness.sum())])
+    for _ in range(_SEED_STEPS):
+        nearest = distances(centres).argmin(axis=1)
+        for segment in set(nearest):
+            centres[segment] = seeds[nearest == segment].mean(axis=0)
+    return centres
+
+
+def _nearest(centres: np.ndarray) -> str:
+    """SQL for the number, from 0, of the centre that is nearest to ``point``."""
+    squares = (" + ".join(f"pow(point[{i}] - {x!r}D, 2)" for i, x in enumerate(each)) for each in centres.tolist())
+    options = ", ".join(f"struct({square} AS distance, {number} AS number)" for number, square in enumerate(squares))
+    return f"array_min(array({options})).number"
 
 
 def _profiles(order_lines: DataFrame) -> DataFrame:
-    """The measures per product, in a fixed layout because k-means draws its first centres by position."""
-    sold = sold_lines(order_lines).where("unit_price > 0")
-    profiles = summarize(
-        sold,
+    return summarize(
+        sold_lines(order_lines).where("unit_price > 0"),
         ["product_id"],
         log_lines="ln(count(*))",
         log_qty=_mean_log("order_qty"),
         log_price=_mean_log("unit_price"),
     )
-    return profiles.repartition(partitions_for(profiles), "product_id").sortWithinPartitions("product_id")
 
 
 def _mean_log(column: str) -> str:

@@ -1,25 +1,35 @@
-"""Topics in the text files, learned by latent Dirichlet allocation."""
+"""Topics in the text files, learned by latent Dirichlet allocation with batch variational steps (Blei et al., 2003)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import bare_words
-from tallyhouse.scratch import materialize
-from tallyhouse.sinks.tables import empty_table
+from tallyhouse.operators.aggregates import count_by_key, summarize
+from tallyhouse.operators.ordering import top_k
+from tallyhouse.operators.text import with_word_counts
+from tallyhouse.scratch import materialize_and_measure
 
-# Words in more than this share of the files are function words, and say nothing about a topic.
-_MAX_FILE_SHARE = 0.1
-_MIN_FILES = 3
+# A few files, their mixes, and the weight of each of their words parted among the topics.
+Inferred = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+Inference = Callable[[Iterator[pa.RecordBatch]], Iterator[Inferred]]
 
-# Training takes this many steps. Together they draw as many files as there are, and more from a small corpus.
-_STEPS = 12
-_MIN_FILES_PER_STEP = 1000
+_MIX_PRIOR = 0.1
+
+# Each topic spreads this much of its weight evenly over all slots. A fixed prior instead would starve small topics.
+_SMOOTHING = 0.3
+
+_STEPS_PER_FILE = 8
+_FILES_PER_BATCH = 128
+
+# Weights are summed as whole multiples of 2^-20, which makes the topics independent of how the files are partitioned.
+_UNITS = 2**20
 
 
 @dataclass(frozen=True)
@@ -27,7 +37,7 @@ class Topics:
     """Learned topics, numbered from 1.
 
     Attributes:
-        words: (topic_no, word, share) for each topic's leading words, with their share of its occurrences.
+        words: (topic_no, word, share) for each topic's leading words, with their share of its weight.
         mixes: (topic_no, file_id, share) for every file and topic. A file's shares add up to 1.
     """
 
@@ -41,40 +51,109 @@ class Topics:
 
 
 def learn_topics(
-    text_files: DataFrame, n_topics: int = 12, n_words: int = 10, vocabulary_size: int = 5000, seed: int = 1
+    text_files: DataFrame, n_topics: int = 12, n_words: int = 10, n_slots: int = 2**16, n_steps: int = 12
 ) -> Topics:
-    """Fit topics with the online variational method (Hoffman et al., 2010) and apply them to every file.
+    """Fit topics to every word of every file, and give each file its mix. A file without words gets equal shares.
 
-    The model knows the ``vocabulary_size`` most frequent words that are not function words, which bounds its
-    size. A file without any of them gets equal shares. If no word recurs, there are no topics.
+    The more files hold a word, the less it weighs, so function words steer little. Each step reads all files.
+
+    Args:
+        n_slots: Words are hashed into this many slots, which bounds the model whatever the vocabulary.
     """
-    spark = text_files.sparkSession
-    tokens = text_files.selectExpr("file_id", f"{bare_words('body')} AS tokens")
-    n_files = text_files.count()
-    most_files = max(_MAX_FILE_SHARE * n_files, 10 * _MIN_FILES)
-    counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=_MIN_FILES, maxDF=most_files
-    ).fit(tokens)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return Topics(
-            words=empty_table(spark, "topic_no int, word string, share double"),
-            mixes=empty_table(spark, "topic_no int, file_id bigint, share double"),
-        )
-
-    counts = materialize(counter.transform(tokens).drop("tokens"), "file-word-counts")
-    step_share = min(max(1 / _STEPS, _MIN_FILES_PER_STEP / n_files), 1.0)
-    model = LDA(k=n_topics, seed=seed, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=2.0).fit(counts)
-
-    leaders = model.describeTopics(n_words).selectExpr("topic", "inline(arrays_zip(termIndices, termWeights))")
-    spelled = IndexToString(inputCol="termIndices", outputCol="word", labels=vocabulary).transform(leaders)
-    shares = f"if(array_max(shares) > 0, shares, array_repeat(1 / {n_topics:d}, {n_topics:d}))"
-    mixes = (
-        model.transform(counts)
-        .select("file_id", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("file_id", f"posexplode({shares}) AS (topic, share)")
-    )
-    return Topics(
-        words=spelled.selectExpr("topic + 1 AS topic_no", "word", "termWeights AS share"),
-        mixes=mixes.selectExpr("topic + 1 AS topic_no", "file_id", "share"),
+    counted = with_word_counts(text_files.selectExpr("file_id", f"{bare_words('body')} AS words"), "words")
+    slots = f"transform(words.word, word -> int(pmod(xxhash64(word), {n_slots:d}))) AS slots"
+    files = counted.selectExpr("file_id", "words.word AS words", "words.n AS counts", slots)
+    files, measured = materialize_and_measure(files, "file-word-counts", n="count(*)")
+    salience = _salience(files, measured["n"], n_slots)
+
+    slot_weights = np.random.default_rng(1).exponential(size=(n_slots, n_topics))
+    for _ in range(n_steps):
+        slot_weights = _step(files.select("counts", "slots"), _inference(slot_weights, salience), slot_weights.shape)
+    infer = _inference(slot_weights, salience)
+    return Topics(_leading_words(files, infer, n_topics, n_words), _mixes(files.drop("words"), infer, n_topics))
+
+
+def _salience(files: DataFrame, n_files: int, n_slots: int) -> np.ndarray:
+    """A weight above 0 for each slot. It is low if most files use the slot, or too few to tie files together."""
+    used = count_by_key(files.selectExpr("explode(array_distinct(slots)) AS slot"), "slot").toArrow()
+    n_holders = np.ones(n_slots)
+    n_holders[used["slot"].to_numpy()] = used["n"].to_numpy()
+    return (1 - np.log(n_holders) / np.log(n_files + 2)) * n_holders / (n_holders + 3)
+
+
+def _inference(slot_weights: np.ndarray, salience: np.ndarray) -> Inference:
+    """The function that tasks apply. It is a closure so that it travels to executors that lack this package."""
+
+    def discounted(weights: np.ndarray) -> np.ndarray:
+        """Close to exp(digamma(weights)), the expected logarithm under a Dirichlet distribution."""
+        return np.where(weights > 1, weights - 0.5, weights**2 / 2)
+
+    shares = slot_weights / np.maximum(slot_weights.sum(axis=0), 1 / _UNITS)
+    likelihoods = (shares + _SMOOTHING / len(shares)).astype(np.float32)
+
+    def infer(files: pa.RecordBatch) -> Inferred:
+        slots, lengths = files["slots"].flatten().to_numpy(), files["slots"].value_lengths().to_numpy()
+        weights = np.sqrt(files["counts"].flatten().to_numpy()) * salience[slots]
+        starts, of_words = (np.cumsum(lengths) - lengths)[lengths > 0], likelihoods[slots]
+        mixes = np.ones((len(files), likelihoods.shape[1]))
+        for _ in range(_STEPS_PER_FILE):
+            parts = of_words * np.repeat(discounted(mixes), lengths, axis=0)
+            parts *= (weights / parts.sum(axis=1))[:, None]
+            mixes[lengths > 0] = np.add.reduceat(parts, starts) + _MIX_PRIOR
+        return files, mixes / mixes.sum(axis=1, keepdims=True), np.ceil(parts * _UNITS).astype(np.int64)
+
+    return lambda batches: (
+        infer(batch.slice(first, _FILES_PER_BATCH))
+        for batch in batches
+        for first in range(0, len(batch), _FILES_PER_BATCH)
     )
+
+
+def _step(files: DataFrame, infer: Inference, shape: tuple[int, int]) -> np.ndarray:
+    """The weight that the files give each slot in each topic. A task hands on one row for each slot that it met."""
+    topics = _topic_columns(shape[1])
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for some, _, parts in infer(batches):
+            np.add.at(sums, some["slots"].flatten().to_numpy(), parts)
+        met = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([met, *sums[met].T], ["slot", *topics])
+
+    partial = files.mapInArrow(sum_partition, ", ".join(f"{name} long" for name in ("slot", *topics)))
+    totals = summarize(partial, ["slot"], **{name: f"sum({name})" for name in topics}).toArrow()
+    slots, *sums = map(np.asarray, totals.columns)
+    slot_weights = np.zeros(shape)
+    slot_weights[slots] = np.column_stack(sums) / _UNITS
+    return slot_weights
+
+
+def _leading_words(files: DataFrame, infer: Inference, n_topics: int, n_words: int) -> DataFrame:
+    """Sum the weights once more, by word instead of by slot, and keep each topic's heaviest words."""
+    topics = _topic_columns(n_topics)
+
+    def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, _, parts in infer(batches):
+            yield pa.record_batch([some["words"].flatten(), *parts.T], ["word", *topics])
+
+    parted = files.mapInArrow(by_word, ", ".join(["word string", *(f"{name} long" for name in topics)]))
+    words = summarize(parted, ["word"], **{name: f"sum({name})" for name in topics})
+    totals = {name: f"double(sum(CAST({name} AS decimal(20,0))))" for name in topics}
+    words, totals = materialize_and_measure(words, "topic-words", **totals)
+    shares = ", ".join(f"{number}, {name} / {totals[name] or 1.0!r}D" for number, name in enumerate(topics, 1))
+    stacked = words.selectExpr("word", f"stack({n_topics:d}, {shares}) AS (topic_no, share)")
+    return top_k(stacked, ["topic_no"], [F.desc("share"), "word"], n_words, "rank").select("topic_no", "word", "share")
+
+
+def _mixes(files: DataFrame, infer: Inference, n_topics: int) -> DataFrame:
+    def by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, mixes, _ in infer(batches):
+            rows, topics = np.divmod(np.arange(len(some) * n_topics, dtype=np.int32), n_topics)
+            file_ids = some["file_id"].take(rows)
+            yield pa.record_batch({"topic_no": topics + 1, "file_id": file_ids, "share": mixes.ravel()})
+
+    return files.mapInArrow(by_file, "topic_no int, file_id long, share double")
+
+
+def _topic_columns(n_topics: int) -> list[str]:
+    return [f"topic_{number}" for number in range(1, n_topics + 1)]

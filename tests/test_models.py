@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import JobError
 from tallyhouse.models.classifiers import predict_folders, predict_subcategories
 from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.recommendations import recommend
@@ -14,6 +15,7 @@ from tallyhouse.models.segments import segment_products
 from tallyhouse.models.topics import learn_topics
 from tallyhouse.queries import models
 from tallyhouse.queries.common_sql import WITH_SALES
+from tallyhouse.settings import session_settings
 from tallyhouse.sources.tables import read_table, read_tables, read_texts
 from tests.building import table
 from tests.comparing import in_order, rows_of, run_sql
@@ -126,6 +128,20 @@ def test_segments_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
     assert rows_of(segment_products(lines.repartition(5))) == rows_of(segment_products(lines))
 
 
+def test_segments_do_not_depend_on_the_number_of_partitions(spark, sample_data):
+    def segments(n_partitions):
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, {**unmerged, "spark.sql.shuffle.partitions": str(n_partitions)}):
+            return rows_of(models.product_segments(spark, str(sample_data / "sf0.01")))
+
+    assert segments(4) == segments(8) == segments(200)
+
+
+def test_segments_that_do_not_settle_are_refused(spark, awkward_dir):
+    with pytest.raises(JobError, match="did not settle"):
+        segment_products(read_table(spark, awkward_dir, "order_details"), max_steps=1)
+
+
 def test_products_that_sell_alike_form_one_segment(spark):
     lines = spark.range(3).selectExpr("id AS product_id", "1 AS order_qty", "1.0 AS unit_price")
     assert rows_of(segment_products(lines)) == [(product, 0.0, 0.0, 0.0, 1) for product in range(3)]
@@ -174,6 +190,21 @@ def test_topics_part_two_vocabularies(spark):
     assert sum(pair in themes for pair in leading) >= 0.98 * len(bodies)
 
 
+def test_topics_that_only_the_rarer_words_carry_are_found_however_the_files_are_partitioned(spark):
+    draw = Random(9)
+    common = [f"c{n}" for n in range(5500)]
+    themes = [[f"{theme}{n}" for n in range(1000)] for theme in "xy"]
+    files = [draw.sample(common, 1500) + draw.sample(themes[file_id % 2], 200) for file_id in range(200)]
+    most_frequent = Counter(word for words in files for word in words).most_common(5000)
+    assert all(word.startswith("c") for word, _ in most_frequent)
+
+    bodies = table(spark, "file_id bigint, body string", enumerate(map(" ".join, files)))
+    results = [learn_topics(bodies.repartition(n_partitions), n_topics=2) for n_partitions in (2, 5)]
+    assert rows_of(results[0].as_table()) == rows_of(results[1].as_table())
+    leading = {(file_id % 2, topic) for topic, file_id, share in rows_of(results[0].mixes) if share > 0.5}
+    assert leading in ({(0, 1), (1, 2)}, {(0, 2), (1, 1)})
+
+
 def test_every_awkward_file_has_a_mix_of_topics(spark, awkward_dir):
     result = models.text_topics(spark, awkward_dir)
     mixes = dict(rows_of(result.where("kind = 'file_mix'").groupBy("file_id").sum("share")))
