@@ -36,11 +36,14 @@ def category_rollup(order_lines: DataFrame, products: DataFrame, subcategories:
     parents = build_lookup(subcategories.where("subcategory_id > 0"), "subcategory_id", "category_id")
     placed = default_optional_key(per_subcategory.join(parents, "subcategory_id", "left"), "category_id")
     measures = ["n_products", "total_qty", "total_amount"]
-    rolled_up = placed.rollup("category_id", "subcategory_id").agg(
+    # A rollup of nothing has no overall row. This line of zeros gives it one, and its own finer rows are dropped.
+    zeros = order_lines.sparkSession.sql(f"SELECT {', '.join(f'0 AS {name}' for name in measures)}")
+    rolled_up = placed.unionByName(zeros, allowMissingColumns=True).rollup("category_id", "subcategory_id").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category' ELSE 'all' END AS grain"),
         *(F.expr(f"sum({name}) AS {name}") for name in measures),
     )
-    return amounts_as_doubles(rolled_up.select("grain", "category_id", "subcategory_id", *measures))
+    real = rolled_up.where("grain = 'all' OR n_products > 0")
+    return amounts_as_doubles(real.select("grain", "category_id", "subcategory_id", *measures))
 
 
 def top_products(order_lines: DataFrame, products: DataFrame, subcategories: DataFrame, k: int = 10) -> DataFrame:

@@ -71,12 +71,13 @@ SELECT *, (sum(coalesce(order_qty, 0)) OVER (PARTITION BY product_id ORDER BY se
 FROM numbered"""
 
 CATEGORY_SALES_ROLLUP = f"""{WITH_SALES}
-SELECT ['subcategory', 'category', 'all'][1 + grouping(category_id) + grouping(subcategory_id)] AS grain,
-       category_id, subcategory_id, count(DISTINCT product_id) AS n_products, {TOTALS}
-FROM (SELECT product_id, order_qty, line_total, subcategory_id,
-             if(subcategory_id = 0, 0, coalesce(category_id, 0)) AS category_id
-      FROM counted JOIN placed USING (product_id) LEFT JOIN lookup USING (subcategory_id))
-GROUP BY ROLLUP (category_id, subcategory_id) HAVING count(*) > 0"""
+SELECT * REPLACE (coalesce(total_qty, 0) AS total_qty, coalesce(total_amount, 0) AS total_amount) FROM (
+    SELECT ['subcategory', 'category', 'all'][1 + grouping(category_id) + grouping(subcategory_id)] AS grain,
+           category_id, subcategory_id, count(DISTINCT product_id) AS n_products, {TOTALS}
+    FROM (SELECT product_id, order_qty, line_total, subcategory_id,
+                 if(subcategory_id = 0, 0, coalesce(category_id, 0)) AS category_id
+          FROM counted JOIN placed USING (product_id) LEFT JOIN lookup USING (subcategory_id))
+    GROUP BY ROLLUP (category_id, subcategory_id))"""
 
 TOP_PRODUCTS_PER_SUBCATEGORY = f"""{WITH_SALES}
 SELECT subcategory_id,
