@@ -34,7 +34,7 @@ def edited(draw: Random, text: str, n_edits: int) -> str:
 def tricky_texts(draw: Random, n_texts: int) -> list[str]:
     """Short texts of the things that tokenizers treat specially, in any order."""
     spaces = [*"      \n\t\r\x1c\x85\u00a0\u2003\u3000▁", "  "]
-    others = ["a", "b", "the", "'s", "12", "?!", "é", "Á", "語", "😀", "\x00", "<s>", "<unk>", "<0x41>", "<|endoftext|>"]
+    others = "a b the 's 12 ?! é Á 語 😀 \x00 <s> <unk> <0x41> <|endoftext|>".split()
     return ["".join(draw.choices(spaces + others, k=draw.randint(1, 20))) for _ in range(n_texts)]
 
 

@@ -72,7 +72,8 @@ def test_odd_documents_and_odd_items(spark, either_scale):
     clean = [row for row in ODD_ROWS if row not in leaky]
     docs = documents(spark, ODD_ROWS + leaky)
     flagged = [(9004, True, 2, 3, 1.0), (9004, True, 2, 3, 1.0), (None, True, 2, 3, 1.0), (8, True, 1, None, 1.0)]
-    assert rows_of(flag_contamination(docs, items)) == in_order(flagged + [(key, False, 0, None, 0) for key, _ in clean])
+    unflagged = [(doc_id, False, 0, None, 0) for doc_id, _ in clean]
+    assert rows_of(flag_contamination(docs, items)) == in_order(flagged + unflagged)
     assert rows_of(drop_contaminated(docs, items)) == rows_of(documents(spark, clean))
 
 

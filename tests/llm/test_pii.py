@@ -57,7 +57,8 @@ def test_pseudonyms_are_valid_values_in_the_same_layout(spark):
 
 
 def test_equal_values_stay_linked_across_documents_and_layouts_but_not_secrets(spark):
-    texts = ["4111111111111111", "4111 1111 1111 1111", "2024-02-29T10:00", "29.02.2024", "+15555550123", "555-555-0123"]
+    cards, dates = ["4111111111111111", "4111 1111 1111 1111"], ["2024-02-29T10:00", "29.02.2024"]
+    texts = [*cards, *dates, "+15555550123", "555-555-0123"]
     card, spaced, iso, dotted, international, local = pseudonyms = rewritten(spark, texts)
     assert card == spaced.replace(" ", "")
     assert iso[:10].split("-") == dotted.split(".")[::-1]
@@ -82,7 +83,8 @@ def test_the_secret_restores_every_text(spark):
     rows = [*ODD_ROWS, (1, "; ".join(value for _, value, _ in VALUES) + " 2023-02-29"), (2, days)]
     hidden = materialize(pseudonymize(documents(spark, rows), SECRET), "hidden")
     assert rows_of(hidden.where("n_replaced > 0").select("doc_id", "n_replaced")) == [(1, len(VALUES)), (2, 755)]
-    assert rows_of(restore(hidden, SECRET).select("doc_id", "text")) == in_order((key, text or "") for key, text in rows)
+    restored = restore(hidden, SECRET).select("doc_id", "text")
+    assert rows_of(restored) == in_order((doc_id, text or "") for doc_id, text in rows)
 
 
 def test_the_plan_has_no_shuffle_and_no_python(spark):

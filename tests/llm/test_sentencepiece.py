@@ -10,7 +10,7 @@ from tokenizers import normalizers
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.sentencepiece_codec import decode_documents, encode_documents
-from tallyhouse.llm.sentencepiece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, SentencePieceModel
+from tallyhouse.llm.sentencepiece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, SentencePieceModel
 from tests.building import table
 from tests.comparing import in_order, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, tricky_texts
@@ -38,8 +38,8 @@ def message(*fields: tuple[int, object]) -> bytes:
 
 def write_unigram_model(path: Path, byte_fallback: bool, model_type: int = UNIGRAM) -> str:
     """A small model whose pieces and scores are made up."""
-    scores = {"▁": -2.1, "a": -3.03, "b": -3.2, "▁a": -2.51, "ab": -4.07, "▁ab": -7.3, "the": -5.0, "▁the": -3.37}
-    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
+    scores = {"▁": -2.1, "a": -3.03, "b": -3.2, "▁a": -2.51, "ab": -4.07, "▁ab": -7.3, "▁the": -3.37}
+    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("<|endoftext|>", 0.0, USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
     entries = ((1, message((1, piece.encode()), (2, score), (3, kind))) for piece, score, kind in pieces)
@@ -74,9 +74,11 @@ def test_a_unigram_model_that_removes_extra_white_space(spark, tmp_path, byte_fa
 
 def test_a_rebuilt_tokenizer_that_differs_is_noticed(spark, model_file, monkeypatch):
     faithful = SentencePieceModel._normalizer
-    monkeypatch.setattr(
-        SentencePieceModel, "_normalizer", lambda model: normalizers.Sequence([normalizers.Lowercase(), faithful(model)])
-    )
+
+    def lower_casing(model):
+        return normalizers.Sequence([normalizers.Lowercase(), faithful(model)])
+
+    monkeypatch.setattr(SentencePieceModel, "_normalizer", lower_casing)
     encoded = encode_documents(documents(spark, [(1, "all small"), (2, "one Capital")]), model_file)
     verdicts = encoded.selectExpr("doc_id", "has_parity", "round_trips", "array_min(ids) > 0")
     assert rows_of(verdicts) == [(1, True, True, True), (2, False, False, True)]
