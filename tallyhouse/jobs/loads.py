@@ -9,7 +9,7 @@ from tallyhouse.errors import OutputError
 from tallyhouse.operators.joins import restrict_to
 from tallyhouse.operators.lookups import default_optional_key, last_value
 from tallyhouse.sinks.tables import AppendTable
-from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines, needs_rejects
 from tallyhouse.sources.feeds import Sifted, sift, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, Layout
 from tallyhouse.sources.lines import read_lines, reading_order
@@ -57,13 +57,13 @@ def load_lookup(
     on_bad_lines: BadLineHandler = fail_on_bad_lines,
 ) -> DataFrame:
     """Two fields of side files of any size as a lookup in which the last line wins: (key, value, n_lines)."""
-    return accept(sift_lookup(read_lines(spark, path), layout, key, value), on_bad_lines)
+    return accept(sift_lookup(read_lines(spark, path), layout, key, value, needs_rejects(on_bad_lines)), on_bad_lines)
 
 
-def sift_lookup(lines: DataFrame, layout: Layout, key: str, value: str) -> Sifted:
+def sift_lookup(lines: DataFrame, layout: Layout, key: str, value: str, with_rejects: bool) -> Sifted:
     """The rows of ``load_lookup`` and the lines that lack either field."""
-    winner = {value: last_value(value, reading_order(lines))}
-    return sift_and_summarize(lines, layout.requiring_only(key, value), [key], **winner, n_lines="count(*)")
+    winner = {value: last_value(value, reading_order(lines)), "n_lines": "count(*)"}
+    return sift_and_summarize(lines, layout.requiring_only(key, value), [key], with_rejects, **winner)
 
 
 def _load(rows: DataFrame, table: AppendTable) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.plans.sales_breakdowns import LINE_PRECEDENCE, current_order_lin
 from tallyhouse.plans.sales_report import IS_REPORTED, amounts_as_doubles, product_totals
 from tallyhouse.sinks.tables import AppendTable
 from tallyhouse.sinks.upserts import UpsertTable
-from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, accept, fail_on_bad_lines, needs_rejects
 from tallyhouse.sources.feeds import sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, Layout
 from tallyhouse.sources.lines import with_file_name
@@ -116,7 +116,7 @@ def add_order_files(lines: DataFrame, path: str, on_bad_lines: BadLineHandler =
     named = with_file_name(lines)
     new_files = _register_new_files(named, f"{path}/files", version)
     new_lines = balanced_join(named, new_files, ["file_name"], "inner").select(*lines.columns)
-    added = accept(sift_order_totals(new_lines), on_bad_lines)
+    added = accept(sift_order_totals(new_lines, needs_rejects(on_bad_lines)), on_bad_lines)
     table.add(added.selectExpr("*", "total_qty AS added_qty"), version)
     return amounts_as_doubles(table.read().selectExpr("*", f"{IS_REPORTED} AS in_report"))
 
@@ -145,7 +145,8 @@ def _newest_delivered(
     lines: DataFrame, layout: Layout, key: str, precedence: Sequence[str], on_bad_lines: BadLineHandler
 ) -> DataFrame:
     """Per key, the ``precedence`` fields of the valid line that is greatest by them."""
-    feed = sift_and_summarize(lines, layout, [key], newest=f"max(struct({quoted(*precedence)}))")
+    newest = f"max(struct({quoted(*precedence)}))"
+    feed = sift_and_summarize(lines, layout, [key], needs_rejects(on_bad_lines), newest=newest)
     return accept(feed, on_bad_lines).select(key, "newest.*")
 
 

@@ -17,7 +17,7 @@ from tallyhouse.plans.catalog import DESCRIPTION, count_descriptions, name_subca
 from tallyhouse.plans.sales_report import TOTALS, product_totals, text_report
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.text import TEXT_PARTS, write_report
-from tallyhouse.sources.bad_lines import BadLineHandler, accept_all, fail_on_bad_lines
+from tallyhouse.sources.bad_lines import BadLineHandler, accept_all, fail_on_bad_lines, needs_rejects
 from tallyhouse.sources.feeds import Sifted, sift_and_summarize
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.lines import read_lines
@@ -48,10 +48,11 @@ def run_sales_report(
         OutputError: ``output`` overlaps an input, or holds something other than text output.
     """
     orders, products = _open_inputs(spark, [orders_path, products_path], output)
+    with_rejects = needs_rejects(on_bad_lines)
     feeds = concurrently(
         spark,
-        lambda: sift_order_totals(orders),
-        lambda: _sift_descriptions(products, PRODUCT_DESCRIPTIONS),
+        lambda: sift_order_totals(orders, with_rejects),
+        lambda: _sift_descriptions(products, PRODUCT_DESCRIPTIONS, with_rejects),
     )
     totals, descriptions = accept_all(feeds, on_bad_lines)
     return _publish(text_report(totals, descriptions), output, max_files)
@@ -75,11 +76,12 @@ def run_subcategory_report(
         LookupMissError: A product, sold or not, has an unlisted subcategory, and ``on_missing`` is ``fail``.
     """
     orders, products, subcategories = _open_inputs(spark, [orders_path, products_path, subcategories_path], output)
+    with_rejects = needs_rejects(on_bad_lines)
     feeds = concurrently(
         spark,
-        lambda: sift_order_totals(orders),
-        lambda: _sift_descriptions(products, PRODUCT_FEED),
-        lambda: sift_lookup(subcategories, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name"),
+        lambda: sift_order_totals(orders, with_rejects),
+        lambda: _sift_descriptions(products, PRODUCT_FEED, with_rejects),
+        lambda: sift_lookup(subcategories, SUBCATEGORY_FEED, "subcategory_id", "subcategory_name", with_rejects),
     )
     totals, descriptions, names = accept_all(feeds, on_bad_lines)
     named = name_subcategories(descriptions, names, on_missing, f"{output.rstrip('/')}-unlisted").drop("subcategory_id")
@@ -98,13 +100,13 @@ def run_report_from_tables(
     return _publish(text_report(product_totals(orders), count_descriptions(products)), output)
 
 
-def sift_order_totals(lines: DataFrame) -> Sifted:
+def sift_order_totals(lines: DataFrame, with_rejects: bool) -> Sifted:
     """(product_id, total_qty, total_amount) over the valid lines of order files, and the other lines."""
-    return sift_and_summarize(lines, ORDER_FEED, ["product_id"], **TOTALS)
+    return sift_and_summarize(lines, ORDER_FEED, ["product_id"], with_rejects, **TOTALS)
 
 
-def _sift_descriptions(lines: DataFrame, layout: Layout) -> Sifted:
-    return sift_and_summarize(lines, layout, layout.required + layout.optional_keys, n="count(*)")
+def _sift_descriptions(lines: DataFrame, layout: Layout, with_rejects: bool) -> Sifted:
+    return sift_and_summarize(lines, layout, layout.required + layout.optional_keys, with_rejects, n="count(*)")
 
 
 def _open_inputs(spark: SparkSession, inputs: list[str], output: str) -> list[DataFrame]:

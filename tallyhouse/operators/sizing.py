@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,16 +52,22 @@ class HotKeys:
         return f"if({self.is_hot}, map({entries})[{_key_hash(self.keys)}], 1)"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> HotKeys:
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    least_rows: int | None = None,
+    parse: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> HotKeys:
     """The keys that a sample shows to exceed both ``least_rows`` and a partition's share.
 
     ``least_rows`` defaults to ``spark.tallyhouse.hotKeyRows``. Fewer keys than there are shuffle partitions can
-    exceed a partition's share, which bounds what is collected.
+    exceed a partition's share, which bounds what is collected. Where ``parse`` has to derive the keys, only the sample
+    goes through it.
     """
     n_partitions = settings.shuffle_partitions(rows.sparkSession)
     least_rows = least_rows or settings.hot_key_rows(rows.sparkSession)
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / least_rows, 1.0)
-    sample = rows.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
+    sample = parse(rows.sample(fraction, seed=0)).selectExpr(f"{_key_hash(keys)} AS key_hash")
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(n_partitions + 1))
     n_sampled = counts.pop(None, 0)
     share = max(n_sampled / n_partitions, least_rows * fraction)

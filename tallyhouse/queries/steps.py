@@ -84,10 +84,14 @@ def filter_positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order feed's lines to the product feed's by a shuffle, keeping the unmatched ones."""
-    lines, products = project_sales(spark, data_dir), project_products(spark, data_dir)
     keys = ["product_id"]
-    join = joins.SaltedJoin(keys, "left", sizing.hot_keys(lines, keys), sizing.hot_keys(products, keys))
-    return join(lines, products.hint("merge"))
+
+    def hot_keys(layout: Layout) -> sizing.HotKeys:
+        raw_lines = read_archived_lines(spark, data_dir, layout.feed)
+        return sizing.hot_keys(raw_lines, keys, parse=lambda sample: valid_rows(sample, layout))
+
+    join = joins.SaltedJoin(keys, "left", hot_keys(ORDER_FEED), hot_keys(PRODUCT_DESCRIPTIONS))
+    return join(project_sales(spark, data_dir), project_products(spark, data_dir))
 
 
 def join_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

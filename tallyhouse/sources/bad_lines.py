@@ -33,6 +33,11 @@ def skip_bad_lines(rejects: DataFrame) -> None:
     """Leave rejected lines out without looking at them."""
 
 
+def needs_rejects(on_bad_lines: BadLineHandler) -> bool:
+    """Whether a handler looks at the rejected lines, so that a job has to gather and number them."""
+    return on_bad_lines is not skip_bad_lines
+
+
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     """A table of rejected lines."""
     return AppendTable(spark, path, REJECTS_SCHEMA)

@@ -14,6 +14,7 @@ from tallyhouse.functions.fields import parse_field
 from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import named_columns, summarize
 from tallyhouse.scratch import materialize
+from tallyhouse.sinks.tables import empty_table
 from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.lines import SPLIT, SPLIT_EXTENT, is_numbered, number_lines, number_some_lines, split_extents
 
@@ -79,12 +80,18 @@ def sift(lines: DataFrame, layout: Layout) -> Sifted:
     return Sifted(_valid(numbered), _rejected(numbered, layout))
 
 
-def sift_and_summarize(lines: DataFrame, layout: Layout, keys: Sequence[str], /, **aggregates: str) -> Sifted:
+def sift_and_summarize(
+    lines: DataFrame, layout: Layout, keys: Sequence[str], with_rejects: bool = True, /, **aggregates: str
+) -> Sifted:
     """``summarize`` the valid lines and find the rejects, in one pass that stores nothing else.
 
     Each rejected line rides through the aggregation as a group of its own. For scanned lines, a second grouping
-    set measures the splits, from which the rejects get their line numbers.
+    set measures the splits, from which the rejects get their line numbers. Without ``with_rejects``, both are spared
+    and no rejects are given.
     """
+    if not with_rejects:
+        summary = materialize(summarize(valid_rows(lines, layout), keys, **aggregates), layout.feed)
+        return Sifted(summary, empty_table(lines.sparkSession, REJECTS_SCHEMA))
     reject = f"nvl2(reason, struct({quoted(*lines.columns)}, reason, bad_field), NULL) AS reject"
     checked = check_lines(lines, layout).selectExpr("*", reject)
     groups = [*keys, "reject"]
