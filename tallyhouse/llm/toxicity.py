@@ -32,6 +32,9 @@ _EVIDENCE_STEP = 0.1
 
 _PENALTY = 0.05
 
+# The place of this measure in a row of evidence.
+_LARGEST_GAIN = 1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -146,9 +149,15 @@ def _calibrate(labelled: DataFrame, dictionaries: tuple[bytes, bytes]) -> tuple[
         return _LEAST_GAINS[0], np.array([0, 0, 0, 0, -np.inf])
     gains, cells, n, n_toxic = map(np.array, zip(*grid))
     rows = _with_constant(cells * _EVIDENCE_STEP)
-    fits = {gain: _fit_logistic(rows[gains == gain], n[gains == gain], n_toxic[gains == gain]) for gain in _LEAST_GAINS}
-    best = min(fits, key=lambda gain: fits[gain][1])
-    return best, fits[best][0]
+    fits = []
+    for gain in _LEAST_GAINS:
+        counts = n[gains == gain], n_toxic[gains == gain]
+        weights, loss = _fit_logistic(rows[gains == gain], *counts)
+        if weights[_LARGEST_GAIN] < 0:
+            # A dense passage must not count for less than the same words spread over the text.
+            weights, loss = _fit_logistic(rows[gains == gain] * (np.arange(len(weights)) != _LARGEST_GAIN), *counts)
+        fits.append((loss, gain, weights))
+    return min(fits)[1:]
 
 
 def _fit_logistic(rows: np.ndarray, n: np.ndarray, n_positive: np.ndarray) -> tuple[np.ndarray, float]:
