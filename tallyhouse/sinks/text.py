@@ -32,12 +32,12 @@ def write_counts(counts: DataFrame, folder: str, max_files: int | None = None) -
 def read_counts(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:
     """Word-tab-count files as (word, n), followed by the partition columns declared in ``partitions``."""
     if partitions is None:
-        lines = spark.read.text(folder)
+        lines = _as_written(spark.read.text(folder))
     elif paths.exists(spark, folder) and not paths.glob(spark, f"{folder}/*=*"):
         lines = empty_table(spark, f"value string, {partitions}")
     else:
-        lines = spark.read.schema(f"value string, {partitions}").text(folder)
-    return _as_written(lines).selectExpr(
+        lines = _as_written(spark.read.schema(f"value string, {partitions}").text(folder))
+    return lines.selectExpr(
         r"substring_index(value, '\t', 1) AS word",
         r"CAST(substring_index(value, '\t', -1) AS bigint) AS n",
         "* EXCEPT (value)",
