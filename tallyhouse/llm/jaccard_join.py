@@ -29,7 +29,10 @@ from tallyhouse.scratch import materialize, materialize_and_measure
 
 # Sets are grouped alike within a class of sizes. Each class ends at this multiple of the one before, or more.
 _CLASS_RATIO = Fraction(3, 2)
-_LEAST_SPARE_GROUPS = 12
+
+# A few percent of a set's groups are empty, and so agree with those of unrelated sets. It must be able to spare them.
+_NEEDED_PER_SPARE_GROUP = 5
+_LEAST_SPARE_GROUPS = 8
 
 _GROUPING = "struct<n_spare: long, signatures: array<long>>"
 
@@ -118,7 +121,8 @@ def _grouping(shingles: np.ndarray, sizes: np.ndarray, tops: np.ndarray, thresho
     def most_differences(smaller_size: np.ndarray) -> np.ndarray:
         return smaller_size * (threshold.denominator - threshold.numerator) // threshold.numerator
 
-    n_groups = np.where(tops > 0, most_differences(tops) + 1 + _LEAST_SPARE_GROUPS, 0)
+    n_needed = most_differences(tops) + 1
+    n_groups = np.where(tops > 0, n_needed + n_needed // _NEEDED_PER_SPARE_GROUP + _LEAST_SPARE_GROUPS, 0)
     n_spare = n_groups - 1 - most_differences(np.minimum(sizes, tops))
     owners = np.repeat(np.arange(len(sizes)), sizes)
     takes_part = np.repeat(tops > 0, sizes)
