@@ -64,7 +64,9 @@ def test_a_pair_exactly_at_the_threshold_links_at_every_size(spark):
     assert [doc_id for doc_id, *_, kept in found if not kept] == list(range(3, 78, 4))
 
 
-def test_a_mass_of_near_copies_is_compared_with_linear_work(spark, monkeypatch):
+@pytest.fixture
+def texts_compared(monkeypatch):
+    """Notes how many texts each round sends to be compared."""
     compare, n_rows = clustering._compare, []
 
     def count_and_compare(tiles, *arguments):
@@ -72,9 +74,20 @@ def test_a_mass_of_near_copies_is_compared_with_linear_work(spark, monkeypatch):
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(clustering, "_compare", count_and_compare)
+    return n_rows
+
+
+def test_a_mass_of_near_copies_is_compared_with_linear_work(spark, texts_compared):
     docs = spark.range(10_000).selectExpr("id AS doc_id", f"concat('{prose(Random(2), 60)} ', id) AS text")
     assert rows_of(drop_near_duplicates(docs).select("doc_id")) == [(0,)]
-    assert sum(n_rows) < 8 * 10_000
+    assert sum(texts_compared) < 8 * 10_000
+
+
+def test_long_unrelated_documents_are_never_compared(spark, texts_compared):
+    words = "transform(sequence(1, 3000 + 10 * id), n -> concat(id, 'w', n))"
+    docs = spark.range(150).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    assert drop_near_duplicates(docs).count() == 150
+    assert sum(texts_compared) == 0
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
