@@ -123,8 +123,14 @@ def union_tagged(tables: Mapping[int, DataFrame], tag: str = "record_type") -> D
 
 def _deal_and_copy(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     # The input partition parts identical rows. Unlike a random salt, it is the same when a task is retried.
-    piece = f"CAST(pmod(xxhash64(spark_partition_id(), *), {hot.n_pieces}) AS int)"
+    values = ", ".join(_hashable(name, kind) for name, kind in dealt.dtypes)
+    piece = f"CAST(pmod(xxhash64(spark_partition_id(), {values}), {hot.n_pieces}) AS int)"
     return (
         dealt.selectExpr("*", f"{piece} AS {salt}"),
         copied.selectExpr("*", f"explode(sequence(0, {hot.n_pieces} - 1)) AS {salt}"),
     )
+
+
+def _hashable(name: str, kind: str) -> str:
+    """Spark hashes no map or variant, so a column that holds one is taken as text."""
+    return f"string({quoted(name)})" if "map<" in kind or "variant" in kind else quoted(name)

@@ -34,6 +34,11 @@ def test_salting_changes_no_row(spark, large_scale, how):
     assert rows_of(balanced) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_rows_with_maps_can_be_salted(spark, large_scale):
+    facts = spark.range(50).selectExpr("0L AS key", "struct(map('id', id)) AS tags")
+    assert balanced_join(facts, spark.range(1).toDF("key"), ["key"], "inner").count() == 50
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, large_scale):
     facts = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "id")
     dimension = spark.range(5000).toDF("key")
