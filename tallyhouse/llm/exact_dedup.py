@@ -38,7 +38,7 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 48) -> DataFr
     marked = folded.selectExpr("*", f"shiftrightunsigned(xxhash64(bytes), {64 - fingerprint_bits}) AS fingerprint")
     repeated = materialize(repeated_fingerprints(marked.select("fingerprint"), fingerprint_bits), "repeated")
 
-    # Only texts whose fingerprint repeats are stored and shuffled.
+    # Only texts whose fingerprint repeats are stored and compared.
     routed = balanced_join(marked, repeated, ["fingerprint"], "left").selectExpr(
         "doc_key",
         "monotonically_increasing_id() AS row_no",
