@@ -47,6 +47,13 @@ def root_depth(spark: SparkSession, pattern: str) -> int:
     return n_fixed - 1 if n_fixed == len(parts) and file_system.isFile(qualified) else n_fixed
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether these are the first bytes of a file."""
+    file_system, jvm_path = locate(spark, path)
+    with closing(file_system.open(jvm_path)) as file:
+        return file.readNBytes(len(prefix)) == prefix
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The whole text of a small file."""
     file_system, jvm_path = locate(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,12 @@ def write_report(report: DataFrame, folder: str, max_files: int | None = None) -
 def _as_written(scan: DataFrame) -> DataFrame:
     """Give back the U+FEFF that Spark takes for a byte order mark where a file's first line starts with it.
 
-    Such a file is three bytes longer than its lines. Both scans belong to one plan, so they number the rows alike.
+    That is rare, and only then does a second scan find the first lines of the files that are three bytes longer than
+    their lines. Both scans belong to one plan, so they number the rows alike.
     """
+    spark = scan.sparkSession
+    if not any(paths.starts_with(spark, unquote(uri), BYTE_ORDER_MARK.encode()) for uri in scan.inputFiles()):
+        return scan
     lines = scan.selectExpr("*", "_metadata AS file", "monotonically_increasing_id() AS row_id")
     files = summarize(
         lines,

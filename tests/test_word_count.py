@@ -113,7 +113,8 @@ def test_a_month_delivered_again_replaces_its_counts(spark, output):
     assert deliver((1, None)) == [("a", 1, 1, february)]
 
 
-def test_a_word_keeps_its_byte_order_mark_at_the_start_of_a_file(spark, output):
+def test_a_word_keeps_its_byte_order_mark_at_the_start_of_a_file(spark, tmp_path):
+    output = str(tmp_path / "50% a+b")
     counts = [("\ufeff😀", 1), *((f"😀{n:03}", 2) for n in range(100))]
     write_counts(table(spark, "word string, n bigint", counts), output, max_files=1)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
