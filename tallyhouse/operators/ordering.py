@@ -53,23 +53,31 @@ def sort_and_number(rows: DataFrame, order: Order, position: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    inclusive: bool = True,
 ) -> DataFrame:
     """Replace the columns ``sums`` and ``maxima`` by their sum or maximum over the group, up to the row itself.
 
-    Null adds nothing, tied rows follow each other, and a column of ones turns into the row's place.
+    Null adds nothing, tied rows follow each other, and a column of ones turns into the row's place. Unless
+    ``inclusive``, the totals end at the row before, and are null for a group's first row.
 
     Ordinary groups take one window. Hot groups are sorted across many tasks, and each task is handed what its
     group has gathered before it. Finding them reads ``rows`` again, so materialize a costly input.
     """
     functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
+    through = Window.currentRow if inclusive else -1
     hot = hot_keys(rows, keys)
     if not hot:
-        return _accumulate(rows, keys, order, functions)
+        return _accumulate(rows, keys, order, functions, through)
     sliced = _cut_into_slices(rows.where(hot.is_hot), [*keys, *order])
     sliced, measured = materialize_and_measure(sliced, "hot-groups", n_slices=_N_SLICES)
-    ordinary = _accumulate(rows.where(f"NOT {hot.is_hot}"), keys, order, functions)
-    return ordinary.unionByName(_accumulate_across_slices(sliced, measured["n_slices"], keys, order, functions))
+    ordinary = _accumulate(rows.where(f"NOT {hot.is_hot}"), keys, order, functions, through)
+    across_slices = _accumulate_across_slices(sliced, measured["n_slices"], keys, order, functions, through)
+    return ordinary.unionByName(across_slices)
 
 
 def rank_with_share(rows: DataFrame, measure: str, tie_break: str, rank: str, share: str) -> DataFrame:
@@ -120,13 +128,18 @@ def _accumulate(
 
 
 def _accumulate_across_slices(
-    sliced: DataFrame, n_slices: int, keys: Sequence[str], order: Order, functions: Mapping[str, str]
+    sliced: DataFrame,
+    n_slices: int,
+    keys: Sequence[str],
+    order: Order,
+    functions: Mapping[str, str],
+    through: int = Window.currentRow,
 ) -> DataFrame:
     """Accumulate within each slice, starting from an opening row that holds the totals of the earlier slices."""
     totals = summarize(sliced, ["_slice", *keys], **_aggregates(functions))
     openings = _accumulate(totals, keys, ["_slice"], functions, through=-1)
     opened = union_tagged({1: sliced, 0: openings}, tag="_is_row").repartitionById(n_slices, "_slice")
-    accumulated = _accumulate(opened, ["_slice", *keys], ["_is_row", *order], functions)
+    accumulated = _accumulate(opened, ["_slice", *keys], ["_is_row", *order], functions, through)
     return accumulated.where("_is_row = 1").drop("_is_row", "_slice")
 
 
