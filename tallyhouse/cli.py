@@ -37,6 +37,7 @@ _MERGES = {
 _EXPORTS = {
     "sorted-lines": exports.export_sorted_lines,
     "monthly-sales": exports.export_monthly_sales,
+    "product-history": exports.export_product_history,
     "monthly-counts": store_monthly_counts,
     "index": exports.export_index,
     "vocabulary-summaries": exports.export_vocabulary_summaries,
@@ -177,12 +178,12 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _declare_export(command: ArgumentParser) -> None:
     command.add_argument("kind", choices=_EXPORTS)
-    command.add_argument("table", help="order lines in Parquet for the first two kinds, text files for the others")
+    command.add_argument("table", help="Parquet: order lines for the first two kinds, then products, else texts")
     command.add_argument("output", help="a new folder; the monthly kinds also take that of an earlier run")
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Store a table's sorted rows, monthly figures, index or sketches for later use."""
+    """Store a table's sorted rows, monthly figures, history, index or sketches for later use."""
     paths.refuse_overlap(spark, options.output, [options.table])
     _EXPORTS[options.kind](spark.read.parquet(options.table), options.output)
 

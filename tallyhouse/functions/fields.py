@@ -9,10 +9,13 @@ from __future__ import annotations
 
 # The written forms that the feeds allow.
 _INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+)\z"
 _PLAIN_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 _EXPONENT_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+ *\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
+FIELD_KINDS = ("empty", "integer", "decimal", "time", "text")
+
 
 def parse_field(text: str, data_type: str) -> str:
     """SQL that reads the SQL expression ``text`` as ``data_type``; null if it is empty or unreadable."""
@@ -34,3 +37,14 @@ def parse_field(text: str, data_type: str) -> str:
                 CASE WHEN {size} < 1E-39 THEN CAST(0 AS {data_type}) WHEN {size} < 1E39 THEN {cast} END
         END"""
     raise ValueError(f"feeds cannot hold fields of type {data_type}")
+
+
+def field_kind(text: str) -> str:
+    """SQL for the first of ``FIELD_KINDS`` that ``text`` fits. Numbers have any size, but no padding or exponent."""
+    return f"""CASE
+        WHEN {text} = '' THEN 'empty'
+        WHEN {text} RLIKE r'{_INTEGER}' THEN 'integer'
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN 'decimal'
+        WHEN {parse_field(text, "timestamp_ntz")} IS NOT NULL THEN 'time'
+        ELSE 'text'
+    END"""

@@ -19,6 +19,18 @@ def exact_amount(quantity: str, price: str, factor: str) -> str:
     return f"CAST({by_whole} + {by_fraction} AS decimal(37,8))"
 
 
+def prorated_amount(amount: str, quantity: str, base_quantity: str) -> str:
+    """``amount * quantity / base_quantity`` to twelve decimal places, for whole quantities.
+
+    The plain quotient keeps only six, and their rounding would add up over many products. Here the whole part is exact
+    and only the remainder is divided.
+    """
+    scaled = f"({amount}) * ({quantity})"
+    remainder = f"({scaled} % ({base_quantity}))"
+    whole = f"CAST(({scaled} - {remainder}) / ({base_quantity}) AS decimal(37,12))"
+    return f"({whole} + CAST({remainder} / ({base_quantity}) AS decimal(13,12)))"
+
+
 def format_amount(amount: str) -> str:
     """A double in the fewest digits that identify it: ``40.5``, but ``1.25E7`` from 10^7 and below 0.001.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse import paths
+from tallyhouse.plans.catalog import product_history
 from tallyhouse.plans.estimates import vocabulary_summaries, word_summary
 from tallyhouse.plans.ledger import lines_by_product
 from tallyhouse.plans.sales_breakdowns import monthly_sales
@@ -24,6 +25,11 @@ def export_monthly_sales(order_lines: DataFrame, output: str) -> DataFrame:
     return _read_back(monthly, output)
 
 
+def export_product_history(products: DataFrame, output: str) -> DataFrame:
+    """Write the periods of all products to a new folder, each file sorted by product and version."""
+    return _store(product_history(products).sortWithinPartitions("product_id", "version_no"), output)
+
+
 def export_index(text_files: DataFrame, output: str) -> DataFrame:
     """Write the inverted index to a new folder, each file sorted by word so that searches skip most of it."""
     return _store(inverted_index(text_files).sortWithinPartitions("word", "block_no"), output)

@@ -10,11 +10,16 @@ from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.aggregates import count_by_key, greatest_per_key, summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.lookups import OnMissing, attach_name, build_lookup, default_optional_key
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.scratch import materialize
 
 # What the reports say about a product.
 DESCRIPTION = ("product_name", "product_number")
 DESCRIPTION_WITH_SUBCATEGORY = (*DESCRIPTION, "subcategory_name")
 
+# What the history tracks. Of a product's rows with one date, the greatest by these columns in turn counts.
+STATE = ("subcategory_id", *DESCRIPTION, "standard_cost", "list_price")
+
 
 def subcategory_names(subcategories: DataFrame) -> DataFrame:
     """The name of each subcategory, from the last line that lists it."""
@@ -85,3 +90,31 @@ def duplicate_products(products: DataFrame) -> DataFrame:
         n_numbers="count(DISTINCT struct(product_number))",
         n_subcategories="count(DISTINCT struct(subcategory_id))",
     )
+
+
+def product_history(products: DataFrame) -> DataFrame:
+    """One row for each period in which a product's ``STATE`` held, numbered from 1 as ``version_no``.
+
+    A period lasts from ``valid_from`` until just before ``valid_to``, where the next one starts; the last has no end.
+    Rows without a date are ignored, null equals only null, and a state that comes back opens a new period. A product
+    with very many versions is spread over many tasks.
+    """
+    changes = materialize(_state_changes(products), "state-changes")
+    # Each change ends the period that the one before it began.
+    steps = changes.selectExpr("product_id", "1L AS version_no", "version", "version.modified_date AS valid_to")
+    ended = running_totals(steps, ["product_id"], ["valid_to"], ["version_no"], ["version"], inclusive=False)
+    current = summarize(changes, ["product_id"], version_no="count(*)", version="max(version)")
+    periods = ended.where("version IS NOT NULL").unionByName(current, allowMissingColumns=True)
+    return periods.selectExpr(
+        "product_id", "version_no", "version.modified_date AS valid_from", "valid_to", "version.state.*"
+    )
+
+
+def _state_changes(products: DataFrame) -> DataFrame:
+    """(product_id, version) for each version (modified_date, state) whose state is not that of the one before."""
+    dated = products.where("modified_date IS NOT NULL")
+    states = summarize(dated, ["product_id", "modified_date"], state=f"max(struct({quoted(*STATE)}))")
+    version = "struct(modified_date, state)"
+    versions = materialize(states, "states").selectExpr("*", f"{version} AS previous")
+    swept = running_totals(versions, ["product_id"], ["modified_date"], maxima=["previous"], inclusive=False)
+    return swept.where("NOT state <=> previous.state").selectExpr("product_id", f"{version} AS version")

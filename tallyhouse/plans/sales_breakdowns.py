@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of, value_in_previous_month
-from tallyhouse.functions.money import exact_amount
+from tallyhouse.functions.money import exact_amount, prorated_amount
 from tallyhouse.operators.aggregates import greatest_per_key, summarize
 from tallyhouse.operators.lookups import attach_name, build_lookup, default_optional_key
 from tallyhouse.operators.ordering import greatest_as_of, rank_with_share, top_k
@@ -19,6 +19,7 @@ from tallyhouse.plans.sales_report import (
     product_totals,
     reported_totals,
 )
+from tallyhouse.scratch import materialize_and_measure
 
 # Among the versions of an order line, the greatest by these columns in turn is the current one.
 LINE_PRECEDENCE = ("modified_date", "order_qty", "line_total", "product_id", "sales_order_id")
@@ -67,6 +68,43 @@ def monthly_sales(order_lines: DataFrame) -> DataFrame:
     return amounts_as_doubles(monthly)
 
 
+def price_volume_effects(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per subcategory and year after the first, why its reported sales differ from those of the year before.
+
+    A product is reported in the years in which its net quantity is above zero. For products reported in both years,
+    ``volume_effect`` is the change in quantity at the earlier average price, and ``price_effect`` the rest of their
+    change. The others make up ``gained_amount`` and ``lost_amount``. The first three less the last explain it all.
+    """
+    lines = dated_lines(order_lines).selectExpr("*", "year(modified_date) AS sales_year")
+    yearly, years = materialize_and_measure(
+        summarize(lines, ["product_id", "sales_year"], **TOTALS),
+        "yearly-totals",
+        earliest="min(sales_year)",
+        latest="max(sales_year)",
+    )
+    # A year's totals are also the next one's base, so a product that goes has a row in the year without it.
+    reported = totals_with_subcategory(yearly.where("total_qty > 0"), products)
+    shifted = reported.selectExpr("*", "explode(array(0, 1)) AS age")
+    shifted = shifted.withColumn("sales_year", F.expr("sales_year + age"))
+    compared = summarize(
+        shifted.where((F.col("sales_year") > years["earliest"]) & (F.col("sales_year") <= years["latest"])),
+        ["product_id", "subcategory_id", "sales_year"],
+        qty="max(total_qty) FILTER (WHERE age = 0)",
+        amount="max(total_amount) FILTER (WHERE age = 0)",
+        base_qty="max(total_qty) FILTER (WHERE age = 1)",
+        base_amount="max(total_amount) FILTER (WHERE age = 1)",
+    )
+    at_base_prices = f"sum({prorated_amount('base_amount', 'qty', 'base_qty')})"
+    effects = {
+        "volume_effect": f"{at_base_prices} - sum(base_amount) FILTER (WHERE qty IS NOT NULL)",
+        "price_effect": f"sum(amount) FILTER (WHERE base_qty IS NOT NULL) - {at_base_prices}",
+        "gained_amount": "sum(amount) FILTER (WHERE base_qty IS NULL)",
+        "lost_amount": "sum(base_amount) FILTER (WHERE qty IS NULL)",
+    }
+    as_doubles = {name: f"coalesce(double({effect}), 0D)" for name, effect in effects.items()}
+    return summarize(compared, ["subcategory_id", "sales_year"], **as_doubles)
+
+
 def revenue_ranking(order_lines: DataFrame) -> DataFrame:
     """The reported products with a positive amount, ranked by it, with their cumulative share of revenue."""
     earners = reported_totals(order_lines).where("total_amount > 0")

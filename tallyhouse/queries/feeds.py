@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import concurrently
 from tallyhouse.jobs import loads, merges
 from tallyhouse.jobs.sales_report import run_sales_report, run_subcategory_report
+from tallyhouse.plans.feed_profile import profile_fields
 from tallyhouse.plans.sales_audits import order_file_totals
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.archive import restore_feeds
@@ -17,6 +18,8 @@ from tallyhouse.sources.feeds import rejected_lines
 from tallyhouse.sources.layouts import ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED, Layout
 from tallyhouse.sources.tables import read_archived_lines, read_table
 
+_LAYOUTS = (ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED)
+
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report net sales per product from order and product files, with bad lines quarantined."""
@@ -62,8 +65,7 @@ def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every feed line that would stop the sales reports, with its place and the reason."""
-    layouts = (ORDER_FEED, PRODUCT_FEED, SUBCATEGORY_FEED)
-    rejects = (rejected_lines(read_archived_lines(spark, data_dir, layout.feed), layout) for layout in layouts)
+    rejects = (rejected_lines(read_archived_lines(spark, data_dir, layout.feed), layout) for layout in _LAYOUTS)
     table = scratch_path(spark, "quarantine")
     quarantine_to(table)(reduce(DataFrame.union, rejects))
     return quarantine_table(spark, table).read()
@@ -74,6 +76,11 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_file_totals(read_archived_lines(spark, data_dir, "order_feed"))
 
 
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every field of the raw feeds: how often it is missing, which types it fits, and how varied it is."""
+    return profile_fields({layout.feed: read_table(spark, data_dir, layout.feed) for layout in _LAYOUTS})
+
+
 def merge_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current order lines, then insert and correct lines from the order feed."""
     table = scratch_path(spark, "order-lines")

@@ -96,3 +96,30 @@ SELECT product_id, {TOTALS}, sum(added)::BIGINT AS added_qty, sum(order_qty) > 0
 FROM (SELECT product_id, order_qty, line_total, 0 AS added FROM counted
       UNION ALL SELECT product_id, order_qty, line_total, order_qty FROM valid_orders)
 GROUP BY product_id"""
+
+FEED_FIELD_PROFILE = rf"""
+WITH lines AS (
+    SELECT feed, string_split(raw_line, chr(9)) AS parts
+    FROM (SELECT 'order_feed' AS feed, raw_line FROM order_feed
+          UNION ALL SELECT 'product_feed', raw_line FROM product_feed
+          UNION ALL SELECT 'subcategory_feed', raw_line FROM subcategory_feed)),
+cells AS (
+    SELECT feed, field_no::INT AS field_no, parts[field_no + 1] AS cell, [parts[field_no + 1]] AS f
+    FROM lines JOIN (SELECT feed, unnest(range(max(len(parts)))) AS field_no FROM lines GROUP BY feed) USING (feed)),
+kinds AS (
+    SELECT *, CASE WHEN cell IS NULL THEN 'absent'
+                   WHEN cell = '' THEN 'empty'
+                   WHEN regexp_full_match(cell, '[+-]?[0-9]+') THEN 'integer'
+                   WHEN regexp_full_match(cell, '[+-]?([0-9]+\.[0-9]*|\.[0-9]+)') THEN 'decimal'
+                   WHEN year({time(0)}) > 0 THEN 'time'
+                   ELSE 'text' END AS kind
+    FROM cells),
+tops AS (
+    SELECT feed, field_no, cell AS top_value, count(*) AS n FROM cells WHERE cell != '' GROUP BY feed, field_no, cell
+    QUALIFY 1 = row_number() OVER (PARTITION BY feed, field_no ORDER BY n DESC, cell))
+SELECT feed, field_no, count(*) FILTER (kind = 'absent') AS n_absent, count(*) FILTER (kind = 'empty') AS n_empty,
+       count(*) FILTER (kind = 'integer') AS n_integer, count(*) FILTER (kind = 'decimal') AS n_decimal,
+       count(*) FILTER (kind = 'time') AS n_time, count(*) FILTER (kind = 'text') AS n_text,
+       count(DISTINCT nullif(cell, '')) AS n_distinct, max(length(cell))::INT AS max_length,
+       any_value(top_value) AS top_value, coalesce(any_value(n), 0) AS top_n
+FROM kinds LEFT JOIN tops USING (feed, field_no) GROUP BY feed, field_no"""

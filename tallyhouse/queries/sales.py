@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.exports import export_monthly_sales, export_sorted_lines
+from tallyhouse.jobs.exports import export_monthly_sales, export_product_history, export_sorted_lines
 from tallyhouse.jobs.sales_report import run_report_from_tables
 from tallyhouse.operators import lookups
 from tallyhouse.plans import catalog, ledger, sales_audits, sales_breakdowns, sales_report
@@ -166,3 +166,13 @@ def join_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each month's sales arrived late, and so which past reports need a rerun."""
     return sales_audits.late_arrivals(read_table(spark, data_dir, "order_details"))
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the periods in which each product's name, number, subcategory, cost and price held."""
+    return export_product_history(read_table(spark, data_dir, "products"), scratch_path(spark, "product-history"))
+
+
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each subcategory's change in yearly sales by quantity, price, and products that came or went."""
+    return sales_breakdowns.price_volume_effects(*read_tables(spark, data_dir, "order_details", "products"))

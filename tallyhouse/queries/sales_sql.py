@@ -198,3 +198,37 @@ SELECT date_trunc('month', modified_date)::DATE AS month_start, count(*) AS n_li
        max(delay)::INT AS max_delay_days
 FROM (SELECT *, received_at::DATE - modified_date::DATE AS delay FROM counted WHERE modified_date IS NOT NULL)
 GROUP BY month_start"""
+
+PRODUCT_HISTORY = """
+WITH kept AS (
+    SELECT *, (subcategory_id, product_name, product_number, standard_cost, list_price) AS state
+    FROM products WHERE modified_date IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY product_id, modified_date
+        ORDER BY subcategory_id DESC NULLS LAST, product_name DESC NULLS LAST, product_number DESC NULLS LAST,
+                 standard_cost DESC NULLS LAST, list_price DESC NULLS LAST)),
+changes AS (
+    SELECT * FROM kept QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY modified_date))
+SELECT product_id, row_number() OVER history AS version_no, modified_date AS valid_from,
+       lead(modified_date) OVER history AS valid_to,
+       subcategory_id, product_name, product_number, standard_cost, list_price
+FROM changes WINDOW history AS (PARTITION BY product_id ORDER BY modified_date)"""
+
+# DuckDB divides decimals as doubles, so amounts are taken as whole numbers of trillionths.
+PRICE_VOLUME_EFFECTS = f"""{WITH_SALES},
+yearly AS (
+    SELECT product_id, year(modified_date) AS sales_year, sum(order_qty) AS q,
+           (sum(line_total) * 1000000)::HUGEINT * 1000000 AS a
+    FROM counted WHERE modified_date IS NOT NULL GROUP BY ALL),
+compared AS (
+    FROM (FROM yearly WHERE q > 0)
+    FULL JOIN (SELECT product_id, sales_year + 1 AS sales_year, q AS q0, a AS a0 FROM yearly WHERE q > 0)
+    USING (product_id, sales_year))
+SELECT subcategory_id, sales_year::INT AS sales_year,
+       coalesce(sum((q - q0) * a0 // q0), 0) / 1e12 AS volume_effect,
+       coalesce(sum(a - q * a0 // q0), 0) / 1e12 AS price_effect,
+       {double("(coalesce(sum(a) FILTER (q0 IS NULL), 0) // 1000000)::DECIMAL(31,0) * 0.000001")} AS gained_amount,
+       {double("(coalesce(sum(a0) FILTER (q IS NULL), 0) // 1000000)::DECIMAL(31,0) * 0.000001")} AS lost_amount
+FROM compared JOIN placed USING (product_id)
+WHERE sales_year > (SELECT min(sales_year) FROM yearly) AND sales_year <= (SELECT max(sales_year) FROM yearly)
+GROUP BY subcategory_id, sales_year"""

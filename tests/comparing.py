@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.tables import SCHEMAS
 
-# Ratios, logarithms and fits may differ in their last digits. All other doubles are exact sums.
+# Ratios, logarithms and fits may differ in their last digits. Sums of amounts are exact.
 _INEXACT = {
     "coverage",
     "cumulative_share",
@@ -25,6 +25,9 @@ _INEXACT = {
     "slope",
 }
 
+# Sums of quotients, which are rounded to millionths like any amount.
+_ROUNDED = {"price_effect", "volume_effect"}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -74,13 +77,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
     actual_rows, expected_rows = rows_of(result), in_order(relation.fetchall())
     assert len(actual_rows) == len(expected_rows)
-    inexact = [name in _INEXACT for name in result.columns]
     for actual, expected in zip(actual_rows, expected_rows):
-        assert actual == expected or all(map(_agree, actual, expected, inexact)), (actual, expected)
+        assert actual == expected or all(map(_agree, actual, expected, result.columns)), (actual, expected)
 
 
-def _agree(actual, expected, inexact: bool) -> bool:
-    if inexact and None not in (actual, expected):
+def _agree(actual, expected, column: str) -> bool:
+    if column in _ROUNDED:
+        return math.isclose(actual, expected, rel_tol=1e-15, abs_tol=1e-6)
+    if column in _INEXACT and None not in (actual, expected):
         return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-10)
     return actual == expected
 

@@ -1,11 +1,11 @@
 """Queries on a few rows whose results were worked out by hand: ties, inclusive bounds, null groups, skipped months."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from math import log
 
 import pytest
 
-from tallyhouse.queries import models, sales, text
+from tallyhouse.queries import feeds, models, sales, text
 from tests.awkward_data import write_table
 from tests.comparing import rows_of
 
@@ -189,3 +189,71 @@ def test_discount_response(run):
     lines = [line(key, quantity, unit_price_discount=discount) for key, quantity, discount in sold]
     result = run(models.discount_response, order_details=lines, products=[product(1, 5)])
     assert result == [(0, 2, None, None), (5, 3, pytest.approx(log(2)), pytest.approx(4 * log(2)))]
+
+
+def day(number):
+    return datetime(2024, 1, 1) + timedelta(days=number)
+
+
+def test_history_joins_equal_states_and_reopens_one_that_comes_back(run, either_scale):
+    versions = [(None, 9, "z"), (0, None, "z"), (0, 1, "a"), (1, 1, "a"), (1, 1, "a"), (2, 1, "A"), (3, 1, "a")]
+    products = [
+        product(1, subcategory, product_name=name, modified_date=None if n is None else day(n), color=str(n))
+        for n, subcategory, name in versions
+    ]
+    products += [product(2, modified_date=day(0)), product(2, modified_date=day(1)), product(3, 4)]
+    assert run(sales.product_history, products=products) == [
+        (1, 1, day(0), day(2), 1, "a", None, None, None),
+        (1, 2, day(2), day(3), 1, "A", None, None, None),
+        (1, 3, day(3), None, 1, "a", None, None, None),
+        (2, 1, day(0), None, None, None, None, None, None),
+    ]
+
+
+def test_the_periods_of_a_hot_product_run_on_across_tasks(run, large_scale):
+    products = [product(1, n // 70 % 2, modified_date=day(n)) for n in range(700)]
+    assert [row[:5] for row in run(sales.product_history, products=products)] == [
+        (1, n + 1, day(70 * n), day(70 * n + 70) if n < 9 else None, n % 2) for n in range(10)
+    ]
+
+
+def yearly_lines(product_id, *sales_of_years):
+    return [line(product_id, qty, amount, modified_date=datetime(year, 6, 1)) for year, qty, amount in sales_of_years]
+
+
+def test_effects_part_staying_products_from_those_that_come_go_or_skip_a_year(run):
+    order_details = [
+        *yearly_lines(1, (2021, 2, 20), (2022, 4, 48), (2022, -1, -12)),
+        *yearly_lines(2, (2021, 1, 5), (2022, 0, 3), (2023, 1, 7)),
+        *yearly_lines(3, (2020, -1, -9), (2023, 2, 4)),
+        line(1, 5, 50),
+    ]
+    assert run(sales.price_volume_effects, order_details=order_details, products=[product(1, 7), product(2, 7)]) == [
+        (0, 2023, 0, 0, 4, 0),
+        (7, 2021, 0, 0, 25, 0),
+        (7, 2022, 10, 6, 0, 5),
+        (7, 2023, 0, 0, 7, 36),
+    ]
+
+
+def test_rounding_does_not_add_up_over_the_products_of_an_effect(run):
+    order_details = [row for number in range(6000) for row in yearly_lines(number, (2022, 3, 1), (2023, 4, 1))]
+    assert run(sales.price_volume_effects, order_details=order_details, products=[]) == [(0, 2023, 2000, -2000, 0, 0)]
+
+
+def test_a_profile_counts_every_line_once_for_each_field(run):
+    integers = ["+417", "00417", "9" * 50]
+    decimals = ["3.", "-.5", "3.0"]
+    texts = [" 3", ".", "1.25E2", "٣", "2025-02-29 00:00:00.000", "2025-01-01 24:00:00.000", "2025-01-01 23:59:60.000"]
+    order_lines = [*integers, *decimals, *texts, "2024-02-29 23:59:59.999", "", "3.\t😀😀\t", "\t\uff21\t"]
+
+    def feed(raw_lines):
+        return [{"file_name": "a.tsv", "line_no": n, "raw_line": raw} for n, raw in enumerate(raw_lines, start=1)]
+
+    tables = {"order_feed": feed(order_lines), "product_feed": feed([""]), "subcategory_feed": []}
+    assert run(feeds.feed_field_profile, **tables) == [
+        ("order_feed", 0, 0, 2, 3, 4, 1, 7, 14, 50, "3.", 2),
+        ("order_feed", 1, 15, 0, 0, 0, 0, 2, 2, 2, "\uff21", 1),
+        ("order_feed", 2, 15, 2, 0, 0, 0, 0, 0, 0, None, 0),
+        ("product_feed", 0, 0, 1, 0, 0, 0, 0, 0, 0, None, 0),
+    ]
