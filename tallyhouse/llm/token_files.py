@@ -43,8 +43,13 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(attempt) as file:
-        yield file
+    file = file_system.open_output_stream(attempt)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        file_system.delete_file(attempt)
+        raise
     file_system.move(attempt, path)
 
 

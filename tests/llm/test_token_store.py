@@ -13,7 +13,7 @@ from tallyhouse.errors import OutputError
 from tallyhouse.llm import queries, token_store
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.perfect_hash import PerfectHash
-from tallyhouse.llm.token_files import TokenReader
+from tallyhouse.llm.token_files import TokenReader, create_file
 from tallyhouse.llm.token_store import read_token_store, write_token_store
 from tests.comparing import in_order, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, tricky_texts
@@ -84,3 +84,13 @@ def test_an_empty_store_can_be_read_but_not_written_over(spark, store):
     assert TokenReader(store).get(1) is None
     with pytest.raises(OutputError):
         write_token_store(*arguments)
+
+
+def test_a_failed_write_leaves_only_the_earlier_file(tmp_path):
+    shard = tmp_path / "shard.bin"
+    with create_file(str(shard)) as file:
+        file.write(b"whole")
+    with pytest.raises(ConnectionError), create_file(str(shard)) as file:
+        file.write(b"torn")
+        raise ConnectionError("lost by the test")
+    assert (list(tmp_path.iterdir()), shard.read_bytes()) == ([shard], b"whole")
