@@ -1,12 +1,12 @@
-"""From groups of candidates to components of verified links, without ever listing the pairs of a group.
+"""From groups of candidates to verified links, or to their components without ever listing the pairs of a group.
 
 The items are *nodes*: documents or lines, each with a number. Nodes that share a key, such as a band of a signature,
 are candidates. The least node that holds a key is its *anchor*, and the holders of all keys with the same anchor form
 one *neighbourhood*. Near copies share many keys but few anchors, so each text is shuffled a few times, not once per
 key.
 
-A task compares one *tile* at a time: a small neighbourhood whole, or two blocks of a large one. It skips the pairs that
-it already knows to be connected, and hands on only the links that join two components.
+A task compares one *tile* at a time: a small neighbourhood whole, or two blocks of a large one. For components, it
+skips the pairs that it already knows to be connected, and hands on only the links that join two components.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -39,6 +39,9 @@ _NODES_PER_SCOUT = 8
 
 _TILE = ["anchor", "probe_block", "target_block"]
 
+_PAIR = np.dtype([("low", np.int64), ("high", np.int64), ("similarity", np.float64)])
+_PAIRS_PER_BATCH = 100_000
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -60,20 +63,46 @@ class Comparison:
         components = np.array([row["component"] for row in tile])
         if (components == components[0]).all():
             return
-        sets = self.sets_of([row["text"] for row in tile])
-        candidates_of, overlaps = self.index(sets, tile), _Overlaps(sets)
-        is_target = np.array([row["is_target"] for row in tile])
-        for probe in (place for place, row in enumerate(tile) if row["is_probe"]):
-            is_target[probe] = False
-            is_open = is_target & (components != components[probe])
-            if not is_open.any() or not len(candidates := candidates_of(probe, is_open)):
-                continue
-            shared, united = overlaps(probe, candidates)
-            similar = candidates[self.threshold.denominator * shared >= self.threshold.numerator * united]
+        similar_to = self._matcher(tile)
+        for probe, is_target in _probes(tile):
+            similar, _ = similar_to(probe, is_target & (components != components[probe]))
             for other in set(components[similar].tolist()):
                 yield int(components[probe]), other
                 components[components == other] = components[probe]
 
+    def pairs(self, tile: list[dict]) -> Iterator[tuple[int, int, float]]:
+        """The lesser node, the greater node and the similarity of every similar (probe, target) pair of a tile."""
+        if len(tile) < 2:
+            return
+        nodes, similar_to = np.array([row["node"] for row in tile]), self._matcher(tile)
+        for probe, is_target in _probes(tile):
+            similar, similarities = similar_to(probe, is_target)
+            ends = nodes[probe], nodes[similar]
+            yield from zip(np.minimum(*ends), np.maximum(*ends), similarities)
+
+    def _matcher(self, tile: list[dict]) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function from a node's place and a mask of nodes to the places and similarities of the similar ones."""
+        sets = self.sets_of([row["text"] for row in tile])
+        candidates_of, overlaps = self.index(sets, tile), _Overlaps(sets)
+        nothing = np.zeros(0, np.int64), np.zeros(0)
+
+        def similar_to(probe: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if not among.any() or not len(candidates := candidates_of(probe, among)):
+                return nothing
+            shared, united = overlaps(probe, candidates)
+            is_similar = self.threshold.denominator * shared >= self.threshold.numerator * united
+            return candidates[is_similar], (shared / united)[is_similar]
+
+        return similar_to
+
+
+def _probes(tile: list[dict]) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each probe, with a mask of the targets that it has not met as a target itself."""
+    is_target = np.array([row["is_target"] for row in tile])
+    for probe in (place for place, row in enumerate(tile) if row["is_probe"]):
+        is_target[probe] = False
+        yield probe, is_target
+
 
 class _Overlaps:
     """Counts exactly how much one of a tile's sets has in common with several others."""
@@ -105,10 +134,15 @@ def find_twins(nodes: DataFrame, n_nodes: int) -> DataFrame:
     return materialize(grouped.where("node > original").drop("digest"), "twins")
 
 
+def with_originals(nodes: DataFrame, twins: DataFrame) -> DataFrame:
+    """Add ``original``, which is the node itself unless it is a twin."""
+    joined = balanced_join(nodes, twins, ["node"], "left")
+    return joined.selectExpr("* EXCEPT (original)", "coalesce(original, node) AS original")
+
+
 def with_roots(nodes: DataFrame, twins: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``root``, the least node of each node's component. A twin goes where its original goes."""
-    originals = balanced_join(nodes, twins, ["node"], "left")
-    originals = originals.selectExpr("* EXCEPT (original)", "coalesce(original, node) AS original")
+    originals = with_originals(nodes, twins)
     rooted = balanced_join(originals, roots.withColumnRenamed("node", "original"), ["original"], "left")
     return rooted.selectExpr("* EXCEPT (original, root)", "coalesce(root, original) AS root")
 
@@ -124,18 +158,41 @@ def link_neighbourhoods(members: DataFrame, payloads: DataFrame, comparison: Com
         members: The distinct (anchor, node).
         payloads: (node, text) of those nodes, and any other columns that the comparison's index needs.
     """
+    placed, large, n_large = _place(members, payloads)
+    roots = union_find(_compare(_tiles_with_scouts(placed, large), payloads.columns, comparison))
+    if not n_large:
+        return roots
+    late_links = _compare(_tiles_of_outsiders(placed, large, roots), payloads.columns, comparison)
+    return union_find(late_links.union(roots.select("root", "node")))
+
+
+def similar_pairs(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
+    """(low, high, similarity), stored, once for every verified link. The arguments are ``link_neighbourhoods``'s.
+
+    All blocks of a large neighbourhood meet each other, so its work is quadratic, but is shared among many tasks.
+    """
+
+    def compare(tiles: Iterator[list[dict]]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for tile in tiles for pair in comparison.pairs(tile))
+        while len(batch := np.fromiter(islice(pairs, _PAIRS_PER_BATCH), _PAIR)):
+            yield pa.record_batch({name: batch[name].copy() for name in _PAIR.names})
+
+    placed, large, _ = _place(members, payloads)
+    sized = balanced_join(placed, large, ["anchor"], "left").fillna({"n_blocks": 1})
+    tiles = _meet(sized, block="pmod(xxhash64(node), n_blocks)", met="sequence(0, n_blocks - 1)")
+    pairs = _map_tiles(tiles, payloads.columns, compare, "low long, high long, similarity double")
+    return materialize(pairs.distinct(), "pairs")
+
+
+def _place(members: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The members with their payloads, (anchor, n_blocks, first_node) of the large neighbourhoods, and their number."""
     placed = members.join(payloads.hint("merge"), "node").selectExpr("*", "octet_length(text) AS n_bytes")
     placed, measured = materialize_and_measure(placed, "neighbourhoods", n="count(*)")
     block_nodes = np.clip(measured["n"] // settings.shuffle_partitions(placed.sparkSession), *_BLOCK_NODES)
     n_blocks = f"least(ceil(greatest(count(*) / {block_nodes}, sum(n_bytes) / {_BLOCK_BYTES})), ceil(count(*) / 2))"
     large = summarize(placed, ["anchor"], n_blocks=n_blocks, first_node="min(node)").where("n_blocks > 1")
     large, measured = materialize_and_measure(large, "large-neighbourhoods", n="count(*)")
-
-    roots = union_find(_compare(_tiles_with_scouts(placed, large), payloads.columns, comparison))
-    if not measured["n"]:
-        return roots
-    late_links = _compare(_tiles_of_outsiders(placed, large, roots), payloads.columns, comparison)
-    return union_find(late_links.union(roots.select("root", "node")))
+    return placed, large, measured["n"]
 
 
 def _tiles_with_scouts(placed: DataFrame, large: DataFrame) -> DataFrame:
@@ -159,8 +216,12 @@ def _tiles_of_outsiders(placed: DataFrame, large: DataFrame, roots: DataFrame) -
     layouts = materialize(layouts.where("n_outer > 0").drop("n_blocks"), "layouts")
     block = "if(component = largest, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     met = "sequence(0, if(component = largest, n_outer, n_outer + n_inner) - 1)"
-    dealt = balanced_join(crowd, layouts, ["anchor"], "inner")
-    return dealt.selectExpr("*", f"{block} AS block", f"explode({met}) AS met").selectExpr(
+    return _meet(balanced_join(crowd, layouts, ["anchor"], "inner"), block, met)
+
+
+def _meet(nodes: DataFrame, block: str, met: str) -> DataFrame:
+    """Copy each node to the tiles in which its ``block`` meets the blocks of the array ``met``. Both are SQL."""
+    return nodes.selectExpr("*", f"{block} AS block", f"explode({met}) AS met").selectExpr(
         "*",
         "least(block, met) AS probe_block",
         "greatest(block, met) AS target_block",
@@ -170,13 +231,27 @@ def _tiles_of_outsiders(placed: DataFrame, large: DataFrame, roots: DataFrame) -
 
 
 def _compare(tiles: DataFrame, payload: Sequence[str], comparison: Comparison) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
-        links = (link for _, tile in groupby(rows, itemgetter(*_TILE)) for link in comparison.links(list(tile)))
+    def compare(own_tiles: Iterator[list[dict]]) -> Iterator[pa.RecordBatch]:
+        links = (link for tile in own_tiles for link in comparison.links(tile))
         ends = np.fromiter(links, np.dtype((np.int64, 2)))
         yield pa.record_batch({"low": ends.min(axis=1), "high": ends.max(axis=1)})
 
+    return _map_tiles(tiles, ["component", *payload], compare, "low long, high long")
+
+
+def _map_tiles(
+    tiles: DataFrame,
+    columns: Sequence[str],
+    function: Callable[[Iterator[list[dict]]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Deal the tiles out to tasks, each of which hands ``function`` its own, one at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
+        return function(list(tile) for _, tile in groupby(rows, itemgetter(*_TILE)))
+
     # Comparing costs far more than shuffling, so the partitions must not be merged for being small.
     n_partitions = settings.shuffle_partitions(tiles.sparkSession)
-    dealt = tiles.select(*_TILE, "component", "is_probe", "is_target", *payload).repartition(n_partitions, *_TILE)
-    return map_texts(dealt.sortWithinPartitions(*_TILE), compare, "low long, high long")
+    dealt = tiles.select(*_TILE, "is_probe", "is_target", *columns).repartition(n_partitions, *_TILE)
+    return map_texts(dealt.sortWithinPartitions(*_TILE), run, schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import list_array, mix, offsets_of, ranges, small_batches
-from tallyhouse.llm.clustering import Comparison, as_threshold, find_twins, link_neighbourhoods, with_roots
+from tallyhouse.llm.clustering import (
+    Comparison,
+    as_threshold,
+    find_twins,
+    link_neighbourhoods,
+    similar_pairs,
+    with_originals,
+    with_roots,
+)
 from tallyhouse.llm.count_tree import CountTree
 from tallyhouse.llm.documents import DOC_KEY_TYPE, keyed_texts, map_texts, without
 from tallyhouse.llm.groups import with_group_totals
@@ -36,6 +45,33 @@ _LEAST_SPARE_GROUPS = 8
 
 _GROUPING = "struct<n_spare: long, signatures: array<long>>"
 
+_KEEPER = "min(struct(doc_key.doc_id IS NULL, doc_key.doc_id, doc_key.text_hash, node))"
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Documents with equal sets form a class, for which the one with the smallest id stands.
+
+    The keys part the different texts that share an id.
+
+    Attributes:
+        members: For every row: doc_id, n_shingles, class_id, doc_key and class_key.
+        pairs: Once for every two similar classes: left_id, right_id (the greater), similarity, left_key and right_key.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """The documents as nodes, those with equal sets, and the neighbourhoods in which the others are to be compared."""
+
+    nodes: DataFrame
+    n_nodes: int
+    twins: DataFrame
+    neighbourhoods: DataFrame
+    texts: DataFrame
+    comparison: Comparison
+
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Connect the documents whose sets of word shingles have a Jaccard similarity of at least ``similarity``.
@@ -48,6 +84,48 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         component_size, kept and doc_key. ``kept`` marks exactly one row of each component, one with the smallest id.
         A null id counts as larger than any other.
     """
+    found = _candidates(docs, shingle_words, similarity)
+    roots = link_neighbourhoods(found.neighbourhoods, found.texts, found.comparison)
+    rooted = with_roots(found.nodes, found.twins, roots)
+    return with_group_totals(rooted, ["root"], found.n_nodes, keeper=_KEEPER, component_size="count(*)").selectExpr(
+        "doc_key.doc_id",
+        "n_shingles",
+        "keeper.doc_id AS component_id",
+        "component_size",
+        "node = keeper.node AS kept",
+        "doc_key",
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns."""
+    linked = find_near_duplicates(docs, shingle_words, similarity).where("component_size > 1")
+    return without(docs, linked.selectExpr("doc_key", "kept AS spare_one"))
+
+
+def join_similar(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> SimilarityJoin:
+    """The links behind ``find_near_duplicates``, each with its exact similarity.
+
+    Copies are not spelled out as pairs, but no link between different sets is lost. A mass of near copies thus has
+    quadratically many; where components are enough, ``find_near_duplicates`` spares that work. A text without words
+    stands for itself and is in no pair. A null id stands for a class only if the class has no other.
+    """
+    found = _candidates(docs, shingle_words, similarity)
+    classes = with_group_totals(with_originals(found.nodes, found.twins), ["original"], found.n_nodes, keeper=_KEEPER)
+    class_key = "named_struct('doc_id', keeper.doc_id, 'text_hash', keeper.text_hash) AS class_key"
+    classes = materialize(classes.selectExpr("node", "n_shingles", "doc_key", class_key), "classes")
+    pairs = similar_pairs(found.neighbourhoods, found.texts, found.comparison)
+    for end in ("low", "high"):
+        pairs = balanced_join(pairs, classes.select("node", "class_key").toDF(end, f"{end}_key"), [end], "inner")
+    ends = "least(low_key, high_key) AS left_key", "greatest(low_key, high_key) AS right_key"
+    ordered = pairs.selectExpr("similarity", *ends)
+    return SimilarityJoin(
+        classes.selectExpr("doc_key.doc_id", "n_shingles", "class_key.doc_id AS class_id", "doc_key", "class_key"),
+        ordered.selectExpr("left_key.doc_id AS left_id", "right_key.doc_id AS right_id", "*"),
+    )
+
+
+def _candidates(docs: DataFrame, shingle_words: int, similarity: float) -> _Candidates:
     threshold = as_threshold(similarity)
     profiles = _profiles(docs, shingle_words, threshold).selectExpr("*", "monotonically_increasing_id() AS node")
     profiles, measured = materialize_and_measure(
@@ -64,24 +142,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         lambda sets, _: CountTree(sets, threshold).candidates,
         threshold,
     )
-    roots = link_neighbourhoods(members, texts.select("node", "text").dropDuplicates(["node"]), comparison)
-
-    rooted = with_roots(profiles.select("node", "doc_key", "n_shingles"), twins, roots)
-    keeper = "min(struct(doc_key.doc_id IS NULL, doc_key.doc_id, doc_key.text_hash, node))"
-    return with_group_totals(rooted, ["root"], measured["n"], keeper=keeper, component_size="count(*)").selectExpr(
-        "doc_key.doc_id",
-        "n_shingles",
-        "keeper.doc_id AS component_id",
-        "component_size",
-        "node = keeper.node AS kept",
-        "doc_key",
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns."""
-    linked = find_near_duplicates(docs, shingle_words, similarity).where("component_size > 1")
-    return without(docs, linked.selectExpr("doc_key", "kept AS spare_one"))
+    nodes, texts = profiles.select("node", "doc_key", "n_shingles"), texts.select("node", "text")
+    return _Candidates(nodes, measured["n"], twins, members, texts.dropDuplicates(["node"]), comparison)
 
 
 def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 from itertools import pairwise
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from tallyhouse.llm import clustering
 from tallyhouse.llm.count_tree import CountTree
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, join_similar
 from tallyhouse.llm.union_find import union_find
 from tallyhouse.llm.words import spaced_words
 from tests.building import table
@@ -116,3 +117,32 @@ def test_union_find_joins_the_forests_of_many_tasks(spark):
 
 def test_no_documents(spark):
     assert components(documents(spark, [])) == []
+
+
+def test_the_join_lists_every_link_between_classes_once(spark):
+    draw = Random(12)
+    crowd = prose(draw, 80)
+    texts = [edited(draw, crowd, draw.randint(0, 2)) for _ in range(400)]
+    for length in (3, 12, 30, 70, 200):
+        base = prose(draw, length)
+        texts += [base, base.upper(), *(edited(draw, base, n_edits) for n_edits in (1, 1, 2, 4))]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    sets = [(doc_id, frozenset(word_shingles(text, 5))) for doc_id, text in rows]
+    classes = {}
+    for doc_id, held in sorted(sets, key=lambda row: (row[0] is None, row[0] or 0)):
+        classes.setdefault(held, doc_id)
+    links = [
+        (*sorted([classes[a], classes[b]]), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if 9 * len(a & b) >= 4 * (len(a) + len(b))
+    ]
+
+    members, pairs = join_similar(documents(spark, rows))
+    assert len(links) > 1000
+    assert rows_of(pairs.select("left_id", "right_id", "similarity")) == in_order(links)
+    expected = [(doc_id, len(held), classes[held] if held else doc_id) for doc_id, held in sets]
+    assert rows_of(members.select("doc_id", "n_shingles", "class_id")) == in_order(expected)
+
+
+def test_the_join_of_no_documents(spark):
+    assert [rows_of(result) for result in join_similar(documents(spark, []))] == [[], []]
