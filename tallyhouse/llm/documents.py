@@ -60,13 +60,18 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "4m"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library each keep theirs, and cannot use the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(texts: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for rows with whole texts: batches are small, and a worker gives its memory back after a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     limit_arrow_batches(texts.sparkSession)
     return texts.mapInArrow(run, schema)

@@ -14,11 +14,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import cut_by_weight, list_array, offsets_of, small_batches, surround
-from tallyhouse.llm.documents import DOC_ID, map_texts, texts_of
-from tallyhouse.llm.piece_cache import BATCH_BYTES, PieceCache, use_threads
+from tallyhouse.llm.documents import DOC_ID, map_texts, release_memory, texts_of
+from tallyhouse.llm.piece_cache import PieceCache, use_threads
 from tallyhouse.llm.sentencepiece_model import CONTROL, SentencePieceModel
 
-_IDS_PER_DECODE = 50_000
+# Encoding a batch and decoding it again takes some twenty times its size.
+_BATCH_BYTES = 768 * 1024
+_IDS_PER_DECODE = 20_000
 
 # Follows the ids of a piece of text that SentencePiece encodes differently, until the ids are handed on.
 _DISPUTED = -1
@@ -49,7 +51,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_threads: int = 2) -> Da
             return [ids if ids == same else [*ids, _DISPUTED] for ids, same in zip(rebuilt, expected)]
 
         cache = PieceCache(encode_and_compare, codec.encodes_words_apart)
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, _BATCH_BYTES):
             # With a space before each text, every piece starts with one, and the model's own prefix stands in for it.
             marked, lengths = cache.encode(surround(batch["text"], before=" "))
             ids, n_tokens = _keeping(marked, lengths, marked != _DISPUTED)
@@ -61,6 +63,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_threads: int = 2) -> Da
                 "round_trips": pc.equal(codec.decode(tokenizer, ids, n_tokens), batch["text"]),
             }
             yield pa.record_batch(columns)
+            release_memory()
 
     columns = "doc_id long, ids array<int>, n_tokens long, has_parity boolean, round_trips boolean"
     return map_texts(texts_of(docs), encode, columns)
