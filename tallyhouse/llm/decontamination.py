@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents: SimHash windows propose places, and weighted shingles verify them."""
+"""Finding benchmark items in documents: their rarest shingles propose places, and all their shingles verify them."""
 
 from __future__ import annotations
 
@@ -10,18 +10,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import distinct, list_array, rolling_hashes, small_batches
+from tallyhouse.llm.arrays import is_run_start, list_array, ranges, rolling_hashes, small_batches
 from tallyhouse.llm.documents import DOC_KEY_TYPE, TEXT, keyed_texts, map_texts, without
 from tallyhouse.llm.groups import with_group_totals
-from tallyhouse.llm.simhash import HammingIndex, WindowVotes
 from tallyhouse.llm.words import plain_words
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.scratch import materialize, materialize_and_measure
 
-# Each width of windows is at most a seventh above the one before, so items of all lengths need only a few.
-_WIDTH_STEP = 7
-_WINDOWS_PER_STEP = 25_000
+# An item's weights are scaled to integers with about this total, so that running sums gather no rounding error.
+_TOTAL_WEIGHT = 2**60
 
 
 def find_contamination(
@@ -29,7 +27,6 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    radius: int = 7,
     block_words: int = 500_000,
 ) -> DataFrame:
     """Every pair of a document and an item of ``benchmark`` (item_id, text) that the document holds, stored.
@@ -39,15 +36,16 @@ def find_contamination(
     Capitals, punctuation and spacing make no difference. An item shorter than a shingle is one shingle, and an item or
     document without words matches nothing.
 
-    Every window of every document is fingerprinted, at widths of at least seven eighths of each item. All windows
-    within ``radius`` bits of one of an item's own are verified: every verbatim copy, and most edited ones.
+    The search is exact, for shortened and edited copies too. A window ends early where its document does, so a document
+    may be shorter than an item that it holds.
 
     Args:
         block_words: About how many words of the benchmark are sent to the executors at once. A larger benchmark takes
             one pass over the documents for each such block. The documents are never shuffled.
 
     Returns:
-        doc_id, item_id, first_word (of the best window, from 0), similarity and doc_key.
+        doc_id, item_id, first_word (of the best window, from 0), similarity and doc_key. Of windows that tie, the first
+        that opens with a shingle of the item is named.
     """
     items, measured = materialize_and_measure(
         _hashed_items(benchmark, shingle_words), "items", n="count(*)", n_words="coalesce(sum(size(words)), 0)"
@@ -59,9 +57,9 @@ def find_contamination(
         block = items.where(f"pmod(xxhash64(item_no), {n_blocks}) = {block_no}").toArrow()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _ItemIndex(block, shingle_words, radius)
+            index = _ItemIndex(block, shingle_words, similarity)
             for batch in small_batches(batches):
-                if found := list(index.matches(batch["text"], similarity)):
+                if found := list(index.matches(batch["text"])):
                     rows, item_places, first_words, scores = map(np.array, zip(*found))
                     keys = {"doc_key": batch["doc_key"].take(rows), "item_id": index.item_ids.take(item_places)}
                     yield pa.record_batch(keys | {"first_word": first_words, "similarity": scores})
@@ -121,61 +119,105 @@ def _with_weights(items: DataFrame, n_items: int, n_words: int) -> DataFrame:
 
 
 class _ItemIndex:
-    """The windows of a block of items, under one ``HammingIndex`` for each width."""
+    """A block of items, listed under their anchors, with one list for each width of shingles."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, radius: int) -> None:
+    def __init__(self, items: pa.Table, shingle_words: int, threshold: float) -> None:
         self.item_ids = items["item_id"].combine_chunks()
-        self._weighted = items["weighted"].combine_chunks()
-        self._shingle_words = shingle_words
-        self._lengths = []
-        windows = defaultdict(list)
-        for item, words in enumerate(items["words"]):
-            hashes = words.values.to_numpy().view(np.uint64)
-            width = _window_width(len(hashes))
-            fingerprints = WindowVotes(hashes, width).fingerprints(width)
-            windows[width].append((fingerprints, np.full(len(fingerprints), item), np.arange(len(fingerprints))))
-            self._lengths.append(len(hashes))
+        self._items = [
+            _Item(len(words), *map(np.asarray, weighted.values.flatten()), shingle_words, threshold)
+            for words, weighted in zip(items["words"], items["weighted"])
+        ]
+        postings = defaultdict(list)
+        for item_no, item in enumerate(self._items):
+            anchors = item.anchors()
+            postings[item.width].append((anchors, np.full(len(anchors), item_no)))
         self._by_width = {}
-        for width, parts in windows.items():
-            fingerprints, owners, shifts = map(np.concatenate, zip(*parts))
-            self._by_width[width] = HammingIndex(fingerprints, radius), owners, shifts
+        for width, parts in postings.items():
+            anchors, owners = map(np.concatenate, zip(*parts))
+            order = np.argsort(anchors)
+            self._by_width[width] = anchors[order], owners[order]
 
-    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, first_word, similarity) of the first best window, where that reaches the threshold."""
         words = plain_words(texts)
         hashes = words.hashes()
-        for (text, item), starts in self._proposals(hashes, words.offsets).items():
-            own, length = hashes[words.offsets[text] : words.offsets[text + 1]], self._lengths[item]
-            # No window holds more of the item than the stretch that spans them all.
-            if self._similarity(item, own[max(min(starts), 0) : max(starts) + length]) < threshold:
-                continue
-            scores = {start: self._similarity(item, own[max(start, 0) : start + length]) for start in sorted(starts)}
-            if scores[best := max(scores, key=scores.get)] >= threshold:
-                yield text, item, max(best, 0), scores[best]
-
-    def _proposals(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each (text, item) with windows near each other, the words of the text at which the item would start."""
-        proposals, max_width = defaultdict(set), max(self._by_width, default=1)
-        for first in range(0, len(hashes), _WINDOWS_PER_STEP):
-            votes = WindowVotes(hashes[first : first + _WINDOWS_PER_STEP + max_width], max_width)
-            for width, (index, owners, shifts) in self._by_width.items():
-                for places, windows in index.search(votes.fingerprints(width)):
-                    texts = np.searchsorted(offsets, first + places, "right") - 1
-                    places = first + places - offsets[texts]
-                    found = np.array([texts, owners[windows], places - shifts[windows]])
-                    for text, item, start in zip(*found[:, places + width <= np.diff(offsets)[texts]].tolist()):
-                        proposals[text, item].add(start)
+        for width in self._by_width:
+            shingles = rolling_hashes(hashes, width).view(np.int64)
+            for item_no, parts in self._proposals(shingles, width).items():
+                anchored = np.sort(np.concatenate(parts))
+                for text, first_word, score in self._items[item_no].best_windows(shingles, words.offsets, anchored):
+                    yield text, item_no, first_word, score
+
+    def _proposals(self, shingles: np.ndarray, width: int) -> dict[int, list[np.ndarray]]:
+        """For each item with anchors among the shingles, the places of each of those anchors."""
+        anchors, owners = self._by_width[width]
+        places, slots = _find(shingles, anchors)
+        order = np.argsort(slots)
+        places, slots = places[order], slots[order]
+        starts = np.flatnonzero(is_run_start(slots))
+        firsts, proposals = slots[starts], defaultdict(list)
+        stops = np.searchsorted(anchors, anchors[firsts], "right")
+        for first, stop, anchored in zip(firsts, stops, np.split(places, starts[1:])):
+            for item_no in owners[first:stop].tolist():
+                proposals[item_no].append(anchored)
         return proposals
 
-    def _similarity(self, item: int, window: np.ndarray) -> float:
-        shingles, weights = map(np.asarray, self._weighted[item].values.flatten())
-        held = distinct(rolling_hashes(window, min(self._shingle_words, self._lengths[item]))).view(np.int64)
-        # Rounding keeps the order of the sums from deciding a tie with the threshold.
-        return round(weights[np.isin(shingles, held, assume_unique=True)].sum() / weights.sum(), 12)
 
-
-def _window_width(n_words: int) -> int:
-    width = 1
-    while (wider := width + max(width // _WIDTH_STEP, 1)) <= n_words:
-        width = wider
-    return width
+class _Item:
+    """The weighted shingles of one item, each of ``width`` words."""
+
+    def __init__(
+        self, n_words: int, shingles: np.ndarray, weights: np.ndarray, shingle_words: int, threshold: float
+    ) -> None:
+        self.width = min(shingle_words, n_words)
+        # How far apart the first and the last shingle of a window start.
+        self._reach = n_words - self.width
+        self._threshold = threshold
+        order = np.argsort(shingles)
+        self._shingles, weights = shingles[order], weights[order]
+        self._weights = (weights / weights.sum() * _TOTAL_WEIGHT).astype(np.int64)
+
+    def anchors(self) -> np.ndarray:
+        """The heaviest shingles. The others together stay below the threshold, so every match has one of these."""
+        lightest_first = np.argsort(self._weights, kind="stable")
+        shares = self._shares(np.cumsum(self._weights[lightest_first]))
+        return self._shingles[lightest_first[shares >= self._threshold]]
+
+    def best_windows(
+        self, shingles: np.ndarray, offsets: np.ndarray, anchored: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """(text, first_word, similarity) for each text that holds the item, given the sorted places of its anchors."""
+        starts, stops = np.maximum(anchored - self._reach, 0), np.minimum(anchored + self._reach + 1, len(shingles))
+        starts[1:] = np.maximum(starts[1:], stops[:-1])
+        near = ranges(starts, stops - starts)
+        near = near[near + self.width <= offsets[np.searchsorted(offsets, near, "right")]]
+        held, slots = _find(shingles[near], self._shingles)
+        places = near[held]
+        texts = np.searchsorted(offsets, places, "right") - 1
+        scores = self._window_scores(places, slots, offsets[texts])
+        best_first = np.lexsort((places, -scores, texts))
+        best = best_first[is_run_start(texts) & (scores[best_first] >= self._threshold)]
+        return zip(texts[best].tolist(), (places - offsets[texts])[best].tolist(), scores[best].tolist())
+
+    def _window_scores(self, places: np.ndarray, slots: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The similarity of the window that opens at each place. ``slots`` says which shingle stands there."""
+        # A shingle counts in the windows of its text that reach it and hold no earlier copy of it.
+        first_window = np.searchsorted(places, np.maximum(places - self._reach, text_starts))
+        order = np.argsort(slots, kind="stable")
+        repeats = np.flatnonzero(~is_run_start(slots[order]))
+        np.maximum.at(first_window, order[repeats], order[repeats - 1] + 1)
+        changes = np.zeros(len(places) + 1, np.int64)
+        np.add.at(changes, first_window, self._weights[slots])
+        changes[1:] -= self._weights[slots]
+        return self._shares(np.cumsum(changes[:-1]))
+
+    def _shares(self, weights: np.ndarray) -> np.ndarray:
+        # Rounding keeps the scaling of the weights from deciding a tie with the threshold.
+        return np.round(weights / self._weights.sum(), 12)
+
+
+def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that ``ordered`` holds, and the first place of each in ``ordered``."""
+    slots = np.searchsorted(ordered, values)
+    places = np.flatnonzero(ordered.take(slots, mode="clip") == values)
+    return places, slots[places]

@@ -1,5 +1,7 @@
 """Planted benchmark items are found, clean documents are left alone, and the Hamming search is complete."""
 
+from collections import Counter
+from math import fsum, log1p
 from random import Random
 
 import numpy as np
@@ -10,7 +12,7 @@ from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.simhash import HammingIndex, WindowVotes
 from tests.building import table
 from tests.comparing import in_order, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, shingles
 
 
 def benchmark(spark, items):
@@ -21,6 +23,25 @@ def matches(docs, items, **options):
     return rows_of(find_contamination(docs, items, **options).drop("doc_key"))
 
 
+def matches_of_all_windows(texts, items, similarity):
+    """What ``matches`` should give, from scoring every window of every text against every item."""
+    items = [item.split() for item in items]
+    n_holders = Counter(shingle for item in items for shingle in shingles(item, 5))
+    found = []
+    for item_id, item in enumerate(items):
+        width = min(len(item), 5)
+        weights = {shingle: log1p(len(items) / n_holders[shingle]) for shingle in shingles(item, 5)}
+        for doc_id, words in enumerate(map(str.split, texts)):
+            windows = (shingles(words[start : start + len(item)], width) for start in range(len(words)))
+            held = (fsum(weights.get(shingle, 0) for shingle in window) for window in windows)
+            scores = [round(weight / fsum(weights.values()), 12) for weight in held]
+            if (best := max(scores, default=0)) >= similarity:
+                ties = (start for start, score in enumerate(scores) if score == best)
+                first_word = next(start for start in ties if tuple(words[start : start + width]) in weights)
+                found.append((doc_id, item_id, first_word, pytest.approx(best, abs=1e-11)))
+    return sorted(found)
+
+
 @pytest.mark.parametrize("width", [1, 14, 255, 300])
 def test_fingerprints_are_the_majority_of_each_bit(width):
     hashes = mix(np.arange(2000) // 3)
@@ -58,6 +79,33 @@ def test_an_edited_item_counts_but_shuffled_or_halved_ones_do_not(spark):
     assert matches(docs, benchmark(spark, [(7, " ".join(words))])) == [(0, 7, 0, 0.9)]
 
 
+def test_a_document_shorter_than_the_item_can_hold_it(spark):
+    words = [f"w{n}" for n in range(41)]
+    docs = documents(spark, [(n, " ".join(words[:n])) for n in (33, 34, 40)])
+    items = benchmark(spark, [(7, " ".join(words))])
+    flagged = [(n, True, 1, 7, pytest.approx((n - 4) / 37)) for n in (34, 40)]
+    assert rows_of(flag_contamination(docs, items)) == [(33, False, 0, None, 0), *flagged]
+    assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(33,)]
+
+
+@pytest.mark.parametrize(("vocabulary", "similarity"), [(3000, 0.8), (3, 0.8), (4, 0.5), (3, 1.0)])
+def test_shortened_and_edited_copies_match_as_if_every_window_were_scored(spark, vocabulary, similarity):
+    draw = Random(vocabulary)
+    items = [prose(draw, n, vocabulary) for n in (2, 4, 5, 6, 9, 12, 14, 19, 24, 29, 41, 54)]
+    items.append(f"{items[-2]} {prose(draw, 6, vocabulary)}")
+    # Made up for the test: copies that are cut, edited, turned round, repeated or spread over two documents.
+    texts = []
+    for words in map(str.split, items):
+        n, half = len(words), len(words) // 2
+        parts = [part for cut in (1, n // 8, n // 6, n // 4) for part in (words[cut:], words[: n - cut])]
+        parts += [words[half:] + words[:half], words[:half] * 3, words[:-1] + words, words[:half], words[half:]]
+        copies = [*map(" ".join, parts), *(edited(draw, " ".join(words), 1) for _ in range(3))]
+        texts += copies + [f"{prose(draw, 12, vocabulary)} {copy} {prose(draw, 12, vocabulary)}" for copy in copies]
+    docs = table(spark, "doc_id bigint, text string", enumerate(texts)).coalesce(1)
+    found = matches(docs, benchmark(spark, enumerate(items)), similarity=similarity)
+    assert sorted(found) == matches_of_all_windows(texts, items, similarity)
+
+
 def test_a_stem_that_all_items_share_weighs_little(spark):
     stem = " ".join(f"w{n}" for n in range(44))
     docs, items = documents(spark, [(1, f"{stem} a b c d")]), [(n, f"{stem} q{n} r s t") for n in range(30)]
