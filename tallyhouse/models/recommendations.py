@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import concurrently
 from tallyhouse.models.holdout import is_held_out
-from tallyhouse.operators.aggregates import count_by_key, summarize
-from tallyhouse.operators.baskets import Baskets, meetings_of, store_baskets
+from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.baskets import best_partners, meetings_of, store_baskets
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.plans.bought_together import order_holdings
@@ -40,9 +40,8 @@ class Recommendations:
 def recommend(order_lines: DataFrame, k: int = 5) -> Recommendations:
     """Learn ``k`` suggestions for every product in the orders that are not held out.
 
-    Candidates are the products that its orders propose most often, and the best sellers. A single shared order is
-    mostly chance, so it is not counted; what remains is smoothed towards popularity. Every step makes a fixed number
-    of rows for each order line, however large the orders are.
+    The suggestions are exactly the best of all other products, however large the orders are. A single shared order is
+    mostly chance, so it is not counted; what remains is smoothed towards popularity.
     """
     holdings = order_holdings(order_lines)
     training, held_out = concurrently(
@@ -51,11 +50,11 @@ def recommend(order_lines: DataFrame, k: int = 5) -> Recommendations:
         lambda: materialize(holdings.where(is_held_out("basket")).distinct(), "held-out-holdings"),
     )
     best_sellers = _best_sellers_beside_each(training.item_counts, k)
-    partners = _likely_partners(training, k).selectExpr("item", "other", "popularity", "n - 1 AS repeats")
+    score = f"n - 1 + {_PRIOR_ORDERS} * popularity / {training.n_baskets}"
     candidates = summarize(
-        partners.unionByName(best_sellers.selectExpr("*", "0L AS repeats")),
+        best_partners(training, 2, k, score).unionByName(best_sellers.selectExpr("*", "1L AS n")),
         ["item", "other"],
-        score=f"max(repeats + {_PRIOR_ORDERS} * popularity / {training.n_baskets})",
+        score=f"max({score})",
     )
     chosen = materialize(top_k(candidates, ["item"], [F.desc("score"), "other"], k, "rank"), "suggestions")
 
@@ -65,21 +64,6 @@ def recommend(order_lines: DataFrame, k: int = 5) -> Recommendations:
     return Recommendations(rows, hits, baseline_hits)
 
 
-def _likely_partners(orders: Baskets, k: int) -> DataFrame:
-    """(item, other, popularity, n) for up to ``2 * k`` partners of each item; ``n`` counts all their shared orders.
-
-    Each order proposes its ``2 * k`` most popular products to all its products.
-    """
-    counted = balanced_join(orders.holdings, orders.item_counts, ["item"], "inner")
-    offers = counted.selectExpr("basket", "item AS other", "n AS popularity")
-    offers = materialize(top_k(offers, ["basket"], [F.desc("popularity"), "other"], 2 * k, "rank"), "offers")
-    proposals = balanced_join(orders.holdings, offers.drop("rank"), ["basket"], "inner").where("item != other")
-    pair = ["item", "other", "popularity"]
-    likeliest_first = [F.desc("n"), F.desc("popularity"), "other"]
-    ranked = top_k(count_by_key(proposals, *pair), ["item"], likeliest_first, 2 * k, "rank")
-    return count_by_key(meetings_of(orders.holdings, materialize(ranked.select(*pair), "shortlist")), *pair)
-
-
 def _best_sellers_beside_each(counts: DataFrame, k: int) -> DataFrame:
     """(item, other, popularity): for every item, the ``k`` other items that most orders hold."""
     leaders = counts.orderBy(F.desc("n"), "item").limit(k + 1)

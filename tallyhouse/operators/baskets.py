@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
@@ -108,6 +108,21 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     return summarize(unions, ["item"], n_partners="sum(bit_count(bits)) - 1")
 
 
+def best_partners(baskets: Baskets, min_shared: int, k: int, score: str) -> DataFrame:
+    """(item, other, popularity, n): each item's ``k`` best partners among those that share ``min_shared`` baskets.
+
+    ``score`` is SQL that rises with both ``n``, the shared baskets, and ``popularity``, the baskets of ``other``. Ties
+    go to the lesser partner. Items that are in the same large baskets are paired there as one.
+    """
+    best_first = [F.expr(score).desc(), F.asc("other")]
+    if baskets.large is None:
+        pairs = shared_pairs(baskets, min_shared)
+    else:
+        pairs = _contending_pairs(baskets, min_shared, k, best_first)
+    directed = pairs.selectExpr("stack(2, item_a, item_b, n_b, item_b, item_a, n_a) AS (item, other, popularity)", "n")
+    return top_k(directed, ["item"], best_first, k, "rank").drop("rank")
+
+
 def meetings_of(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each row of ``pairs`` (item, other, ...) once for every basket that holds both. Those of ``item`` are probed."""
     probes = balanced_join(holdings.select("basket", "item"), pairs, ["item"], "inner", many_to_many=True)
@@ -189,6 +204,47 @@ def _with_needs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "greatest(need_a, need_b) AS need")
 
 
+def _contending_pairs(baskets: Baskets, min_shared: int, k: int, best_first: list[Column]) -> DataFrame:
+    """Those of ``shared_pairs``, in either order, that meet in a small basket or are best by large baskets alone."""
+    items = baskets.item_counts.where(f"n >= {min_shared:d}").join(_large_basket_sets(baskets.large), "item", "left")
+    items = items.selectExpr("item", "n AS popularity", "basket_set", "coalesce(basket_set.n, 0) AS n_large")
+    items = materialize(items, "item-sets")
+    in_small = _meetings_in_rows(_holding_any(baskets.small, items)).selectExpr("*", "1L AS n")
+    by_large = _best_by_large_baskets(baskets, items, min_shared, k, best_first)
+    pairs = in_small.union(by_large.selectExpr("least(item, other)", "greatest(item, other)", "0L"))
+    pairs = materialize(summarize(pairs, ["item_a", "item_b"], n="sum(n)"), "small-pairs")
+    for side in "ab":
+        own = items.selectExpr(f"item AS item_{side}", f"struct(n_large, item, popularity) AS {side}")
+        pairs = balanced_join(pairs, own, [f"item_{side}"], "inner")
+    # The large baskets of the item that has fewer are probed.
+    pairs = pairs.selectExpr("least(a, b) AS few", "greatest(a, b) AS many", "n")
+    ends = ["few.item", "many.item AS other", "few.popularity AS n_a", "many.popularity AS n_b"]
+    pairs = materialize(pairs.where(f"n + few.n_large >= {min_shared:d}").selectExpr(*ends, "n"), "contenders")
+    in_large = meetings_of(baskets.large, pairs).withColumn("n", F.lit(1))
+    counted = summarize(pairs.unionByName(in_large), ["item", "other", "n_a", "n_b"], n="sum(n)")
+    return counted.where(f"n >= {min_shared:d}").selectExpr("item AS item_a", "other AS item_b", "n", "n_a", "n_b")
+
+
+def _best_by_large_baskets(
+    baskets: Baskets, items: DataFrame, min_shared: int, k: int, best_first: list[Column]
+) -> DataFrame:
+    """(item, other) with each item's ``k`` best partners, if only shared large baskets counted.
+
+    Alike items then differ in popularity alone, so none beyond their first ``k + 1`` can win. The one to spare may be
+    the item itself.
+    """
+    led = _with_leaders(items.where(f"n_large >= {min_shared:d}"), ["basket_set"])
+    leaders = led.where("item = leader")
+    links = shared_pairs(store_baskets(_holding_any(baskets.large, leaders)), min_shared)
+    links = links.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (leader, other_leader)", "n")
+    links = links.union(leaders.select("leader", "item", "n_large"))
+    members = led.selectExpr("leader AS other_leader", "item AS other", "popularity")
+    foremost = top_k(members, ["other_leader"], [F.desc("popularity"), "other"], k + 1, "rank").drop("rank")
+    offers = balanced_join(links, materialize(foremost, "foremost"), ["other_leader"], "inner")
+    best = materialize(top_k(offers, ["leader"], best_first, k + 1, "rank").select("leader", "other"), "best-offers")
+    return balanced_join(led.select("item", "leader"), best, ["leader"], "inner").where("item != other").drop("leader")
+
+
 def _partner_counts_with_large(baskets: Baskets) -> DataFrame:
     """Add up an item's largest basket, what its other large ones hold beyond that, and what only small ones add.
 

@@ -173,6 +173,24 @@ def test_suggestions_beat_the_best_sellers(spark, data_dir):
     assert result.hits > result.baseline_hits
 
 
+def test_suggestions_are_the_best_of_all_products(spark, either_scale):
+    draw = Random(3)
+    # Products 50 and 51 meet only in orders that hold twelve more popular ones.
+    orders = [{50, 51, *range(first, first + 12)} for first in (0, 12, 24)] * 2
+    orders += [set(range(first, first + 12)) for first in (0, 12, 24)] * 5
+    orders += [set(draw.sample(range(60, 100), draw.choice([2, 3, 5, 14]))) for _ in range(60)] + [{11, 10}, {9, 60}]
+    rows = [(5 * n + 1, product, 1) for n, order in enumerate(orders) for product in order]
+    popularity, expected = Counter(product for _, product, _ in rows), []
+    for product in popularity:
+        shared = Counter(other for order in orders if product in order for other in order)
+        scores = {other: max(shared[other] - 1, 0) + 20 * n / len(orders) for other, n in popularity.items()}
+        best = sorted((-score, other) for other, score in scores.items() if other != product)[:5]
+        expected += [(product, rank, other) for rank, (_, other) in enumerate(best, start=1)]
+    assert (50, 1, 51) in expected
+    lines = table(spark, "sales_order_id bigint, product_id bigint, order_qty int", rows)
+    assert rows_of(recommend(lines).rows) == in_order(expected)
+
+
 def test_held_out_orders_steer_nothing(spark, awkward_dir):
     training = read_table(spark, awkward_dir, "order_details").where("sales_order_id % 5 != 0")
     assert rows_of(recommend(training).rows) == rows_of(checked_recommendations(spark, awkward_dir).rows)
