@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,26 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
     return ranked.where(f"{quoted(rank)} <= {k:d}")
 
 
+def drop_outranked(rows: DataFrame, key: str, least: str, most: str, k: int) -> DataFrame:
+    """Without a shuffle, drop rows that cannot be among the ``k`` with the highest score in their group.
+
+    A row's score lies between its columns ``least`` and ``most``, which are never null. It is dropped only if ``k``
+    rows of its group in the same batch are sure to score higher, so ties stay. That is safe however the rows are
+    laid out, and drops the most where those of a group follow each other.
+    """
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            sizes = np.bincount(groups)
+            assured = batch[least].to_numpy()
+            best_first = assured[np.lexsort((-assured, groups))]
+            to_reach = best_first[sizes.cumsum() - sizes + np.minimum(sizes, k) - 1]
+            yield batch.filter(batch[most].to_numpy() >= to_reach[groups])
+
+    return rows.mapInArrow(contenders, rows.schema)
+
+
 def sort_across_files(rows: DataFrame, order: Order, max_files: int | None = None) -> DataFrame:
     """The rows laid out so that the files they are written to, taken in name order, hold them in ``order``.
 

@@ -83,11 +83,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether broadcasts are allowed and ``rows``, measured by a scan, fit ``spark.tallyhouse.broadcastBytes``."""
     if settings.auto_broadcast_bytes(rows.sparkSession) < 0:
         return False
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, rows.schema)])
-    (n_bytes,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    (n_bytes,) = rows.selectExpr(_total_bytes(rows)).first()
     return n_bytes <= settings.broadcast_bytes(rows.sparkSession)
 
 
+def broadcast_cutoff(rows: DataFrame, count: str) -> int | None:
+    """A value of the positive column ``count`` such that the rows above it fit a broadcast.
+
+    It is 0 if all rows fit, and None if broadcasts are forbidden. Four sizes are collected per doubling of the count.
+    """
+    if settings.auto_broadcast_bytes(rows.sparkSession) < 0:
+        return None
+    bands = rows.groupBy(F.floor(4 * F.log2(quoted(count)))).agg(F.max(quoted(count)), F.expr(_total_bytes(rows)))
+    room = settings.broadcast_bytes(rows.sparkSession)
+    for _, highest, n_bytes in sorted(bands.collect(), reverse=True):
+        room -= n_bytes
+        if room < 0:
+            return highest
+    return 0
+
+
 def partitions_for(rows: DataFrame) -> int:
     """A partition count that suits the size of ``rows``, for layouts that adaptive execution cannot shrink."""
     wanted = max(math.ceil(estimated_bytes(rows) / _BYTES_PER_PARTITION), _MIN_PARTITIONS)
@@ -98,6 +113,11 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({quoted(*keys)})"
 
 
+def _total_bytes(rows: DataFrame) -> str:
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, rows.schema)])
+    return f"coalesce(sum({row_bytes}), 0)"
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
         return "16"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.operators.ordering import running_totals, top_k
+from tallyhouse.operators.ordering import drop_outranked, running_totals, top_k
+from tallyhouse.operators.sizing import broadcast_cutoff
 from tallyhouse.operators.text import count_within_texts, fold_case
 from tallyhouse.plans.sales_report import product_totals
 from tallyhouse.scratch import materialize
@@ -40,11 +41,11 @@ def keywords(documents: DataFrame, k: int = 5) -> DataFrame:
     shared = materialize(summarize(counts, ["word"], n_docs="count(*)").where("n_docs > 1"), "shared-words")
     n_documents = counts.select("doc_id").distinct().count()
     scored = (
-        balanced_join(counts, shared, ["word"], "left")
+        balanced_join(_possible_keywords(counts, shared, n_documents, k), shared, ["word"], "left")
         .selectExpr("doc_id", "word", "n", "coalesce(n_docs, 1) AS n_docs")
-        .selectExpr("*", f"n * ln({n_documents} / n_docs) AS score")
+        .selectExpr("*", f"{_tf_idf(n_documents, 'n_docs')} AS score")
     )
-    best = top_k(scored, ["doc_id"], [F.expr("rint(score * 1E9)").desc(), "word"], k, "word_rank")
+    best = top_k(scored, ["doc_id"], [F.expr(_rounded("score")).desc(), "word"], k, "word_rank")
     return best.select("doc_id", "word_rank", "word", "n", "n_docs", "score")
 
 
@@ -66,6 +67,32 @@ def product_mentions(text_files: DataFrame, products: DataFrame, order_lines: Da
     return _count_mentions(uses, numbers).join(quantities, "product_id", "left").fillna({"total_qty": 0})
 
 
+def _possible_keywords(counts: DataFrame, shared: DataFrame, n_documents: int, k: int) -> DataFrame:
+    """The rows of ``counts`` that may be among their document's best ``k``, found without shuffling any of them.
+
+    As many of the commonest words as fit are broadcast, which gives their exact scores. Any other word is rarer than
+    those and in one document at least, which bounds its score on both sides.
+    """
+    cutoff = broadcast_cutoff(shared, "n_docs")
+    if cutoff is None:
+        return counts
+    bounded = counts.join(F.broadcast(shared.where(f"n_docs > {cutoff}")), "word", "left").selectExpr(
+        *counts.columns,
+        f"{_rounded(_tf_idf(n_documents, f'coalesce(n_docs, {max(cutoff, 1)})'))} AS least",
+        f"{_rounded(_tf_idf(n_documents, 'coalesce(n_docs, 1)'))} AS most",
+    )
+    return materialize(drop_outranked(bounded, "doc_id", "least", "most", k).select(counts.columns), "contenders")
+
+
+def _tf_idf(n_documents: int, n_docs: str) -> str:
+    return f"n * ln({n_documents} / {n_docs})"
+
+
+def _rounded(score: str) -> str:
+    """A score as it is compared: in whole billionths."""
+    return f"rint({score} * 1E9)"
+
+
 def _count_mentions(uses: DataFrame, numbers: DataFrame) -> DataFrame:
     """(product_id, n_mentions, n_files) from the uses of each term per file.
 
