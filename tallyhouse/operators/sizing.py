@@ -19,6 +19,9 @@ _ROW_OVERHEAD_BYTES = 32
 _BYTES_PER_PARTITION = 4 * 1024**2
 _MIN_PARTITIONS = 8
 
+# A shuffle has a block for each pair of tasks. Beyond this many tasks, larger ones that spill cost less.
+_MAX_TEXT_TASKS = 20_000
+
 # The sample is large enough for the smallest key that can count as hot to have about this many rows in it.
 _SAMPLED_ROWS_PER_HOT_KEY = 25
 
@@ -109,6 +112,17 @@ def partitions_for(rows: DataFrame) -> int:
     return min(wanted, settings.shuffle_partitions(rows.sparkSession))
 
 
+def tasks_for_text(texts: DataFrame, column: str) -> int:
+    """Enough tasks for each core to have one, and for each to get ``spark.tallyhouse.taskTextBytes`` of a column.
+
+    The text is measured by a scan, as the size of compressed files says little about it.
+    """
+    spark = texts.sparkSession
+    (n_bytes,) = texts.selectExpr(f"coalesce(sum(octet_length({quoted(column)})), 0)").first()
+    wanted = min(math.ceil(n_bytes / settings.task_text_bytes(spark)), _MAX_TEXT_TASKS)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({quoted(*keys)})"
 

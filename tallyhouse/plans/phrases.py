@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_case, words_of
 from tallyhouse.operators.aggregates import count_by_key, summarize
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.sizing import tasks_for_text
 from tallyhouse.operators.text import split_lines
 from tallyhouse.scratch import materialize
+from tallyhouse.settings import wider_shuffles
 
 
 def phrase_counts(text_files: DataFrame, max_words: int = 3, min_count: int = 2) -> DataFrame:
     """Runs of 2 to ``max_words`` lower-cased words in one line that occur at least ``min_count`` times."""
-    places = _words_with_neighbours(text_files, before=0, after=max_words - 1)
-    phrases = {size: " || ' ' || ".join(places.columns[:size]) for size in range(2, max_words + 1)}
-    stacked = ", ".join(f"{phrase}, {size}" for size, phrase in phrases.items())
-    occurrences = places.selectExpr(f"stack({len(phrases)}, {stacked}) AS (phrase, n_words)")
-    return count_by_key(occurrences.where("phrase IS NOT NULL"), "phrase", "n_words").where(f"n >= {min_count:d}")
+    with _lines_in_small_tasks(text_files) as lines:
+        places = _words_with_neighbours(lines, before=0, after=max_words - 1)
+        phrases = {size: " || ' ' || ".join(places.columns[:size]) for size in range(2, max_words + 1)}
+        stacked = ", ".join(f"{phrase}, {size}" for size, phrase in phrases.items())
+        occurrences = places.selectExpr(f"stack({len(phrases)}, {stacked}) AS (phrase, n_words)")
+        counts = count_by_key(occurrences.where("phrase IS NOT NULL"), "phrase", "n_words")
+        return materialize(counts.where(f"n >= {min_count:d}"), "phrases")
 
 
 def cooccurrence(text_files: DataFrame, max_distance: int = 3, min_count: int = 5) -> DataFrame:
@@ -30,9 +37,10 @@ def cooccurrence(text_files: DataFrame, max_distance: int = 3, min_count: int =
     Pairs, words and the total are counted in one aggregation, so the mass of rare pairs is never stored.
     """
     overall = Observation()
-    counts = summarize(_meetings(text_files, max_distance), ["word_a", "word_b"], n="sum(n)")
-    counts = counts.observe(overall, F.expr("coalesce(sum(nvl2(word_b, n, 0)), 0) AS n"))
-    frequent = materialize(counts.where(f"n >= {min_count:d}"), "word-meetings")
+    with _lines_in_small_tasks(text_files) as lines:
+        counts = summarize(_meetings(lines, max_distance), ["word_a", "word_b"], n="sum(n)")
+        counts = counts.observe(overall, F.expr("coalesce(sum(nvl2(word_b, n, 0)), 0) AS n"))
+        frequent = materialize(counts.where(f"n >= {min_count:d}"), "word-meetings")
 
     pairs, words = frequent.where("word_b IS NOT NULL"), frequent.where("word_b IS NULL").drop("word_b")
     for side in "ab":
@@ -40,9 +48,22 @@ def cooccurrence(text_files: DataFrame, max_distance: int = 3, min_count: int =
     return pairs.selectExpr("word_a", "word_b", "n", f"ln(2D * {overall.get['n']} * n / (1D * n_a * n_b)) AS pmi")
 
 
-def _meetings(text_files: DataFrame, max_distance: int) -> DataFrame:
+@contextmanager
+def _lines_in_small_tasks(text_files: DataFrame) -> Iterator[DataFrame]:
+    """Every ``line`` of the files, for a count that is computed within the block.
+
+    Most phrases and pairs occur once, so a task that counts them holds some thirty times its text in memory. More
+    text therefore gets more tasks, on both sides of the count's shuffle. Repartitioning by phrase would size the
+    second side too, but would send all occurrences of a common phrase to one task uncombined.
+    """
+    n_tasks = tasks_for_text(text_files, "body")
+    with wider_shuffles(text_files.sparkSession, n_tasks):
+        yield split_lines(text_files.select("body"), "body").select("line").repartition(n_tasks)
+
+
+def _meetings(lines: DataFrame, max_distance: int) -> DataFrame:
     """(word_a, word_b, 1) for each meeting, and (word, null, its number of meetings) for each place."""
-    places = _words_with_neighbours(text_files, before=max_distance, after=max_distance)
+    places = _words_with_neighbours(lines, before=max_distance, after=max_distance)
     followers = places.columns[max_distance + 1 :]
     pairs = [f"least(word, {other}), greatest(word, {other}), if(word != {other}, 1, 0)" for other in followers]
     n_meetings = " + ".join(f"if(word != {other}, 1, 0)" for other in places.columns if other != "word")
@@ -50,16 +71,16 @@ def _meetings(text_files: DataFrame, max_distance: int) -> DataFrame:
     return places.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (word_a, word_b, n)").where("n > 0")
 
 
-def _words_with_neighbours(text_files: DataFrame, before: int, after: int) -> DataFrame:
+def _words_with_neighbours(lines: DataFrame, before: int, after: int) -> DataFrame:
     """One row per lower-cased ``word``, between columns for its neighbours, which are null beyond the line.
 
     Zipping a line with shifted copies of itself takes linear time and needs no window over the words.
     """
-    lines = split_lines(text_files.select("body"), "body").selectExpr(f"{words_of(lower_case('line'))} AS words")
+    split = lines.selectExpr(f"{words_of(lower_case('line'))} AS words")
     shifted = {
         **{f"before{gap}": f"concat(array_repeat(string(NULL), {gap}), words)" for gap in range(before, 0, -1)},
         "word": "words",
         **{f"after{gap}": f"slice(words, {gap + 1}, size(words))" for gap in range(1, after + 1)},
     }
-    zipped = lines.selectExpr(f"inline(arrays_zip({', '.join(shifted.values())})) AS ({', '.join(shifted)})")
+    zipped = split.selectExpr(f"inline(arrays_zip({', '.join(shifted.values())})) AS ({', '.join(shifted)})")
     return zipped.where("word IS NOT NULL")

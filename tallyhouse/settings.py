@@ -1,13 +1,16 @@
 """Session settings that decide how work is spread over the cluster. None of them changes a result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 LARGE_BASKET_ITEMS = "spark.tallyhouse.largeBasketItems"
+TASK_TEXT_BYTES = "spark.tallyhouse.taskTextBytes"
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def auto_broadcast_bytes(spark: SparkSession) -> int:
@@ -30,12 +33,23 @@ def large_basket_items(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_BASKET_ITEMS, "500"))
 
 
+def task_text_bytes(spark: SparkSession) -> int:
+    """The amount of text whose phrases or word pairs one task counts."""
+    return int(spark.conf.get(TASK_TEXT_BYTES, str(6 * 1024**2)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def wider_shuffles(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    """Let shuffles start with at least ``n_partitions`` for the length of a block."""
+    key = _INITIAL_PARTITIONS if spark.conf.get(_INITIAL_PARTITIONS, None) else "spark.sql.shuffle.partitions"
+    return session_settings(spark, {key: str(n_partitions)} if n_partitions > shuffle_partitions(spark) else {})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""
